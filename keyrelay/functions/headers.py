@@ -55,8 +55,9 @@ class Provenance:
 
 def header_value(name: str) -> Column:
     """The text of the last header with exactly this name; 'unknown' if it is missing or null."""
-    named = F.filter("headers", lambda header: header["key"] == name)
-    return F.coalesce(utf8_text(F.try_element_at(named, F.lit(-1))["value"]), F.lit(UNKNOWN))
+    from_end = F.array_position(F.reverse("headers.key"), name).cast("int")
+    value = F.get("headers", F.array_size("headers") - from_end)["value"]
+    return F.coalesce(utf8_text(value), F.lit(UNKNOWN))
 
 
 def header_text() -> Column:

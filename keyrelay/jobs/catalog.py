@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from keyrelay.jobs import (
     audits,
+    broker,
     capacity,
     channels,
     command_log,
@@ -23,6 +24,7 @@ from keyrelay.jobs import (
 
 MODULES = (
     translation,
+    broker,
     streams,
     steps,
     records,

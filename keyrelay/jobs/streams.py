@@ -24,7 +24,6 @@ from keyrelay.streaming.flapping import EditBursts, edits
 from keyrelay.streaming.live_counts import LiveCounts, located_records
 from keyrelay.streaming.replay import DEFAULT_SLICES, Replay, play
 from keyrelay.streaming.runner import start_stream, stream_files
-from keyrelay.streaming.service import FolderSettings, start_folder_service
 from keyrelay.streaming.translator import Translator, TranslatorOptions
 from keyrelay.streaming.unmonitored import UnmonitoredAlarms, requests_and_commands
 
@@ -90,34 +89,6 @@ def resume_stream(
     return reduce(DataFrame.unionByName, written)
 
 
-def translate_wire_service(
-    spark: SparkSession,
-    tables: str,
-    output: str | None = None,
-    *,
-    runs: int = DEFAULT_SLICES,
-    options: TranslatorOptions | None = None,
-) -> DataFrame:
-    """Run the whole service over the framed Avro log, restarting it after each slice.
-
-    Writes ``commands``. Halted partitions are logged and listed in ``state/halts``.
-    """
-    output = output or fresh_dir(spark, "translate_wire_service")
-    replay = Replay(read_table(spark, tables, "wire_records").drop("headers"), runs)
-    settings = FolderSettings(
-        input=replay.inbox,
-        schema_table=table_path(tables, "schema_versions"),
-        output=f"{output}/commands",
-        state=f"{output}/state",
-        create_output=True,
-        interval=None,
-    )
-    for run in range(runs):
-        replay.release(run)
-        start_folder_service(spark, settings, options).awaitTermination()
-    return CommandOutput(spark, settings.output).read().select(*COMMAND_COLUMNS)
-
-
 def stream_channel_table(
     spark: SparkSession, tables: str, output: str | None = None, *, batches: int = DEFAULT_SLICES
 ) -> DataFrame:

@@ -20,10 +20,11 @@ from keyrelay.plans.translation import (
 )
 from keyrelay.schemas import COMMAND_COLUMNS, POSITION
 from keyrelay.sources.command_output import CommandOutput
-from keyrelay.sources.decoded import accepted, is_decoded
+from keyrelay.sources.decoded import triage
 from keyrelay.sources.json_records import decode_json
 from keyrelay.sources.storage import fresh_dir, materialize, write_table
 from keyrelay.sources.tables import read_table
+from keyrelay.sources.wire_records import REGISTRATION_SUBJECT, decode_wire, writer_schemas
 from keyrelay.streaming.replay import DEFAULT_SLICES, Replay
 
 # A fixed identity and clock, so that writing the same commands again gives the same records.
@@ -72,17 +73,28 @@ def translate_json_records(
     a bad payload or no key. With ``strict``, one of those fails the job instead.
     """
     output = output or fresh_dir(spark, "translate_json_records")
-    reason = F.when(~is_decoded(), F.col("status")).when(F.isnull("alarm"), "null_key")
-    evidence = ("log_time", "raw_key", "raw_value", "headers")
-    decoded = materialize(
-        decode_json(read_table(spark, tables, "json_records"))
-        .withColumn("reason", reason)
-        .withColumns({name: F.when(F.isnotnull("reason"), F.col(name)) for name in evidence})
-    )
-    bad = decoded.where("reason IS NOT NULL").select(*POSITION, *evidence, "reason")
-    set_aside(bad, f"{output}/quarantine", strict)
-    records = command_records(translate(accepted(decoded)), command_format, provenance)
-    return write_table(records, f"{output}/commands").select(*COMMAND_COLUMNS)
+    decoded = decode_json(read_table(spark, tables, "json_records"))
+    return _translate_decoded(decoded, output, command_format, provenance, strict)
+
+
+def translate_wire_records(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    subject: str = REGISTRATION_SUBJECT,
+    command_format: CommandFormat = CommandFormat(),
+    provenance: Provenance | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Translate the whole framed Avro log, going on past the records that halt the service.
+
+    Writes ``commands`` and ``quarantine`` as ``translate_json_records`` does.
+    """
+    output = output or fresh_dir(spark, "translate_wire_records")
+    versions = writer_schemas(read_table(spark, tables, "schema_versions"), subject)
+    decoded = decode_wire(read_table(spark, tables, "wire_records"), versions)
+    return _translate_decoded(decoded, output, command_format, provenance, strict)
 
 
 def translate_metadata_log(
@@ -139,3 +151,16 @@ def command_sink(
     for batch_id in range(batches):
         sink.append_sorted(batch_id, command_records(commands.read(batch_id)))
     return sink.read_numbered().select(*COMMAND_COLUMNS, "key_position")
+
+
+def _translate_decoded(
+    decoded: DataFrame,
+    output: str,
+    command_format: CommandFormat,
+    provenance: Provenance | None,
+    strict: bool,
+) -> DataFrame:
+    log, quarantine = triage(decoded)
+    set_aside(quarantine, f"{output}/quarantine", strict)
+    records = command_records(translate(log), command_format, provenance)
+    return write_table(records, f"{output}/commands").select(*COMMAND_COLUMNS)

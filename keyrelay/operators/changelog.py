@@ -13,6 +13,11 @@ from keyrelay.schemas import POSITION
 MERGED_ORDER = ("effective_time", *POSITION)
 
 
+def once_each(log: DataFrame) -> DataFrame:
+    """Drop repeated rows, leaving the log partitioned and sorted for a join on position."""
+    return log.dropDuplicates(["log_offset", "log_partition"])
+
+
 def latest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Keep each key's whole last row by ``order``.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyrelay.operators.skew import PIECE, Split, find_split, key_hash
 
 # Sorting on a hash first lets Spark settle most comparisons without reading long keys.
-_KEY_HASH = "_key_hash"
+_GROUP_HASH = "_group_hash"
 _IS_REPEAT = "_is_repeat"
 
 
@@ -116,11 +116,11 @@ class Sequences:
         return replace(self, frame=self.frame.where(condition))
 
     def rows(self) -> DataFrame:
-        return self.frame.drop(_KEY_HASH, PIECE)
+        return self.frame.drop(_GROUP_HASH, PIECE)
 
     @property
     def _group(self) -> list[str]:
-        return [_KEY_HASH, *self.keys, PIECE] if self.split else [_KEY_HASH, *self.keys]
+        return [_GROUP_HASH, *self.keys, PIECE] if self.split else [_GROUP_HASH, *self.keys]
 
     def _inherit(self, scanned: DataFrame, steps: dict[str, Step]) -> DataFrame:
         """Complete the results of hot keys. The join is on the window's own partitioning."""
@@ -130,7 +130,7 @@ class Sequences:
             .groupBy(*self._group)
             .agg(*(step.summarise(place).alias(name) for name, step in steps.items()))
         )
-        pieces = Window.partitionBy(_KEY_HASH, *self.keys).orderBy(PIECE)
+        pieces = Window.partitionBy(*self.keys).orderBy(PIECE)
         values = (step.across(F.col(name), pieces).alias(name) for name, step in steps.items())
         inherited = summaries.select(*self._group, F.struct(*values).alias("_inherited"))
         merged = {
@@ -158,9 +158,11 @@ def sequences(
     if repeats and split and split.has_heavy_ties:
         # Copies are normally dropped after the window's shuffle. This many have to go before it.
         rows, repeats = rows.distinct(), False
-    frame = rows.withColumn(_KEY_HASH, key_hash(keys))
+    group_hash = key_hash(keys)
     if split:
-        frame = frame.withColumn(PIECE, split.piece(*order_columns))
+        rows = split.with_piece(rows, order_columns)
+        group_hash = key_hash([*keys, PIECE])
+    frame = rows.withColumn(_GROUP_HASH, group_hash)
     return Sequences(frame, tuple(keys), tuple(order), split, repeats)
 
 

@@ -25,7 +25,6 @@ _PIECES_PER_THRESHOLD = 8
 _SAMPLES_PER_PIECE = 16
 
 _MAX_BROADCAST_ROWS = 100_000
-_UNSPLIT = -1
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -34,31 +33,29 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Split:
-    """The hot keys of a table, by hash, and the sorted (hash, order) points that cut them.
+    """The hot keys of a table, by hash, and the (hash, order) points that cut them into pieces.
 
+    ``levels`` holds the cut points as a binary search tree, one array per level from the root.
     ``has_heavy_ties`` says that rows equal in key and order, which no cut can part, fill a piece.
     """
 
     keys: tuple[str, ...]
     hot_hashes: list[int]
-    cuts: Column
-    cut_count: int
+    levels: list[Column]
     has_heavy_ties: bool
 
     def is_hot(self) -> Column:
         return key_hash(self.keys).isin(self.hot_hashes)
 
-    def piece(self, *order: Column) -> Column:
-        """The piece that a row falls in. It rises with ``order`` and is -1 for ordinary keys."""
-        point = _point(self.keys, order)
-        strides = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
-
-        def bisect(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.cuts, passed + stride - 1) <= point
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        cuts_passed = F.aggregate(F.lit(strides), F.lit(0), bisect)
-        return F.when(self.is_hot(), cuts_passed).otherwise(_UNSPLIT)
+    def with_piece(self, rows: DataFrame, order: Sequence[Column], name: str = PIECE) -> DataFrame:
+        """Add the number of each row's piece. It rises with ``order`` and is 0 for other keys."""
+        point = F.when(self.is_hot(), _point(self.keys, order))
+        rows = rows.withColumns({"_point": point, name: F.lit(0)})
+        # One projection per level keeps the search in generated code, as a lambda would not.
+        for cuts in self.levels:
+            is_past = F.when(F.get(cuts, name) <= F.col("_point"), 1).otherwise(0)
+            rows = rows.withColumn(name, F.col(name) * 2 + is_past)
+        return rows.drop("_point")
 
 
 def find_split(
@@ -93,16 +90,16 @@ def find_split(
     if not cuts:
         return None
 
-    # One JSON text, which Spark folds into a constant array, is far cheaper to build than one
-    # literal per cut point.
-    text = "[" + ",".join(cut.json for cut in cuts) + "]"
-    points = F.from_json(F.lit(text), ArrayType(sample.schema["point"].dataType))
+    # JSON text, which Spark folds into a constant, is far cheaper to build than many literals.
+    points = [cut.json for cut in cuts]
+    point_array = ArrayType(sample.schema["point"].dataType)
+    strides = (1 << depth for depth in reversed(range(len(points).bit_length())))
+    levels = (",".join(points[stride - 1 :: 2 * stride]) for stride in strides)
     return Split(
         keys=tuple(keys),
         hot_hashes=sorted({cut.hash for cut in cuts}),
-        cuts=points,
-        cut_count=len(cuts),
-        has_heavy_ties=len({cut.json for cut in cuts}) < len(cuts),
+        levels=[F.from_json(F.lit(f"[{level}]"), point_array) for level in levels],
+        has_heavy_ties=len(set(points)) < len(points),
     )
 
 
@@ -126,10 +123,19 @@ def lookup(
     split = find_split(rows if sample_from is None else sample_from, keys, [salt], row_count)
     if split is None:
         return rows.join(table, list(keys), how)
-    pieces = F.sequence(split.piece(F.lit(-(2**31))), split.piece(F.lit(2**31 - 1)))
-    salted = rows.withColumn(PIECE, split.piece(salt))
-    copied = table.withColumn(PIECE, F.explode(pieces))
-    return salted.join(copied, [*keys, PIECE], how).drop(PIECE)
+    table = split.with_piece(table, [F.lit(-(2**31))], "_first")
+    table = split.with_piece(table, [F.lit(2**31 - 1)], "_last")
+    copied = table.withColumn(PIECE, F.explode(F.sequence("_first", "_last")))
+    joined = split.with_piece(rows, [salt]).join(copied, [*keys, PIECE], how)
+    return joined.drop(PIECE, "_first", "_last")
+
+
+def as_broadcast(table: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """A table of narrow rows, ready for a broadcast join; ``None`` if it exceeds ``max_rows``."""
+    head = table.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return None
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame:
@@ -138,10 +144,8 @@ def broadcast_if_small(table: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) ->
     Within ``max_rows`` it is broadcast. Beyond that it is stored, so that the join is a plain
     shuffle of two tables, whose skewed partitions adaptive execution can split.
     """
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(table)
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    small = as_broadcast(table, max_rows)
+    return materialize(table) if small is None else small
 
 
 def _point(keys: Sequence[str], order: Sequence[Column]) -> Column:

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from keyrelay.functions.registrations import is_tombstone
 from keyrelay.functions.text import broker_partition
 from keyrelay.functions.times import newest_time, shifted, span_start
-from keyrelay.operators.changelog import MERGED_ORDER, assign_offsets, with_effective_time
+from keyrelay.operators.changelog import (
+    MERGED_ORDER,
+    assign_offsets,
+    once_each,
+    with_effective_time,
+)
 from keyrelay.operators.skew import lookup
 from keyrelay.plans.command_log import last_commands
 from keyrelay.plans.registrations import keyed
@@ -94,6 +99,9 @@ def repartition_log(log: DataFrame, partitions: int) -> DataFrame:
 
     Records of one alarm from one old partition keep their order.
     """
-    placed = keyed(log).withColumn("new_partition", broker_partition(F.col("alarm"), partitions))
-    timed = materialize(with_effective_time(placed, "alarm"))
-    return assign_offsets(timed, "new_partition", MERGED_ORDER, "new_offset")
+    timed = with_effective_time(keyed(log).select(*POSITION, "alarm", "log_time"), "alarm")
+    new_partition = broker_partition(F.col("alarm"), partitions).alias("new_partition")
+    placed = materialize(timed.select(*MERGED_ORDER, new_partition))
+    moves = assign_offsets(placed, "new_partition", MERGED_ORDER, "new_offset")
+    # Only positions go through the two sorts. Values and headers are shuffled once, here.
+    return once_each(keyed(log)).join(moves.drop("effective_time"), list(POSITION))

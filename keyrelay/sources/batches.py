@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyrelay.operators.changelog import latest
+from keyrelay.operators.skew import as_broadcast, key_hash
 from keyrelay.sources.storage import Folder
 
 BATCH = "batch"
 
+# Session setting: the size in bytes from which a keyed table is filtered before it is shuffled.
+LARGE_TABLE_SETTING = "spark.keyrelay.largeTableBytes"
+_LARGE_TABLE_BYTES = 128 << 20
+
 
 class BatchLog:
     """An append-only table with one ``batch=N`` folder per batch. Any Parquet reader can read it."""
@@ -32,6 +37,15 @@ class BatchLog:
         written = sorted(int(number) for column, _, number in parts if column == BATCH)
         return [batch_id for batch_id in written if before is None or batch_id < before]
 
+    def last_batch(self, before: int | None = None) -> list[int]:
+        """The newest batch, or none, as a list for ``read``."""
+        if before is not None and Folder(self._spark, self._folder(before - 1)).exists():
+            return [before - 1]
+        return self.batches(before)[-1:]
+
+    def size(self, batches: Sequence[int]) -> int:
+        return sum(Folder(self._spark, self._folder(batch_id)).size() for batch_id in batches)
+
     def append(self, batch_id: int, rows: DataFrame) -> None:
         target = Folder(self._spark, self._folder(batch_id))
         if not target.exists():
@@ -61,7 +75,7 @@ class VersionedTable:
         self._versions.append(max(self._versions.batches(), default=-1) + 1, rows)
 
     def read(self) -> DataFrame:
-        return self._versions.read(self._versions.batches()[-1:]).drop(BATCH)
+        return self._versions.read(self._versions.last_batch()).drop(BATCH)
 
 
 class KeyedTable:
@@ -87,20 +101,26 @@ class KeyedTable:
         self._snapshot_every = snapshot_every
         self._snapshots = BatchLog(spark, f"{path}/snapshots", self._schema)
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, covering: DataFrame | None = None) -> DataFrame:
         """The table as it stood before a batch.
 
-        ``among`` limits it to the rows that match on the key columns that ``among`` has.
+        ``covering`` has some or all of the key columns and names the rows that are needed; others
+        may be left out. That spares a small batch from shuffling a large table.
         """
+        newest = latest(self.versions(before, covering), self._keys, BATCH)
+        return newest.where("NOT is_deleted").drop("is_deleted", BATCH)
+
+    def versions(self, before: int | None = None, covering: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, but without its shuffle, so superseded and deleted rows are included."""
         snapshot, changes = self._generation(before)
         changed = changes.batches(before)
         rows = self._snapshots.read(snapshot).unionByName(changes.read(changed))
-        if among is not None:
-            shared = [key for key in self._keys if key in among.columns]
-            rows = rows.join(among.select(*shared).distinct(), shared, "left_semi")
-        if len(snapshot) + len(changed) > 1:
-            rows = latest(rows, self._keys, BATCH)
-        return rows.where("NOT is_deleted").drop("is_deleted", BATCH)
+        large = int(self._spark.conf.get(LARGE_TABLE_SETTING, str(_LARGE_TABLE_BYTES)))
+        if covering is None or self._snapshots.size(snapshot) + changes.size(changed) <= large:
+            return rows
+        hashed = key_hash([key for key in self._keys if key in covering.columns])
+        needed = as_broadcast(covering.select(hashed.alias("_needed")).distinct())
+        return rows if needed is None else rows.join(needed, hashed == needed[0], "left_semi")
 
     def merge(self, batch_id: int, rows: DataFrame, delete: Column | None = None) -> None:
         """Upsert ``rows``, at most one per key; those that satisfy ``delete`` remove their key."""
@@ -118,6 +138,6 @@ class KeyedTable:
 
     def _generation(self, before: int | None) -> tuple[list[int], BatchLog]:
         """The last snapshot before a batch, if there is one, and the log of changes since."""
-        snapshot = self._snapshots.batches(before)[-1:]
+        snapshot = self._snapshots.last_batch(before)
         since = snapshot[0] if snapshot else "start"
         return snapshot, BatchLog(self._spark, f"{self._path}/changes/since-{since}", self._schema)

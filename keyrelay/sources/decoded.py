@@ -7,6 +7,9 @@ apart, so take ``accepted`` records before translating; otherwise a bad payload
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyrelay.schemas import POSITION
+from keyrelay.sources.storage import materialize
+
 OK = "ok"
 TOMBSTONE = "tombstone"
 
@@ -24,3 +27,17 @@ def undecodable(decoded: DataFrame) -> DataFrame:
     """The other records as they were read, with their status as the ``reason``."""
     bad = decoded.where(~is_decoded())
     return bad.withColumnRenamed("status", "reason").drop("alarm", "registration")
+
+
+def triage(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decode once, and part the records into a keyed changelog and a quarantine.
+
+    The quarantine has the undecodable and the keyless records as they were read, with a ``reason``.
+    """
+    reason = F.when(~is_decoded(), F.col("status")).when(F.isnull("alarm"), "null_key")
+    is_bad = F.isnotnull("reason")
+    evidence = ("log_time", "raw_key", "raw_value", "headers")
+    kept_if_bad = {name: F.when(is_bad, F.col(name)) for name in evidence}
+    records = materialize(decoded.withColumn("reason", reason).withColumns(kept_if_bad))
+    log = records.where(~is_bad).select(*POSITION, "alarm", "registration")
+    return log, records.where(is_bad).select(*POSITION, *evidence, "reason")

@@ -1,6 +1,6 @@
 """Kafka topics as raw logs and command outputs. Needs the ``spark-sql-kafka-0-10`` package."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyrelay.schemas import POSITION
 
+_MAX_BATCH_RECORDS = 10_000_000
+# A topic partition is read by as many tasks as it takes to stay below this.
+_MAX_TASK_RECORDS = 250_000
+
 
 def as_raw_log(consumed: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the layout of ``schemas.RAW_LOG``."""
@@ -34,48 +38,66 @@ def as_producer_records(commands: DataFrame) -> DataFrame:
     )
 
 
-class Broker:
-    """A Kafka cluster. ``client_settings`` go to every client, for instance for authentication."""
+class KafkaLogs:
+    """Logs as the topics of a Kafka cluster.
+
+    ``client_settings`` go to every client, for instance for authentication. Topics are created
+    with ``partitions`` partitions and the broker's default replication.
+    """
 
     def __init__(
-        self, spark: SparkSession, servers: str, client_settings: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        servers: str,
+        client_settings: Mapping[str, str] | None = None,
+        partitions: int = 1,
     ):
         self._spark = spark
+        self._partitions = partitions
         self._settings = {**(client_settings or {}), "bootstrap.servers": servers}
         self._options = {f"kafka.{name}": value for name, value in self._settings.items()}
 
-    def read(self, topic: str) -> DataFrame:
-        """The topic from its earliest offset to its current end."""
-        return as_raw_log(self._spark.read.load(format="kafka", **self._from_earliest(topic)))
-
-    def stream(self, topic: str, max_batch_records: int) -> DataFrame:
-        """The topic as a stream from its earliest offset."""
-        options = {**self._from_earliest(topic), "maxOffsetsPerTrigger": max_batch_records}
-        return as_raw_log(self._spark.readStream.load(format="kafka", **options))
-
-    def send(self, topic: str, commands: DataFrame) -> None:
-        """Append command records, at least once."""
-        writer = as_producer_records(commands).write
-        writer.save(format="kafka", mode="append", topic=topic, **self._options)
-
-    def has_topic(self, topic: str) -> bool:
+    def exists(self, topic: str) -> bool:
         with self._admin() as (_, client):
             return client.listTopics().names().get().contains(topic)
 
-    def create_compacted_topic(self, topic: str, partitions: int = 1) -> None:
+    def create(self, topic: str) -> None:
         """Create a topic that keeps each key's last record. An existing topic is no error."""
         optional = self._spark._jvm.java.util.Optional
         with self._admin() as (package, client):
-            new = package.NewTopic(topic, optional.of(partitions), optional.empty())
+            new = package.NewTopic(topic, optional.of(self._partitions), optional.empty())
             try:
                 client.createTopics([new.configs({"cleanup.policy": "compact"})]).all().get()
             except Py4JJavaError as error:
                 if "TopicExistsException" not in str(error):
                     raise
 
+    def read(self, topic: str) -> DataFrame:
+        """The topic from its earliest offset to its current end."""
+        return as_raw_log(self._spark.read.load(format="kafka", **self._from_earliest(topic)))
+
+    def stream(self, topic: str) -> DataFrame:
+        """The topic as a stream from its earliest offset, in batches of limited size."""
+        options = {**self._from_earliest(topic), "maxOffsetsPerTrigger": _MAX_BATCH_RECORDS}
+        return as_raw_log(self._spark.readStream.load(format="kafka", **options))
+
+    def sink(self, topic: str) -> Callable[[int, DataFrame], None]:
+        """Appends a batch of command records, at least once: a batch run again is sent again."""
+
+        def send(batch_id: int, commands: DataFrame) -> None:
+            writer = as_producer_records(commands).write
+            writer.save(format="kafka", mode="append", topic=topic, **self._options)
+
+        return send
+
     def _from_earliest(self, topic: str) -> dict:
-        start = {"subscribe": topic, "startingOffsets": "earliest", "includeHeaders": True}
-        return {**self._options, **start}
+        return {
+            **self._options,
+            "subscribe": topic,
+            "startingOffsets": "earliest",
+            "includeHeaders": True,
+            "maxRecordsPerPartition": _MAX_TASK_RECORDS,
+        }
 
     @contextmanager
     def _admin(self) -> Iterator[tuple]:

@@ -28,6 +28,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def publish_as(self, target: "Folder") -> None:
         """Rename the folder, so that readers of ``target`` see all of its files or none."""
         if target.exists() or not self._fs.rename(self._path, target._path):

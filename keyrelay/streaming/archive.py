@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from keyrelay import schemas
 from keyrelay.functions.times import utc_date
+from keyrelay.operators.changelog import once_each
 from keyrelay.operators.skew import broadcast_if_small
 from keyrelay.schemas import POSITION
 from keyrelay.sources.batches import BatchLog
@@ -21,7 +22,7 @@ class RegistrationArchive:
         self.log = BatchLog(spark, path, f"{schemas.REGISTRATION_LOG}, log_day date")
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
-        new = records.dropDuplicates(["log_offset", "log_partition"])
+        new = once_each(records)
         if earlier := self.log.batches(before=batch_id):
             ranges = records.groupBy("log_partition").agg(
                 F.min("log_offset").alias("low"), F.max("log_offset").alias("high")

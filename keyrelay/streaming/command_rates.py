@@ -6,49 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyrelay.functions.times import span_start
+from keyrelay.schemas import POSITION
 from keyrelay.sources.batches import KeyedTable
 from keyrelay.streaming.positions import ReadPositions
 from keyrelay.streaming.runner import cached
+from keyrelay.streaming.totals import Totals
 
-_COUNTS = ("starts", "stops", "distinct_keys")
+_SPAN_AND_KEY = ["span_start", "command_key"]
 
 
 class CommandRates:
     """There is no watermark: a late command updates its own span however late it is."""
 
     def __init__(self, spark: SparkSession, path: str, span: timedelta):
-        schema = "span_start timestamp, starts bigint, stops bigint, distinct_keys bigint"
-        self.table = KeyedTable(spark, f"{path}/command_rates", schema, ["span_start"])
+        counts = ("starts", "stops", "distinct_keys")
+        self.table = Totals(spark, f"{path}/command_rates", "span_start", "timestamp", counts)
         self._span = span
         self._positions = ReadPositions(spark, f"{path}/state/positions")
-        self._counted_keys = KeyedTable(
-            spark,
-            f"{path}/state/counted_keys",
-            "span_start timestamp, command_key string",
-            ["span_start", "command_key"],
+        self._counted = KeyedTable(
+            spark, f"{path}/state/counted", "span_start timestamp, command_key string", _SPAN_AND_KEY
         )
 
     def apply(self, commands: DataFrame, batch_id: int) -> None:
-        commands = commands.withColumns(
-            {
-                "span_start": span_start("log_time", self._span),
-                "is_stop": F.isnull("command_value"),
-            }
-        ).drop("log_time", "command_value")
-        counted = self._counted_keys.read(before=batch_id, among=commands)
+        commands = commands.select(
+            *POSITION,
+            span_start("log_time", self._span).alias("span_start"),
+            "command_key",
+            F.isnull("command_value").alias("is_stop"),
+        )
+        # A pair is stored once and never changed, so it has a single version.
+        counted = self._counted.versions(batch_id, covering=commands).select(*_SPAN_AND_KEY)
         per_key = (
             self._positions.take_unread(commands, batch_id)
-            .groupBy("span_start", "command_key")
+            .groupBy(*_SPAN_AND_KEY)
             .agg(F.expr("count_if(NOT is_stop) AS starts"), F.expr("count_if(is_stop) AS stops"))
-            .join(counted.withColumn("distinct_keys", F.lit(0)), counted.columns, "left")
+            .join(counted.withColumn("distinct_keys", F.lit(0)), _SPAN_AND_KEY, "left")
             .fillna({"distinct_keys": 1})
         )
         with cached(per_key):
-            totals = (
-                self.table.read(before=batch_id, among=per_key)
-                .unionByName(per_key.drop("command_key"))
-                .groupBy("span_start")
-                .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-            )
-            self.table.merge(batch_id, totals)
-            self._counted_keys.merge(batch_id, per_key.where("distinct_keys = 1"))
+            self.table.add(per_key, batch_id)
+            self._counted.merge(batch_id, per_key.where("distinct_keys = 1"))

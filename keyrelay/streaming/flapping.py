@@ -42,7 +42,7 @@ class EditBursts:
             F.expr("count_if(NOT is_tombstone) AS upserts"),
             F.expr("count_if(is_tombstone) AS tombstones"),
         )
-        stored = self.table.read(before=batch_id, among=records.select("alarm"))
+        stored = self.table.read(batch_id, covering=records)
         bursts = join_spans(
             stored.withColumn("stored_at", F.col("first_at")).unionByName(new, True),
             ["alarm"],

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keyrelay.operators.changelog import latest
+from keyrelay.operators.skew import key_hash
 from keyrelay.sources.batches import KeyedTable
 
 
@@ -31,36 +31,37 @@ class LastRecords:
 
         ``old`` is null for a new key. Repeats, also of earlier batches, change nothing.
         """
-        key = self._key
-        arrived = (
-            latest(records.select(key, *self._fields), [key, "log_partition"], "log_offset")
-            .groupBy(key)
-            .agg(F.collect_list(F.struct(*self._fields)).alias("arrived"))
-        )
-        stored = self._table.read(before=batch_id, among=records).select(key, "heads")
-        candidates = F.col("candidates")
-
-        def is_overtaken(head):
-            return F.exists(
-                candidates,
-                lambda other: (other["log_partition"] == head["log_partition"])
-                & (other["log_offset"] > head["log_offset"]),
+        key, head = self._key, F.struct(*self._fields)
+        saved = self._table.versions(batch_id, covering=records).select(key, F.inline("heads"))
+        heads = (
+            saved.withColumn("saved_offset", F.col("log_offset"))
+            .unionByName(records.select(key, *self._fields), allowMissingColumns=True)
+            .groupBy(key_hash([key]).alias("_hash"), key, "log_partition")
+            .agg(
+                F.max_by(head, "log_offset").alias("head"),
+                F.max_by(head, "saved_offset").alias("old"),
+                F.bool_or(F.isnull("saved_offset")).alias("is_touched"),
             )
-
-        merged = (
-            arrived.join(stored, key, "left")
-            .withColumn("candidates", F.coalesce(F.array_union("heads", "arrived"), "arrived"))
-            .select(
-                key,
-                F.filter(candidates, lambda head: ~is_overtaken(head)).alias("heads"),
-                F.array_max("heads").alias("old"),
-                F.lit(batch_id).cast("bigint").alias("updated_in"),
+        )
+        touched = (
+            heads.groupBy("_hash", key)
+            .agg(
+                F.collect_list("head").alias("heads"),
+                F.max("old").alias("old"),
+                F.bool_or("is_touched").alias("is_touched"),
             )
+            .where("is_touched")
         )
-        self._table.merge(batch_id, merged)
+        self._table.merge(batch_id, touched.withColumn("updated_in", F.lit(batch_id).cast("bigint")))
         return self._table.merged_in(batch_id).select(key, "old", F.array_max("heads").alias("new"))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Every key with the fields of its last record, and the batch that last touched it."""
-        last = self._table.read(before).withColumn("last", F.array_max("heads"))
-        return last.select(self._key, "last.*", "updated_in")
+    def read(self, before: int | None = None, covering: DataFrame | None = None) -> DataFrame:
+        """Keys with the fields of their last records, and the batch they were ``updated_in``."""
+        return self._last_of(self._table.read(before, covering))
+
+    def versions(self, before: int | None = None) -> DataFrame:
+        """Like ``read``, but cheaper and with some earlier last records as well."""
+        return self._last_of(self._table.versions(before))
+
+    def _last_of(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("last", F.array_max("heads")).select(self._key, "last.*", "updated_in")

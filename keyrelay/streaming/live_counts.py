@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from keyrelay.functions.registrations import names_channel
 from keyrelay.plans.registrations import keyed
 from keyrelay.schemas import POSITION
-from keyrelay.sources.batches import KeyedTable
 from keyrelay.streaming.last_records import LastRecords
+from keyrelay.streaming.totals import Totals
 
 
 def located_records(log: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ class LiveCounts:
     """Each batch takes back what its alarms counted before and adds what they count now."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "location string, alarms bigint, channel_alarms bigint"
-        self.table = KeyedTable(spark, f"{path}/live_counts", schema, ["location"])
+        counts = ("alarms", "channel_alarms")
+        self.table = Totals(spark, f"{path}/live_counts", "location", "string", counts)
         self._alarms = LastRecords(
             spark, f"{path}/state/alarms", "alarm", "locations array<string>, names_channel boolean"
         )
@@ -42,10 +42,4 @@ class LiveCounts:
             )
             .where("location IS NOT NULL")
         )
-        counts = (
-            self.table.read(before=batch_id, among=differences)
-            .unionByName(differences)
-            .groupBy("location")
-            .agg(F.sum("alarms").alias("alarms"), F.sum("channel_alarms").alias("channel_alarms"))
-        )
-        self.table.merge(batch_id, counts, delete=F.col("alarms") == 0)
+        self.table.add(differences, batch_id)

@@ -19,7 +19,7 @@ class ReadPositions:
 
     def take_unread(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Save the positions after a batch, and return its new records, once each."""
-        positions = self._log.read(self._log.batches(before=batch_id)[-1:]).drop(BATCH)
+        positions = self._log.read(self._log.last_batch(before=batch_id)).drop(BATCH)
         offsets = records.selectExpr("log_partition", "log_offset AS read_offset")
         highest = F.max("read_offset").alias("read_offset")
         self._log.append(batch_id, offsets.union(positions).groupBy("log_partition").agg(highest))

@@ -1,26 +1,22 @@
-"""The whole service: framed Avro registrations in, monitor commands out, across restarts.
-
-It runs between folders or between Kafka topics. A record that cannot be processed halts its
-partition for good, since later deletes might depend on it; the other partitions go on.
-"""
+"""The whole service: framed Avro registrations in, monitor commands out, across restarts."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyrelay import schemas
 from keyrelay.operators.rejects import fail_on_rejects
-from keyrelay.operators.skew import broadcast_if_small
-from keyrelay.plans.translation import keyless_changes
+from keyrelay.plans.halting import before_halts, blocking_records, halts
+from keyrelay.plans.translation import select_changes
 from keyrelay.schemas import POSITION
 from keyrelay.sources.batches import BATCH, BatchLog
 from keyrelay.sources.command_output import CommandOutput
-from keyrelay.sources.decoded import accepted, undecodable
-from keyrelay.sources.kafka import Broker
+from keyrelay.sources.decoded import accepted
+from keyrelay.sources.kafka import KafkaLogs
+from keyrelay.sources.registry import RegistrySubject
 from keyrelay.sources.storage import Folder
 from keyrelay.sources.wire_records import (
     REGISTRATION_SUBJECT,
@@ -41,69 +37,65 @@ class NotReadyError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class FolderSettings:
-    """Locations of a service between folders. ``interval=None`` stops at the end of the input."""
+class ServiceSettings:
+    """Where the service reads and writes.
+
+    ``input`` and ``output`` are folders, or topics if ``servers`` names a Kafka cluster.
+    ``schemas`` is the path of a registry table or the URL of a registry. ``state`` is a shared
+    folder for the read position, the remembered channels and the halts. With ``interval=None`` the
+    service stops at the current end of its input.
+    """
 
     input: str
-    schema_table: str
+    schemas: str
     output: str
     state: str
     create_output: bool = False
     subject: str = REGISTRATION_SUBJECT
     interval: str | None = "10 seconds"
+    servers: str | None = None
+    client_settings: Mapping[str, str] = field(default_factory=dict)
+    output_partitions: int = 1
 
 
-@dataclass(frozen=True)
-class TopicSettings:
-    """Topics of a service on a broker. ``interval=None`` stops at the end of the input."""
+class FolderLogs:
+    """Logs as folders of Parquet files. Unlike a topic, a folder gets each command exactly once."""
 
-    input_topic: str
-    output_topic: str
-    state: str
-    create_output: bool = False
-    output_partitions: int = 1
-    max_batch_records: int = 10_000_000
-    interval: str | None = "10 seconds"
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
 
+    def exists(self, path: str) -> bool:
+        return Folder(self._spark, path).exists()
 
-def start_folder_service(
-    spark: SparkSession, settings: FolderSettings, options: TranslatorOptions | None = None
-) -> StreamingQuery:
-    """Start or resume the service on a folder of raw records. Each command is written once."""
-    output = Folder(spark, settings.output)
-    for path in (settings.input, settings.schema_table):
-        _require(Folder(spark, path).exists(), f"{path} does not exist")
-    if settings.create_output:
-        output.create()
-    _require(output.exists(), f"{settings.output} does not exist and was not to be created")
+    def create(self, path: str) -> None:
+        Folder(self._spark, path).create()
 
-    def load_schemas() -> list[WriterSchema]:
-        reader = spark.read.schema(schemas.TABLES["schema_versions"])
-        return writer_schemas(reader.parquet(settings.schema_table), settings.subject)
+    def stream(self, path: str) -> DataFrame:
+        return stream_files(self._spark, path, schemas.RAW_LOG)
 
-    sink = CommandOutput(spark, settings.output).append
-    service = WireTranslator(spark, settings.state, load_schemas, sink, options)
-    return service.start(stream_files(spark, settings.input, schemas.RAW_LOG), settings.interval)
+    def sink(self, path: str) -> CommandSink:
+        return CommandOutput(self._spark, path).append
 
 
-def start_topic_service(
-    spark: SparkSession,
-    broker: Broker,
-    load_schemas: SchemaLoader,
-    settings: TopicSettings,
-    options: TranslatorOptions | None = None,
+def start_service(
+    spark: SparkSession, settings: ServiceSettings, options: TranslatorOptions | None = None
 ) -> StreamingQuery:
-    """Start or resume the service between topics. After a crash, a batch may be sent again."""
-    _require(broker.has_topic(settings.input_topic), f"there is no topic {settings.input_topic}")
+    """Start the service, or resume it from its saved state. Stop it with the query's ``stop``."""
+    logs = FolderLogs(spark)
+    if settings.servers:
+        logs = KafkaLogs(
+            spark, settings.servers, settings.client_settings, settings.output_partitions
+        )
+    _require(logs.exists(settings.input), f"the input {settings.input} does not exist")
+    load_schemas = _schema_loader(spark, settings)
+    _require(bool(load_schemas()), f"there are no schemas for {settings.subject}")
     if settings.create_output:
-        broker.create_compacted_topic(settings.output_topic, settings.output_partitions)
+        logs.create(settings.output)
+    _require(logs.exists(settings.output), f"the output {settings.output} does not exist")
 
-    def sink(batch_id: int, commands: DataFrame) -> None:
-        broker.send(settings.output_topic, commands)
-
-    service = WireTranslator(spark, settings.state, load_schemas, sink, options)
-    raw = broker.stream(settings.input_topic, settings.max_batch_records)
-    return service.start(raw, settings.interval)
+    step = WireTranslator(spark, settings.state, load_schemas, logs.sink(settings.output), options)
+    raw = logs.stream(settings.input).select(*POSITION, "raw_key", "raw_value")
+    return start_stream(raw, step.apply, f"{settings.state}/checkpoint", settings.interval)
 
 
 def halted_partitions(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -123,41 +115,38 @@ class WireTranslator:
         options: TranslatorOptions | None = None,
     ):
         self._options = options or TranslatorOptions()
-        self._checkpoint = f"{state_dir}/checkpoint"
         self._load_schemas = load_schemas
         self._halts = _halt_log(spark, state_dir)
         self._translator = Translator(spark, state_dir, sink, self._options)
 
-    def start(self, raw: DataFrame, interval: str | None) -> StreamingQuery:
-        _require(bool(self._load_schemas()), "the subject has no schemas")
-        needed = raw.select(*POSITION, "raw_key", "raw_value")
-        return start_stream(needed, self.apply, self._checkpoint, interval)
-
     def apply(self, raw: DataFrame, batch_id: int) -> None:
+        rule = self._options.rule
         # Schemas are loaded for every batch, or a newly registered one would halt its partition.
         decoded = decode_wire(raw, self._load_schemas()).drop("raw_key", "raw_value")
         with cached(decoded):
-            self._record_halts(decoded, batch_id)
-            halts = self._halts.read().selectExpr("log_partition", "log_offset AS halt_offset")
-            usable = accepted(decoded).join(broadcast_if_small(halts), "log_partition", "left")
-            before_halt = usable.where("halt_offset IS NULL OR log_offset < halt_offset")
-            self._translator.send(before_halt, batch_id)
-
-    def _record_halts(self, decoded: DataFrame, batch_id: int) -> None:
-        keyless = keyless_changes(accepted(decoded), self._options.rule)
-        rejects = undecodable(decoded).unionByName(keyless.select(*POSITION, "reason"))
+            self._halt_on(blocking_records(decoded, rule), batch_id)
+            usable = before_halts(accepted(decoded), self._halts.read())
+            self._translator.send(select_changes(usable, rule), batch_id)
+
+    def _halt_on(self, blocking: DataFrame, batch_id: int) -> None:
         if self._options.strict:
-            fail_on_rejects(rejects)
-        new_halts = (
-            rejects.groupBy("log_partition")
-            .agg(F.min(F.struct("log_offset", "reason")).alias("first"))
-            .join(self._halts.read(), "log_partition", "left_anti")
-            .select("log_partition", "first.*")
-        )
-        if reports := new_halts.collect():
+            fail_on_rejects(blocking)
+        new_halts = halts(blocking).join(self._halts.read(), "log_partition", "left_anti")
+        # A partition halts at most once, so there are no more rows than partitions.
+        reports = new_halts.collect()
+        for partition, offset, reason in reports:
+            _LOG.error("partition %d halted at offset %d: %s", partition, offset, reason)
+        if reports:
             self._halts.append(batch_id, new_halts)
-            for partition, offset, reason in reports:
-                _LOG.error("partition %d halted at offset %d: %s", partition, offset, reason)
+
+
+def _schema_loader(spark: SparkSession, settings: ServiceSettings) -> SchemaLoader:
+    location = settings.schemas
+    if location.startswith(("http://", "https://")):
+        return RegistrySubject(location, settings.subject).versions
+    _require(Folder(spark, location).exists(), f"the schema table {location} does not exist")
+    reader = spark.read.schema(schemas.TABLES["schema_versions"])
+    return lambda: writer_schemas(reader.parquet(location), settings.subject)
 
 
 def _halt_log(spark: SparkSession, state_dir: str) -> BatchLog:

@@ -5,16 +5,16 @@ per alarm and batch, with all of an alarm's records in one task. A table lets ea
 same plan as the batch job: inside the JVM, and with hot alarms split over many tasks.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyrelay.functions.commands import CommandFormat
 from keyrelay.functions.headers import Provenance
-from keyrelay.operators.changelog import latest
 from keyrelay.operators.rejects import fail_on_rejects
+from keyrelay.operators.skew import key_hash
 from keyrelay.plans.translation import (
     ALARM_RULE,
     STATE_KEY,
@@ -42,24 +42,40 @@ class TranslatorOptions:
 
 
 class ChannelMemory:
-    """Per partition and alarm, the channel and offset of its last command."""
+    """Per partition and alarm, the offset and channel of its last command."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "log_partition int, alarm string, log_offset bigint, channel string"
-        self.table = KeyedTable(spark, path, schema, STATE_KEY)
+        entry = "struct<log_offset: bigint, channel: string>"
+        schema = f"log_partition int, alarm string, entry {entry}, entry_before {entry}"
+        self._table = KeyedTable(spark, path, schema, STATE_KEY)
 
-    @contextmanager
-    def translating(self, changes: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Provide the batch's commands, and save the state after them.
+    def translate(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Save the state after a batch, and return the batch's commands.
 
         Each alarm's records must come in offset order from batch to batch. A record at or below
         the alarm's saved offset is taken for a repeat.
         """
-        state = self.table.read(before=batch_id, among=changes)
-        with cached(translate_from_state(changes, state)) as commands:
-            yield commands
-            entries = commands.select(*STATE_KEY, "log_offset", "channel")
-            self.table.merge(batch_id, latest(entries, STATE_KEY, "log_offset"))
+        start = F.when(~F.col("is_stop"), F.struct("log_offset", "channel"))
+        saved = self._table.versions(batch_id, covering=changes).select(*STATE_KEY, "entry")
+        # An alarm's entries only ever move to higher offsets, so the greatest is the current one.
+        alarms = (
+            changes.unionByName(saved, allowMissingColumns=True)
+            .groupBy(key_hash(STATE_KEY), *STATE_KEY)
+            .agg(
+                F.max("entry").alias("entry_before"),
+                F.max(start).alias("last_start"),
+                F.max("log_offset").alias("last_offset"),
+            )
+        )
+        entry = F.struct(
+            F.greatest("entry_before.log_offset", "last_offset").alias("log_offset"),
+            F.greatest("entry_before", "last_start")["channel"].alias("channel"),
+        )
+        touched = alarms.where("last_offset IS NOT NULL").withColumn("entry", entry)
+        self._table.merge(batch_id, touched.where("entry.channel IS NOT NULL"))
+
+        known = self._table.merged_in(batch_id).where("entry_before IS NOT NULL")
+        return translate_from_state(changes, known.select(*STATE_KEY, "entry_before.*"))
 
 
 class Translator:
@@ -87,11 +103,11 @@ class Translator:
         else:
             set_aside = BatchLog(log.sparkSession, self._rejects_path, rejects.schema.toDDL())
             set_aside.append(batch_id, rejects)
-        self.send(log, batch_id)
-
-    def send(self, log: DataFrame, batch_id: int) -> None:
-        """Translate a batch whose keyless records have been dealt with."""
-        options = self._options
-        with self._memory.translating(select_changes(log, options.rule), batch_id) as commands:
-            records = command_records(commands, options.command_format, options.provenance)
-            self._sink(batch_id, records)
+        with cached(select_changes(log, self._options.rule)) as changes:
+            self.send(changes, batch_id)
+
+    def send(self, changes: DataFrame, batch_id: int) -> None:
+        """Translate a batch's keyed starts and tombstones."""
+        commands = self._memory.translate(changes, batch_id)
+        records = command_records(commands, self._options.command_format, self._options.provenance)
+        self._sink(batch_id, records)

@@ -34,14 +34,18 @@ class UnmonitoredAlarms:
         self._keys = LastRecords(spark, f"{path}/state/keys", "command_key", "command_value string")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        self._alarms.advance(rows.where("alarm IS NOT NULL"), batch_id)
-        self._keys.advance(rows.where("command_key IS NOT NULL"), batch_id)
+        changed_alarms = self._alarms.advance(rows.where("alarm IS NOT NULL"), batch_id)
+        changed_keys = self._keys.advance(rows.where("command_key IS NOT NULL"), batch_id)
 
-        alarms = self._alarms.read(before=batch_id + 1).select(
-            "alarm", "channel", "updated_in", self._format.key(F.col("channel")).alias("command_key")
+        now, wanted_key = batch_id + 1, self._format.key(F.col("channel"))
+        candidates = (
+            self._alarms.versions(now)
+            .join(changed_keys, wanted_key == F.col("command_key"), "left_semi")
+            .select("alarm")
+            .union(changed_alarms.select("alarm"))
         )
-        deployed = self._keys.read(before=batch_id + 1).selectExpr(
-            "command_key", "command_value AS deployed_value", "updated_in AS deployed_in"
+        alarms = self._alarms.read(now, covering=candidates).select(
+            "alarm", "channel", "updated_in", wanted_key.alias("command_key")
         )
         reason = (
             F.when(F.isnull("deployed_in"), "never_started")
@@ -50,6 +54,9 @@ class UnmonitoredAlarms:
         )
         is_served = F.col("deployed_value") == self._format.value(F.col("alarm"))
         with cached(alarms):
+            deployed = self._keys.read(now, covering=alarms).selectExpr(
+                "command_key", "command_value AS deployed_value", "updated_in AS deployed_in"
+            )
             affected = (
                 lookup(alarms, deployed, ["command_key"], ["alarm"])
                 .where(F.greatest("updated_in", "deployed_in") == batch_id)

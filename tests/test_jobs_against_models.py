@@ -3,8 +3,8 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 
-from keyrelay.jobs import capacity, channels, command_log, records, rekeying, retention, streams
-from keyrelay.jobs.translation import translate_json_records
+from keyrelay.jobs import broker, capacity, channels, command_log, records, rekeying, retention
+from keyrelay.jobs.translation import translate_json_records, translate_wire_records
 from keyrelay.streaming.service import halted_partitions
 from tests import avro_model, models
 from tests.models import channel, fields, keyed, position
@@ -55,11 +55,28 @@ def test_translating_json_quarantines_bad_records(spark, dataset, tmp_path):
 def test_service_translates_each_partition_until_it_halts(spark, dataset, tmp_path):
     usable, halts = models.until_halted(decoded_wire(dataset))
     assert usable and halts
-    result = streams.translate_wire_service(spark, dataset.path, str(tmp_path))
+    result = broker.translate_wire_service(spark, dataset.path, str(tmp_path))
     assert_same_rows(result, models.commands(usable))
     assert_same_rows(halted_partitions(spark, str(tmp_path / "state")), halts)
 
 
+def test_batch_translation_of_avro_goes_on_past_bad_records(spark, dataset):
+    good = [record for record in decoded_wire(dataset) if record["status"] in ("ok", "tombstone")]
+    assert_same_rows(translate_wire_records(spark, dataset.path), models.commands(good))
+
+
+def test_preview_of_the_output_topic(spark, dataset):
+    usable, _ = models.until_halted(decoded_wire(dataset))
+    expected, next_offset = [], Counter()
+    for command in models.commands(usable):
+        partition = models.partition_of(command["command_key"], 5)
+        place = {"topic": "t", "topic_partition": partition, "topic_offset": next_offset[partition]}
+        expected.append({**place, **{n: command[n] for n in ("command_key", "command_value")}})
+        next_offset[partition] += 1
+    topic = broker.translate_broker_topics(spark, dataset.path, output_topic="t", output_partitions=5)
+    assert_same_rows(topic, expected)
+
+
 def test_published_json_decodes_to_the_definitions(spark, dataset, tmp_path):
     definitions = sorted(dataset.rows("alarm_definitions"), key=lambda row: row["definition_id"])
     expected, next_offset = [], Counter()
