@@ -9,6 +9,8 @@ pieces need to know. Without hot keys the plan is just the plain window: one shu
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -101,8 +103,8 @@ class Sequences:
         window = Window.partitionBy(*self._group).orderBy(*self.order)
         columns = {name: step.within(window) for name, step in steps.items()}
         if self.has_repeats:
-            place = F.struct(*self.order)
-            columns[_IS_REPEAT] = place.eqNullSafe(F.lag(place).over(window))
+            same = (F.col(name).eqNullSafe(F.lag(name).over(window)) for name in self.order)
+            columns[_IS_REPEAT] = reduce(and_, same, _has_neighbour(F.lag, window))
         frame = self.frame.withColumns(columns)
         if self.has_repeats:
             frame = frame.where(~F.col(_IS_REPEAT)).drop(_IS_REPEAT)
@@ -172,11 +174,17 @@ def _neighbour(
     edge: Callable[[Column, Column], Column],
     ignores_repeats: bool,
 ) -> Step:
-    # The struct tells a neighbour whose value is null from no neighbour in this piece.
-    boxed = F.named_struct(F.lit("value"), value)
+    # The struct tells a neighbour whose value is null from no neighbour in this piece. It is put
+    # on after the shift, or the value would go through the shuffle and the sort twice.
+    def boxed(content: Column | str) -> Column:
+        return F.named_struct(F.lit("value"), content)
+
+    def within(window: WindowSpec) -> Column:
+        return F.when(_has_neighbour(shift, window), boxed(shift(value).over(window)))
+
     return Step(
-        within=lambda window: shift(boxed).over(window),
-        summarise=lambda order: edge(boxed, order),
+        within=within,
+        summarise=lambda order: edge(boxed(value), order),
         across=lambda edges, pieces: shift(edges).over(pieces),
         merge=F.coalesce,
         ignores_repeats=ignores_repeats,
@@ -184,6 +192,10 @@ def _neighbour(
     )
 
 
+def _has_neighbour(shift: Callable[[Column], Column], window: WindowSpec) -> Column:
+    return shift(F.col(_GROUP_HASH)).over(window).isNotNull()
+
+
 def _through_row(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
