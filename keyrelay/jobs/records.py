@@ -57,7 +57,8 @@ def decode_wire_records(
     With ``strict``, an undecodable record fails the job.
     """
     versions = writer_schemas(read_table(spark, tables, "schema_versions"), subject)
-    return _decoded_table(decode_wire(_raw_records(spark, tables, "wire_records"), versions), strict)
+    decoded = decode_wire(_raw_records(spark, tables, "wire_records"), versions)
+    return _decoded_table(decoded, strict)
 
 
 def publish_registrations(

@@ -11,7 +11,8 @@ WITH records AS (
   SELECT * FROM records WHERE alarm IS NOT NULL
 ), last_records AS (
   SELECT * FROM (
-    SELECT * FROM keyed QUALIFY log_offset = max(log_offset) OVER (PARTITION BY alarm, log_partition)
+    SELECT * FROM keyed
+    QUALIFY log_offset = max(log_offset) OVER (PARTITION BY alarm, log_partition)
   ) QUALIFY row_number() OVER (PARTITION BY alarm ORDER BY log_time DESC, log_partition DESC) = 1
 ), wanted AS (
   SELECT *,

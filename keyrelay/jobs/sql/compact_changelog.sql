@@ -1 +1,3 @@
-SELECT command_key, command_value, log_offset, log_time FROM deployed WHERE command_value IS NOT NULL
+SELECT command_key, command_value, log_offset, log_time
+FROM deployed
+WHERE command_value IS NOT NULL

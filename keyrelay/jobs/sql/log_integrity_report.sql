@@ -4,7 +4,8 @@ SELECT log_partition, count(*) AS records, stored_rows - count(*) AS repeated_ro
        count(*) FILTER (is_late) AS late_records, count(DISTINCT alarm) AS alarms,
        count(DISTINCT alarm) FILTER (is_split) AS split_alarms
 FROM (
-  SELECT *, log_time < max(log_time) OVER (PARTITION BY log_partition ORDER BY log_offset) AS is_late,
+  SELECT *,
+         log_time < max(log_time) OVER (PARTITION BY log_partition ORDER BY log_offset) AS is_late,
          count(DISTINCT log_partition) OVER (PARTITION BY alarm) > 1 AS is_split
   FROM records
 )

@@ -6,7 +6,8 @@ FROM entries
 WHERE entry_key IS NOT NULL AND metadata.name IS NOT NULL
 UNION ALL
 SELECT log_partition, log_offset,
-       lag(metadata.name) OVER (PARTITION BY log_partition, entry_key ORDER BY log_offset) AS earlier,
+       lag(metadata.name) OVER (PARTITION BY log_partition, entry_key ORDER BY log_offset)
+         AS earlier,
        true, NULL, NULL, NULL, NULL
 FROM entries
 WHERE entry_key IS NOT NULL

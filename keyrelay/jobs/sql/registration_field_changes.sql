@@ -2,7 +2,8 @@ WITH fields AS (
   SELECT *, unnest(['kind', 'pv', 'action', 'location', 'screencommand']) AS field_name,
          unnest([kind, pv, action, to_json(location)::VARCHAR, screencommand]) AS exact,
          unnest([kind, pv, action,
-                 CASE WHEN location IS NOT NULL THEN coalesce(array_to_string(location, ','), '') END,
+                 CASE WHEN location IS NOT NULL
+                      THEN coalesce(array_to_string(location, ','), '') END,
                  screencommand]) AS shown
   FROM keyed
 )

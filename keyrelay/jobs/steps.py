@@ -37,7 +37,7 @@ def extract_channel(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rekey_by_channel(spark: SparkSession, tables: str) -> DataFrame:
-    """Key each channel registration by its channel, with the alarm as ``outkey``. Needs no state."""
+    """Key each channel registration by its channel, with the alarm as ``outkey``."""
     starts = select_changes(_log(spark, tables).where(names_channel()))
     return starts.selectExpr(*POSITION, "channel", "alarm AS outkey").distinct()
 

@@ -53,7 +53,7 @@ def with_effective_time(log: DataFrame, key: str) -> DataFrame:
 
 
 def assign_offsets(rows: DataFrame, partition: str, order: Sequence[str], name: str) -> DataFrame:
-    """Number the distinct rows of each ``partition`` from 0 in ``order``, as the column ``name``."""
+    """Number the distinct rows of each ``partition`` from 0 in ``order``, as ``name``."""
     numbered = sequences(rows, [partition], order, repeats=False).scan(_number=running_count())
     return numbered.rows().withColumn(name, F.col("_number") - 1).drop("_number")
 

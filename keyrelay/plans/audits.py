@@ -94,7 +94,7 @@ def provenance_summary(log: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def schema_usage(raw: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per schema id in the log or the registry, its records and those that compaction would keep."""
+    """Per schema id in the log or the registry, its records and those that compaction keeps."""
     schema_id = framed_schema_id(F.col("raw_value")).alias("schema_id")
     rows = raw.select(*POSITION, "log_time", "raw_key", schema_id)
     written = (

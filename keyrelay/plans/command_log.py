@@ -84,7 +84,7 @@ def daily_monitored_counts(log: DataFrame) -> DataFrame:
 
 
 def rollback_commands(log: DataFrame, age: timedelta) -> DataFrame:
-    """The fewest commands that restore the configuration of ``age`` before the log's newest time."""
+    """The fewest commands that restore the configuration of ``age`` before the newest time."""
     since = log.where(F.col("log_time") >= shifted(newest_time(log), -age))
     is_past = F.col("log_offset") < since.agg(F.min("log_offset")).scalar()
     return (

@@ -128,7 +128,7 @@ def definition_changes(definitions: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def sample_histories(log: DataFrame, fraction: float) -> DataFrame:
-    """All records of a ``fraction`` of the alarms, chosen by name alone and so the same each run."""
+    """All records of a ``fraction`` of the alarms, chosen by name alone and so repeatably."""
     resolution = 1 << 30
     chosen = F.pmod(F.xxhash64("alarm"), F.lit(resolution)) < fraction * resolution
     return keyed(log).where(chosen).distinct()

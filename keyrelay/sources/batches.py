@@ -25,7 +25,7 @@ _LARGE_TABLE_BYTES = 128 << 20
 
 
 class BatchLog:
-    """An append-only table with one ``batch=N`` folder per batch. Any Parquet reader can read it."""
+    """An append-only Parquet table with one ``batch=N`` folder per batch."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
@@ -66,7 +66,7 @@ class BatchLog:
 
 
 class VersionedTable:
-    """A table that is replaced as a whole. Readers see the old version until the new is complete."""
+    """A table that is replaced as a whole. Readers see the old version until the new is done."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._versions = BatchLog(spark, path, schema)

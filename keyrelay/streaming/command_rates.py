@@ -23,9 +23,8 @@ class CommandRates:
         self.table = Totals(spark, f"{path}/command_rates", "span_start", "timestamp", counts)
         self._span = span
         self._positions = ReadPositions(spark, f"{path}/state/positions")
-        self._counted = KeyedTable(
-            spark, f"{path}/state/counted", "span_start timestamp, command_key string", _SPAN_AND_KEY
-        )
+        pairs = "span_start timestamp, command_key string"
+        self._counted = KeyedTable(spark, f"{path}/state/counted", pairs, _SPAN_AND_KEY)
 
     def apply(self, commands: DataFrame, batch_id: int) -> None:
         commands = commands.select(

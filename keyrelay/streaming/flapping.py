@@ -53,8 +53,11 @@ class EditBursts:
             F.collect_list("stored_at").alias("replaces"),
         )
         # A burst is stored under its first time. Those that it swallowed are deleted.
-        rows = bursts.where("has_grown").withColumnRenamed("first_at", "began_at")
-        rows = rows.withColumn("first_at", F.expr("explode(array_union(replaces, array(began_at)))"))
+        rows = (
+            bursts.where("has_grown")
+            .withColumnRenamed("first_at", "began_at")
+            .withColumn("first_at", F.explode(F.array_union("replaces", F.array("began_at"))))
+        )
         self.table.merge(batch_id, rows, delete=F.col("first_at") != F.col("began_at"))
 
     def flapping(self, min_each: int = 2) -> DataFrame:

@@ -51,8 +51,9 @@ class LastRecords:
                 F.bool_or("is_touched").alias("is_touched"),
             )
             .where("is_touched")
+            .withColumn("updated_in", F.lit(batch_id).cast("bigint"))
         )
-        self._table.merge(batch_id, touched.withColumn("updated_in", F.lit(batch_id).cast("bigint")))
+        self._table.merge(batch_id, touched)
         return self._table.merged_in(batch_id).select(key, "old", F.array_max("heads").alias("new"))
 
     def read(self, before: int | None = None, covering: DataFrame | None = None) -> DataFrame:
@@ -64,4 +65,5 @@ class LastRecords:
         return self._last_of(self._table.versions(before))
 
     def _last_of(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("last", F.array_max("heads")).select(self._key, "last.*", "updated_in")
+        with_last = rows.withColumn("last", F.array_max("heads"))
+        return with_last.select(self._key, "last.*", "updated_in")

@@ -18,7 +18,7 @@ def with_slice(log: DataFrame, slices: int) -> DataFrame:
         F.max("log_offset").cast("decimal(20, 0)").alias("high"),
     )
     width = F.col("high") - F.col("low") + 1
-    ends = [(F.col("low") + F.ceil(width * k / slices) - 1).cast("bigint") for k in range(1, slices)]
+    ends = [F.col("low") + F.ceil(width * k / slices) - 1 for k in range(1, slices)]
     bounds = ranges.select("log_partition", F.array(*ends).cast("array<bigint>").alias("ends"))
     passed = ((F.col("log_offset") > F.col("ends")[k]).cast("int") for k in range(slices - 1))
     return log.join(broadcast_if_small(bounds), "log_partition").select(

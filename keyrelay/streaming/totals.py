@@ -11,7 +11,9 @@ from keyrelay.sources.batches import KeyedTable
 class Totals:
     """Whole-number ``counts`` per key. A key whose counts are all back at zero is deleted."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, key_type: str, counts: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, key_type: str, counts: Sequence[str]
+    ):
         schema = ", ".join([f"{key} {key_type}", *(f"{name} bigint" for name in counts)])
         self._table = KeyedTable(spark, path, schema, [key])
         self._key = key

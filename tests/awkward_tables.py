@@ -64,7 +64,9 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         state_backup=draw.log(
             80, lambda: {"alarm": draw.choice(ALARMS), "registration": draw.registration()}
         ),
-        alarm_definitions=[{"definition_id": n * 7, **draw.keyed_registration()} for n in range(150)],
+        alarm_definitions=[
+            {"definition_id": number * 7, **draw.keyed_registration()} for number in range(150)
+        ],
         metadata_log=draw.log(300, draw.metadata_entry),
         command_log=draw.log(500, draw.command, partitions=1),
         json_records=draw.log(400, draw.json_record),

@@ -67,7 +67,8 @@ def json_object(text: str | bytes) -> dict | None:
         raise ValueError(constant)
 
     try:
-        value = json.loads(text.decode() if isinstance(text, bytes) else text, parse_constant=refuse)
+        text = text.decode() if isinstance(text, bytes) else text
+        value = json.loads(text, parse_constant=refuse)
     except ValueError:
         return None
     return value if isinstance(value, dict) else None

@@ -59,7 +59,7 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     got, wanted = (Counter(map(_frozen, rows_of(side))) for side in (actual, expected))
     extra, missing = list((got - wanted).elements()), list((wanted - got).elements())
     assert not (extra or missing), (
-        f"{len(extra)} extra rows, such as {extra[:2]}; {len(missing)} missing, such as {missing[:2]}"
+        f"{len(extra)} extra rows like {extra[:2]} and {len(missing)} missing like {missing[:2]}"
     )
 
 
@@ -100,7 +100,7 @@ def record(offset: int, alarm, value, partition: int = 0, second=None, headers=N
 
 
 def story(text: str, first_offset: int = 0, partition: int = 0) -> list[dict]:
-    """A log in short: ``a=x`` puts alarm a on channel x, ``a=*`` on another source, ``a=-`` deletes."""
+    """A log in short: ``a=x`` puts a on channel x, ``a=*`` on another source, ``a=-`` deletes."""
     special = {"-": None, "*": registration(kind="ManualSource")}
     steps = (step.split("=") for step in text.split())
     return [

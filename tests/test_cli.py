@@ -30,7 +30,8 @@ def test_run_writes_a_jobs_outputs_or_its_report(spark, tmp_path):
 
 
 def test_settings_take_their_declared_types():
-    assert keyword_arguments(JOBS["compact_with_lag"], [("lag", "90"), ("as_of", "2025-01-02")]) == {
+    times = [("lag", "90"), ("as_of", "2025-01-02")]
+    assert keyword_arguments(JOBS["compact_with_lag"], times) == {
         "lag": timedelta(seconds=90),
         "as_of": datetime(2025, 1, 2, tzinfo=timezone.utc),
     }

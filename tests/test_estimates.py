@@ -12,7 +12,7 @@ from keyrelay.jobs.registrations import sample_alarm_histories
 from keyrelay.plans.activity import quick_delete_scores, unusual_bursts
 from keyrelay.plans.registrations import sample_histories
 from tests.models import channel, fields, keyed, position
-from tests.support import START, assert_same_rows, log_frame, record, registration, rows_of
+from tests.support import START, assert_same_rows, log_frame, record, registration, rows_of, story
 
 
 def area_under_curve(labels: list[bool], scores: list[float]) -> float:
@@ -47,7 +47,8 @@ def test_state_growth_is_within_five_percent(spark, dataset):
             "state_entries": len({(start["log_partition"], start["alarm"]) for start in so_far}),
             "channels": len({channel(start) for start in so_far}),
         }
-        assert all(abs(estimate[name] - true) <= max(2, 0.05 * true) for name, true in truth.items())
+        for name, true in truth.items():
+            assert abs(estimate[name] - true) <= max(2, 0.05 * true)
 
 
 def test_tombstone_ages_have_the_right_ranks(spark, dataset):
@@ -134,7 +135,7 @@ def test_quick_delete_scores_rank_as_well_as_plain_rates(spark, sample):
 
 
 def test_quick_delete_scores_do_not_see_held_out_deletes(spark):
-    history = [record(n, f"a{n // 2}", None if n % 4 == 1 else registration("x")) for n in range(40)]
+    history = story(" ".join(f"a{n}=x a{n}=- b{n}=x b{n}=x" for n in range(10)))
     late = 10**7
     recent = [record(100 + n, f"new{n}", registration("x"), second=late) for n in range(5)]
     deletes = [record(200 + n, f"new{n}", None, second=late) for n in range(5)]

@@ -1,4 +1,4 @@
-"""JSON and Avro records at their edges. All payloads, broken ones too, are made up for the tests."""
+"""JSON and Avro records at their edges. All payloads, broken ones too, are made up."""
 
 import json
 

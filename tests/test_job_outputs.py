@@ -3,7 +3,15 @@
 import pyarrow.parquet as pq
 import pytest
 
-from keyrelay.jobs import channels, command_log, recovery, registrations, rekeying, retention, streams
+from keyrelay.jobs import (
+    channels,
+    command_log,
+    recovery,
+    registrations,
+    rekeying,
+    retention,
+    streams,
+)
 from keyrelay.jobs.catalog import all_jobs
 from keyrelay.jobs.translation import command_sink
 from keyrelay.plans.registrations import live_registrations

@@ -73,7 +73,9 @@ def test_preview_of_the_output_topic(spark, dataset):
         place = {"topic": "t", "topic_partition": partition, "topic_offset": next_offset[partition]}
         expected.append({**place, **{n: command[n] for n in ("command_key", "command_value")}})
         next_offset[partition] += 1
-    topic = broker.translate_broker_topics(spark, dataset.path, output_topic="t", output_partitions=5)
+    topic = broker.translate_broker_topics(
+        spark, dataset.path, output_topic="t", output_partitions=5
+    )
     assert_same_rows(topic, expected)
 
 
@@ -227,10 +229,10 @@ def test_channel_successors(spark, dataset):
         end, hops = name, 0
         while end in successors and hops <= len(successors):
             end, hops = successors[end], hops + 1
-        is_cyclic = end in successors
-        outcome = {"final_channel": end, "hops": hops}
-        outcome = dict.fromkeys(outcome) if is_cyclic else outcome
-        expected.append({"channel": name, "successor": successor, **outcome, "is_cyclic": is_cyclic})
+        outcome = {"final_channel": end, "hops": hops, "is_cyclic": False}
+        if end in successors:
+            outcome = {"final_channel": None, "hops": None, "is_cyclic": True}
+        expected.append({"channel": name, "successor": successor, **outcome})
     assert {row["is_cyclic"] for row in expected} == {True, False}
     assert_same_rows(channels.channel_successors(spark, dataset.path), expected)
 

@@ -40,8 +40,8 @@ def test_split_scans_equal_plain_windows(spark, split_keys, copies):
     draw = random.Random(copies)
     keys, values = ["hot"] * 10 + list("abcdefghij"), [None] * 12 + list(range(5))
     rows = [
-        {"key": draw.choice(keys), "major": n // 7 - 20, "minor": str(n), "value": draw.choice(values)}
-        for n in range(300)
+        {"key": key, "major": n // 7 - 20, "minor": str(n), "value": draw.choice(values)}
+        for n, key in enumerate(draw.choices(keys, k=300))
     ]
     rows.append({"key": "lone", "major": None, "minor": "", "value": 1})
     schema = "key string, major bigint, minor string, value int"
@@ -145,4 +145,4 @@ def test_a_pause_of_exactly_the_gap_does_not_end_a_session(spark):
         frame(spark, events, "key int, at timestamp"), ["key"], "at", gap, F.count("*").alias("n")
     )
     sessions = rows_of(join_spans(spans, ["key"], gap, F.sum("n").alias("n")).orderBy("first_at"))
-    assert [(s["first_at"], s["n"]) for s in sessions] == [(events[0]["at"], 2), (events[2]["at"], 2)]
+    assert [(s["first_at"], s["n"]) for s in sessions] == [(e["at"], 2) for e in events[::2]]

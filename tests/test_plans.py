@@ -34,7 +34,8 @@ def test_translation_is_one_narrow_scan_and_one_shuffle(spark, sample, plan_of):
 
 
 def test_split_translation_shuffles_the_log_only_once(spark, sample, plan_of):
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "500", **no_broadcast}):
         plan = plan_of(translate(read_table(spark, sample.path, "registrations")))
     above_the_log = plan.partition("FileScan")[0]
     assert [above_the_log.count(node) for node in ("Join", "Exchange", "Sort [")] == [1, 1, 1]

@@ -125,7 +125,8 @@ def test_strict_service_fails_and_continues_once_the_schema_is_there(plant):
 def test_serving_from_the_command_line(plant):
     plant.register(1)
     plant.produce(story("a=x"))
-    places = [f"--{n}={getattr(plant.settings, n)}" for n in ("input", "schemas", "output", "state")]
+    names = ("input", "schemas", "output", "state")
+    places = [f"--{name}={getattr(plant.settings, name)}" for name in names]
     cli.main(["serve", *places, "--create-output", "--once", "--set", "command_format.mask=v"])
     assert plant.commands().first().command_value == '{"mask":"v","outkey":"a"}'
 
@@ -147,8 +148,11 @@ def test_serving_ends_when_asked_whether_waiting_or_running(spark, plant):
 
 def test_consumed_kafka_rows_become_raw_records(spark):
     consumed = {"key": b"k", "value": None, "partition": 3, "offset": 9, "timestamp": START}
-    layout = "key binary, value binary, topic string, partition int, offset bigint"
-    raw = as_raw_log(frame(spark, [consumed], f"{layout}, timestamp timestamp, headers {schemas.HEADERS}"))
+    layout = (
+        "key binary, value binary, topic string, partition int, offset bigint,"
+        f" timestamp timestamp, headers {schemas.HEADERS}"
+    )
+    raw = as_raw_log(frame(spark, [consumed], layout))
     expected = {"log_partition": 3, "log_offset": 9, "log_time": START, "raw_key": b"k"}
     assert_same_rows(raw, frame(spark, [expected], schemas.RAW_LOG))
 
@@ -157,8 +161,8 @@ def test_producer_records_keep_nulls_and_each_keys_order(spark):
     commands = command_records(translate(log_frame(spark, story("a=x b=x a=- c=x b=- d=y"))))
     sent = rows_of(as_producer_records(commands))
     assert list(sent[0]) == ["key", "value", "headers"]
-    values = [row["value"] and json.loads(row["value"])["outkey"] for row in sent if '"x"' in row["key"]]
-    assert values == ["a", "b", None, "c", None]
+    values = [row["value"] for row in sent if '"x"' in row["key"]]
+    assert [text and json.loads(text)["outkey"] for text in values] == ["a", "b", None, "c", None]
 
 
 def test_registry_versions_are_fetched_once_and_new_ones_are_noticed():

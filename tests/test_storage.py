@@ -32,7 +32,7 @@ def test_keyed_table_behaves_as_a_dictionary_through_snapshots(spark, tmp_path):
     draw, expected = random.Random(0), {}
     for batch_id in range(8):
         changes = {key: draw.choice([None, batch_id]) for key in draw.sample(range(12), 6)}
-        rows = frame(spark, [{"key": key, "value": value} for key, value in changes.items()], schema)
+        rows = frame(spark, [{"key": key, "value": changes[key]} for key in changes], schema)
         for _ in range(2):
             table.merge(batch_id, rows, delete=F.isnull("value"))
         assert sorted(table.read(before=batch_id).collect()) == sorted(expected.items())
