@@ -12,13 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from keyrelay.sources.avro_schema import AvroType
+from keyrelay.sources.avro_schema import BRANCH_FIELD, AvroType
 
 FRAME_HEADER_BYTES = 5
 
-# The field of a struct that names its branch in a union of records.
-BRANCH_FIELD = "kind"
-
 
 def framed_schema_id(value: Column) -> Column:
     """The unsigned schema id of a framed value; null if the value is not framed."""

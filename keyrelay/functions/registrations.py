@@ -19,7 +19,8 @@ FIELDS = (
 
 def is_tombstone() -> Column:
     """A null registration deletes its alarm. A struct of nulls does not."""
-    return F.isnull("registration")
+    # The second test is implied, but reading one leaf lets a scan skip the struct's other fields.
+    return F.isnull("registration") & ~names_channel()
 
 
 def names_channel() -> Column:

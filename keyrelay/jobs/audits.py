@@ -1,8 +1,9 @@
 """Reports on the health and the authorship of the logs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyrelay.functions.registrations import is_tombstone
 from keyrelay.plans import audits as plans
 from keyrelay.sources.tables import read_table
 
@@ -20,12 +21,12 @@ def log_integrity_report(spark: SparkSession, tables: str) -> DataFrame:
 def provenance_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Summarise who wrote to the registration and command logs, with which tool and from where."""
 
-    def summary(name: str, key: str, value: str) -> DataFrame:
-        writers = plans.provenance_summary(read_table(spark, tables, name), key, value)
+    def summary(name: str, key: str, is_delete: Column) -> DataFrame:
+        writers = plans.provenance_summary(read_table(spark, tables, name), key, is_delete)
         return writers.select(F.lit(name).alias("log_name"), "*")
 
-    registrations = summary("registrations", "alarm", "registration")
-    return registrations.unionByName(summary("command_log", "command_key", "command_value"))
+    commands = summary("command_log", "command_key", F.isnull("command_value"))
+    return summary("registrations", "alarm", is_tombstone()).unionByName(commands)
 
 
 def schema_usage(spark: SparkSession, tables: str) -> DataFrame:

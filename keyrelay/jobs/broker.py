@@ -14,7 +14,7 @@ from keyrelay.sources.kafka import KafkaLogs
 from keyrelay.sources.storage import fresh_dir, materialize
 from keyrelay.sources.tables import read_table, table_path
 from keyrelay.sources.wire_records import decode_wire, writer_schemas
-from keyrelay.streaming.replay import DEFAULT_SLICES, Replay
+from keyrelay.streaming.replay import DEFAULT_SLICES, sliced
 from keyrelay.streaming.service import ServiceSettings, start_service
 from keyrelay.streaming.translator import TranslatorOptions
 
@@ -32,18 +32,18 @@ def translate_wire_service(
     Writes ``commands``. Halted partitions are logged and listed in ``state/halts``.
     """
     output = output or fresh_dir(spark, "translate_wire_service")
-    replay = Replay(read_table(spark, tables, "wire_records").drop("headers"), runs)
-    settings = ServiceSettings(
-        input=replay.inbox,
-        schemas=table_path(tables, "schema_versions"),
-        output=f"{output}/commands",
-        state=f"{output}/state",
-        create_output=True,
-        interval=None,
-    )
-    for run in range(runs):
-        replay.release(run)
-        start_service(spark, settings, options).awaitTermination()
+    with sliced(read_table(spark, tables, "wire_records").drop("headers"), runs) as log:
+        settings = ServiceSettings(
+            input=log.inbox,
+            schemas=table_path(tables, "schema_versions"),
+            output=f"{output}/commands",
+            state=f"{output}/state",
+            create_output=True,
+            interval=None,
+        )
+        for run in range(runs):
+            log.release(run)
+            start_service(spark, settings, options).awaitTermination()
     return CommandOutput(spark, settings.output).read().select(*COMMAND_COLUMNS)
 
 

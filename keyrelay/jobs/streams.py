@@ -1,7 +1,9 @@
 """Run the streaming and incremental steps over stored logs, to backfill them or to rehearse.
 
 Each job feeds its log in ``batches`` consecutive slices, stops, and returns what was stored. The
-steps themselves are in ``keyrelay.streaming`` and run on a live stream just the same.
+steps themselves are in ``keyrelay.streaming`` and run on a live stream just the same. Given
+the same ``output`` again, a streaming job resumes: it finishes an interrupted batch and drops the
+records that it has had.
 """
 
 from datetime import timedelta
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from keyrelay import schemas
 from keyrelay.functions.registrations import FIELDS
+from keyrelay.plans.channels import channel_requests
 from keyrelay.plans.command_log import compact
 from keyrelay.schemas import COMMAND_COLUMNS, POSITION
 from keyrelay.sources.command_output import CommandOutput
@@ -22,7 +25,7 @@ from keyrelay.streaming.channel_tables import MonitorConfiguration, MonitoredCha
 from keyrelay.streaming.command_rates import CommandRates
 from keyrelay.streaming.flapping import EditBursts, edits
 from keyrelay.streaming.live_counts import LiveCounts, located_records
-from keyrelay.streaming.replay import DEFAULT_SLICES, Replay, play
+from keyrelay.streaming.replay import DEFAULT_SLICES, feed, replay, sliced
 from keyrelay.streaming.runner import start_stream, stream_files
 from keyrelay.streaming.translator import Translator, TranslatorOptions
 from keyrelay.streaming.unmonitored import UnmonitoredAlarms, requests_and_commands
@@ -61,10 +64,10 @@ def translate_stream(
 ) -> DataFrame:
     """Translate the registration stream into ``commands``, remembering channels without expiry."""
     output = output or fresh_dir(spark, "translate_stream")
-    replay = Replay(_registrations(spark, tables), batches)
+    log = _registrations(spark, tables)
     commands = CommandOutput(spark, f"{output}/commands")
     translator = Translator(spark, f"{output}/state", commands.append, options)
-    play(start_stream(replay.stream(), translator.apply, f"{output}/checkpoint"), replay)
+    replay(log, translator.apply, f"{output}/checkpoint", batches)
     return commands.read().select(*COMMAND_COLUMNS)
 
 
@@ -76,16 +79,16 @@ def resume_stream(
     ``run_no`` says which run wrote each command.
     """
     output = output or fresh_dir(spark, "resume_stream")
-    replay = Replay(_registrations(spark, tables), runs)
     written = []
-    for run in range(runs):
-        replay.release(run)
-        commands = CommandOutput(spark, f"{output}/commands")
-        earlier = len(commands.batches())
-        step = Translator(spark, f"{output}/state", commands.append).apply
-        start_stream(replay.stream(), step, f"{output}/checkpoint", None).awaitTermination()
-        own = commands.read(commands.batches()[earlier:])
-        written.append(own.select(*COMMAND_COLUMNS, F.lit(run + 1).alias("run_no")))
+    with sliced(_registrations(spark, tables), runs) as log:
+        for run in range(runs):
+            log.release(run)
+            commands = CommandOutput(spark, f"{output}/commands")
+            earlier = len(commands.batches())
+            step = Translator(spark, f"{output}/state", commands.append).apply
+            start_stream(log.stream(), step, f"{output}/checkpoint", None).awaitTermination()
+            own = commands.read(commands.batches()[earlier:])
+            written.append(own.select(*COMMAND_COLUMNS, F.lit(run + 1).alias("run_no")))
     return reduce(DataFrame.unionByName, written)
 
 
@@ -94,9 +97,9 @@ def stream_channel_table(
 ) -> DataFrame:
     """Keep the table ``monitored_channels`` current from the registration stream."""
     output = output or fresh_dir(spark, "stream_channel_table")
-    replay = Replay(timed_changes(_registrations(spark, tables)), batches)
+    log = timed_changes(_registrations(spark, tables))
     channels = MonitoredChannels(spark, output)
-    play(start_stream(replay.stream(), channels.apply, f"{output}/checkpoint"), replay)
+    replay(log, channels.apply, f"{output}/checkpoint", batches)
     return channels.table.read()
 
 
@@ -108,9 +111,9 @@ def merge_channel_table(
     deployed = read_table(spark, tables, "command_log").drop("log_time", "headers")
     configuration = MonitorConfiguration(spark, output)
     configuration.initialise(compact(deployed))
-    increments = Replay(timed_changes(_registrations(spark, tables)), batches)
-    for batch_id in range(batches):
-        configuration.apply(increments.read(batch_id), batch_id)
+    with sliced(timed_changes(_registrations(spark, tables)), batches) as increments:
+        for batch_id in range(batches):
+            configuration.apply(increments.read(batch_id), batch_id)
     return configuration.table.read()
 
 
@@ -119,9 +122,9 @@ def stream_live_counts(
 ) -> DataFrame:
     """Keep ``live_counts``, the live alarms per location, current from the registration stream."""
     output = output or fresh_dir(spark, "stream_live_counts")
-    replay = Replay(located_records(_registrations(spark, tables)), batches)
+    log = located_records(_registrations(spark, tables))
     counts = LiveCounts(spark, output)
-    play(start_stream(replay.stream(), counts.apply, f"{output}/checkpoint"), replay)
+    replay(log, counts.apply, f"{output}/checkpoint", batches)
     return counts.table.read()
 
 
@@ -135,9 +138,9 @@ def stream_command_rates(
 ) -> DataFrame:
     """Keep ``command_rates``, the starts and stops per span, current from the command stream."""
     output = output or fresh_dir(spark, "stream_command_rates")
-    replay = Replay(_command_log(spark, tables), batches)
+    log = _command_log(spark, tables)
     rates = CommandRates(spark, output, span)
-    play(start_stream(replay.stream(), rates.apply, f"{output}/checkpoint"), replay)
+    replay(log, rates.apply, f"{output}/checkpoint", batches)
     return rates.table.read()
 
 
@@ -151,9 +154,9 @@ def stream_flapping_alarms(
 ) -> DataFrame:
     """Detect the bursts in which an alarm is registered and deleted again and again."""
     output = output or fresh_dir(spark, "stream_flapping_alarms")
-    replay = Replay(edits(_registrations(spark, tables)), batches)
+    log = edits(_registrations(spark, tables))
     bursts = EditBursts(spark, output, gap)
-    play(start_stream(replay.stream(), bursts.apply, f"{output}/checkpoint"), replay)
+    replay(log, bursts.apply, f"{output}/checkpoint", batches)
     return bursts.flapping()
 
 
@@ -162,11 +165,13 @@ def stream_unmonitored_alarms(
 ) -> DataFrame:
     """Keep ``unmonitored_alarms`` current from the registration and command streams together."""
     output = output or fresh_dir(spark, "stream_unmonitored_alarms")
-    log = Replay(_registrations(spark, tables), batches)
-    commands = Replay(_command_log(spark, tables), batches)
     alarms = UnmonitoredAlarms(spark, output)
-    both = requests_and_commands(log.stream(), commands.stream())
-    play(start_stream(both, alarms.apply, f"{output}/checkpoint"), log, commands)
+    with (
+        sliced(channel_requests(_registrations(spark, tables)), batches) as requests,
+        sliced(_command_log(spark, tables), batches) as commands,
+    ):
+        both = requests_and_commands(requests.stream(), commands.stream())
+        feed(start_stream(both, alarms.apply, f"{output}/checkpoint"), requests, commands)
     return alarms.table.read()
 
 
@@ -175,6 +180,4 @@ def _registrations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _command_log(spark: SparkSession, tables: str) -> DataFrame:
-    """The command log, with the number of its only partition."""
-    log = read_table(spark, tables, "command_log")
-    return log.drop("headers").withColumn("log_partition", F.lit(0))
+    return read_table(spark, tables, "command_log").drop("headers")

@@ -1,6 +1,6 @@
 """Checks on the logs: unusable records, broken assumptions, authorship and schemas in use."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyrelay.functions.avro import framed_schema_id
@@ -13,19 +13,26 @@ from keyrelay.schemas import POSITION
 
 def registration_problems(log: DataFrame) -> DataFrame:
     """One row per record and ``problem`` that would halt the translator or spoil its command."""
-    pv = F.col("registration.source.pv")
+    records = log.select(
+        *POSITION,
+        "alarm",
+        "registration.source.*",
+        is_tombstone().alias("is_tombstone"),
+        names_channel().alias("is_start"),
+    )
+    pv, is_start = F.col("pv"), F.col("is_start")
     is_blank = F.trim(pv) == ""
     problems = {
         "null_alarm": F.isnull("alarm"),
-        "no_kind": ~is_tombstone() & F.isnull("registration.source.kind"),
-        "null_pv": names_channel() & pv.isNull(),
-        "blank_pv": names_channel() & is_blank,
-        "padded_pv": names_channel() & ~is_blank & (F.trim(pv) != pv),
-        "unsafe_pv": names_channel() & needs_escaping(pv),
-        "unsafe_alarm": names_channel() & needs_escaping(F.col("alarm")),
+        "no_kind": ~F.col("is_tombstone") & F.isnull("kind"),
+        "null_pv": is_start & pv.isNull(),
+        "blank_pv": is_start & is_blank,
+        "padded_pv": is_start & ~is_blank & (F.trim(pv) != pv),
+        "unsafe_pv": is_start & needs_escaping(pv),
+        "unsafe_alarm": is_start & needs_escaping(F.col("alarm")),
     }
     found = F.array(*(F.when(applies, name) for name, applies in problems.items()))
-    rows = log.select(*POSITION, F.explode(found).alias("problem"), "alarm")
+    rows = records.select(*POSITION, F.explode(found).alias("problem"), "alarm")
     return rows.where("problem IS NOT NULL").distinct()
 
 
@@ -73,13 +80,13 @@ def integrity_report(log: DataFrame) -> DataFrame:
     )
 
 
-def provenance_summary(log: DataFrame, key: str, value: str) -> DataFrame:
-    """Per user, tool and host, what they wrote to a log with these key and value columns."""
+def provenance_summary(log: DataFrame, key: str, is_delete: Column) -> DataFrame:
+    """Per user, tool and host, what they wrote to a log."""
     records = log.select(
         *(name for name in POSITION if name in log.columns),
         "log_time",
         key,
-        F.isnull(value).alias("is_delete"),
+        is_delete.alias("is_delete"),
         header_value("user").alias("user_name"),
         header_value("producer").alias("producer"),
         header_value("host").alias("host"),

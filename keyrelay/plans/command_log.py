@@ -79,6 +79,7 @@ def daily_monitored_counts(log: DataFrame) -> DataFrame:
             F.expr("count_if(NOT is_start AND was_running) AS closed"),
         )
     )
+    # The running total is over one row per day.
     balance = F.sum(F.col("opened") - F.col("closed")).over(Window.orderBy("log_day"))
     return days.withColumn("monitored", balance)
 

@@ -1,17 +1,13 @@
-"""Avro schemas with their named types resolved, and the reading of one binary datum.
-
-Spark's ``from_avro`` needs a connector jar and one schema per call, and it drops the record names
-of union branches, which are what tells one source kind from another.
-"""
+"""Avro schemas with their named types resolved."""
 
 import json
 from dataclasses import dataclass, field
 
+# The field of a struct that names its branch in a union of records.
+BRANCH_FIELD = "kind"
+
 _PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
 _FIXED_SIZES = {"boolean": 1, "float": 4, "double": 8}
-_VARINT_BYTES = {"int": 5, "long": 10}
-# Items such as nulls take no bytes, so the data's length alone does not rule out a corrupt count.
-_MAX_EMPTY_ITEMS = 1 << 20
 
 
 @dataclass(eq=False)
@@ -28,10 +24,6 @@ class AvroType:
     size: int | None = None
 
 
-class InvalidDatum(ValueError):
-    """The bytes are cut short or do not follow the schema."""
-
-
 def parse_schema(text: str) -> AvroType:
     named: dict[str, AvroType] = {}
 
@@ -60,83 +52,3 @@ def parse_schema(text: str) -> AvroType:
         return declared
 
     return resolve(json.loads(text), "")
-
-
-def read_datum(schema: AvroType, data: bytes, start: int = 0) -> object:
-    """Read one datum and ignore what follows it.
-
-    A record comes back as ``(name, fields)`` and text with U+FFFD for invalid bytes. Booleans and
-    floating-point numbers, which no registration field uses, stay bytes.
-    """
-    try:
-        return _read(schema, data, start)[0]
-    except (IndexError, RecursionError) as error:
-        raise InvalidDatum("cut short or out of range") from error
-
-
-def _read(schema: AvroType, data: bytes, at: int) -> tuple[object, int]:
-    match schema.kind:
-        case "union":
-            index, at = _read_count(data, at)
-            return _read(schema.members[index], data, at)
-        case "string":
-            raw, at = _read_bytes(data, *_read_count(data, at))
-            return raw.decode("utf-8", "replace"), at
-        case "null":
-            return None, at
-        case "record":
-            values = {}
-            for name, member in schema.fields.items():
-                values[name], at = _read(member, data, at)
-            return (schema.name, values), at
-        case "array" | "map":
-            return _read_blocks(schema, data, at)
-        case "int" | "long":
-            return _read_varint(data, at, _VARINT_BYTES[schema.kind])
-        case "enum":
-            index, at = _read_count(data, at)
-            return schema.symbols[index], at
-        case "bytes":
-            return _read_bytes(data, *_read_count(data, at))
-    return _read_bytes(data, schema.size, at)
-
-
-def _read_blocks(schema: AvroType, data: bytes, at: int) -> tuple[list | dict, int]:
-    keys, items = [], []
-    while True:
-        count, at = _read_varint(data, at)
-        if count == 0:
-            return (items if schema.kind == "array" else dict(zip(keys, items))), at
-        if count < 0:
-            _block_size, at = _read_varint(data, at)
-        if len(items) + abs(count) > len(data) + _MAX_EMPTY_ITEMS:
-            raise InvalidDatum("more items than the data can hold")
-        for _ in range(abs(count)):
-            if schema.kind == "map":
-                key, at = _read_bytes(data, *_read_count(data, at))
-                keys.append(key.decode("utf-8", "replace"))
-            item, at = _read(schema.item, data, at)
-            items.append(item)
-
-
-def _read_bytes(data: bytes, size: int, at: int) -> tuple[bytes, int]:
-    if at + size > len(data):
-        raise InvalidDatum("cut short")
-    return data[at : at + size], at + size
-
-
-def _read_count(data: bytes, at: int) -> tuple[int, int]:
-    count, at = _read_varint(data, at)
-    if count < 0:
-        raise InvalidDatum("negative length or index")
-    return count, at
-
-
-def _read_varint(data: bytes, at: int, max_bytes: int = 10) -> tuple[int, int]:
-    zigzag = 0
-    for index in range(max_bytes):
-        byte = data[at + index]
-        zigzag |= (byte & 0x7F) << (7 * index)
-        if byte < 0x80:
-            return (zigzag >> 1) ^ -(zigzag & 1), at + index + 1
-    raise InvalidDatum("number too long")

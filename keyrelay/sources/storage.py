@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,13 +56,14 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/keyrelay/{label}-{uuid.uuid4().hex}"
 
 
-def scratch_dir(spark: SparkSession) -> str:
-    """Make a new folder in the shared folder that lasts until the application ends."""
+@contextmanager
+def scratch_dir(spark: SparkSession) -> Iterator[str]:
+    """Make a new shared folder. If the block succeeds, it is removed when the application ends."""
     path = fresh_dir(spark, "scratch")
     made = Folder(spark, path)
     made.create()
+    yield path
     made._fs.deleteOnExit(made._path)
-    return path
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -71,4 +74,5 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that survives the loss of executors."""
-    return write_table(rows, f"{scratch_dir(rows.sparkSession)}/rows")
+    with scratch_dir(rows.sparkSession) as folder:
+        return write_table(rows, f"{folder}/rows")

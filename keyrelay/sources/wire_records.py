@@ -1,11 +1,11 @@
 """Raw records as a broker holds them: registry-framed Avro under several schema versions."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -13,11 +13,13 @@ from pyspark.sql.types import DataType
 from keyrelay import schemas
 from keyrelay.functions import avro
 from keyrelay.functions.text import utf8_text
-from keyrelay.sources import avro_schema
-from keyrelay.sources.avro_schema import InvalidDatum, parse_schema, read_datum
+from keyrelay.sources import avro_columns, avro_schema
+from keyrelay.sources.avro_columns import read_datums
+from keyrelay.sources.avro_schema import parse_schema
 from keyrelay.sources.decoded import OK, TOMBSTONE
 
 # The datum reader travels with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(avro_columns)
 cloudpickle.register_pickle_by_value(avro_schema)
 
 REGISTRATION_SUBJECT = "alarms-value"
@@ -86,34 +88,15 @@ def encode_wire(records: DataFrame, version: WriterSchema) -> DataFrame:
     )
 
 
-def _registration_reader(versions: list[WriterSchema]):
+def _registration_reader(versions: list[WriterSchema]) -> Callable[..., Column]:
     """An Arrow UDF from schema id and framed value to a registration, null if undecodable."""
     types = {version.schema_id: parse_schema(version.schema_text) for version in versions}
     result_type = DataType.fromDDL(schemas.REGISTRATION)
     arrow_type = to_arrow_type(result_type)
     datum_start = avro.FRAME_HEADER_BYTES
 
-    def text(value: object) -> str | None:
-        return value if isinstance(value, str) else None
-
-    def registration(schema_id: int | None, value: bytes | None) -> dict | None:
-        try:
-            datum = read_datum(types[schema_id], value, datum_start) if schema_id in types else None
-        except InvalidDatum:
-            return None
-        if not isinstance(datum, tuple):
-            return None
-        _, fields = datum
-        decoded = {name: text(fields.get(name)) for name in ("action", "screencommand")}
-        if isinstance(source := fields.get("source"), tuple):
-            decoded["source"] = {"kind": source[0], "pv": text(source[1].get("pv"))}
-        if isinstance(location := fields.get("location"), list):
-            decoded["location"] = [text(place) for place in location]
-        return decoded
-
     @F.arrow_udf(result_type)
-    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for ids, values in batches:
-            yield pa.array(map(registration, ids.to_pylist(), values.to_pylist()), arrow_type)
+    def read_registrations(schema_ids: pa.Array, values: pa.Array) -> pa.Array:
+        return read_datums(values, datum_start, schema_ids, types, arrow_type)
 
-    return read
+    return read_registrations

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyrelay.functions.times import span_start
-from keyrelay.schemas import POSITION
 from keyrelay.sources.batches import KeyedTable
 from keyrelay.streaming.positions import ReadPositions
 from keyrelay.streaming.runner import cached
@@ -28,7 +27,7 @@ class CommandRates:
 
     def apply(self, commands: DataFrame, batch_id: int) -> None:
         commands = commands.select(
-            *POSITION,
+            "log_offset",
             span_start("log_time", self._span).alias("span_start"),
             "command_key",
             F.isnull("command_value").alias("is_stop"),

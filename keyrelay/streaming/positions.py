@@ -8,7 +8,7 @@ from keyrelay.sources.batches import BATCH, BatchLog
 
 
 class ReadPositions:
-    """The highest offset read in each partition.
+    """The highest offset read in each partition. A log without ``log_partition`` has just one.
 
     One number per partition recognises a repeat however late it comes, where remembering records
     would need either a watermark or state as large as the log.
@@ -20,12 +20,15 @@ class ReadPositions:
     def take_unread(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Save the positions after a batch, and return its new records, once each."""
         positions = self._log.read(self._log.last_batch(before=batch_id)).drop(BATCH)
-        offsets = records.selectExpr("log_partition", "log_offset AS read_offset")
+        if "log_partition" in records.columns:
+            partition = F.col("log_partition")
+            marked = records.join(broadcast_if_small(positions), "log_partition", "left")
+        else:
+            partition = F.lit(0)
+            marked = records.withColumn("read_offset", positions.select("read_offset").scalar())
+
+        offsets = positions.union(records.select(partition, "log_offset"))
         highest = F.max("read_offset").alias("read_offset")
-        self._log.append(batch_id, offsets.union(positions).groupBy("log_partition").agg(highest))
-        return (
-            records.join(broadcast_if_small(positions), "log_partition", "left")
-            .where("read_offset IS NULL OR log_offset > read_offset")
-            .select(*records.columns)
-            .distinct()
-        )
+        self._log.append(batch_id, offsets.groupBy("log_partition").agg(highest))
+        unread = marked.where("read_offset IS NULL OR log_offset > read_offset")
+        return unread.select(*records.columns).distinct()

@@ -1,39 +1,42 @@
 """Replay a stored log, whose files are in no particular order, as a stream in offset order."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyrelay.operators.skew import broadcast_if_small
 from keyrelay.sources.storage import Folder, scratch_dir
-from keyrelay.streaming.runner import stream_files
+from keyrelay.streaming.runner import BatchStep, start_stream, stream_files
 
 DEFAULT_SLICES = 3
 
 
 def with_slice(log: DataFrame, slices: int) -> DataFrame:
     """Add ``slice``, which divides each partition's range of offsets evenly, counting from 0."""
-    ranges = log.groupBy("log_partition").agg(
-        F.min("log_offset").cast("decimal(20, 0)").alias("low"),
-        F.max("log_offset").cast("decimal(20, 0)").alias("high"),
-    )
-    width = F.col("high") - F.col("low") + 1
-    ends = [F.col("low") + F.ceil(width * k / slices) - 1 for k in range(1, slices)]
-    bounds = ranges.select("log_partition", F.array(*ends).cast("array<bigint>").alias("ends"))
+    low, high = (edge("log_offset").cast("decimal(20, 0)") for edge in (F.min, F.max))
+    last_offsets = (low + F.ceil((high - low + 1) * k / slices) - 1 for k in range(1, slices))
+    ends = F.array(*last_offsets).cast("array<bigint>").alias("ends")
+    if "log_partition" in log.columns:
+        per_partition = broadcast_if_small(log.groupBy("log_partition").agg(ends))
+        bounded = log.join(per_partition, "log_partition")
+    else:
+        bounded = log.withColumn("ends", log.agg(ends).scalar())
     passed = ((F.col("log_offset") > F.col("ends")[k]).cast("int") for k in range(slices - 1))
-    return log.join(broadcast_if_small(bounds), "log_partition").select(
-        *log.columns, sum(passed, F.lit(0)).alias("slice")
-    )
+    return bounded.select(*log.columns, sum(passed, F.lit(0)).alias("slice"))
 
 
-class Replay:
-    """A log cut once into consecutive slices, which are then released into an ``inbox`` folder."""
+class SlicedLog:
+    """A log cut once into consecutive slices, which can be released into an ``inbox`` folder."""
 
-    def __init__(self, log: DataFrame, slices: int = DEFAULT_SLICES):
+    def __init__(self, log: DataFrame, slices: int, folder: str):
         self._spark = log.sparkSession
         self._schema = log.schema.toDDL()
-        root = scratch_dir(self._spark)
-        self._staged, self.inbox, self.slices = f"{root}/staged", f"{root}/inbox", slices
+        self._staged = f"{folder}/staged"
+        self.inbox = f"{folder}/inbox"
+        self.slices = slices
         with_slice(log, slices).write.partitionBy("slice").parquet(self._staged)
         Folder(self._spark, self.inbox).create()
 
@@ -51,12 +54,25 @@ class Replay:
             folder.publish_as(Folder(self._spark, f"{self.inbox}/slice-{index}"))
 
 
-def play(query: StreamingQuery, *replays: Replay) -> None:
+@contextmanager
+def sliced(log: DataFrame, slices: int = DEFAULT_SLICES) -> Iterator[SlicedLog]:
+    """Cut a log into scratch files. They outlast a failure, as a restart may have to reread one."""
+    with scratch_dir(log.sparkSession) as folder:
+        yield SlicedLog(log, slices, folder)
+
+
+def feed(query: StreamingQuery, *logs: SlicedLog) -> None:
     """Feed a running query slice by slice, waiting for each, and then stop it."""
     try:
-        for index in range(max(replay.slices for replay in replays)):
-            for replay in replays:
-                replay.release(index)
+        for index in range(max(log.slices for log in logs)):
+            for log in logs:
+                log.release(index)
             query.processAllAvailable()
     finally:
         query.stop()
+
+
+def replay(log: DataFrame, step: BatchStep, checkpoint: str, slices: int = DEFAULT_SLICES) -> None:
+    """Stream the whole log through ``step``, resuming from ``checkpoint`` if it exists."""
+    with sliced(log, slices) as source:
+        feed(start_stream(source.stream(), step, checkpoint), source)

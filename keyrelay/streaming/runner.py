@@ -1,5 +1,6 @@
 """Reading folders as streams and running a step on each micro-batch."""
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -21,10 +22,12 @@ def stream_files(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # Spark streams a lone file only through a glob, and by default skips files that turn up late
-    # with an old modification time.
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return reader.option("maxFileAge", "36500d").parquet(f"{parent or '.'}/{{{name}}}")
+    # By default Spark skips files that turn up with a modification time over a week old.
+    reader = reader.option("maxFileAge", "36500d")
+    # Spark streams a lone file only through a glob, so this is one that matches just the path.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    literal_name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name)
+    return reader.parquet(f"{parent}{slash}{{{literal_name}}}")
 
 
 def start_stream(

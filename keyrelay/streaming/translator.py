@@ -25,7 +25,6 @@ from keyrelay.plans.translation import (
     translate_from_state,
 )
 from keyrelay.sources.batches import BatchLog, KeyedTable
-from keyrelay.streaming.runner import cached
 
 # Takes a batch id and that batch's command records.
 CommandSink = Callable[[int, DataFrame], None]
@@ -103,8 +102,7 @@ class Translator:
         else:
             set_aside = BatchLog(log.sparkSession, self._rejects_path, rejects.schema.toDDL())
             set_aside.append(batch_id, rejects)
-        with cached(select_changes(log, self._options.rule)) as changes:
-            self.send(changes, batch_id)
+        self.send(select_changes(log, self._options.rule), batch_id)
 
     def send(self, changes: DataFrame, batch_id: int) -> None:
         """Translate a batch's keyed starts and tombstones."""

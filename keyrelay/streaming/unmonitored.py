@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from keyrelay.functions.commands import CommandFormat
 from keyrelay.operators.skew import lookup
-from keyrelay.plans.channels import channel_requests
-from keyrelay.schemas import POSITION
+from keyrelay.plans.command_log import COLUMNS
 from keyrelay.sources.batches import KeyedTable
 from keyrelay.streaming.last_records import LastRecords
 from keyrelay.streaming.runner import cached
 
 
-def requests_and_commands(log: DataFrame, command_log: DataFrame) -> DataFrame:
-    """Both streams as one, so that a single query runs whenever either advances."""
-    commands = command_log.select(*POSITION, "log_time", "command_key", "command_value")
-    return channel_requests(log).unionByName(commands, allowMissingColumns=True)
+def requests_and_commands(requests: DataFrame, command_log: DataFrame) -> DataFrame:
+    """Streams of ``channel_requests`` and of commands as one, which advances when either does."""
+    commands = command_log.select(*COLUMNS, F.lit(0).alias("log_partition"))
+    return requests.unionByName(commands, allowMissingColumns=True)
 
 
 class UnmonitoredAlarms:

@@ -1,6 +1,7 @@
 """JSON and Avro records at their edges. All payloads, broken ones too, are made up."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from keyrelay.functions.text import broker_partition
 from keyrelay.jobs import records, translation
 from keyrelay.operators.rejects import RejectedRecordError
 from keyrelay.sources.json_records import decode_json
-from keyrelay.sources.wire_records import WriterSchema, decode_wire, encode_wire
+from keyrelay.sources.wire_records import WriterSchema, decode_wire, encode_wire, writer_schemas
 from tests import models
-from tests.avro_model import OPTIONAL_TEXT, framed, long_bytes, record_type
+from tests.avro_model import OPTIONAL_TEXT, framed, long_bytes, record_type, registration_schemas
 from tests.support import frame, log_frame, record, registration, rows_of
 
 GOOD_JSON = [
@@ -99,6 +100,23 @@ def test_each_kind_of_spoilt_avro_has_its_status(spark):
     assert {row["raw_value"]: row["status"] for row in rows} == expected
 
 
+def test_randomly_damaged_avro_decodes_as_it_does_record_by_record(spark, sample):
+    draw, registry = random.Random(0), sample.rows("schema_versions")
+    values = []
+    for raw in sample.records("wire_records") * 3:
+        value = bytearray(raw["raw_value"] or b"")
+        for _ in range(draw.randrange(3)):
+            at, noise = draw.randrange(5, 60), draw.choices(b"\x00\x01\x02\x04\x80\xff", k=11)
+            value[at : at + 1] = noise[: draw.choice([0, 1, 1, 11])]
+        values.append(bytes(value))
+    versions = writer_schemas(frame(spark, registry, schemas.TABLES["schema_versions"]))
+    known = registration_schemas(registry)
+    for row in decoded(spark, decode_wire, values, versions):
+        expected = models.decode_wire(row, known)
+        assert row["status"] == expected["status"], row["raw_value"]
+        assert models.fields(row["registration"]) == models.fields(expected["registration"])
+
+
 def test_avro_lists_in_sized_blocks_and_invalid_text(spark):
     datum = b"\x02\x02\x04x\xff" + b"\x01\x04\x02a" + b"\x04\x02b\x00" + b"\x00"
     versions = [WriterSchema(1, 1, json.dumps(SCHEMA))]

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from keyrelay import schemas
 from keyrelay.jobs import streams
 from keyrelay.jobs.catalog import result_sql
+from keyrelay.plans.channels import channel_requests
 from keyrelay.plans.command_log import compact
 from keyrelay.schemas import COMMAND_COLUMNS
 from keyrelay.sources.batches import LARGE_TABLE_SETTING
@@ -21,7 +22,7 @@ from keyrelay.streaming.channel_tables import MonitorConfiguration, MonitoredCha
 from keyrelay.streaming.command_rates import CommandRates
 from keyrelay.streaming.flapping import EditBursts, edits
 from keyrelay.streaming.live_counts import LiveCounts, located_records
-from keyrelay.streaming.replay import Replay, with_slice
+from keyrelay.streaming.replay import SlicedLog, with_slice
 from keyrelay.streaming.runner import start_stream
 from keyrelay.streaming.translator import Translator, TranslatorOptions
 from keyrelay.streaming.unmonitored import UnmonitoredAlarms, requests_and_commands
@@ -39,7 +40,7 @@ def ragged_batches(records: list[dict]) -> list[list[dict]]:
     """Cut every partition at places of its own, and repeat some earlier records in each batch."""
     draw, partitions = random.Random(5), defaultdict(list)
     for row in records:
-        partitions[row["log_partition"]].append(row)
+        partitions[row.get("log_partition")].append(row)
     batches = [[] for _ in range(BATCHES)]
     for rows in partitions.values():
         cuts = [0, *sorted(draw.choices(range(len(rows)), k=BATCHES - 1)), len(rows)]
@@ -76,8 +77,7 @@ def logs(spark, awkward):
 
 @pytest.fixture
 def command_logs(spark, awkward):
-    records = [{**row, "log_partition": 0} for row in awkward.records("command_log")]
-    schema = f"log_partition int, {schemas.TABLES['command_log']}"
+    records, schema = awkward.records("command_log"), schemas.TABLES["command_log"]
     with settings(spark, {LARGE_TABLE_SETTING: "0"}):
         yield [frame(spark, rows, schema) for rows in ragged_batches(records)]
 
@@ -130,8 +130,9 @@ def test_unmonitored_alarms_as_either_stream_advances(
     spark, awkward, logs, command_logs, tmp_path, monkeypatch
 ):
     alarms = UnmonitoredAlarms(spark, str(tmp_path))
-    staggered = [*logs, logs[0].limit(0)], [command_logs[0].limit(0), *command_logs]
-    run_through_crashes(monkeypatch, alarms, map(requests_and_commands, *staggered))
+    requests = map(channel_requests, [*logs, logs[0].limit(0)])
+    commands = [command_logs[0].limit(0), *command_logs]
+    run_through_crashes(monkeypatch, alarms, map(requests_and_commands, requests, commands))
     assert_same_rows(alarms.table.read(), awkward.sql(result_sql("stream_unmonitored_alarms")))
 
 
@@ -146,27 +147,44 @@ def test_a_late_record_joins_two_bursts(spark, tmp_path):
 
 def test_query_that_fails_after_writing_resumes_without_repeating(spark, tmp_path):
     log = story("a=x b=y a=z b=- c=- a=-")
-    replay = Replay(log_frame(spark, log), slices=2)
+    source = SlicedLog(log_frame(spark, log), 2, str(tmp_path))
     output = CommandOutput(spark, f"{tmp_path}/commands")
 
     def run(sink):
         step = Translator(spark, f"{tmp_path}/state", sink).apply
-        start_stream(replay.stream(), step, f"{tmp_path}/checkpoint", None).awaitTermination()
+        start_stream(source.stream(), step, f"{tmp_path}/checkpoint", None).awaitTermination()
 
     def append_and_crash(batch_id, records):
         output.append(batch_id, records)
         raise Crash
 
-    replay.release(0)
+    source.release(0)
     with pytest.raises(StreamingQueryException):
         run(append_and_crash)
-    replay.release(1)
+    source.release(1)
     run(output.append)
     run(output.append)
     assert output.batches() == [0, 1]
     assert_same_rows(output.read().select(*COMMAND_COLUMNS), models.commands(log))
 
 
+def test_interrupted_job_resumes_on_a_log_that_has_grown(spark, tmp_path, monkeypatch):
+    log, output = story("a=x b=y c=z a=- d=w c=-"), f"{tmp_path}/out"
+    apply = MonitoredChannels.apply
+
+    def apply_and_crash(step, changes, batch_id):
+        apply(step, changes, batch_id)
+        raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(MonitoredChannels, "apply", apply_and_crash)
+        early = write_tables(tmp_path / "early", registrations=log[:4])
+        streams.stream_channel_table(spark, early, output, batches=2)
+    later = write_tables(tmp_path / "later", registrations=log)
+    channels = streams.stream_channel_table(spark, later, output, batches=2)
+    assert sorted(channels.select("channel", "alarm").collect()) == [("w", "d"), ("y", "b")]
+
+
 def test_keyless_changes_are_set_aside_or_fail_a_strict_stream(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", registrations=[*story("a=x"), record(1, None, None)])
     assert streams.translate_stream(spark, tables, f"{tmp_path}/out", batches=1).count() == 1
