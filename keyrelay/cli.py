@@ -15,8 +15,10 @@ from urllib.error import URLError
 from pyspark.sql import SparkSession
 
 from keyrelay.jobs.catalog import all_jobs
+from keyrelay.operators.rejects import RejectedRecordError
 from keyrelay.session import build_session
 from keyrelay.sources.wire_records import REGISTRATION_SUBJECT
+from keyrelay.streaming.runner import stop_after_batch
 from keyrelay.streaming.service import NotReadyError, ServiceSettings, start_service
 from keyrelay.streaming.translator import TranslatorOptions
 
@@ -29,7 +31,10 @@ _FLAGS = {"true": True, "false": False}
 def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     arguments = _parser().parse_args(argv)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (NotReadyError, RejectedRecordError) as problem:
+        raise SystemExit(f"keyrelay: {problem}") from problem
 
 
 def serve(
@@ -52,7 +57,7 @@ def serve(
                 return
     while not query.awaitTermination(1):
         if stopping.is_set():
-            query.stop()
+            stop_after_batch(query)
 
 
 def keyword_arguments(function: Callable, assignments: Sequence[tuple[str, str]]) -> dict:

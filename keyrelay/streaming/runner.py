@@ -1,6 +1,7 @@
 """Reading folders as streams and running a step on each micro-batch."""
 
 import re
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -42,6 +43,18 @@ def start_stream(
     return writer.trigger(**trigger).start()
 
 
+def stop_after_batch(query: StreamingQuery) -> None:
+    """Let the running batch finish, and then stop. A plain ``stop`` is safe too, but wastes it."""
+
+    def last_finished() -> int | None:
+        return progress.batchId if (progress := query.lastProgress) else None
+
+    finished_before = last_finished()
+    while query.isActive and query.status["isTriggerActive"] and last_finished() == finished_before:
+        time.sleep(0.02)
+    query.stop()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that one batch uses several times. Spark recomputes any part that is lost."""

@@ -80,7 +80,7 @@ class FolderLogs:
 def start_service(
     spark: SparkSession, settings: ServiceSettings, options: TranslatorOptions | None = None
 ) -> StreamingQuery:
-    """Start the service, or resume it from its saved state. Stop it with the query's ``stop``."""
+    """Start the service, or resume it from its saved state. End it with ``stop_after_batch``."""
     logs = FolderLogs(spark)
     if settings.servers:
         logs = KafkaLogs(

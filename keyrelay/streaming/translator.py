@@ -101,7 +101,7 @@ class Translator:
             fail_on_rejects(rejects)
         else:
             set_aside = BatchLog(log.sparkSession, self._rejects_path, rejects.schema.toDDL())
-            set_aside.append(batch_id, rejects)
+            set_aside.append(batch_id, rejects.distinct())
         self.send(select_changes(log, self._options.rule), batch_id)
 
     def send(self, changes: DataFrame, batch_id: int) -> None:
