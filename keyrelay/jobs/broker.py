@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keyrelay.functions.text import broker_partition, utf8_text
 from keyrelay.operators.changelog import assign_offsets
-from keyrelay.plans.halting import before_halts, blocking_records, halts
+from keyrelay.plans.halting import before_halts, blocking_records, halt_report, halts
 from keyrelay.plans.translation import render, translate
 from keyrelay.schemas import COMMAND_COLUMNS, POSITION
 from keyrelay.sources.command_output import CommandOutput
@@ -85,11 +85,19 @@ def translate_broker_topics(
     return named.select(F.lit(output_topic).alias("topic"), "*")
 
 
-def _previewed_topic(spark: SparkSession, tables: str, partitions: int) -> DataFrame:
+def find_halting_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Find where the service would halt each partition, why, and how much it would leave unread."""
+    return halt_report(_decoded(spark, tables))
+
+
+def _decoded(spark: SparkSession, tables: str) -> DataFrame:
     versions = writer_schemas(read_table(spark, tables, "schema_versions"))
-    raw = read_table(spark, tables, "wire_records")
-    decoded = decode_wire(raw, versions).select(*POSITION, "alarm", "status", "registration")
-    decoded = materialize(decoded)
+    decoded = decode_wire(read_table(spark, tables, "wire_records"), versions)
+    return decoded.select(*POSITION, "alarm", "status", "registration")
+
+
+def _previewed_topic(spark: SparkSession, tables: str, partitions: int) -> DataFrame:
+    decoded = materialize(_decoded(spark, tables))
     usable = before_halts(accepted(decoded), halts(blocking_records(decoded)))
     target = broker_partition(F.col("command_key"), partitions).alias("target")
     commands = materialize(render(translate(usable)).select(*COMMAND_COLUMNS, target))

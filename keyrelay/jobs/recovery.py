@@ -6,7 +6,7 @@ from keyrelay import schemas
 from keyrelay.plans import recovery as plans
 from keyrelay.plans.translation import command_records, select_changes, translate_from_state
 from keyrelay.schemas import POSITION
-from keyrelay.sources.storage import fresh_dir, write_table
+from keyrelay.sources.storage import fresh_dir, materialize, write_table
 from keyrelay.sources.tables import read_table
 
 _CAUSE = ("alarm", "channel", "is_stop")
@@ -35,7 +35,7 @@ def restore_and_translate(spark: SparkSession, tables: str, output: str | None =
     """
     output = output or fresh_dir(spark, "restore_and_translate")
     backup = read_table(spark, tables, "state_backup")
-    state = plans.state_from_backup(backup)
+    state = materialize(plans.state_from_backup(backup))
     log = read_table(spark, tables, "registrations")
     commands = translate_from_state(select_changes(log), state, sample_from=log)
     records = command_records(commands, keep=[*_CAUSE, "from_state"])

@@ -27,6 +27,7 @@ from keyrelay.streaming.flapping import EditBursts, edits
 from keyrelay.streaming.live_counts import LiveCounts, located_records
 from keyrelay.streaming.replay import DEFAULT_SLICES, feed, replay, sliced
 from keyrelay.streaming.runner import start_stream, stream_files
+from keyrelay.streaming.state_store import StateStoreTranslator
 from keyrelay.streaming.translator import Translator, TranslatorOptions
 from keyrelay.streaming.unmonitored import UnmonitoredAlarms, requests_and_commands
 
@@ -61,13 +62,20 @@ def translate_stream(
     *,
     batches: int = DEFAULT_SLICES,
     options: TranslatorOptions | None = None,
+    state_store: bool = False,
 ) -> DataFrame:
-    """Translate the registration stream into ``commands``, remembering channels without expiry."""
+    """Translate the registration stream into ``commands``, remembering channels without expiry.
+
+    They are remembered in a table, or with ``state_store`` in Spark's state store; an output has
+    to stay with one of the two. Keyless changes go to ``state/rejects``.
+    """
     output = output or fresh_dir(spark, "translate_stream")
-    log = _registrations(spark, tables)
     commands = CommandOutput(spark, f"{output}/commands")
-    translator = Translator(spark, f"{output}/state", commands.append, options)
-    replay(log, translator.apply, f"{output}/checkpoint", batches)
+    kind = StateStoreTranslator if state_store else Translator
+    translator = kind(spark, f"{output}/state", commands.append, options)
+    with sliced(_registrations(spark, tables), batches) as log:
+        stream = translator.with_memory(log.stream())
+        feed(start_stream(stream, translator.apply, f"{output}/checkpoint"), log)
     return commands.read().select(*COMMAND_COLUMNS)
 
 
@@ -106,7 +114,10 @@ def stream_channel_table(
 def merge_channel_table(
     spark: SparkSession, tables: str, output: str | None = None, *, batches: int = DEFAULT_SLICES
 ) -> DataFrame:
-    """Merge newly translated commands into the deployed ``configuration``, one increment a time."""
+    """Merge newly translated commands into the deployed ``configuration``, increment by increment.
+
+    Running the job again on the same output applies only the increments that are missing.
+    """
     output = output or fresh_dir(spark, "merge_channel_table")
     deployed = read_table(spark, tables, "command_log").drop("log_time", "headers")
     configuration = MonitorConfiguration(spark, output)

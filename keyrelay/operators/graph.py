@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,20 +98,20 @@ def _move_to_leader(
 
 
 def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = list(batches)
+        if not received:
             return
-        ends = pd.concat([frame[end] for end in ("left", "right") for frame in frames])
-        numbers, nodes = pd.factorize(ends)
-        left, right = np.split(numbers, 2)
+        ends = pa.concat_arrays([batch[end] for end in ("left", "right") for batch in received])
+        numbered = ends.dictionary_encode()
+        nodes, (left, right) = numbered.dictionary, np.split(numbered.indices.to_numpy(), 2)
         root = np.arange(len(nodes))
         while (root[left] != root[right]).any():
             lower, higher = np.minimum(root[left], root[right]), np.maximum(root[left], root[right])
             np.minimum.at(root, higher, lower)
             while (root[root] != root).any():
                 root = root[root]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
 
     node_type = edges.schema["left"].dataType.simpleString()
-    return edges.coalesce(1).mapInPandas(label, f"node {node_type}, component {node_type}")
+    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")

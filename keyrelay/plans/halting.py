@@ -3,20 +3,19 @@
 Skipping the record instead could lose a start that a later delete depends on, or the delete itself.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrelay.operators.skew import broadcast_if_small
 from keyrelay.plans.translation import ALARM_RULE, TranslationRule
 from keyrelay.schemas import POSITION
 from keyrelay.sources.decoded import is_decoded
+from keyrelay.sources.storage import materialize
 
 
 def blocking_records(decoded: DataFrame, rule: TranslationRule = ALARM_RULE) -> DataFrame:
     """The position and ``reason`` of each record that is undecodable or a change without a key."""
-    is_keyless = F.isnull(rule.key) & rule.is_change()
-    reason = F.when(~is_decoded(), F.col("status")).when(is_keyless, "null_key")
-    return decoded.select(*POSITION, reason.alias("reason")).where("reason IS NOT NULL")
+    return decoded.select(*POSITION, _blocking_reason(rule)).where("reason IS NOT NULL")
 
 
 def halts(blocking: DataFrame) -> DataFrame:
@@ -30,3 +29,21 @@ def before_halts(records: DataFrame, halted: DataFrame) -> DataFrame:
     limits = broadcast_if_small(halted.selectExpr("log_partition", "log_offset AS halt_offset"))
     limited = records.join(limits, "log_partition", "left")
     return limited.where("halt_offset IS NULL OR log_offset < halt_offset").drop("halt_offset")
+
+
+def halt_report(decoded: DataFrame) -> DataFrame:
+    """Each halt, with the records from there on and how many of those are blocking too."""
+    records = materialize(decoded.select(*POSITION, _blocking_reason(ALARM_RULE)).distinct())
+    first = halts(records.where("reason IS NOT NULL")).toDF("log_partition", "halt_offset", "cause")
+    return (
+        records.join(broadcast_if_small(first), "log_partition")
+        .where("log_offset >= halt_offset")
+        .groupBy("log_partition", "halt_offset", "cause")
+        .agg(F.count("*").alias("unread_records"), F.count("reason").alias("blocking_records"))
+        .withColumnRenamed("cause", "reason")
+    )
+
+
+def _blocking_reason(rule: TranslationRule) -> Column:
+    is_keyless = F.isnull(rule.key) & rule.is_change()
+    return F.when(~is_decoded(), F.col("status")).when(is_keyless, "null_key").alias("reason")

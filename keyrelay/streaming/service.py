@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from keyrelay import schemas
 from keyrelay.operators.rejects import fail_on_rejects
 from keyrelay.plans.halting import before_halts, blocking_records, halts
-from keyrelay.plans.translation import select_changes
 from keyrelay.schemas import POSITION
 from keyrelay.sources.batches import BATCH, BatchLog
 from keyrelay.sources.command_output import CommandOutput
@@ -120,13 +119,12 @@ class WireTranslator:
         self._translator = Translator(spark, state_dir, sink, self._options)
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
-        rule = self._options.rule
         # Schemas are loaded for every batch, or a newly registered one would halt its partition.
         decoded = decode_wire(raw, self._load_schemas()).drop("raw_key", "raw_value")
         with cached(decoded):
-            self._halt_on(blocking_records(decoded, rule), batch_id)
+            self._halt_on(blocking_records(decoded, self._options.rule), batch_id)
             usable = before_halts(accepted(decoded), self._halts.read())
-            self._translator.send(select_changes(usable, rule), batch_id)
+            self._translator.send(self._translator.translate(usable, batch_id), batch_id)
 
     def _halt_on(self, blocking: DataFrame, batch_id: int) -> None:
         if self._options.strict:

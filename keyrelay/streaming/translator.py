@@ -1,8 +1,7 @@
 """The translation, one batch at a time, with state that never expires.
 
-The state is a keyed table rather than Spark's state store. From Python, the store means one call
-per alarm and batch, with all of an alarm's records in one task. A table lets each batch run the
-same plan as the batch job: inside the JVM, and with hot alarms split over many tasks.
+The state is a keyed table, so a batch runs wholly inside the JVM, with the batch job's plan. For a
+trickle of records against a very large state, see ``streaming.state_store``.
 """
 
 from collections.abc import Callable
@@ -93,19 +92,27 @@ class Translator:
         self._memory = ChannelMemory(spark, f"{state_dir}/channels")
         self._rejects_path = f"{state_dir}/rejects"
         self._sink = sink
-        self._options = options or TranslatorOptions()
+        self.options = options or TranslatorOptions()
+
+    def with_memory(self, log: DataFrame) -> DataFrame:
+        """The stream to run ``apply`` on."""
+        return log
 
     def apply(self, log: DataFrame, batch_id: int) -> None:
-        rejects = keyless_changes(log, self._options.rule)
-        if self._options.strict:
+        self.set_aside(log, batch_id)
+        self.send(self.translate(log, batch_id), batch_id)
+
+    def set_aside(self, log: DataFrame, batch_id: int) -> None:
+        rejects = keyless_changes(log, self.options.rule)
+        if self.options.strict:
             fail_on_rejects(rejects)
         else:
-            set_aside = BatchLog(log.sparkSession, self._rejects_path, rejects.schema.toDDL())
-            set_aside.append(batch_id, rejects.distinct())
-        self.send(select_changes(log, self._options.rule), batch_id)
-
-    def send(self, changes: DataFrame, batch_id: int) -> None:
-        """Translate a batch's keyed starts and tombstones."""
-        commands = self._memory.translate(changes, batch_id)
-        records = command_records(commands, self._options.command_format, self._options.provenance)
+            reject_log = BatchLog(log.sparkSession, self._rejects_path, rejects.schema.toDDL())
+            reject_log.append(batch_id, rejects.distinct())
+
+    def translate(self, log: DataFrame, batch_id: int) -> DataFrame:
+        return self._memory.translate(select_changes(log, self.options.rule), batch_id)
+
+    def send(self, commands: DataFrame, batch_id: int) -> None:
+        records = command_records(commands, self.options.command_format, self.options.provenance)
         self._sink(batch_id, records)

@@ -37,8 +37,12 @@ SCHEMAS = {
 }
 FOREIGN_SCHEMA_ID = 9
 
-# What chance seldom leaves standing: an old delete, lookalike channels, and a chain of renames.
-SCRIPTED = "gone=g gone=- upper=Twin lower=twin moved=m1 moved=m2 moved=m3 moved=m4 moved=m5"
+# What chance seldom leaves standing: an old delete, lookalike channels, a chain and a cycle of
+# renames, and two groups whose names differ only after a NUL.
+SCRIPTED = (
+    "gone=g gone=- upper=Twin lower=twin moved=m1 moved=m2 moved=m3 moved=m4 moved=m5"
+    " back=b1 back=b2 back=b1 n\0a=one n\0b=one n\0c=two n\0d=two"
+)
 
 
 def write_awkward_tables(folder: Path, seed: int) -> str:

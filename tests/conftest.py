@@ -10,9 +10,13 @@ from tests.support import Dataset, settings
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "keyrelay-tests", {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"}
-    )
+    local = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        # The tests run many small, similar queries, which then need not be compiled again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
+    session = build_session("keyrelay-tests", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

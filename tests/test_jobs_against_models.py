@@ -60,6 +60,24 @@ def test_service_translates_each_partition_until_it_halts(spark, dataset, tmp_pa
     assert_same_rows(halted_partitions(spark, str(tmp_path / "state")), halts)
 
 
+def test_halts_are_found_ahead_of_time(spark, dataset):
+    decoded, expected = decoded_wire(dataset), []
+    for halt in models.until_halted(decoded)[1]:
+        partition, offset = position(halt).values()
+        own = (record for record in decoded if record["log_partition"] == partition)
+        unread = [record for record in own if record["log_offset"] >= offset]
+        expected.append(
+            {
+                "log_partition": partition,
+                "halt_offset": offset,
+                "reason": halt["reason"],
+                "unread_records": len(unread),
+                "blocking_records": sum(len(models.until_halted([r])[1]) for r in unread),
+            }
+        )
+    assert_same_rows(broker.find_halting_records(spark, dataset.path), expected)
+
+
 def test_batch_translation_of_avro_goes_on_past_bad_records(spark, dataset):
     good = [record for record in decoded_wire(dataset) if record["status"] in ("ok", "tombstone")]
     assert_same_rows(translate_wire_records(spark, dataset.path), models.commands(good))

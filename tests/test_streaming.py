@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,7 +24,8 @@ from keyrelay.streaming.command_rates import CommandRates
 from keyrelay.streaming.flapping import EditBursts, edits
 from keyrelay.streaming.live_counts import LiveCounts, located_records
 from keyrelay.streaming.replay import SlicedLog, with_slice
-from keyrelay.streaming.runner import start_stream
+from keyrelay.streaming.runner import start_stream, stream_files
+from keyrelay.streaming.state_store import StateStoreTranslator
 from keyrelay.streaming.translator import Translator, TranslatorOptions
 from keyrelay.streaming.unmonitored import UnmonitoredAlarms, requests_and_commands
 from tests import models
@@ -89,6 +91,30 @@ def test_translator(spark, awkward, logs, tmp_path, monkeypatch):
     assert_same_rows(output.read().select(*COMMAND_COLUMNS), expected)
 
 
+def test_state_store_translator_across_restarts_and_a_crash(spark, awkward, logs, tmp_path):
+    output = CommandOutput(spark, f"{tmp_path}/commands")
+
+    def run(sink):
+        translator = StateStoreTranslator(spark, f"{tmp_path}/state", sink)
+        log = stream_files(spark, f"{tmp_path}/in,box", schemas.REGISTRATION_LOG)
+        stream = translator.with_memory(log)
+        start_stream(stream, translator.apply, f"{tmp_path}/checkpoint", None).awaitTermination()
+
+    def crash(batch_id, records):
+        raise Crash
+
+    rocks = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": rocks}):
+        for batch in logs:
+            batch.write.mode("append").parquet(f"{tmp_path}/in,box")
+            if batch is logs[1]:
+                with pytest.raises(StreamingQueryException):
+                    run(crash)
+            run(output.append)
+    expected = models.commands(awkward.records("registrations"))
+    assert_same_rows(output.read().select(*COMMAND_COLUMNS), expected)
+
+
 def test_archive_in_any_order(spark, awkward, logs, tmp_path, monkeypatch):
     archive = RegistrationArchive(spark, str(tmp_path))
     run_through_crashes(monkeypatch, archive, [logs[2], logs[0], logs[3], logs[1], logs[0]])
@@ -185,13 +211,15 @@ def test_interrupted_job_resumes_on_a_log_that_has_grown(spark, tmp_path, monkey
     assert sorted(channels.select("channel", "alarm").collect()) == [("w", "d"), ("y", "b")]
 
 
-def test_keyless_changes_are_set_aside_or_fail_a_strict_stream(spark, tmp_path):
+@pytest.mark.parametrize("state_store", [False, True])
+def test_keyless_changes_are_set_aside_or_fail_a_strict_stream(spark, tmp_path, state_store):
     tables = write_tables(tmp_path / "tables", registrations=[*story("a=x"), record(1, None, None)])
-    assert streams.translate_stream(spark, tables, f"{tmp_path}/out", batches=1).count() == 1
+    job = partial(streams.translate_stream, spark, tables, batches=1, state_store=state_store)
+    assert job(f"{tmp_path}/out").count() == 1
     rejects = spark.read.parquet(f"{tmp_path}/out/state/rejects").collect()
     assert [(row.log_offset, row.reason) for row in rejects] == [(1, "null_key")]
     with pytest.raises(StreamingQueryException, match="null_key"):
-        streams.translate_stream(spark, tables, batches=1, options=TranslatorOptions(strict=True))
+        job(options=TranslatorOptions(strict=True))
 
 
 def test_slices_are_exact_at_the_ends_of_the_offset_range(spark):
