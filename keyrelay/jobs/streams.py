@@ -72,7 +72,8 @@ def translate_stream(
     output = output or fresh_dir(spark, "translate_stream")
     commands = CommandOutput(spark, f"{output}/commands")
     kind = StateStoreTranslator if state_store else Translator
-    translator = kind(spark, f"{output}/state", commands.append, options)
+    state = f"{output}/state"
+    translator = kind(spark, state, commands.sink(state), options)
     with sliced(_registrations(spark, tables), batches) as log:
         stream = translator.with_memory(log.stream())
         feed(start_stream(stream, translator.apply, f"{output}/checkpoint"), log)
@@ -87,13 +88,13 @@ def resume_stream(
     ``run_no`` says which run wrote each command.
     """
     output = output or fresh_dir(spark, "resume_stream")
-    written = []
+    state, written = f"{output}/state", []
     with sliced(_registrations(spark, tables), runs) as log:
         for run in range(runs):
             log.release(run)
             commands = CommandOutput(spark, f"{output}/commands")
             earlier = len(commands.batches())
-            step = Translator(spark, f"{output}/state", commands.append).apply
+            step = Translator(spark, state, commands.sink(state)).apply
             start_stream(log.stream(), step, f"{output}/checkpoint", None).awaitTermination()
             own = commands.read(commands.batches()[earlier:])
             written.append(own.select(*COMMAND_COLUMNS, F.lit(run + 1).alias("run_no")))

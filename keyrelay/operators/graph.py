@@ -18,9 +18,9 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_EDGES_PER_T
     """Label each ``node`` of the undirected ``edges`` (``left``, ``right``) with a ``component``.
 
     The label is some node of the component. Each pass merges every node into the neighbour with
-    the lowest hash, which shrinks any graph by a constant factor on average (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020). Once at most ``max_task_edges`` edges
-    are left, one task finishes.
+    the lowest hash, which on average removes a fixed share of the nodes of any graph (Bögeholz,
+    Brand and Todor, "In-database connected component analysis", 2020). Once at most
+    ``max_task_edges`` edges are left, one task finishes.
     """
     merges = []
     edges = materialize(edges)
@@ -72,9 +72,9 @@ def follow_to_end(links: DataFrame) -> DataFrame:
             break
         pending_count = still_pending
 
-    cyclic = pending.withColumns({"end": F.lit(None), "hops": F.lit(None)})
-    paths = reduce(DataFrame.unionByName, [pending.limit(0), *finished, cyclic])
-    return paths.drop("done")
+    paths = reduce(DataFrame.unionByName, finished, pending)
+    outcome = (F.when(F.col("done"), F.col(name)).alias(name) for name in ("end", "hops"))
+    return paths.select("node", "successor", *outcome)
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

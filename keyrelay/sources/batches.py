@@ -43,6 +43,9 @@ class BatchLog:
             return [before - 1]
         return self.batches(before)[-1:]
 
+    def next_batch(self) -> int:
+        return max(self.batches(), default=-1) + 1
+
     def size(self, batches: Sequence[int]) -> int:
         return sum(Folder(self._spark, self._folder(batch_id)).size() for batch_id in batches)
 
@@ -72,7 +75,7 @@ class VersionedTable:
         self._versions = BatchLog(spark, path, schema)
 
     def replace(self, rows: DataFrame) -> None:
-        self._versions.append(max(self._versions.batches(), default=-1) + 1, rows)
+        self._versions.append(self._versions.next_batch(), rows)
 
     def read(self) -> DataFrame:
         return self._versions.read(self._versions.last_batch()).drop(BATCH)

@@ -1,11 +1,17 @@
 """The file-based output log of translated commands."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyrelay import schemas
 from keyrelay.operators.sequences import running_count, sequences
 from keyrelay.schemas import POSITION
 from keyrelay.sources.batches import BATCH, BatchLog
+from keyrelay.sources.storage import Folder
+
+# Takes a stream's batch id and that batch's command records.
+CommandSink = Callable[[int, DataFrame], None]
 
 
 class CommandOutput(BatchLog):
@@ -17,6 +23,20 @@ class CommandOutput(BatchLog):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.TRANSLATED_LOG)
 
+    def sink(self, state_dir: str) -> CommandSink:
+        """A sink for the stream that keeps its state in ``state_dir``.
+
+        Every new stream counts its batches from 0, which would pass for batches already written.
+        So the stream notes once where the log ended, and its batches are numbered from there.
+        """
+        note = f"{state_dir}/first_output_batch"
+        if noted := Folder(self._spark, note).names():
+            first = int(noted[0])
+        else:
+            first = self.next_batch()
+            Folder(self._spark, f"{note}/{first}").create()
+        return lambda batch_id, records: self.append(first + batch_id, records)
+
     def append_sorted(self, batch_id: int, records: DataFrame) -> None:
         """Append so that a consumer who reads the files in name order sees each key in order.
 

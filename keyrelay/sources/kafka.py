@@ -1,12 +1,13 @@
 """Kafka topics as raw logs and command outputs. Needs the ``spark-sql-kafka-0-10`` package."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from keyrelay.schemas import POSITION
+from keyrelay.sources.command_output import CommandSink
 
 _MAX_BATCH_RECORDS = 10_000_000
 # A topic partition is read by as many tasks as it takes to stay below this.
@@ -81,7 +82,7 @@ class KafkaLogs:
         options = {**self._from_earliest(topic), "maxOffsetsPerTrigger": _MAX_BATCH_RECORDS}
         return as_raw_log(self._spark.readStream.load(format="kafka", **options))
 
-    def sink(self, topic: str) -> Callable[[int, DataFrame], None]:
+    def sink(self, topic: str) -> CommandSink:
         """Appends a batch of command records, at least once: a batch run again is sent again."""
 
         def send(batch_id: int, commands: DataFrame) -> None:

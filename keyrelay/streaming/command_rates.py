@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from keyrelay.functions.times import span_start
 from keyrelay.sources.batches import KeyedTable
 from keyrelay.streaming.positions import ReadPositions
-from keyrelay.streaming.runner import cached
 from keyrelay.streaming.totals import Totals
 
 _SPAN_AND_KEY = ["span_start", "command_key"]
@@ -22,8 +21,10 @@ class CommandRates:
         self.table = Totals(spark, f"{path}/command_rates", "span_start", "timestamp", counts)
         self._span = span
         self._positions = ReadPositions(spark, f"{path}/state/positions")
+        # Every pair of span and key seen so far, with what it last added to its span's counts.
         pairs = "span_start timestamp, command_key string"
-        self._counted = KeyedTable(spark, f"{path}/state/counted", pairs, _SPAN_AND_KEY)
+        added = ", ".join(f"{name} bigint" for name in counts)
+        self._pairs = KeyedTable(spark, f"{path}/state/pairs", f"{pairs}, {added}", _SPAN_AND_KEY)
 
     def apply(self, commands: DataFrame, batch_id: int) -> None:
         commands = commands.select(
@@ -32,15 +33,16 @@ class CommandRates:
             "command_key",
             F.isnull("command_value").alias("is_stop"),
         )
-        # A pair is stored once and never changed, so it has a single version.
-        counted = self._counted.versions(batch_id, covering=commands).select(*_SPAN_AND_KEY)
-        per_key = (
-            self._positions.take_unread(commands, batch_id)
+        seen = self._pairs.versions(batch_id, covering=commands)
+        added = (
+            seen.select(*_SPAN_AND_KEY, F.lit(True).alias("was_seen"))
+            .unionByName(self._positions.take_unread(commands, batch_id), allowMissingColumns=True)
             .groupBy(*_SPAN_AND_KEY)
-            .agg(F.expr("count_if(NOT is_stop) AS starts"), F.expr("count_if(is_stop) AS stops"))
-            .join(counted.withColumn("distinct_keys", F.lit(0)), _SPAN_AND_KEY, "left")
-            .fillna({"distinct_keys": 1})
+            .agg(
+                F.expr("count_if(NOT is_stop) AS starts"),
+                F.expr("count_if(is_stop) AS stops"),
+                F.expr("if(any(was_seen), 0L, 1L) AS distinct_keys"),
+            )
         )
-        with cached(per_key):
-            self.table.add(per_key, batch_id)
-            self._counted.merge(batch_id, per_key.where("distinct_keys = 1"))
+        self._pairs.merge(batch_id, added.where("starts + stops > 0"))
+        self.table.add(self._pairs.merged_in(batch_id), batch_id)

@@ -43,8 +43,9 @@ class EditBursts:
             F.expr("count_if(is_tombstone) AS tombstones"),
         )
         stored = self.table.read(batch_id, covering=records)
+        stored = stored.withColumn("stored_at", F.col("first_at"))
         bursts = join_spans(
-            stored.withColumn("stored_at", F.col("first_at")).unionByName(new, True),
+            stored.unionByName(new, allowMissingColumns=True),
             ["alarm"],
             self._gap,
             F.sum("upserts").alias("upserts"),

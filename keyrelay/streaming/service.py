@@ -12,7 +12,7 @@ from keyrelay.operators.rejects import fail_on_rejects
 from keyrelay.plans.halting import before_halts, blocking_records, halts
 from keyrelay.schemas import POSITION
 from keyrelay.sources.batches import BATCH, BatchLog
-from keyrelay.sources.command_output import CommandOutput
+from keyrelay.sources.command_output import CommandOutput, CommandSink
 from keyrelay.sources.decoded import accepted
 from keyrelay.sources.kafka import KafkaLogs
 from keyrelay.sources.registry import RegistrySubject
@@ -24,7 +24,7 @@ from keyrelay.sources.wire_records import (
     writer_schemas,
 )
 from keyrelay.streaming.runner import cached, start_stream, stream_files
-from keyrelay.streaming.translator import CommandSink, Translator, TranslatorOptions
+from keyrelay.streaming.translator import Translator, TranslatorOptions
 
 _LOG = logging.getLogger(__name__)
 
@@ -60,8 +60,9 @@ class ServiceSettings:
 class FolderLogs:
     """Logs as folders of Parquet files. Unlike a topic, a folder gets each command exactly once."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, state_dir: str):
         self._spark = spark
+        self._state_dir = state_dir
 
     def exists(self, path: str) -> bool:
         return Folder(self._spark, path).exists()
@@ -73,14 +74,18 @@ class FolderLogs:
         return stream_files(self._spark, path, schemas.RAW_LOG)
 
     def sink(self, path: str) -> CommandSink:
-        return CommandOutput(self._spark, path).append
+        return CommandOutput(self._spark, path).sink(self._state_dir)
 
 
 def start_service(
     spark: SparkSession, settings: ServiceSettings, options: TranslatorOptions | None = None
 ) -> StreamingQuery:
     """Start the service, or resume it from its saved state. End it with ``stop_after_batch``."""
-    logs = FolderLogs(spark)
+    saved = Folder(spark, settings.state).names()
+    if "channels" in saved and "checkpoint" not in saved:
+        raise ValueError(f"{settings.state} has lost its checkpoint; start over in a new folder")
+
+    logs = FolderLogs(spark, settings.state)
     if settings.servers:
         logs = KafkaLogs(
             spark, settings.servers, settings.client_settings, settings.output_partitions

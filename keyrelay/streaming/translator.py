@@ -4,7 +4,6 @@ The state is a keyed table, so a batch runs wholly inside the JVM, with the batc
 trickle of records against a very large state, see ``streaming.state_store``.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +23,7 @@ from keyrelay.plans.translation import (
     translate_from_state,
 )
 from keyrelay.sources.batches import BatchLog, KeyedTable
-
-# Takes a batch id and that batch's command records.
-CommandSink = Callable[[int, DataFrame], None]
+from keyrelay.sources.command_output import CommandSink
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,6 @@ from keyrelay.operators.skew import lookup
 from keyrelay.plans.command_log import COLUMNS
 from keyrelay.sources.batches import KeyedTable
 from keyrelay.streaming.last_records import LastRecords
-from keyrelay.streaming.runner import cached
 
 
 def requests_and_commands(requests: DataFrame, command_log: DataFrame) -> DataFrame:
@@ -36,29 +35,27 @@ class UnmonitoredAlarms:
         changed_alarms = self._alarms.advance(rows.where("alarm IS NOT NULL"), batch_id)
         changed_keys = self._keys.advance(rows.where("command_key IS NOT NULL"), batch_id)
 
-        now, wanted_key = batch_id + 1, self._format.key(F.col("channel"))
-        candidates = (
-            self._alarms.versions(now)
-            .join(changed_keys, wanted_key == F.col("command_key"), "left_semi")
-            .select("alarm")
-            .union(changed_alarms.select("alarm"))
-        )
-        alarms = self._alarms.read(now, covering=candidates).select(
-            "alarm", "channel", "updated_in", wanted_key.alias("command_key")
+        now = batch_id + 1
+        ever_wanted = self._with_key(self._alarms.versions(now))
+        on_changed_keys = ever_wanted.join(changed_keys, "command_key", "left_semi")
+        candidates = on_changed_keys.select("alarm").union(changed_alarms.select("alarm"))
+        alarms = self._with_key(self._alarms.read(now, covering=candidates))
+        deployed = self._keys.read(now, covering=alarms).selectExpr(
+            "command_key", "command_value AS deployed_value", "updated_in AS deployed_in"
         )
+
         reason = (
             F.when(F.isnull("deployed_in"), "never_started")
             .when(F.isnull("deployed_value"), "stopped")
             .otherwise("other_value")
         )
+        affected = (
+            lookup(alarms, deployed, ["command_key"], ["alarm"], sample_from=ever_wanted)
+            .where(F.greatest("updated_in", "deployed_in") == batch_id)
+            .withColumn("reason", reason)
+        )
         is_served = F.col("deployed_value") == self._format.value(F.col("alarm"))
-        with cached(alarms):
-            deployed = self._keys.read(now, covering=alarms).selectExpr(
-                "command_key", "command_value AS deployed_value", "updated_in AS deployed_in"
-            )
-            affected = (
-                lookup(alarms, deployed, ["command_key"], ["alarm"])
-                .where(F.greatest("updated_in", "deployed_in") == batch_id)
-                .withColumn("reason", reason)
-            )
-            self.table.merge(batch_id, affected, delete=F.isnull("channel") | is_served)
+        self.table.merge(batch_id, affected, delete=F.isnull("channel") | is_served)
+
+    def _with_key(self, alarms: DataFrame) -> DataFrame:
+        return alarms.withColumn("command_key", self._format.key(F.col("channel")))

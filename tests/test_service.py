@@ -2,6 +2,7 @@
 
 import dataclasses
 import json
+import shutil
 import threading
 
 import pyarrow.parquet as pq
@@ -96,6 +97,22 @@ def test_deletes_resolve_after_a_restart_and_under_a_new_schema(plant):
     assert_same_rows(plant.commands(), models.commands(log))
 
 
+def test_starting_over_needs_new_state_and_appends_to_the_old_output(plant, tmp_path):
+    log = story("a=x b=y")
+    plant.register(1)
+    plant.produce(log[:1])
+    plant.start().awaitTermination()
+
+    partial_copy = tmp_path / "partial"
+    shutil.copytree(plant.settings.state, partial_copy, ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        plant.start(state=str(partial_copy))
+
+    plant.produce(log[1:])
+    plant.start(state=f"{tmp_path}/new").awaitTermination()
+    assert_same_rows(plant.commands(), models.commands(log[:1]) + models.commands(log))
+
+
 def test_a_halt_lasts_across_restarts_and_spares_other_partitions(spark, plant, caplog):
     spoilt, sound = story("a=x b=y a=-"), story("c=z c=* c=-", partition=1)
     sound[1]["alarm"] = None
