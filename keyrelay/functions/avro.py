@@ -6,7 +6,6 @@ by the name in the data, which ``to_avro`` cannot.
 """
 
 import struct
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,17 +74,17 @@ def _branch_hex(value: Column, value_type: DataType, branch: AvroType) -> Column
     return datum
 
 
-def _length_hex(length: Column) -> Column:
-    """A non-negative int as a zig-zag varint: seven bits a byte, lowest first."""
-    doubled = length.cast("bigint") * 2
+def _varint_hex(zigzag: Column, bytes_left: int = 5) -> Column:
+    """Seven bits a byte, lowest first, with the top bit set on all bytes but the last."""
+    last = F.lpad(F.hex(zigzag), 2, "0")
+    if bytes_left == 1:
+        return last
+    rest = _varint_hex(F.shiftright(zigzag, 7), bytes_left - 1)
+    return F.when(zigzag < 0x80, last).otherwise(F.concat(F.hex(zigzag % 0x80 + 0x80), rest))
 
-    def byte(index: int) -> Column:
-        rest = F.shiftright(doubled, 7 * index)
-        flagged = F.when(rest > 0x7F, rest.bitwiseAND(0x7F) + 0x80).otherwise(rest)
-        digits = F.lpad(F.hex(flagged), 2, "0")
-        return digits if index == 0 else F.when(rest > 0, digits).otherwise("")
 
-    return reduce(F.concat, map(byte, range(5)))
+def _length_hex(length: Column) -> Column:
+    return _varint_hex(length.cast("bigint") * 2)
 
 
 def _default(record: AvroType, name: str) -> Column:

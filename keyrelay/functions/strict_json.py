@@ -5,56 +5,62 @@ follows the first value. A consumer that is less forgiving would reject such tex
 expressions do too.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_parsed(rows: DataFrame, **texts: Column) -> DataFrame:
-    """Add one variant column per text: its value, or null unless it is exactly one JSON value.
-
-    Of repeated fields the last counts. Spark offers that only as a session setting, which this
-    turns on.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after one value. So the text is parsed inside an array that ends with the
-    # text's own hash: only if the parser gets there can nothing have been left over.
-    arrays = {
-        name: F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _mark(text), F.lit("]")))
-        for name, text in texts.items()
-    }
-    values = {}
-    for name, text in texts.items():
-        ends_with_mark = F.try_variant_get(name, "$[1]", "string") == _mark(text)
-        values[name] = F.when(ends_with_mark, F.variant_get(name, "$[0]", "variant"))
-    return rows.withColumns(arrays).withColumns(values)
-
-
-def field(value: Column, name: str) -> Column:
-    """An object's field; null if it is absent or ``value`` is no object."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
+@dataclass(frozen=True)
+class JsonValue:
+    """A place in a parsed document. Index it by field name to go deeper."""
 
+    column: str
+    path: str
 
-def is_missing(value: Column) -> Column:
-    """True for an absent field and for JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+    def __getitem__(self, name: str) -> "JsonValue":
+        return JsonValue(self.column, f"{self.path}.{name}")
 
+    def cast(self, data_type: str) -> Column:
+        """Null if the value is absent or has another shape. Anything can be cast to a string."""
+        return F.try_variant_get(self.column, self.path, data_type)
 
-def is_object(value: Column) -> Column:
-    return value.try_cast("struct<any: variant>").isNotNull()
+    def is_missing(self) -> Column:
+        """True for an absent field and for JSON null."""
+        return self._is_one_of("VOID")
 
+    def is_string(self) -> Column:
+        return self._is_one_of("STRING")
 
-def is_string(value: Column) -> Column:
-    return F.schema_of_variant(value).eqNullSafe("STRING")
+    def is_integer(self) -> Column:
+        return self._is_one_of("BIGINT")
 
+    def is_optional_string(self) -> Column:
+        return self._is_one_of("VOID", "STRING")
 
-def is_optional_string(value: Column) -> Column:
-    return is_missing(value) | is_string(value)
+    def is_optional_string_list(self) -> Column:
+        """True if missing or an array whose elements are all strings or nulls."""
+        return self._is_one_of("VOID", "ARRAY<STRING>", "ARRAY<VOID>")
 
+    def _is_one_of(self, *types: str) -> Column:
+        return F.coalesce(F.schema_of_variant(self.cast("variant")), F.lit("VOID")).isin(*types)
 
-def is_optional_string_list(value: Column) -> Column:
-    """True if missing or an array whose elements are all strings or nulls."""
-    return is_missing(value) | F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
 
+def parse_strictly(rows: DataFrame, text: Column, into: str) -> tuple[DataFrame, JsonValue]:
+    """Parse ``text`` into a new column. The document is absent unless it is exactly one JSON value.
 
-def _mark(text: Column) -> Column:
-    return F.xxhash64(text).cast("string")
+    Of repeated fields the last counts. Spark offers that only as a session setting, which this
+    turns on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after one value. So the text is parsed inside an array that ends with the
+    # text's own hash: only if the parser gets there can nothing have been left over.
+    in_array = F.concat(F.lit("["), into, F.lit(',"'), "_mark", F.lit('"]'))
+    ends_with_mark = F.try_variant_get(into, "$[1]", "string") == F.col("_mark")
+    parsed = (
+        rows.withColumn(into, text)
+        .withColumn("_mark", F.hex(F.xxhash64(into)))
+        .withColumn(into, F.try_parse_json(in_array))
+        .withColumn(into, F.when(ends_with_mark, F.col(into)))
+    )
+    return parsed.drop("_mark"), JsonValue(into, "$[0]")

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyrelay.functions import strict_json as J
+from keyrelay.functions.strict_json import parse_strictly
 from keyrelay.functions.times import newest_time, shifted, utc_date
 from keyrelay.operators.changelog import latest
 from keyrelay.operators.sequences import Sequences, last_known, previous, running_max, sequences
@@ -103,25 +103,22 @@ def rollback_commands(log: DataFrame, age: timedelta) -> DataFrame:
 def parse_commands(log: DataFrame) -> DataFrame:
     """Each command's fields, with a ``status`` of 'start', 'stop', 'bad_key' or 'bad_value'."""
     commands = _with_key_fields(log.select("log_offset", "command_key", "command_value").distinct())
-    mask, outkey = (J.field(F.col("value"), name) for name in ("mask", "outkey"))
+    commands, value = parse_strictly(commands, F.col("command_value"), "_value")
+    mask, outkey = value["mask"], value["outkey"]
     status = (
         F.when(F.isnull("channel"), "bad_key")
         .when(F.isnull("command_value"), "stop")
-        .when(J.is_string(mask) & J.is_optional_string(outkey), "start")
+        .when(mask.is_string() & outkey.is_optional_string(), "start")
         .otherwise("bad_value")
     )
     is_start = F.col("status") == "start"
-    return (
-        J.with_parsed(commands, value=F.col("command_value"))
-        .withColumn("status", status)
-        .select(
-            "log_offset",
-            "status",
-            "topic",
-            "channel",
-            F.when(is_start, mask.cast("string")).alias("mask"),
-            F.when(is_start, outkey.cast("string")).alias("outkey"),
-        )
+    return commands.withColumn("status", status).select(
+        "log_offset",
+        "status",
+        "topic",
+        "channel",
+        F.when(is_start, mask.cast("string")).alias("mask"),
+        F.when(is_start, outkey.cast("string")).alias("outkey"),
     )
 
 
@@ -148,10 +145,10 @@ def equivalent_keys(log: DataFrame) -> DataFrame:
 
 def _with_key_fields(commands: DataFrame) -> DataFrame:
     """Add ``topic`` and ``channel``; both are null unless the key has both as strings."""
-    fields = {name: J.field(F.col("key"), name) for name in ("topic", "channel")}
-    is_readable = J.is_string(fields["topic"]) & J.is_string(fields["channel"])
-    texts = {name: F.when(is_readable, value.cast("string")) for name, value in fields.items()}
-    return J.with_parsed(commands, key=F.col("command_key")).withColumns(texts).drop("key")
+    parsed, key = parse_strictly(commands, F.col("command_key"), "_key")
+    is_readable = key["topic"].is_string() & key["channel"].is_string()
+    fields = F.when(is_readable, key.cast("struct<topic: string, channel: string>"))
+    return parsed.withColumn("_key", fields).select(*commands.columns, "_key.*")
 
 
 def _per_key(commands: DataFrame) -> Sequences:

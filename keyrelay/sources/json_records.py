@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrelay import schemas
-from keyrelay.functions import strict_json as J
+from keyrelay.functions.strict_json import parse_strictly
 from keyrelay.functions.text import utf8_text
 from keyrelay.sources.decoded import OK, TOMBSTONE
 
@@ -16,16 +16,15 @@ def decode_json(raw: DataFrame) -> DataFrame:
     absent, null or of their declared type. Only a null ``raw_value`` is a tombstone: empty text
     and the text ``null`` are bad payloads.
     """
-    payload = F.col("_payload")
-    source = J.field(payload, "source")
-    is_registration = (
-        J.is_object(payload)
-        & (J.is_missing(source) | J.is_object(source))
-        & J.is_optional_string(J.field(source, "kind"))
-        & J.is_optional_string(J.field(source, "pv"))
-        & J.is_optional_string(J.field(payload, "action"))
-        & J.is_optional_string_list(J.field(payload, "location"))
-        & J.is_optional_string(J.field(payload, "screencommand"))
+    text = F.try_validate_utf8(F.col("raw_value").cast("string"))
+    parsed, payload = parse_strictly(raw, text, "_payload")
+    has_declared_types = (
+        (F.isnotnull("registration.source") | payload["source"].is_missing())
+        & payload["source"]["kind"].is_optional_string()
+        & payload["source"]["pv"].is_optional_string()
+        & payload["action"].is_optional_string()
+        & payload["location"].is_optional_string_list()
+        & payload["screencommand"].is_optional_string()
     )
     status = (
         F.when(F.isnull("raw_value"), TOMBSTONE)
@@ -33,9 +32,9 @@ def decode_json(raw: DataFrame) -> DataFrame:
         .otherwise("bad_payload")
     )
     return (
-        J.with_parsed(raw, _payload=F.try_validate_utf8(F.col("raw_value").cast("string")))
-        .withColumn("alarm", utf8_text(F.col("raw_key")))
-        .withColumn("registration", F.when(is_registration, payload.try_cast(schemas.REGISTRATION)))
+        parsed.withColumn("alarm", utf8_text(F.col("raw_key")))
+        .withColumn("registration", payload.cast(schemas.REGISTRATION))
+        .withColumn("registration", F.when(has_declared_types, F.col("registration")))
         .withColumn("status", status)
         .drop("_payload")
     )

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+# Narrow rows compress so well that row groups of the usual size would be too few to share out.
+SCRATCH_OPTIONS = {"parquet.block.row.count.limit": "250000"}
+
 
 class Folder:
     """A path on any file system that Spark can reach."""
@@ -75,4 +78,5 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that survives the loss of executors."""
     with scratch_dir(rows.sparkSession) as folder:
-        return write_table(rows, f"{folder}/rows")
+        rows.write.options(**SCRATCH_OPTIONS).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyrelay.operators.skew import broadcast_if_small
-from keyrelay.sources.storage import Folder, scratch_dir
+from keyrelay.sources.storage import SCRATCH_OPTIONS, Folder, scratch_dir
 from keyrelay.streaming.runner import BatchStep, start_stream, stream_files
 
 DEFAULT_SLICES = 3
@@ -37,7 +37,8 @@ class SlicedLog:
         self._staged = f"{folder}/staged"
         self.inbox = f"{folder}/inbox"
         self.slices = slices
-        with_slice(log, slices).write.partitionBy("slice").parquet(self._staged)
+        writer = with_slice(log, slices).write.options(**SCRATCH_OPTIONS)
+        writer.partitionBy("slice").parquet(self._staged)
         Folder(self._spark, self.inbox).create()
 
     def read(self, index: int) -> DataFrame:

@@ -10,12 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from keyrelay import cli, schemas
+from keyrelay.jobs.broker import translate_broker_topics
 from keyrelay.plans.translation import command_records, translate
 from keyrelay.schemas import COMMAND_COLUMNS
 from keyrelay.sources.command_output import CommandOutput
 from keyrelay.sources.kafka import as_producer_records, as_raw_log
 from keyrelay.sources.registry import RegistrySubject
 from keyrelay.sources.wire_records import WriterSchema
+from keyrelay.streaming.runner import stream_files
 from keyrelay.streaming.service import (
     NotReadyError,
     ServiceSettings,
@@ -163,6 +165,41 @@ def test_serving_ends_when_asked_whether_waiting_or_running(spark, plant):
     assert_same_rows(plant.commands(), models.commands(log))
 
 
+def test_topic_job_creates_its_output_and_sends_what_is_new(spark, plant, tmp_path, monkeypatch):
+    topics = {"alarms": []}
+
+    class MadeUpCluster:
+        """Stands in for a broker. The plant's input folder is its topic of alarms."""
+
+        def __init__(self, *connection):
+            self.exists = topics.__contains__
+
+        def create(self, topic):
+            topics.setdefault(topic, [])
+
+        def stream(self, topic):
+            return stream_files(spark, plant.settings.input, schemas.RAW_LOG)
+
+        def sink(self, topic):
+            return lambda _, commands: topics[topic].extend(as_producer_records(commands).collect())
+
+        def read(self, topic):
+            sent = enumerate(topics[topic])
+            raw = [{"log_offset": n, "raw_key": row.key, "raw_value": row.value} for n, row in sent]
+            return frame(spark, raw, schemas.RAW_LOG)
+
+    monkeypatch.setattr("keyrelay.streaming.service.KafkaLogs", MadeUpCluster)
+    monkeypatch.setattr("keyrelay.jobs.broker.KafkaLogs", MadeUpCluster)
+    versions = [WriterSchema(1, 1, json.dumps(SCHEMA))]
+    monkeypatch.setattr(RegistrySubject, "versions", lambda subject: versions)
+    live = {"servers": "a.invalid", "registry": "http://b.invalid", "create_output": True}
+    for change in story("a=x a=-"):
+        plant.produce([change])
+        topic = translate_broker_topics(spark, "unused", str(tmp_path), **live)
+    values = [row.command_value for row in topic.orderBy("topic_offset").collect()]
+    assert values == ['{"mask":"a","outkey":"a"}', None]
+
+
 def test_consumed_kafka_rows_become_raw_records(spark):
     consumed = {"key": b"k", "value": None, "partition": 3, "offset": 9, "timestamp": START}
     layout = (
