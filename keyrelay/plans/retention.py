@@ -89,9 +89,12 @@ def expired_alarms(log: DataFrame, retention: timedelta) -> DataFrame:
 
 
 def without_alarms(log: DataFrame, alarms: DataFrame) -> DataFrame:
-    """The rows of the log, as they are stored, that belong to none of ``alarms``."""
-    remaining = lookup(log, alarms.select("alarm"), ["alarm"], POSITION, "left_anti")
-    return remaining.select(*log.columns)
+    """The records of the log, once each, that belong to none of ``alarms``."""
+    places = log.select(*POSITION, "alarm")
+    names = alarms.select("alarm")
+    removed = lookup(places.distinct(), names, ["alarm"], POSITION, "left_semi", sample_from=places)
+    # Joining on position lets values and headers go through one shuffle, which no key can skew.
+    return once_each(log).join(removed, list(POSITION), "left_anti")
 
 
 def repartition_log(log: DataFrame, partitions: int) -> DataFrame:

@@ -78,7 +78,8 @@ def test_expiry_removes_only_expired_alarms_and_keeps_the_live_ones(spark, sampl
     expired = retention.expire_deleted_alarms(spark, sample.path, str(tmp_path))
     gone = {row.alarm for row in expired.collect()}
     remaining = spark.read.parquet(f"{tmp_path}/registrations")
-    assert_same_rows(remaining, [r for r in sample.rows("registrations") if r["alarm"] not in gone])
+    log = sample.records("registrations")
+    assert_same_rows(remaining, [row for row in log if row["alarm"] not in gone])
     before = live_registrations(read_table(spark, sample.path, "registrations"))
     assert_same_rows(live_registrations(remaining), before)
 
