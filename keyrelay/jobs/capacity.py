@@ -35,7 +35,8 @@ def forecast_registration_load(
     spark: SparkSession, tables: str, *, history_weeks: int = 7
 ) -> DataFrame:
     """Forecast each partition's hourly traffic for the log's last week, beside what came."""
-    return activity.load_forecast(read_table(spark, tables, "registrations"), history_weeks)
+    hours = activity.hourly_records(read_table(spark, tables, "registrations"))
+    return activity.load_forecast(hours, history_weeks)
 
 
 def predict_quick_deletes(

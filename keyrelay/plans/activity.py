@@ -47,52 +47,43 @@ def quick_delete_scores(log: DataFrame, horizon: timedelta, holdout: timedelta)
     return scored.select(*POSITION, "deleted_soon", "score")
 
 
-def load_forecast(log: DataFrame, history_weeks: int) -> DataFrame:
-    """Each partition's hourly ``records`` in the log's last week, and a ``forecast`` of them.
-
-    The forecast uses only the ``history_weeks`` before. It averages three estimates that err in
-    different ways: the partition's mean for that hour of the week; its mean for that hour of the
-    day, on working days or weekends; and its share of all partitions' mean for that hour.
-    """
-    hours = materialize(
+def hourly_records(log: DataFrame) -> DataFrame:
+    """The number of ``records`` per partition and ``hour``, which is counted from the epoch."""
+    return (
         log.select(*POSITION, span_number("log_time", HOUR).alias("hour"))
         .distinct()
         .groupBy("log_partition", "hour")
         .agg(F.count("*").alias("records"))
     )
-    hours = hours.withColumn("last_hour", hours.agg(F.max("hour")).scalar())
-    weeks_back = F.floor((F.col("last_hour") - F.col("hour")) / _HOURS_PER_WEEK)
-    folded = hours.select(
-        "log_partition",
-        (F.col("hour") + weeks_back * _HOURS_PER_WEEK).alias("hour"),
-        F.when(weeks_back == 0, F.col("records")).alias("records"),
-        F.when(weeks_back.between(1, history_weeks), F.col("records")).alias("earlier"),
-    )
-    last_week = F.sequence(F.col("last_hour") - (_HOURS_PER_WEEK - 1), "last_hour")
-    grid = (
-        hours.select("log_partition", "last_hour")
-        .distinct()
-        .select("log_partition", F.explode(last_week).alias("hour"))
-        .unionByName(folded, allowMissingColumns=True)
-        .groupBy("log_partition", "hour")
-        .agg(F.sum("records").alias("records"), (F.sum("earlier") / history_weeks).alias("usual"))
-        .fillna(0)
-    )
 
+
+def load_forecast(hours: DataFrame, history_weeks: int) -> DataFrame:
+    """The ``hourly_records`` of the last week, and a ``forecast`` from the weeks before it.
+
+    The forecast starts from the partition's mean for that hour of the week, which is noisy. It is
+    pulled towards a smoother profile, made of like hours on other days and of other partitions,
+    but only as far as week-to-week noise can explain the difference (James-Stein shrinkage). A
+    busy partition with a rhythm of its own therefore keeps it.
+    """
     # The epoch began on a Thursday, so days 2 and 3 of its weeks are the weekend.
     is_weekend = F.pmod(F.floor(F.col("hour") / 24), F.lit(7)).isin(2, 3)
     like_hours = Window.partitionBy("log_partition", F.pmod("hour", F.lit(24)), is_weekend)
-    same_hour = Window.partitionBy("hour")
+    same_hour, same_partition = Window.partitionBy("hour"), Window.partitionBy("log_partition")
     share = F.zeroifnull(F.try_divide("volume", F.sum("volume").over(same_hour)))
+    smooth = (F.avg("usual").over(like_hours) + share * F.sum("usual").over(same_hour)) / 2
+    explained = F.try_divide(
+        F.sum("noise").over(same_partition), F.sum(F.col("gap") ** 2).over(same_partition)
+    )
     return (
-        grid.withColumn("volume", F.sum("usual").over(Window.partitionBy("log_partition")))
-        .withColumn("by_day_type", F.avg("usual").over(like_hours))
-        .withColumn("pooled", share * F.sum("usual").over(same_hour))
+        _last_week(materialize(hours), history_weeks)
+        .withColumn("volume", F.sum("usual").over(same_partition))
+        .withColumn("gap", smooth - F.col("usual"))
+        .withColumn("pull", F.least(explained, F.lit(1.0)))
         .selectExpr(
             "log_partition",
             "timestamp_seconds(hour * 3600) AS hour_start",
             "records",
-            "(usual + by_day_type + pooled) / 3 AS forecast",
+            "greatest(usual + pull * gap, 0) AS forecast",
         )
     )
 
@@ -137,6 +128,30 @@ def unusual_bursts(log: DataFrame, span: timedelta, min_edits: int, min_score: f
     return judged.where((edits >= min_edits) & (F.col("score") >= min_score))
 
 
+def _last_week(hours: DataFrame, history_weeks: int) -> DataFrame:
+    """Each partition's last 168 hours, with their ``usual`` count and its variance, ``noise``."""
+    hours = hours.withColumn("last_hour", hours.agg(F.max("hour")).scalar())
+    weeks_back = F.floor((F.col("last_hour") - F.col("hour")) / _HOURS_PER_WEEK)
+    folded = hours.select(
+        "log_partition",
+        (F.col("hour") + weeks_back * _HOURS_PER_WEEK).alias("hour"),
+        F.when(weeks_back == 0, F.col("records")).alias("records"),
+        F.when(weeks_back.between(1, history_weeks), F.col("records")).alias("earlier"),
+    )
+    every_hour = F.sequence(F.col("last_hour") - (_HOURS_PER_WEEK - 1), "last_hour")
+    usual = F.sum("earlier") / history_weeks
+    noise = (F.sum(F.col("earlier") ** 2) / history_weeks - usual**2) / max(history_weeks - 1, 1)
+    return (
+        hours.select("log_partition", "last_hour")
+        .distinct()
+        .select("log_partition", F.explode(every_hour).alias("hour"))
+        .unionByName(folded, allowMissingColumns=True)
+        .groupBy("log_partition", "hour")
+        .agg(F.sum("records").alias("records"), usual.alias("usual"), noise.alias("noise"))
+        .fillna(0)
+    )
+
+
 def _quick_delete_examples(log: DataFrame, horizon: timedelta, holdout: timedelta) -> DataFrame:
     origin = F.struct("registration.action", header_value("producer").alias("producer"))
     records = keyed(log).select(

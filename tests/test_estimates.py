@@ -9,7 +9,7 @@ from statistics import fmean
 from keyrelay.functions.times import HOUR, WEEK
 from keyrelay.jobs import capacity
 from keyrelay.jobs.registrations import sample_alarm_histories
-from keyrelay.plans.activity import quick_delete_scores, unusual_bursts
+from keyrelay.plans.activity import load_forecast, quick_delete_scores, unusual_bursts
 from keyrelay.plans.registrations import sample_histories
 from tests.models import channel, fields, keyed, position
 from tests.support import START, assert_same_rows, log_frame, record, registration, rows_of, story
@@ -105,6 +105,14 @@ def test_forecast_is_no_worse_than_the_weekly_mean(spark, dataset):
     assert fmean(errors) <= fmean(baseline_errors)
 
 
+def test_forecast_keeps_a_steady_partitions_rhythm_and_does_not_see_the_last_week(spark):
+    rhythm = "if(log_partition = 0, 5000, if(hour % 24 BETWEEN 9 AND 16, 1000, 100))"
+    hours = spark.range(2 * 8 * 168).selectExpr("int(id % 2) AS log_partition", "id div 2 AS hour")
+    hours = hours.selectExpr("*", f"bigint(if(hour < 7 * 168, {rhythm}, 1)) AS records")
+    forecast = load_forecast(hours, 7).selectExpr("*", "unix_seconds(hour_start) div 3600 AS hour")
+    assert forecast.where(f"forecast = {rhythm}").count() == 2 * 168
+
+
 def test_quick_delete_scores_rank_as_well_as_plain_rates(spark, sample):
     log = sample.records("registrations")
     cutoff = max(row["log_time"] for row in log) - 2 * WEEK
