@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from keyrelay.functions.headers import Provenance
 from keyrelay.functions.registrations import FIELDS, names_channel, wanted_channel
 from keyrelay.functions.text import utf8_text
+from keyrelay.jobs.translation import SERVICE_PROVENANCE
 from keyrelay.plans.translation import (
     ALARM_RULE,
     command_records,
@@ -63,15 +64,15 @@ def command_value(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stamp_processing_time(
-    spark: SparkSession, tables: str, *, provenance: Provenance | None = None
+    spark: SparkSession, tables: str, *, provenance: Provenance | None = SERVICE_PROVENANCE
 ) -> DataFrame:
-    """Show the time that each command is given: that of processing, never that of its cause."""
+    """Show the time that each command is given: the translator's clock, never its cause's."""
     records = command_records(translate(_log(spark, tables)), provenance=provenance)
     return records.select(*POSITION, "stamped_at")
 
 
 def provenance_headers(
-    spark: SparkSession, tables: str, *, provenance: Provenance | None = None
+    spark: SparkSession, tables: str, *, provenance: Provenance | None = SERVICE_PROVENANCE
 ) -> DataFrame:
     """List the headers that each command is given, numbered from 1 in their order."""
     records = command_records(translate(_log(spark, tables)), provenance=provenance)

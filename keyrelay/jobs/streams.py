@@ -1,8 +1,8 @@
 """Run the streaming and incremental steps over stored logs, to backfill them or to rehearse.
 
 Each job feeds its log in ``batches`` consecutive slices, stops, and returns what was stored. The
-steps themselves are in ``keyrelay.streaming`` and run on a live stream just the same. Given
-the same ``output`` again, a streaming job resumes: it finishes an interrupted batch and drops the
+steps themselves are in ``keyrelay.streaming`` and run on a live stream just the same. Given the
+same ``output`` again, a streaming job resumes: it finishes an interrupted batch and skips the
 records that it has had.
 """
 

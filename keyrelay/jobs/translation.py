@@ -25,7 +25,7 @@ from keyrelay.sources.json_records import decode_json
 from keyrelay.sources.storage import fresh_dir, materialize, write_table
 from keyrelay.sources.tables import read_table
 from keyrelay.sources.wire_records import REGISTRATION_SUBJECT, decode_wire, writer_schemas
-from keyrelay.streaming.replay import DEFAULT_SLICES, sliced
+from keyrelay.streaming.replay import DEFAULT_SLICES, with_slice
 
 # A fixed identity and clock, so that writing the same commands again gives the same records.
 SERVICE_PROVENANCE = Provenance(
@@ -146,11 +146,11 @@ def command_sink(
     Running the job again on the same output adds only the batches that are missing.
     """
     output = output or fresh_dir(spark, "command_sink")
-    commands = materialize(translate(read_table(spark, tables, "registrations")))
+    log = with_slice(read_table(spark, tables, "registrations"), batches)
+    commands = materialize(translate(log, ALARM_RULE, "slice"), "slice")
     sink = CommandOutput(spark, f"{output}/commands")
-    with sliced(commands, batches) as increments:
-        for batch_id in range(batches):
-            sink.append_sorted(batch_id, command_records(increments.read(batch_id)))
+    for batch_id in range(batches):
+        sink.append_sorted(batch_id, command_records(commands.where(F.col("slice") == batch_id)))
     return sink.read_numbered().select(*COMMAND_COLUMNS, "key_position")
 
 

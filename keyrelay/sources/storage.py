@@ -69,14 +69,13 @@ def scratch_dir(spark: SparkSession) -> Iterator[str]:
     made._fs.deleteOnExit(made._path)
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
     """Write a new Parquet table and read it back. An existing path is an error."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that survives the loss of executors."""
     with scratch_dir(rows.sparkSession) as folder:
-        rows.write.options(**SCRATCH_OPTIONS).parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+        return write_table(rows, f"{folder}/rows", *partition_by, **SCRATCH_OPTIONS)

@@ -78,6 +78,22 @@ def test_bad_json_is_never_a_tombstone(spark):
     assert statuses == {**dict.fromkeys(BAD_JSON, "bad_payload"), None: "tombstone"}
 
 
+def test_randomly_damaged_json_decodes_as_the_standard_library_does(spark, sample):
+    draw, values = random.Random(0), []
+    noise = [*(bytes([byte]) for byte in b'{}[]",:\\0-e.\x00\x0c\xc2 '), b"", b"null", b"\\u00"]
+    noise += [b'"pv":1,', b'"source":{},', b',"action":null', b',"location":["x"]']
+    for raw in sample.records("json_records") * 5:
+        value = bytearray(raw["raw_value"] or b"")
+        for _ in range(draw.randrange(1, 3)):
+            at = draw.randrange(len(value) + 1)
+            value[at : at + draw.randrange(2)] = draw.choice(noise)
+        values.append(bytes(value))
+    for row in decoded(spark, decode_json, values):
+        expected = models.decode_json(row)
+        assert row["status"] == expected["status"], row["raw_value"]
+        assert models.fields(row["registration"]) == models.fields(expected["registration"])
+
+
 def test_each_kind_of_spoilt_avro_has_its_status(spark):
     expected = {
         None: "tombstone",
