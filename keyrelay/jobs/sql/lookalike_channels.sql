@@ -1,4 +1,4 @@
-SELECT *, count(*) OVER (PARTITION BY plain_name) AS spellings
+SELECT channel, plain_name, count(*) OVER (PARTITION BY plain_name) AS spellings, alarms
 FROM (
   SELECT pv AS channel, count(*) AS alarms,
          translate(trim(pv, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')

@@ -1,4 +1,5 @@
-SELECT * FROM (
+SELECT log_partition, log_offset, problem, alarm
+FROM (
   SELECT log_partition, log_offset, alarm, unnest([
     CASE WHEN alarm IS NULL THEN 'null_alarm' END,
     CASE WHEN NOT is_tombstone AND kind IS NULL THEN 'no_kind' END,
