@@ -71,7 +71,7 @@ def plant(spark, tmp_path):
     return Plant(spark, tmp_path)
 
 
-def test_service_checks_its_surroundings_before_starting(plant):
+def test_service_needs_its_input_schemas_and_output_to_start(plant):
     with pytest.raises(NotReadyError, match="the input"):
         plant.start()
     plant.produce(story("a=x"))
