@@ -6,7 +6,17 @@ Jobs whose real output is large return checksums of it, so that runs can be comp
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyrelay.llm import exact_dedup, language_id, line_dedup, packing, simhash, token_files, top_k
+from keyrelay.llm import (
+    chunked_bpe,
+    exact_dedup,
+    language_id,
+    license_scan,
+    line_dedup,
+    packing,
+    simhash,
+    token_files,
+    top_k,
+)
 from keyrelay.llm.tokenizer import read_tokenizer
 from keyrelay.sources.storage import scratch_dir
 from keyrelay.sources.tables import table_path
@@ -24,6 +34,18 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
     return line_dedup.remove_repeated_chunks(read_documents(spark, tables))
 
 
+def encoded_texts(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with checksums of its ids and of their decoded text."""
+    tokenizer = read_tokenizer(WORD_TOKENIZER, tokenizer_dir)
+    encoded = chunked_bpe.encode_documents(read_documents(spark, tables), tokenizer)
+    return chunked_bpe.decode_documents(encoded, tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's language, by a model that has not seen the ``held_out`` third."""
     docs = read_documents(spark, tables)
@@ -31,6 +53,11 @@ def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
     return predicted.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the licenses that it declares, and where it does."""
+    return license_scan.scan_licenses(read_documents(spark, tables))
+
+
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the greatest quantised inner product."""
     embeddings = spark.read.parquet(table_path(tables, "embeddings"))

@@ -33,15 +33,14 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Give ``work`` each partition in slices of bounded ``text``, invalid UTF-8 as U+FFFD."""
     valid = rows.withColumn("text", F.make_valid_utf8("text"))
-    return map_batches(valid, lambda batches: work(slices(batches, "text")), schema)
+    return map_batches(valid, lambda batches: work(slices(batches, _text_bytes)), schema)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Batches:
-    """Cut batches after every ``size`` bytes, or list elements, of ``column``."""
+def slices(batches: Iterable[pa.RecordBatch], measure: Callable[[pa.RecordBatch], pa.Array]) -> Batches:
+    """Cut batches whenever the sizes that ``measure`` gives their rows add up to SLICE_BYTES."""
     for batch in batches:
-        measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
-        sizes = measure(batch[column]).fill_null(0).to_numpy().astype(np.int64)
-        starts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // size, prepend=-1))
+        sizes = measure(batch).fill_null(0).to_numpy().astype(np.int64)
+        starts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // SLICE_BYTES, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 
@@ -62,3 +61,7 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
+def _text_bytes(batch: pa.RecordBatch) -> pa.Array:
+    return pc.binary_length(batch["text"])

@@ -78,7 +78,7 @@ class Encoder:
             ids, offsets = self._encode_by_word(texts)
         else:
             whole = [self.encode_one(text) for text in texts.cast(pa.string()).to_pylist()]
-            ids, offsets = _ids_and_offsets(pa.array(whole, pa.large_binary()))
+            ids, offsets = ids_and_offsets(pa.array(whole, pa.large_binary()))
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -94,7 +94,7 @@ class Encoder:
             self._known.clear()
         known, learn = self._known.get, self._learn
         encoded = [known(word) or learn(word) for word in words.dictionary.to_numpy(False)]
-        ids, word_offsets = _ids_and_offsets(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, word_offsets = ids_and_offsets(pa.array(encoded, pa.large_binary()).take(words.indices))
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
 
     def _learn(self, word: bytes) -> bytes:
@@ -132,6 +132,7 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _ids_and_offsets(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def ids_and_offsets(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in a binary array end to end, and the offsets that divide them."""
     data, offsets = bytes_and_offsets(packed)
     return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
