@@ -3,6 +3,8 @@
 Jobs whose real output is large return checksums of it, so that runs can be compared.
 """
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,5 +108,10 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def result_sql(name: str) -> str:
+    """The DuckDB query ``sql/NAME.sql``, which states a job's result with no thought for scale."""
+    return (resources.files("keyrelay.llm") / "sql" / f"{name}.sql").read_text("utf-8")
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
