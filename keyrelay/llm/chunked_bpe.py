@@ -7,7 +7,7 @@ the text around every join is encoded again until it agrees with both sides.
 """
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby, pairwise
@@ -22,7 +22,16 @@ from tokenizers import Tokenizer
 
 from keyrelay.llm.characters import scramble
 from keyrelay.llm.documents import row_key, texts
-from keyrelay.llm.tasks import SLICE_BYTES, Batches, map_batches, map_texts, ship_library, slices
+from keyrelay.llm.tasks import (
+    SLICE_BYTES,
+    Batches,
+    binary_array,
+    bytes_and_offsets,
+    map_batches,
+    map_texts,
+    ship_library,
+    slices,
+)
 from keyrelay.llm.tokenizer import ID_TYPE, Encoder, ids_and_offsets, load_encoder, word_starts
 from keyrelay.operators.skew import lookup
 from keyrelay.sources.storage import materialize
@@ -63,11 +72,20 @@ class Chunker:
             yield from (np.flatnonzero(is_end) + (start + 1)).tolist()
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, chunker: Chunker = Chunker()) -> DataFrame:
+def encode_documents(
+    docs: DataFrame,
+    tokenizer: str,
+    chunker: Chunker = Chunker(),
+    then: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda encoded: encoded,
+    schema: str = "doc_id long, ids array<int>",
+) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` that the tokenizer gives its whole text.
 
     No special tokens are added. A null or empty text has no ids. Every row is encoded, whether its
     id is null or repeated, and no rows give no rows. ``chunker`` never changes the result.
+
+    ``then`` may turn each batch of those rows into one of another ``schema`` in the same worker,
+    which spares a following Python step a second worker and the ids' trip through the JVM.
     """
     corpus = texts(docs).withColumn("row_key", row_key())
     uses = materialize(chunk_uses(corpus, chunker))
@@ -83,7 +101,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, chunker: Chunker = Chunker
         .groupBy("row_key")
         .agg(F.collect_set(F.struct("digest", "ids")).alias("reusable"))
     )
-    return _assemble(packed.join(reusable.hint("merge"), "row_key", "left"), tokenizer, chunker)
+    rows = packed.join(reusable.hint("merge"), "row_key", "left")
+    return map_batches(rows, lambda batches: map(then, _assemble(batches, tokenizer, chunker)), schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -96,12 +115,41 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"ids": ids})], lambda batch: pc.list_value_length(batch[0]))
-        decoded = [_load_decoder(tokenizer)(part["ids"]) for part in parts]
+        decoded = [load_decoder(tokenizer)(part["ids"]) for part in parts]
         return pa.chunked_array(decoded, pa.string()).combine_chunks()
 
     return encoded.withColumn("decoded", decode("ids"))
 
 
+@lru_cache(maxsize=1)
+def load_decoder(definition: str) -> Callable[[pa.ListArray], pa.Array]:
+    """The worker's function from lists of ids to texts, as ``decode_documents`` describes it."""
+    tokenizer = load_encoder(definition).tokenizer
+    if tokenizer.decoder is None:
+        return space_joiner(map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1)))
+
+    def decode(ids: list[int | None] | None) -> str | None:
+        if ids is None:
+            return None
+        return tokenizer.decode([n for n in ids if n is not None and n >= 0], skip_special_tokens=False)
+
+    return lambda lists: pa.array([decode(ids.as_py()) for ids in lists], pa.string())
+
+
+def space_joiner(spellings: Iterable[str | None]) -> Callable[[pa.ListArray], pa.Array]:
+    """Spell out lists of ids with a space between them. Ids without a spelling are skipped."""
+    spaced = pa.array([*(f"{word} " if word else "" for word in spellings), ""], pa.large_string())
+
+    def join(lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy().astype(ID_TYPE)
+        data, word_offsets = bytes_and_offsets(spaced.take(np.minimum(ids, len(spaced) - 1)))
+        offsets = word_offsets[np.append(0, lists.value_lengths().fill_null(0).to_numpy().cumsum())]
+        joined = pc.binary_slice(binary_array(data, offsets), 0, -1).view(pa.string())
+        return pc.if_else(lists.is_valid(), joined, None) if lists.null_count else joined
+
+    return join
+
+
 def chunk_uses(corpus: DataFrame, chunker: Chunker) -> DataFrame:
     """One row per ``row_key`` and ``digest`` of a chunk in its ``text``."""
 
@@ -158,14 +206,16 @@ def join_encodings(parts: list[tuple[bytes, bytes]], encoder: Encoder) -> bytes:
 def _compressed(corpus: DataFrame) -> DataFrame:
     """Texts as Zstandard frames, which are far smaller than a shuffle's own compression makes them."""
 
-    @F.arrow_udf("binary")
-    def compress(plain: pa.Array) -> pa.Array:
+    def work(batches: Batches) -> Batches:
         compressor = zstandard.ZstdCompressor(level=1)
-        frames = [compressor.compress(text.as_buffer()) for text in plain]
-        return pa.array(frames, pa.binary())
+        for batch in batches:
+            frames = pa.array([compressor.compress(text) for text in _utf8(batch["text"])], pa.binary())
+            sized = batch.append_column("size", pc.binary_length(batch["text"]).cast(pa.int32()))
+            yield sized.select(["row_key", "doc_id", "size"]).append_column("frame", frames)
 
-    frame = compress(F.make_valid_utf8("text")).alias("frame")
-    return corpus.select("row_key", "doc_id", F.octet_length("text").alias("size"), frame)
+    packed = map_texts(corpus, work, "row_key long, doc_id long, size int, frame binary")
+    # Always true. Spark would add it for the inner join alone, and then see two different shuffles.
+    return packed.where("row_key IS NOT NULL")
 
 
 def _unpacked(batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -184,35 +234,30 @@ def _encode_owned(owners: DataFrame, tokenizer: str, chunker: Chunker) -> DataFr
             chunks = {_digest(chunk): chunk for text in plain for chunk in chunker.chunks(text)}
             digests = [digest for digest in chunks if digest in wanted]
             ids = _encode_each([chunks[digest] for digest in digests], load_encoder(tokenizer))
-            columns = digests, [compressor.compress(own) for own in ids]
+            columns = digests, [compressor.compress(_byte_planes(own)) for own in ids]
             yield pa.record_batch([pa.array(own, pa.binary()) for own in columns], ["digest", "ids"])
 
     return map_batches(owners, work, "digest binary, ids binary")
 
 
-def _assemble(rows: DataFrame, tokenizer: str, chunker: Chunker) -> DataFrame:
+def _assemble(batches: Batches, tokenizer: str, chunker: Chunker) -> Batches:
     """Encode what is each row's own, and join it with the ids of its ``reusable`` chunks."""
-
-    def work(batches: Batches) -> Batches:
-        encoder, decompressor = load_encoder(tokenizer), zstandard.ZstdDecompressor()
-        for batch, plain in _unpacked(batches):
-            digests, frames = (field.to_pylist() for field in batch["reusable"].flatten().flatten())
-            known = dict(zip(digests, map(decompressor.decompress, frames)))
-            documents = [
-                _parts(chunker.chunks(text), known) if shares else [(text, None)]
-                for text, shares in zip(plain, batch["reusable"].is_valid().to_pylist())
-            ]
-            own_text = [part for parts in documents for part, ids in parts if ids is None]
-            own_ids = iter(_encode_each(own_text, encoder))
-            joined = [
-                join_encodings([(part, next(own_ids) if ids is None else ids) for part, ids in parts], encoder)
-                for parts in documents
-            ]
-            ids, offsets = ids_and_offsets(pa.array(joined, pa.large_binary()))
-            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
-
-    return map_batches(rows, work, "doc_id long, ids array<int>")
+    encoder, decompressor = load_encoder(tokenizer), zstandard.ZstdDecompressor()
+    for batch, plain in _unpacked(batches):
+        digests, frames = (field.to_pylist() for field in batch["reusable"].flatten().flatten())
+        known = dict(zip(digests, map(_from_byte_planes, map(decompressor.decompress, frames))))
+        documents = [
+            _parts(chunker.chunks(text), known) if shares else [(text, None)]
+            for text, shares in zip(plain, batch["reusable"].is_valid().to_pylist())
+        ]
+        own_text = [part for parts in documents for part, ids in parts if ids is None]
+        own_ids, joined = iter(_encode_each(own_text, encoder)), []
+        for parts in documents:
+            encoded = [(part, next(own_ids) if ids is None else ids) for part, ids in parts]
+            joined.append(join_encodings(encoded, encoder))
+        ids, offsets = ids_and_offsets(pa.array(joined, pa.large_binary()))
+        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
 
 
 def _parts(chunks: list[bytes], known: dict[bytes, bytes]) -> list[tuple[bytes, bytes | None]]:
@@ -229,34 +274,13 @@ def _encode_each(parts: list[bytes], encoder: Encoder) -> list[bytes]:
     return [ids[start:end].tobytes() for start, end in pairwise(offsets)]
 
 
-@lru_cache(maxsize=1)
-def _load_decoder(definition: str) -> Callable[[pa.ListArray], pa.Array]:
-    tokenizer = Tokenizer.from_str(definition)
-    if tokenizer.decoder is None:
-        vocabulary = range(max(tokenizer.get_vocab().values()) + 2)
-        return _space_joiner(pa.array(map(tokenizer.id_to_token, vocabulary), pa.string()))
+def _byte_planes(ids: bytes) -> bytes:
+    """All first bytes, then all second bytes and so on, which compresses better than whole ids."""
+    return np.frombuffer(ids, np.uint8).reshape(-1, ID_TYPE.itemsize).T.tobytes()
 
-    def decode(ids: list[int] | None) -> str | None:
-        if ids is None:
-            return None
-        return tokenizer.decode([n for n in ids if n is not None and n >= 0], skip_special_tokens=False)
-
-    return lambda lists: pa.array([decode(ids.as_py()) for ids in lists], pa.string())
 
-
-def _space_joiner(tokens: pa.Array) -> Callable[[pa.ListArray], pa.Array]:
-    """Decode as a tokenizer without a decoder does. The last of ``tokens`` is null."""
-
-    def decode(lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy().astype(ID_TYPE)
-        found = tokens.take(np.minimum(ids, len(tokens) - 1))
-        offsets = np.append(0, lists.value_lengths().fill_null(0).to_numpy().cumsum())
-        if found.null_count:
-            offsets = np.append(0, found.is_valid().to_numpy(False).cumsum())[offsets]
-        words = pa.ListArray.from_arrays(offsets.astype(np.int32), found.drop_null(), mask=lists.is_null())
-        return pc.binary_join(words, " ")
-
-    return decode
+def _from_byte_planes(planes: bytes) -> bytes:
+    return np.frombuffer(planes, np.uint8).reshape(ID_TYPE.itemsize, -1).T.tobytes()
 
 
 def _utf8(strings: pa.Array) -> list[bytes]:

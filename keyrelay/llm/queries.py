@@ -3,8 +3,12 @@
 Jobs whose real output is large return checksums of it, so that runs can be compared.
 """
 
+import hashlib
+from collections.abc import Callable
+from functools import lru_cache
 from importlib import resources
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +23,7 @@ from keyrelay.llm import (
     token_files,
     top_k,
 )
-from keyrelay.llm.tokenizer import read_tokenizer
+from keyrelay.llm.tokenizer import load_encoder, read_tokenizer
 from keyrelay.sources.storage import scratch_dir
 from keyrelay.sources.tables import table_path
 
@@ -39,13 +43,21 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with checksums of its ids and of their decoded text."""
     tokenizer = read_tokenizer(WORD_TOKENIZER, tokenizer_dir)
-    encoded = chunked_bpe.encode_documents(read_documents(spark, tables), tokenizer)
-    return chunked_bpe.decode_documents(encoded, tokenizer).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+
+    def checksums(encoded: pa.RecordBatch) -> pa.RecordBatch:
+        ids = encoded["ids"]
+        return pa.record_batch(
+            {
+                "doc_id": encoded["doc_id"],
+                "n_tokens": ids.value_lengths().cast(pa.int64()),
+                "ids_sha256": _sha256(_decimal_speller(tokenizer)(ids)),
+                "decoded_sha256": _sha256(chunked_bpe.load_decoder(tokenizer)(ids)),
+            }
+        )
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    docs = read_documents(spark, tables)
+    return chunked_bpe.encode_documents(docs, tokenizer, then=checksums, schema=schema)
 
 
 def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
@@ -115,3 +127,13 @@ def result_sql(name: str) -> str:
 
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+@lru_cache(maxsize=1)
+def _decimal_speller(tokenizer: str) -> Callable[[pa.ListArray], pa.Array]:
+    greatest_id = max(load_encoder(tokenizer).tokenizer.get_vocab().values())
+    return chunked_bpe.space_joiner(map(str, range(greatest_id + 1)))
+
+
+def _sha256(texts: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts], pa.string())
