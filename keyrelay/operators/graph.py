@@ -1,30 +1,24 @@
 """Graph steps whose number of passes grows only with the logarithm of the longest chain."""
 
-from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrelay.operators.skew import lookup
 from keyrelay.sources.storage import materialize
 
-MAX_EDGES_PER_TASK = 250_000
 
-
-def connected_components(edges: DataFrame, max_task_edges: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected ``edges`` (``left``, ``right``) with a ``component``.
 
     The label is some node of the component. Each pass merges every node into the neighbour with
     the lowest hash, which on average removes a fixed share of the nodes of any graph (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020). Once at most
-    ``max_task_edges`` edges are left, one task finishes.
+    Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     edges = materialize(edges)
-    while (edge_count := edges.count()) > max_task_edges:
+    while edge_count := edges.count():
         leaders = materialize(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(leaders)
         half_moved = materialize(_move_to_leader(edges, leaders, "left", "right", edge_count))
@@ -33,7 +27,7 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_EDGES_PER_T
         ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
         edges = materialize(between.select(*ends).distinct())
 
-    labels = _label_in_one_task(edges)
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
         of_leader = materialize(labels).withColumnRenamed("node", "leader")
         labels = lookup(leaders, of_leader, ["leader"], ["node"]).select(
@@ -95,23 +89,3 @@ def _move_to_leader(
     of_end = leaders.withColumnRenamed("node", end)
     joined = lookup(edges, of_end, [end], [other_end], "inner", edge_count)
     return joined.select(F.col("leader").alias(end), other_end)
-
-
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        ends = pa.concat_arrays([batch[end] for end in ("left", "right") for batch in received])
-        numbered = ends.dictionary_encode()
-        nodes, (left, right) = numbered.dictionary, np.split(numbered.indices.to_numpy(), 2)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            lower, higher = np.minimum(root[left], root[right]), np.maximum(root[left], root[right])
-            np.minimum.at(root, higher, lower)
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
-
-    node_type = edges.schema["left"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")
