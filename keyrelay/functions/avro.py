@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from keyrelay.sources.avro_schema import BRANCH_FIELD, AvroType
+from keyrelay.sources.avro_schema import BRANCH_FIELD, AvroType, default_datum, long_hex
 
 FRAME_HEADER_BYTES = 5
 
@@ -40,7 +40,7 @@ def _hex(value: Column, value_type: DataType, schema: AvroType) -> Column:
     match schema.kind, value_type:
         case "union", _:
             branches = (
-                F.concat(F.lit(_long_hex(index)), _branch_hex(value, value_type, branch))
+                F.concat(F.lit(long_hex(index)), _branch_hex(value, value_type, branch))
                 for index, branch in enumerate(schema.members)
             )
             return F.coalesce(*branches, _unfit())
@@ -49,7 +49,7 @@ def _hex(value: Column, value_type: DataType, schema: AvroType) -> Column:
         case "string" | "bytes", StringType():
             return F.concat(_length_hex(F.octet_length(value)), F.hex(value))
         case "enum", StringType():
-            symbols = (F.when(value == name, _long_hex(i)) for i, name in enumerate(schema.symbols))
+            symbols = (F.when(value == name, long_hex(i)) for i, name in enumerate(schema.symbols))
             return F.coalesce(*symbols, _unfit())
         case "array", ArrayType():
             items = F.transform(value, lambda item: _hex(item, value_type.elementType, schema.item))
@@ -88,54 +88,8 @@ def _length_hex(length: Column) -> Column:
 
 
 def _default(record: AvroType, name: str) -> Column:
-    if name not in record.defaults:
-        return _unfit()
-    return F.lit(_constant_hex(record.defaults[name], record.fields[name]))
-
-
-def _constant_hex(value: object, schema: AvroType) -> str:
-    """A default, as a schema states it in JSON. That of a union belongs to its first branch."""
-    match schema.kind:
-        case "union":
-            kinds = [branch.kind for branch in schema.members]
-            index = kinds.index("null") if value is None else 0
-            return _long_hex(index) + _constant_hex(value, schema.members[index])
-        case "boolean":
-            return "01" if value else "00"
-        case "int" | "long":
-            return _long_hex(value)
-        case "float" | "double":
-            return struct.pack("<f" if schema.kind == "float" else "<d", value).hex()
-        case "string" | "bytes":
-            data = value.encode("utf-8" if schema.kind == "string" else "latin-1")
-            return _long_hex(len(data)) + data.hex()
-        case "fixed":
-            return value.encode("latin-1").hex()
-        case "enum":
-            return _long_hex(schema.symbols.index(value))
-        case "array":
-            return _block_hex([_constant_hex(item, schema.item) for item in value])
-        case "map":
-            text = AvroType("string")
-            return _block_hex(
-                [_constant_hex(k, text) + _constant_hex(v, schema.item) for k, v in value.items()]
-            )
-        case "record":
-            given = {**schema.defaults, **value}
-            return "".join(_constant_hex(given[name], f) for name, f in schema.fields.items())
-    return ""
-
-
-def _block_hex(items: list[str]) -> str:
-    return (_long_hex(len(items)) + "".join(items) if items else "") + "00"
-
-
-def _long_hex(number: int) -> str:
-    rest, data = (number << 1) ^ (number >> 63), bytearray()
-    while rest > 0x7F:
-        data.append(rest & 0x7F | 0x80)
-        rest >>= 7
-    return (data + bytes([rest])).hex()
+    datum = default_datum(record, name)
+    return _unfit() if datum is None else F.lit(datum.hex())
 
 
 def _unfit() -> Column:

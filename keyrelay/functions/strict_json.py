@@ -5,11 +5,23 @@ follows the first value. A consumer that is less forgiving would reject such tex
 expressions do too.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyrelay.functions import json_pruning
+from keyrelay.functions.json_pruning import pruned
+
+# The second parser travels with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(json_pruning)
+
+# Matches wherever an escaped surrogate may lack its other half.
+_LONE_SURROGATE = r"(?i)\\ud[89ab]..(?!\\ud[c-f])|(?<![^\\]\\ud[89ab]..)\\ud[c-f]"
+
 
 @dataclass(frozen=True)
 class JsonValue:
@@ -46,21 +58,43 @@ class JsonValue:
         return F.coalesce(F.schema_of_variant(self.cast("variant")), F.lit("VOID")).isin(*types)
 
 
-def parse_strictly(rows: DataFrame, text: Column, into: str) -> tuple[DataFrame, JsonValue]:
+def parse_strictly(
+    rows: DataFrame, text: Column, into: str, names: Collection[str]
+) -> tuple[DataFrame, JsonValue]:
     """Parse ``text`` into a new column. The document is absent unless it is exactly one JSON value.
 
-    Of repeated fields the last counts. Spark offers that only as a session setting, which this
-    turns on.
+    ``names`` are the fields, at any depth, that will be read; nothing in the others matters as long
+    as it is standard JSON. Of repeated fields the last counts, and an unpaired surrogate becomes
+    U+FFFD. Only the texts that Spark's own parser cannot be trusted with are sent to Python.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after one value. So the text is parsed inside an array that ends with the
-    # text's own hash: only if the parser gets there can nothing have been left over.
-    in_array = F.concat(F.lit("["), into, F.lit(',"'), "_mark", F.lit('"]'))
-    ends_with_mark = F.try_variant_get(into, "$[1]", "string") == F.col("_mark")
+
+    @F.arrow_udf("string")
+    def prune(texts: pa.Array) -> pa.Array:
+        return pa.array([text and pruned(text, names) for text in texts.to_pylist()], pa.string())
+
+    # Unless so marked, the calls for two columns are merged, with copies of each first parse.
+    prune = prune.asNondeterministic()
+    source = F.col("_text")
+    is_doubtful = F.isnull(into) | (source.contains("\\u") & source.rlike(_LONE_SURROGATE))
     parsed = (
-        rows.withColumn(into, text)
-        .withColumn("_mark", F.hex(F.xxhash64(into)))
-        .withColumn(into, F.try_parse_json(in_array))
-        .withColumn(into, F.when(ends_with_mark, F.col(into)))
+        rows.withColumn("_text", text)
+        .withColumn(into, parse_marked(source))
+        .withColumn(into, F.when(ends_with_mark(F.col(into), source), F.col(into)))
+        .withColumn("_pruned", prune(F.when(is_doubtful, F.make_valid_utf8(source))))
+        .withColumn(into, F.coalesce(parse_marked(F.col("_pruned")), into))
     )
-    return parsed.drop("_mark"), JsonValue(into, "$[0]")
+    return parsed.drop("_text", "_pruned"), JsonValue(into, "$[0]")
+
+
+def parse_marked(text: Column) -> Column:
+    """A variant array of the text's value and a mark; null if Spark cannot parse that."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _mark(text), F.lit('"]')))
+
+
+def ends_with_mark(marked: Column, text: Column) -> Column:
+    """The parser stops after one value. Only if it reached the text's own hash was nothing left."""
+    return F.try_variant_get(marked, "$[1]", "string") == _mark(text)
+
+
+def _mark(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))

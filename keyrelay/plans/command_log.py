@@ -103,7 +103,7 @@ def rollback_commands(log: DataFrame, age: timedelta) -> DataFrame:
 def parse_commands(log: DataFrame) -> DataFrame:
     """Each command's fields, with a ``status`` of 'start', 'stop', 'bad_key' or 'bad_value'."""
     commands = _with_key_fields(log.select("log_offset", "command_key", "command_value").distinct())
-    commands, value = parse_strictly(commands, F.col("command_value"), "_value")
+    commands, value = parse_strictly(commands, F.col("command_value"), "_value", ("mask", "outkey"))
     mask, outkey = value["mask"], value["outkey"]
     status = (
         F.when(F.isnull("channel"), "bad_key")
@@ -145,7 +145,7 @@ def equivalent_keys(log: DataFrame) -> DataFrame:
 
 def _with_key_fields(commands: DataFrame) -> DataFrame:
     """Add ``topic`` and ``channel``; both are null unless the key has both as strings."""
-    parsed, key = parse_strictly(commands, F.col("command_key"), "_key")
+    parsed, key = parse_strictly(commands, F.col("command_key"), "_key", ("topic", "channel"))
     is_readable = key["topic"].is_string() & key["channel"].is_string()
     fields = F.when(is_readable, key.cast("struct<topic: string, channel: string>"))
     return parsed.withColumn("_key", fields).select(*commands.columns, "_key.*")

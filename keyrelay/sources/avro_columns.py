@@ -6,17 +6,22 @@ batch step through their schema together, each with a cursor of its own, so the
 field and not per record.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 
-from keyrelay.sources.avro_schema import BRANCH_FIELD, AvroType
+from keyrelay.sources.avro_schema import BRANCH_FIELD, AvroType, is_flat, takes_no_bytes
 
-_SKIP = pa.null()
-_VARINT_BYTES = {"int": 5, "long": 10}
-# Items such as nulls take no bytes, so the bytes left do not quite bound a block's item count.
-_MAX_EMPTY_ITEMS = 4096
+SKIP = pa.null()
+
+_NUMBER_BITS = {"int": 32, "long": 64}
+_LEAP_ITEMS = 64
+_LEAP_BYTES = 1 << 16
+# Items that take no bytes can be claimed in any number. A list that is kept has to fit in a row.
+_MAX_LIST_ITEMS = 1 << 24
 
 
 def read_datums(
@@ -32,70 +37,129 @@ def read_datums(
     its record's name, and what a schema lacks is null. So is the whole result for a value whose
     schema is unknown or whose datum is cut short or invalid.
     """
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
-    starts, ends = bounds[:-1] + start, bounds[1:]
-    reader = _Reader(np.frombuffer(data or b"", np.uint8), np.minimum(starts, ends), ends)
-    rows = np.arange(len(values))
-    datums = reader.read_chosen(schema_ids.fill_null(-1).to_numpy(), schemas.items(), rows, target)
+    reader = Reader.of(values, start)
+    rows, ids = np.arange(len(values)), schema_ids.fill_null(-1).to_numpy()
+    datums = reader.by_choice(ids, schemas.items(), rows, partial(reader.read, target=target), target)
     return datums.take(pa.array(rows, mask=reader.invalid))
 
 
-class _Reader:
+class Reader:
     """Every method takes ascending row numbers, advances those rows and answers in their order."""
 
     def __init__(self, data: np.ndarray, cursors: np.ndarray, ends: np.ndarray):
-        self._data, self._cursors, self._ends = data, cursors, ends
+        self._data, self.cursors, self._ends = data, cursors, ends
         self.invalid = np.zeros(len(cursors), bool)
 
+    @classmethod
+    def of(cls, values: pa.Array, start: int) -> Self:
+        values = values.cast(pa.large_binary())
+        _, offsets, data = values.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+        starts, ends = bounds[:-1] + start, bounds[1:]
+        return cls(np.frombuffer(data or b"", np.uint8), np.minimum(starts, ends), ends)
+
     def read(self, schema: AvroType, rows: np.ndarray, target: pa.DataType) -> pa.Array:
         match schema.kind if len(rows) else "null":
             case "union":
-                branches = self._indexes(rows, len(schema.members))
-                return self.read_chosen(branches, enumerate(schema.members), rows, target)
+                branches, read = self.indexes(rows, len(schema.members)), partial(self.read, target=target)
+                return self.by_choice(branches, enumerate(schema.members), rows, read, target)
             case "record":
                 return self._records(schema, rows, target)
             case "array" if pa.types.is_list(target):
-                return self._lists(schema, rows, target)
+                items, offsets = self.items(schema, rows)
+                values = items.read(schema.item, np.arange(offsets[-1]), target.value_type)
+                return pa.ListArray.from_arrays(offsets, values, target)
+            case "array" if takes_no_bytes(schema.item):
+                self._count_items(rows)
             case "array" | "map":
                 self._skip_items(schema, rows)
             case "string" if pa.types.is_string(target):
-                return self._texts(*self._take(rows, self._varints(rows)))
+                return self.texts(*self.take(rows, self.varints(rows)))
             case "string" | "bytes":
-                self._take(rows, self._varints(rows))
+                self.take(rows, self.varints(rows))
             case "enum":
-                indexes = self._indexes(rows, len(schema.symbols))
+                indexes = self.indexes(rows, len(schema.symbols))
                 if pa.types.is_string(target):
                     return pa.array(schema.symbols, target).take(indexes)
             case "int" | "long":
-                self._varints(rows, _VARINT_BYTES[schema.kind])
-            case "boolean" | "float" | "double" | "fixed":
-                self._take(rows, schema.size)
+                self.varints(rows, schema.kind)
+            case "boolean":
+                starts, ends = self.take(rows, 1)
+                self.invalid[rows[ends > starts]] |= self._data[starts[ends > starts]] > 1
+            case "float" | "double" | "fixed":
+                self.take(rows, schema.size)
         return pa.nulls(len(rows), target)
 
-    def read_chosen(
+    def by_choice(
         self,
         choices: np.ndarray,
         schemas: Iterable[tuple[int, AvroType]],
         rows: np.ndarray,
-        target: pa.DataType,
+        read: Callable[[AvroType, np.ndarray], pa.Array],
+        result: pa.DataType,
     ) -> pa.Array:
-        """Read each row with the schema that it chose; null if there is none."""
-        parts, places = [pa.nulls(1, target)], np.zeros(len(rows), np.int64)
+        """``read`` each row with the schema that it chose; null if there is none."""
+        parts, places = [pa.nulls(1, result)], np.zeros(len(rows), np.int64)
         for choice, schema in schemas:
             chosen = np.flatnonzero((choices == choice) & ~self.invalid[rows])
             if len(chosen):
                 places[chosen] = sum(map(len, parts)) + np.arange(len(chosen))
-                parts.append(self.read(schema, rows[chosen], target))
-        if target == _SKIP:
-            return pa.nulls(len(rows))
-        return pa.concat_arrays(parts).take(places)
+                parts.append(read(schema, rows[chosen]))
+        return pa.nulls(len(rows)) if result == SKIP else pa.concat_arrays(parts).take(places)
+
+    def items(self, schema: AvroType, rows: np.ndarray) -> tuple[Self, np.ndarray]:
+        """The items of arrays or maps as a column of their own, and each row's offsets in it."""
+        if schema.kind == "array" and takes_no_bytes(schema.item):
+            counts = self._count_items(rows)
+            self.invalid[rows] |= counts > _MAX_LIST_ITEMS
+            starts = self.cursors[rows].repeat(np.where(self.invalid[rows], 0, counts))
+        else:
+            starts = np.sort(self._skip_items(schema, rows))
+        offsets = np.append(0, np.searchsorted(starts, self.cursors[rows], side="right"))
+        return type(self)(self._data, starts, np.append(starts, len(self._data))[1:]), offsets
+
+    def texts(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        texts = self.stretches(starts, ends)
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()])
+
+    def stretches(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        # The bytes are viewed as alternating stretches and gaps, of which the stretches are taken.
+        bounds = np.column_stack([starts, ends]).ravel()
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self._data)]
+        both = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        return both.take(np.arange(0, len(both), 2))
+
+    def indexes(self, rows: np.ndarray, count: int) -> np.ndarray:
+        indexes = self.varints(rows)
+        self.invalid[rows] |= (indexes < 0) | (indexes >= count)
+        return np.where(self.invalid[rows], 0, indexes)
+
+    def varints(self, rows: np.ndarray, kind: str = "long") -> np.ndarray:
+        zigzag, reading, shift = np.zeros(len(rows), np.uint64), np.arange(len(rows)), 0
+        while len(reading):
+            starts, ends = self.take(rows[reading], 1)
+            reading, byte = reading[ends > starts], self._data[starts[ends > starts]]
+            zigzag[reading] |= (byte & 0x7F).astype(np.uint64) << shift
+            if (bits_left := _NUMBER_BITS[kind] - shift) < 7:
+                self.invalid[rows[reading]] |= byte >> bits_left > 0
+                break
+            reading, shift = reading[byte > 0x7F], shift + 7
+        return (zigzag >> 1).astype(np.int64) ^ -(zigzag & 1).astype(np.int64)
+
+    def take(self, rows: np.ndarray, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each row's next ``sizes`` bytes start and end. Invalid rows get no bytes."""
+        starts = self.cursors[rows]
+        self.invalid[rows] |= (sizes < 0) | (sizes > self._ends[rows] - starts)
+        self.cursors[rows] = ends = starts + np.where(self.invalid[rows], 0, sizes)
+        return starts, ends
 
     def _records(self, schema: AvroType, rows: np.ndarray, target: pa.DataType) -> pa.Array:
         wanted = {field.name: field.type for field in target} if pa.types.is_struct(target) else {}
         found = {
-            name: self.read(member, rows, wanted.get(name, _SKIP))
+            name: self.read(member, rows, wanted.get(name, SKIP))
             for name, member in schema.fields.items()
         }
         if not wanted:
@@ -104,65 +168,53 @@ class _Reader:
         columns = [found.get(name, pa.nulls(len(rows), kind)) for name, kind in wanted.items()]
         return pa.StructArray.from_arrays(columns, fields=list(target))
 
-    def _lists(self, schema: AvroType, rows: np.ndarray, target: pa.ListType) -> pa.Array:
-        """Find where all the items start, and then read them as a column of their own."""
-        starts = np.sort(self._skip_items(schema, rows))
-        items = _Reader(self._data, starts.copy(), np.append(starts, len(self._data))[1:])
-        values = items.read(schema.item, np.arange(len(starts)), target.value_type)
-        offsets = np.append(0, np.searchsorted(starts, self._cursors[rows], side="right"))
-        return pa.ListArray.from_arrays(offsets, values, target)
-
     def _skip_items(self, schema: AvroType, rows: np.ndarray) -> np.ndarray:
         """Pass every row's first item, then every second, and so on. Returns where they start."""
         left, starts = np.zeros(len(rows), np.int64), []
         while len(rows):
+            if left.max() > _LEAP_ITEMS * len(rows) and is_flat(schema.item):
+                for at in np.flatnonzero(left > _LEAP_ITEMS):
+                    starts.append(self._leap(schema, rows[at], int(left[at])))
+                    left[at] -= len(starts[-1])
             if not left.all():
                 left[left == 0] = self._block_counts(rows[left == 0])
             has_more = (left > 0) & ~self.invalid[rows]
             rows, left = rows[has_more], left[has_more] - 1
-            starts.append(self._cursors[rows])
-            if schema.kind == "map":
-                self._take(rows, self._varints(rows))
-            self.read(schema.item, rows, _SKIP)
+            starts.append(self.cursors[rows])
+            self._skip_item(schema, rows)
         return np.concatenate(starts)
 
+    def _leap(self, schema: AvroType, row: int, count: int) -> np.ndarray:
+        """Pass many items of one row: try an item at every byte at once, then follow the true ones."""
+        first, end = self.cursors[row], self._ends[row]
+        tried = np.arange(min(end - first, _LEAP_BYTES))
+        trial = Reader(self._data, first + tried, np.full(len(tried), end))
+        trial._skip_item(schema, tried)
+        following, at, starts = np.where(trial.invalid, 0, trial.cursors - first).tolist(), 0, []
+        while len(starts) < count and at < len(following) and following[at]:
+            starts.append(at)
+            at = following[at]
+        self.cursors[row] += at
+        return first + np.array(starts, np.int64)
+
+    def _skip_item(self, schema: AvroType, rows: np.ndarray) -> None:
+        if schema.kind == "map":
+            self.take(rows, self.varints(rows))
+        self.read(schema.item, rows, SKIP)
+
+    def _count_items(self, rows: np.ndarray) -> np.ndarray:
+        """Pass arrays whose items take no bytes, a block at a time."""
+        totals, reading = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        while len(reading):
+            counts = self._block_counts(rows[reading])
+            totals[reading] += counts.clip(max=_MAX_LIST_ITEMS + 1)
+            reading = reading[(counts > 0) & ~self.invalid[rows[reading]]]
+        return totals
+
     def _block_counts(self, rows: np.ndarray) -> np.ndarray:
-        """A negative count is followed by the block's size in bytes, which is not needed."""
-        counts = self._varints(rows)
-        self._varints(rows[counts < 0])
-        most = self._ends[rows] - self._cursors[rows] + _MAX_EMPTY_ITEMS
-        self.invalid[rows] |= (counts > most) | (counts < -most)
+        """A negative count is followed by the block's size in bytes."""
+        counts = self.varints(rows)
+        sizes = self.varints(rows[counts < 0])
+        self.invalid[rows[counts < 0]] |= sizes < 0
+        self.invalid[rows] |= np.abs(counts) < 0
         return np.abs(counts)
-
-    def _texts(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-        # The bytes are viewed as alternating texts and gaps, of which the texts are taken.
-        bounds = np.column_stack([starts, ends]).ravel()
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self._data)]
-        stretches = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-        texts = stretches.take(np.arange(0, len(stretches), 2))
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()])
-
-    def _indexes(self, rows: np.ndarray, count: int) -> np.ndarray:
-        indexes = self._varints(rows)
-        self.invalid[rows] |= (indexes < 0) | (indexes >= count)
-        return np.where(self.invalid[rows], 0, indexes)
-
-    def _varints(self, rows: np.ndarray, max_bytes: int = _VARINT_BYTES["long"]) -> np.ndarray:
-        zigzag, reading, shift = np.zeros(len(rows), np.uint64), np.arange(len(rows)), 0
-        while len(reading) and shift < 7 * max_bytes:
-            starts, ends = self._take(rows[reading], 1)
-            reading, byte = reading[ends > starts], self._data[starts[ends > starts]]
-            zigzag[reading] |= (byte & 0x7F).astype(np.uint64) << shift
-            reading, shift = reading[byte > 0x7F], shift + 7
-        self.invalid[rows[reading]] = True
-        return (zigzag >> 1).astype(np.int64) ^ -(zigzag & 1).astype(np.int64)
-
-    def _take(self, rows: np.ndarray, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each row's next ``sizes`` bytes start and end. Invalid rows get no bytes."""
-        starts = self._cursors[rows]
-        self.invalid[rows] |= (sizes < 0) | (sizes > self._ends[rows] - starts)
-        self._cursors[rows] = ends = starts + np.where(self.invalid[rows], 0, sizes)
-        return starts, ends

@@ -1,6 +1,7 @@
-"""Avro schemas with their named types resolved."""
+"""Avro schemas with their named types resolved, and the bytes of their defaults."""
 
 import json
+import struct
 from dataclasses import dataclass, field
 
 # The field of a struct that names its branch in a union of records.
@@ -45,6 +46,8 @@ def parse_schema(text: str) -> AvroType:
         namespace = prefix or spec.get("namespace", namespace)
         declared = AvroType(kind, name, symbols=spec.get("symbols", []), size=spec.get("size"))
         named[f"{namespace}.{name}" if namespace else name] = declared
+        if kind == "enum" and "default" in spec:
+            declared.defaults["symbol"] = spec["default"]
         for member in spec.get("fields", []):
             declared.fields[member["name"]] = resolve(member["type"], namespace)
             if "default" in member:
@@ -52,3 +55,68 @@ def parse_schema(text: str) -> AvroType:
         return declared
 
     return resolve(json.loads(text), "")
+
+
+def takes_no_bytes(schema: AvroType) -> bool:
+    if schema.kind == "record":
+        return all(map(takes_no_bytes, schema.fields.values()))
+    return schema.kind == "null" or schema.size == 0
+
+
+def is_flat(schema: AvroType, outer: tuple[AvroType, ...] = ()) -> bool:
+    """True if a value is read in a bounded number of steps: no array, map or recursion is in it."""
+    if schema.item is not None or schema in outer:
+        return False
+    return all(is_flat(part, (*outer, schema)) for part in (*schema.members, *schema.fields.values()))
+
+
+def default_datum(record: AvroType, name: str) -> bytes | None:
+    """The encoded default of a record's field, if it has one."""
+    if name not in record.defaults:
+        return None
+    return bytes.fromhex(_constant_hex(record.defaults[name], record.fields[name]))
+
+
+def _constant_hex(value: object, schema: AvroType) -> str:
+    """A default, as a schema states it in JSON. That of a union belongs to its first branch."""
+    match schema.kind:
+        case "union":
+            kinds = [branch.kind for branch in schema.members]
+            index = kinds.index("null") if value is None else 0
+            return long_hex(index) + _constant_hex(value, schema.members[index])
+        case "boolean":
+            return "01" if value else "00"
+        case "int" | "long":
+            return long_hex(value)
+        case "float" | "double":
+            return struct.pack("<f" if schema.kind == "float" else "<d", value).hex()
+        case "string" | "bytes":
+            data = value.encode("utf-8" if schema.kind == "string" else "latin-1")
+            return long_hex(len(data)) + data.hex()
+        case "fixed":
+            return value.encode("latin-1").hex()
+        case "enum":
+            return long_hex(schema.symbols.index(value))
+        case "array":
+            return _block_hex([_constant_hex(item, schema.item) for item in value])
+        case "map":
+            text = AvroType("string")
+            return _block_hex(
+                [_constant_hex(k, text) + _constant_hex(v, schema.item) for k, v in value.items()]
+            )
+        case "record":
+            given = {**schema.defaults, **value}
+            return "".join(_constant_hex(given[name], f) for name, f in schema.fields.items())
+    return ""
+
+
+def _block_hex(items: list[str]) -> str:
+    return (long_hex(len(items)) + "".join(items) if items else "") + "00"
+
+
+def long_hex(number: int) -> str:
+    rest, data = (number << 1) ^ (number >> 63), bytearray()
+    while rest > 0x7F:
+        data.append(rest & 0x7F | 0x80)
+        rest >>= 7
+    return (data + bytes([rest])).hex()

@@ -8,6 +8,8 @@ from keyrelay.functions.strict_json import parse_strictly
 from keyrelay.functions.text import utf8_text
 from keyrelay.sources.decoded import OK, TOMBSTONE
 
+_FIELD_NAMES = ("source", "kind", "pv", "action", "location", "screencommand")
+
 
 def decode_json(raw: DataFrame) -> DataFrame:
     """Add ``alarm``, ``registration`` and a ``status`` of 'ok', 'tombstone' or 'bad_payload'.
@@ -17,7 +19,7 @@ def decode_json(raw: DataFrame) -> DataFrame:
     and the text ``null`` are bad payloads.
     """
     text = F.try_validate_utf8(F.col("raw_value").cast("string"))
-    parsed, payload = parse_strictly(raw, text, "_payload")
+    parsed, payload = parse_strictly(raw, text, "_payload", _FIELD_NAMES)
     has_declared_types = (
         (F.isnotnull("registration.source") | payload["source"].is_missing())
         & payload["source"]["kind"].is_optional_string()

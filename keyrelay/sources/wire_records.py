@@ -13,13 +13,15 @@ from pyspark.sql.types import DataType
 from keyrelay import schemas
 from keyrelay.functions import avro
 from keyrelay.functions.text import utf8_text
-from keyrelay.sources import avro_columns, avro_schema
+from keyrelay.sources import avro_columns, avro_resolution, avro_schema
 from keyrelay.sources.avro_columns import read_datums
+from keyrelay.sources.avro_resolution import rewrite_datums
 from keyrelay.sources.avro_schema import parse_schema
 from keyrelay.sources.decoded import OK, TOMBSTONE
 
 # The datum reader travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(avro_columns)
+cloudpickle.register_pickle_by_value(avro_resolution)
 cloudpickle.register_pickle_by_value(avro_schema)
 
 REGISTRATION_SUBJECT = "alarms-value"
@@ -52,13 +54,7 @@ def decode_wire(raw: DataFrame, versions: list[WriterSchema]) -> DataFrame:
     applies. Fields are taken by name, and ``source.kind`` is the record name of the union branch.
     """
     schema_id = avro.framed_schema_id(F.col("raw_value"))
-    status = (
-        F.when(F.isnull("raw_value"), TOMBSTONE)
-        .when(F.isnotnull("registration"), OK)
-        .when(schema_id.isNull(), "bad_frame")
-        .when(schema_id.isin([version.schema_id for version in versions]), "bad_body")
-        .otherwise("unknown_schema")
-    )
+    status = _status(F.isnotnull("registration"), F.lit(OK), versions)
     return (
         raw.withColumn("alarm", utf8_text(F.col("raw_key")))
         .withColumn("registration", _registration_reader(versions)(schema_id, "raw_value"))
@@ -66,6 +62,32 @@ def decode_wire(raw: DataFrame, versions: list[WriterSchema]) -> DataFrame:
     )
 
 
+def upgrade_wire(raw: DataFrame, versions: list[WriterSchema]) -> DataFrame:
+    """Rewrite ``raw_value`` under the newest of ``versions`` where possible, and add a ``status``.
+
+    It is that of ``decode_wire``, with 'current', 'unfit' or 'upgraded' in place of 'ok'. Only an
+    upgraded value changes.
+    """
+    if not versions:
+        return raw.withColumn("status", _status(F.lit(False), F.lit(OK), versions))
+    types = {version.schema_id: parse_schema(version.schema_text) for version in versions}
+    target_id, datum_start = max(versions).schema_id, avro.FRAME_HEADER_BYTES
+
+    @F.arrow_udf("is_readable boolean, datum binary")
+    def rewrite(schema_ids: pa.Array, values: pa.Array) -> pa.Array:
+        return rewrite_datums(values, datum_start, schema_ids, types, types[target_id])
+
+    schema_id = avro.framed_schema_id(F.col("raw_value"))
+    outcome = F.when(schema_id == target_id, "current").when(F.isnull("_new.datum"), "unfit")
+    upgraded = F.when(F.col("status") == "upgraded", avro.frame(target_id, F.col("_new.datum")))
+    return (
+        raw.withColumn("_new", rewrite(schema_id, "raw_value"))
+        .withColumn("status", _status(F.col("_new.is_readable"), outcome.otherwise("upgraded"), versions))
+        .withColumn("raw_value", F.coalesce(upgraded, "raw_value"))
+        .drop("_new")
+    )
+
+
 def encode_wire(records: DataFrame, version: WriterSchema) -> DataFrame:
     """Add ``raw_key``, ``raw_value`` and ``status`` to rows of ``alarm`` and ``registration``.
 
@@ -88,6 +110,17 @@ def encode_wire(records: DataFrame, version: WriterSchema) -> DataFrame:
     )
 
 
+def _status(is_readable: Column, if_readable: Column, versions: list[WriterSchema]) -> Column:
+    schema_id = avro.framed_schema_id(F.col("raw_value"))
+    return (
+        F.when(F.isnull("raw_value"), TOMBSTONE)
+        .when(is_readable, if_readable)
+        .when(schema_id.isNull(), "bad_frame")
+        .when(schema_id.isin([version.schema_id for version in versions]), "bad_body")
+        .otherwise("unknown_schema")
+    )
+
+
 def _registration_reader(versions: list[WriterSchema]) -> Callable[..., Column]:
     """An Arrow UDF from schema id and framed value to a registration, null if undecodable."""
     types = {version.schema_id: parse_schema(version.schema_text) for version in versions}

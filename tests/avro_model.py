@@ -65,17 +65,25 @@ def read(spec, data: io.BytesIO):
     if spec == "string":
         return _take(data, _read_long(data)).decode(errors="replace")
     if spec in ("int", "long"):
-        return _read_long(data)
+        return _read_long(data, 32 if spec == "int" else 64)
     if spec["type"] == "record":
         return {"kind": spec["name"], **{f["name"]: read(f["type"], data) for f in spec["fields"]}}
     items = []
     while count := _read_long(data):
-        if count < 0:
-            _read_long(data)
+        if count < 0 and _read_long(data) < 0:
+            raise ValueError("negative block size")
         items.extend(read(spec["items"], data) for _ in range(abs(count)))
     return items
 
 
+def resolve(datum: bytes, written: dict, target: dict) -> bytes:
+    """A record under another schema. Raises ``ValueError`` if that cannot hold it."""
+    value = read(written, io.BytesIO(datum))
+    if any(field["name"] not in value and "default" not in field for field in target["fields"]):
+        raise ValueError("a new field has no default")
+    return write(target, value)
+
+
 def registration_schemas(registry: list[dict]) -> dict[int, dict]:
     """The registration schemas by id, oldest first."""
     ours = (row for row in registry if row["subject"] == "alarms-value")
@@ -83,12 +91,12 @@ def registration_schemas(registry: list[dict]) -> dict[int, dict]:
     return {row["schema_id"]: json.loads(row["schema_text"]) for row in ordered}
 
 
-def _read_long(data: io.BytesIO) -> int:
+def _read_long(data: io.BytesIO, bits: int = 64) -> int:
     zigzag = 0
-    for shift in range(0, 70, 7):
+    for shift in range(0, bits, 7):
         byte = _take(data, 1)[0]
         zigzag += (byte % 128) << shift
-        if byte < 128:
+        if byte < 128 and zigzag < 2**bits:
             return zigzag // 2 if zigzag % 2 == 0 else -(zigzag + 1) // 2
     raise ValueError("number too long")
 

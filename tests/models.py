@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 from datetime import datetime
 
 from tests import avro_model
@@ -30,11 +31,12 @@ def keyed(records: list[dict]) -> list[dict]:
     return [record for record in records if record["alarm"] is not None]
 
 
-def commands(records: list[dict]) -> list[dict]:
+def commands(records: list[dict], escape: bool = True) -> list[dict]:
     """The translation of records that are in offset order."""
 
     def text(**members: str) -> str:
-        return "{" + ",".join(f'"{name}":{_quoted(value)}' for name, value in members.items()) + "}"
+        quoted = _quoted if escape else '"{}"'.format
+        return "{" + ",".join(f'"{name}":{quoted(value)}' for name, value in members.items()) + "}"
 
     remembered, sent = {}, []
     for record in keyed(records):
@@ -68,7 +70,8 @@ def json_object(text: str | bytes) -> dict | None:
 
     try:
         text = text.decode() if isinstance(text, bytes) else text
-        value = json.loads(text, parse_constant=refuse)
+        plain = json.dumps(json.loads(text, parse_constant=refuse), ensure_ascii=False)
+        value = json.loads(re.sub("[\ud800-\udfff]", "\ufffd", plain))
     except ValueError:
         return None
     return value if isinstance(value, dict) else None

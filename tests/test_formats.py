@@ -11,8 +11,14 @@ from keyrelay.functions.text import broker_partition
 from keyrelay.jobs import records, translation
 from keyrelay.operators.rejects import RejectedRecordError
 from keyrelay.sources.json_records import decode_json
-from keyrelay.sources.wire_records import WriterSchema, decode_wire, encode_wire, writer_schemas
-from tests import models
+from keyrelay.sources.wire_records import (
+    WriterSchema,
+    decode_wire,
+    encode_wire,
+    upgrade_wire,
+    writer_schemas,
+)
+from tests import avro_model, models
 from tests.avro_model import OPTIONAL_TEXT, framed, long_bytes, record_type, registration_schemas
 from tests.support import frame, log_frame, record, registration, rows_of
 
@@ -27,6 +33,8 @@ GOOD_JSON = [
     b'{"Action":5,"SOURCE":[],"source":{"Kind":1}}',
     b'{"\\u0061ction":"escaped name","location":[null]}',
     b'{"unknown":' + b"9" * 400 + b"}",
+    b'{"action":"a","unknown":' + b"9" * 1001 + b"}",
+    b'{"action":"a","' + b"n" * 50_001 + b'":1}',
 ]
 BAD_JSON = [
     *(b"", b" ", b"null", b"5", b'"{}"', b"[{}]", b"{", b"{}}", b"{} x", b"{}{}", b"{},{}"),
@@ -72,6 +80,23 @@ def test_good_json_is_decoded(spark):
         assert models.fields(row["registration"]) == models.fields(json.loads(payload))
 
 
+def test_json_of_any_depth_and_unpaired_surrogates(spark):
+    def nested(core: bytes) -> bytes:
+        return b'{"action":"]","unknown":' + b'[{"a":' * 20_000 + core + b"}]" * 20_000 + b"}"
+
+    expected = {
+        nested(b"9" * 5000): "]",
+        nested(b"oops"): None,
+        nested(b"[1}"): None,
+        nested(b"1")[:-3]: None,
+        b'{"action":"\\ud800?\\udc00"}': "\ufffd?\ufffd",
+        b'{"action":"\\\\ud83d\\ude00"}': "\\ud83d\ufffd",
+    }
+    rows = decoded(spark, decode_json, list(expected))
+    assert [models.fields(row["registration"])["action"] for row in rows] == list(expected.values())
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_bad_json_is_never_a_tombstone(spark):
     rows = decoded(spark, decode_json, [*BAD_JSON, None])
     statuses = {row["raw_value"]: row["status"] for row in rows}
@@ -116,6 +141,50 @@ def test_each_kind_of_spoilt_avro_has_its_status(spark):
     assert {row["raw_value"]: row["status"] for row in rows} == expected
 
 
+@pytest.mark.parametrize(
+    ("field", "valid", "invalid"),
+    [
+        ("boolean", ["00", "01"], ["07", "80"]),
+        ("int", ["feffffff0f", "ffffffff0f"], ["8080808040", "8080808010"]),
+        ("long", ["ffffffffffffffffff01"], ["ffffffffffffffffff02"]),
+        ({"type": "array", "items": "int"}, ["01020000"], ["01010000"]),
+        # 5,000 and 2^62 items that take no bytes.
+        ({"type": "array", "items": "null"}, ["904e00", "8080808080808080800100"], ["904e"]),
+    ],
+)
+def test_avro_values_are_checked_even_where_they_are_skipped(spark, field, valid, invalid):
+    versions = [WriterSchema(1, 1, json.dumps(record_type("Alarm", unread=field)))]
+    rows = decoded(spark, decode_wire, [framed(1, bytes.fromhex(d)) for d in valid + invalid], versions)
+    assert [row["status"] for row in rows] == ["ok"] * len(valid) + ["bad_body"] * len(invalid)
+
+
+def test_very_long_avro_lists(spark):
+    places = [f"p{n}" for n in range(100_000)]
+    datum = avro_model.write(SCHEMA, {"location": places})
+    of_nulls = record_type("Alarm", location={"type": "array", "items": "null"})
+    versions = [WriterSchema(n, n, json.dumps(spec)) for n, spec in ((1, SCHEMA), (2, of_nulls))]
+    values = [framed(1, datum), framed(1, datum[:-9]), framed(2, b"\x90\x4e\x00"), framed(2, b"\x00")]
+    rows = decoded(spark, decode_wire, values, versions)
+    assert [models.fields(row["registration"])["location"] for row in rows] == [places, None, [None] * 5000, []]
+
+
+def test_upgrading_promotes_reorders_and_fills_in(spark):
+    def level(*symbols: str) -> dict:
+        return {"type": "enum", "name": "Level", "symbols": symbols}
+
+    tags = {"type": "map", "values": "int"}
+    old = record_type("A", n="int", gain="float", gone="string", level=level("x", "y"), tags=tags, raw="bytes")
+    new = record_type(
+        "A", raw="string", tags={**tags, "values": "long"}, level=level("z", "x"), gain="double", n=["null", "float"], added=OPTIONAL_TEXT
+    )
+    versions = [WriterSchema(n, n, json.dumps(spec)) for n, spec in ((1, old), (2, new))]
+    datums = [f"04 0000803f 0267 {symbol} 0106026102 02026204 00 02ff 99" for symbol in ("00", "02")]
+    rows = decoded(spark, upgrade_wire, [framed(1, bytes.fromhex(datum)) for datum in datums], versions)
+    assert [row["status"] for row in rows] == ["upgraded", "unfit"]
+    expected = "06efbfbd 04026102026204 00 02 000000000000f03f 0200000040 00"
+    assert rows[0]["raw_value"] == framed(2, bytes.fromhex(expected))
+
+
 def test_randomly_damaged_avro_decodes_as_it_does_record_by_record(spark, sample):
     draw, registry = random.Random(0), sample.rows("schema_versions")
     values = []
