@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyrelay.functions.strict_json import ends_with_mark, parse_marked
 from keyrelay.llm.expressions import let
 from keyrelay.llm.json_schema import Schema, violations
 from keyrelay.operators.sequences import running_count, sequences
@@ -135,7 +136,7 @@ def _with_checked_calls(rows: DataFrame, tools: Mapping[str, Schema]) -> DataFra
                 F.concat(broken.otherwise(F.lit(["unknown_tool"])), flags).alias("problems"),
             )
 
-        return let(F.try_parse_json(call["arguments"]), with_arguments)
+        return let(_one_json_value(call["arguments"]), with_arguments)
 
     def in_order(sort: Column) -> Column:
         every = F.concat(sort["placed"], sort["waiting"])
@@ -144,6 +145,13 @@ def _with_checked_calls(rows: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     return rows.withColumn("calls", let(_topological_sort(F.col("calls")), in_order))
 
 
+def _one_json_value(text: Column) -> Column:
+    def value(marked: Column) -> Column:
+        return F.when(ends_with_mark(marked, text), F.try_variant_get(marked, "$[0]", "variant"))
+
+    return let(parse_marked(text), value)
+
+
 def _topological_sort(calls: Column) -> Column:
     """Kahn's algorithm on one message's calls. Those in or behind a cycle are left ``waiting``.
 
