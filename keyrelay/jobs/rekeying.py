@@ -40,7 +40,8 @@ def migrate_metadata_log(spark: SparkSession, tables: str, output: str | None =
     output = output or fresh_dir(spark, "migrate_metadata_log")
     log = plans.metadata_as_registrations(read_table(spark, tables, "metadata_log"))
     return write_table(log, f"{output}/registrations").selectExpr(
-        *POSITION,
+        "log_partition",
+        "source_offset AS log_offset",
         "alarm",
         "registration IS NULL AS is_tombstone",
         "registration.source.*",

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keyrelay.operators.skew import PIECE, Split, find_split, key_hash
+from keyrelay.sources.storage import materialize
 
 # Sorting on a hash first lets Spark settle most comparisons without reading long keys.
 _GROUP_HASH = "_group_hash"
@@ -97,8 +98,25 @@ class Sequences:
 
     def scan(self, **steps: Step) -> "Sequences":
         """Add one column per step, and drop repeated rows if that is still to be done."""
+        return self._scan(steps, store_summaries=False)
+
+    def scan_first(self, **steps: Step) -> "Sequences":
+        """A ``scan`` that another will follow.
+
+        It stores the few summaries of hot keys, or each later scan would double the plan.
+        """
+        return self._scan(steps, store_summaries=True)
+
+    def where(self, condition: Column | str) -> "Sequences":
+        """Keep some rows; later scans see only those."""
+        return replace(self, frame=self.frame.where(condition))
+
+    def rows(self) -> DataFrame:
+        return self.frame.drop(_GROUP_HASH, PIECE)
+
+    def _scan(self, steps: dict[str, Step], store_summaries: bool) -> "Sequences":
         if self.has_repeats and not all(step.ignores_repeats for step in steps.values()):
-            return self.scan().scan(**steps)
+            return self.scan()._scan(steps, store_summaries)
 
         window = Window.partitionBy(*self._group).orderBy(*self.order)
         columns = {name: step.within(window) for name, step in steps.items()}
@@ -109,22 +127,15 @@ class Sequences:
         if self.has_repeats:
             frame = frame.where(~F.col(_IS_REPEAT)).drop(_IS_REPEAT)
         if self.split and steps:
-            frame = self._inherit(frame, steps)
+            frame = self._inherit(frame, steps, store_summaries)
         frame = frame.withColumns({name: step.finish(F.col(name)) for name, step in steps.items()})
         return replace(self, frame=frame, has_repeats=False)
 
-    def where(self, condition: Column | str) -> "Sequences":
-        """Keep some rows; later scans see only those."""
-        return replace(self, frame=self.frame.where(condition))
-
-    def rows(self) -> DataFrame:
-        return self.frame.drop(_GROUP_HASH, PIECE)
-
     @property
     def _group(self) -> list[str]:
         return [_GROUP_HASH, *self.keys, PIECE] if self.split else [_GROUP_HASH, *self.keys]
 
-    def _inherit(self, scanned: DataFrame, steps: dict[str, Step]) -> DataFrame:
+    def _inherit(self, scanned: DataFrame, steps: dict[str, Step], store: bool) -> DataFrame:
         """Complete the results of hot keys. The join is on the window's own partitioning."""
         place = F.struct(*self.order)
         summaries = (
@@ -138,7 +149,7 @@ class Sequences:
         merged = {
             name: step.merge(F.col(name), F.col("_inherited")[name]) for name, step in steps.items()
         }
-        joined = scanned.join(inherited, self._group, "left")
+        joined = scanned.join(materialize(inherited) if store else inherited, self._group, "left")
         return joined.withColumns(merged).select(*scanned.columns)
 
 

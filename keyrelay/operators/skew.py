@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 from keyrelay.sources.storage import materialize
 
 # Session setting: the number of rows above which a key is split. Unset, it follows the input size.
+# Where keys are known to be even, "off" saves the count and the sample.
 HOT_KEY_ROWS_SETTING = "spark.keyrelay.hotKeyRows"
 
 PIECE = "_piece"
@@ -65,6 +66,8 @@ def find_split(
     row_count: int | None = None,
 ) -> Split | None:
     """Sample ``rows`` for hot keys; ``None`` if there are none. Reads only keys and order."""
+    if rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None) == "off":
+        return None
     if row_count is None:
         row_count = rows.count()
     threshold = _hot_key_rows(rows.sparkSession, row_count)

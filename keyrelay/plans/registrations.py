@@ -62,7 +62,7 @@ def registration_history(log: DataFrame) -> DataFrame:
     ending = F.struct("log_offset", "log_time", F.isnull("content").alias("is_delete"))
     versions = (
         sequences(records, STATE_KEY, ["log_offset"], sample_from=log)
-        .scan(content_before=previous("content"))
+        .scan_first(content_before=previous("content"))
         .where("NOT content <=> content_before")
         .scan(version_no=running_count(F.isnotnull("content")), ending=following(ending))
         .rows()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrelay.functions.registrations import CHANNEL_KIND, build_registration, wanted_channel
-from keyrelay.operators.changelog import MERGED_ORDER, rekey, with_effective_time
+from keyrelay.operators.changelog import MERGED_ORDER, assign_offsets, rekey, with_effective_time
 from keyrelay.operators.sequences import following, previous, running_max, sequences
 from keyrelay.plans.channels import channel_requests
 from keyrelay.schemas import POSITION
@@ -36,7 +36,8 @@ def route_by_source_kind(log: DataFrame) -> DataFrame:
 def metadata_as_registrations(metadata_log: DataFrame) -> DataFrame:
     """The number-keyed metadata log as a name-keyed registration log.
 
-    A rename deletes the old name. Entries that share a name are treated independently.
+    A rename deletes the old name. Entries that share a name are treated independently. One record
+    can give two, so the new log has offsets of its own, and ``source_offset`` is the old one.
     """
     kind, location = F.col("metadata.type.kind"), F.col("metadata.location")
     registration = build_registration(
@@ -47,7 +48,18 @@ def metadata_as_registrations(metadata_log: DataFrame) -> DataFrame:
         screencommand=F.col("metadata.screen_path"),
     )
     rows = rekey(metadata_log, "entry_key", F.array("metadata.name"), registration)
-    return rows.selectExpr(*POSITION, "log_time", "new_key AS alarm", "value AS registration")
+    log = materialize(
+        rows.selectExpr(
+            "log_partition",
+            "log_offset AS source_offset",
+            "log_time",
+            "new_key AS alarm",
+            "value AS registration",
+            "NOT is_delete AS is_upsert",
+        )
+    )
+    order = ["source_offset", "is_upsert"]
+    return assign_offsets(log, "log_partition", order, "log_offset").drop("is_upsert")
 
 
 def channel_holds(log: DataFrame) -> DataFrame:
@@ -59,7 +71,7 @@ def channel_holds(log: DataFrame) -> DataFrame:
     requests = materialize(with_effective_time(channel_requests(log), "alarm").drop("log_time"))
     return (
         sequences(requests, ["alarm"], MERGED_ORDER, repeats=False)
-        .scan(channel_before=previous("channel"))
+        .scan_first(channel_before=previous("channel"))
         .where("NOT channel <=> channel_before")
         .scan(until=following(F.struct(*MERGED_ORDER)))
         .rows()
