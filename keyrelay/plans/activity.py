@@ -88,12 +88,13 @@ def load_forecast(hours: DataFrame, history_weeks: int) -> DataFrame:
     )
 
 
-def unusual_bursts(log: DataFrame, span: timedelta, min_edits: int, min_score: float) -> DataFrame:
+def unusual_bursts(log: DataFrame, span: timedelta, min_edits: int, max_chance: float) -> DataFrame:
     """The spans in which a user and tool deleted or moved far more alarms than they usually do.
 
     ``usual`` is their mean per span in which they were active, leaving out the span being judged
-    so that a burst cannot hide itself. ``score`` is the excess in standard deviations, where the
-    variance is taken to be at least that of a Poisson count and at least 1.
+    so that a burst cannot hide itself. ``chance`` is how likely it is that any of their spans is
+    this busy by luck. It is the Chernoff bound for Poisson counts, widened for an editor whose
+    counts vary more than those do, so a long history brings no more false flags than a short one.
     """
     editor = ("user_name", "producer")
     records = keyed(log).select(
@@ -120,12 +121,16 @@ def unusual_bursts(log: DataFrame, span: timedelta, min_edits: int, min_score: f
 
     edits = F.col("edits")
     habit = Window.partitionBy(*editor, "edit_type")
-    other_spans = F.greatest(F.count("*").over(habit) - 1, F.lit(1))
+    spans = F.count("*").over(habit)
+    other_spans = F.greatest(spans - 1, F.lit(1))
     usual = (F.sum(edits).over(habit) - edits) / other_spans
     variance = (F.sum(edits**2).over(habit) - edits**2) / other_spans - usual**2
-    score = (edits - usual) / F.sqrt(F.greatest(variance, usual, F.lit(1.0)))
-    judged = counts.withColumns({"usual": usual, "score": score})
-    return judged.where((edits >= min_edits) & (F.col("score") >= min_score))
+    # One imagined edit keeps the rate of an editor with a short or empty history above zero.
+    rate = usual + 1 / other_spans
+    surprise = (edits * F.log(edits / rate) - (edits - rate)) / F.greatest(variance / rate, F.lit(1))
+    chance = F.when(edits > rate, spans * F.exp(-surprise))
+    judged = counts.withColumns({"usual": usual, "chance": chance})
+    return judged.where((edits >= min_edits) & (F.col("chance") <= max_chance))
 
 
 def _last_week(hours: DataFrame, history_weeks: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Estimates, samples and models, held against exact values and held-out data."""
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -162,6 +163,23 @@ def test_a_burst_is_unusual_only_for_an_editor_who_seldom_deletes(spark):
             headers = [{"key": "user", "value": user}]
             for _ in range(deletes):
                 log.append(record(len(log), f"a{len(log)}", None, 0, hour * 3600, headers))
-    bursts = rows_of(unusual_bursts(log_frame(spark, log), timedelta(minutes=10), 3, 3.0))
+    bursts = rows_of(unusual_bursts(log_frame(spark, log), timedelta(minutes=10), 3, 0.1))
     found = [(b["user_name"], b["span_start"], b["edit_type"], b["edits"]) for b in bursts]
     assert found == [("careful", START + 7 * HOUR, "delete", 20)]
+
+
+def test_a_burst_of_moves_stands_out_from_steady_traffic(spark):
+    draw, log, channels = random.Random(0), [], Counter()
+    for span in range(400):
+        for user in range(5):
+            is_planted = (span, user) == (200, 3)
+            for alarm in (f"{user}-{n}" for n in range(30 if span == 0 or is_planted else 12)):
+                channels[alarm] += is_planted or draw.random() < 0.05 * (1 + user)
+                is_delete = not is_planted and span > 0 and draw.random() < 0.1
+                value = None if is_delete else registration(f"pv{channels[alarm]}")
+                headers = [{"key": "user", "value": f"user{user}".encode()}]
+                log.append(record(len(log), alarm, value, 0, span * 600, headers))
+    bursts = rows_of(unusual_bursts(log_frame(spark, log), timedelta(minutes=10), 3, 0.1))
+    found = {(b["user_name"], b["span_start"], b["edit_type"]) for b in bursts}
+    # At most one of the 4,000 other judgements is a false flag.
+    assert ("user3", START + timedelta(minutes=2000), "move") in found and len(found) <= 2
