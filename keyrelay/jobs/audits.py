@@ -1,10 +1,15 @@
-"""Reports on the health and the authorship of the logs."""
+"""Reports on the health and the authorship of the logs, and on what a translator wrote."""
+
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyrelay.functions.commands import CommandFormat
 from keyrelay.functions.registrations import is_tombstone
+from keyrelay.functions.times import HOUR
 from keyrelay.plans import audits as plans
+from keyrelay.plans import reconciliation
 from keyrelay.sources.tables import read_table
 
 
@@ -34,3 +39,25 @@ def schema_usage(spark: SparkSession, tables: str) -> DataFrame:
     return plans.schema_usage(
         read_table(spark, tables, "wire_records"), read_table(spark, tables, "schema_versions")
     )
+
+
+def reconcile_translator_output(
+    spark: SparkSession, tables: str, *, command_format: CommandFormat = CommandFormat(escape=False)
+) -> DataFrame:
+    """Find a running translator's lost and surplus commands, and the keys it left in another state."""
+    return reconciliation.reconcile(*_translator_logs(spark, tables), command_format)
+
+
+def command_latency(
+    spark: SparkSession,
+    tables: str,
+    *,
+    command_format: CommandFormat = CommandFormat(escape=False),
+    within: timedelta = HOUR,
+) -> DataFrame:
+    """Measure the delay from each record to the command that a running translator wrote for it."""
+    return reconciliation.command_latency(*_translator_logs(spark, tables), command_format, within)
+
+
+def _translator_logs(spark: SparkSession, tables: str) -> list[DataFrame]:
+    return [read_table(spark, tables, name) for name in ("translator_input", "translator_output")]

@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyrelay.functions.text import broker_partition, utf8_text
-from keyrelay.operators.changelog import assign_offsets
-from keyrelay.plans.halting import before_halts, blocking_records, halt_report, halts
-from keyrelay.plans.translation import render, translate
+from keyrelay.functions.text import utf8_text
+from keyrelay.operators.changelog import once_each
+from keyrelay.plans.halting import halt_report
 from keyrelay.schemas import COMMAND_COLUMNS, POSITION
 from keyrelay.sources.command_output import CommandOutput
-from keyrelay.sources.decoded import accepted
 from keyrelay.sources.kafka import KafkaLogs
-from keyrelay.sources.storage import fresh_dir, materialize
+from keyrelay.sources.storage import fresh_dir, write_table
 from keyrelay.sources.tables import read_table, table_path
-from keyrelay.sources.wire_records import decode_wire, writer_schemas
+from keyrelay.sources.wire_records import (
+    REGISTRATION_SUBJECT,
+    decode_wire,
+    upgrade_wire,
+    writer_schemas,
+)
+from keyrelay.streaming.catch_up import CatchUpService
 from keyrelay.streaming.replay import DEFAULT_SLICES, sliced
-from keyrelay.streaming.service import ServiceSettings, start_service
+from keyrelay.streaming.service import NotReadyError, ServiceSettings, start_service
 from keyrelay.streaming.translator import TranslatorOptions
 
 
@@ -32,7 +36,8 @@ def translate_wire_service(
     Writes ``commands``. Halted partitions are logged and listed in ``state/halts``.
     """
     output = output or fresh_dir(spark, "translate_wire_service")
-    with sliced(read_table(spark, tables, "wire_records").drop("headers"), runs) as log:
+    raw = read_table(spark, tables, "wire_records").drop("headers")
+    with sliced(raw, f"{output}/replayed", runs) as log:
         settings = ServiceSettings(
             input=log.inbox,
             schemas=table_path(tables, "schema_versions"),
@@ -41,12 +46,53 @@ def translate_wire_service(
             create_output=True,
             interval=None,
         )
-        for run in range(runs):
-            log.release(run)
+        for _ in log.releases():
             start_service(spark, settings, options).awaitTermination()
     return CommandOutput(spark, settings.output).read().select(*COMMAND_COLUMNS)
 
 
+def catch_up_halted_partitions(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    subject: str = REGISTRATION_SUBJECT,
+    batches: int = 1,
+    options: TranslatorOptions | None = None,
+) -> DataFrame:
+    """Recover from halts in three runs, each of which rereads the records that failed before.
+
+    The first runs before the newest schema is registered, the second with it, and the third puts
+    what still fails in ``quarantine``. On an existing output only what is left of that is done,
+    or else one more run like the third. Each run's halts are logged and listed in ``state/halts``.
+    """
+    service = CatchUpService(spark, output or fresh_dir(spark, "catch_up"), options)
+    versions = writer_schemas(read_table(spark, tables, "schema_versions"), subject)
+    older = [known for known in versions if known.schema_version < versions[-1].schema_version]
+    runs = [(older, False), (versions, False), (versions, True)]
+    for known, quarantine in runs[service.finished_runs() :] or runs[-1:]:
+        service.run(read_table(spark, tables, "wire_records"), known, quarantine, batches)
+    return service.commands.read().select(*COMMAND_COLUMNS, "run_no")
+
+
+def upgrade_wire_log(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    subject: str = REGISTRATION_SUBJECT,
+) -> DataFrame:
+    """Write ``wire_records`` under the newest schema, so that the older ones can be retired.
+
+    Every record keeps its position, time, key and headers, and its value if that cannot be upgraded.
+    """
+    output = output or fresh_dir(spark, "upgrade_wire_log")
+    versions = writer_schemas(read_table(spark, tables, "schema_versions"), subject)
+    upgraded = upgrade_wire(once_each(read_table(spark, tables, "wire_records")), versions)
+    stored = write_table(upgraded, f"{output}/wire_records")
+    return stored.selectExpr(*POSITION, "status", "hex(raw_value) AS value_hex")
+
+
 def translate_broker_topics(
     spark: SparkSession,
     tables: str,
@@ -59,47 +105,35 @@ def translate_broker_topics(
     output_partitions: int = 1,
     create_output: bool = False,
 ) -> DataFrame:
-    """Bring a broker's command topic up to date and list it, or preview that without a broker.
+    """Bring a broker's command topic up to date and list it.
 
-    With ``servers``, the service runs to the current end of ``input_topic``, taking schemas from
-    ``registry`` if given and keeping its state under ``output``. Without, nothing is sent: the
-    stored Avro log stands for the input topic, and the result is what the output topic would hold.
+    The service runs to the current end of ``input_topic`` on ``servers``, taking schemas from
+    ``registry`` if given and keeping its state under ``output``.
     """
-    if servers:
-        settings = ServiceSettings(
-            input=input_topic,
-            schemas=registry or table_path(tables, "schema_versions"),
-            output=output_topic,
-            state=f"{output or fresh_dir(spark, 'translate_broker_topics')}/state",
-            create_output=create_output,
-            interval=None,
-            servers=servers,
-            output_partitions=output_partitions,
-        )
-        start_service(spark, settings).awaitTermination()
-        topic = KafkaLogs(spark, servers).read(output_topic)
-        records = topic.select(*POSITION, utf8_text(topic.raw_key), utf8_text(topic.raw_value))
-    else:
-        records = _previewed_topic(spark, tables, output_partitions)
-    named = records.toDF("topic_partition", "topic_offset", "command_key", "command_value")
-    return named.select(F.lit(output_topic).alias("topic"), "*")
+    if not servers:
+        raise NotReadyError("the setting servers must name a Kafka cluster")
+    settings = ServiceSettings(
+        input=input_topic,
+        schemas=registry or table_path(tables, "schema_versions"),
+        output=output_topic,
+        state=f"{output or fresh_dir(spark, 'translate_broker_topics')}/state",
+        create_output=create_output,
+        interval=None,
+        servers=servers,
+        output_partitions=output_partitions,
+    )
+    start_service(spark, settings).awaitTermination()
+    topic = KafkaLogs(spark, servers).read(output_topic)
+    return topic.select(
+        F.lit(output_topic).alias("topic"),
+        F.col("log_partition").alias("topic_partition"),
+        F.col("log_offset").alias("topic_offset"),
+        utf8_text(topic.raw_key).alias("command_key"),
+        utf8_text(topic.raw_value).alias("command_value"),
+    )
 
 
 def find_halting_records(spark: SparkSession, tables: str) -> DataFrame:
     """Find where the service would halt each partition, why, and how much it would leave unread."""
-    return halt_report(_decoded(spark, tables))
-
-
-def _decoded(spark: SparkSession, tables: str) -> DataFrame:
     versions = writer_schemas(read_table(spark, tables, "schema_versions"))
-    decoded = decode_wire(read_table(spark, tables, "wire_records"), versions)
-    return decoded.select(*POSITION, "alarm", "status", "registration")
-
-
-def _previewed_topic(spark: SparkSession, tables: str, partitions: int) -> DataFrame:
-    decoded = materialize(_decoded(spark, tables))
-    usable = before_halts(accepted(decoded), halts(blocking_records(decoded)))
-    target = broker_partition(F.col("command_key"), partitions).alias("target")
-    commands = materialize(render(translate(usable)).select(*COMMAND_COLUMNS, target))
-    placed = assign_offsets(commands, "target", POSITION, "place")
-    return placed.select("target", "place", "command_key", "command_value")
+    return halt_report(decode_wire(read_table(spark, tables, "wire_records"), versions))

@@ -24,13 +24,6 @@ def tombstone_age_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return sizing.tombstone_age_quantiles(read_table(spark, tables, "registrations"))
 
 
-def command_latency(spark: SparkSession, tables: str) -> DataFrame:
-    """Measure the delay from each record to the command that a running translator wrote for it."""
-    return sizing.command_latency(
-        read_table(spark, tables, "registrations"), read_table(spark, tables, "command_log")
-    )
-
-
 def forecast_registration_load(
     spark: SparkSession, tables: str, *, history_weeks: int = 7
 ) -> DataFrame:
@@ -53,8 +46,8 @@ def unusual_edit_bursts(
     *,
     span: timedelta = timedelta(minutes=10),
     min_edits: int = 3,
-    min_score: float = 3.0,
+    max_chance: float = 0.1,
 ) -> DataFrame:
     """Flag bursts of deletes or channel moves that depart from a user's and tool's habits."""
     log = read_table(spark, tables, "registrations")
-    return activity.unusual_bursts(log, span, min_edits, min_score)
+    return activity.unusual_bursts(log, span, min_edits, max_chance)

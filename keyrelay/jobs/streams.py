@@ -2,18 +2,17 @@
 
 Each job feeds its log in ``batches`` consecutive slices, stops, and returns what was stored. The
 steps themselves are in ``keyrelay.streaming`` and run on a live stream just the same. Given the
-same ``output`` again, a streaming job resumes: it finishes an interrupted batch and skips the
-records that it has had.
+same ``output`` again, a streaming job resumes: it finishes an interrupted batch and streams only
+the records past its saved positions.
 """
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyrelay import schemas
 from keyrelay.functions.registrations import FIELDS
+from keyrelay.plans import recovery
 from keyrelay.plans.channels import channel_requests
 from keyrelay.plans.command_log import compact
 from keyrelay.schemas import COMMAND_COLUMNS, POSITION
@@ -25,6 +24,7 @@ from keyrelay.streaming.channel_tables import MonitorConfiguration, MonitoredCha
 from keyrelay.streaming.command_rates import CommandRates
 from keyrelay.streaming.flapping import EditBursts, edits
 from keyrelay.streaming.live_counts import LiveCounts, located_records
+from keyrelay.streaming.positions import ReadPositions
 from keyrelay.streaming.replay import DEFAULT_SLICES, feed, replay, sliced
 from keyrelay.streaming.runner import start_stream, stream_files
 from keyrelay.streaming.state_store import StateStoreTranslator
@@ -74,31 +74,60 @@ def translate_stream(
     kind = StateStoreTranslator if state_store else Translator
     state = f"{output}/state"
     translator = kind(spark, state, commands.sink(state), options)
-    with sliced(_registrations(spark, tables), batches) as log:
+    with sliced(_registrations(spark, tables), f"{output}/replayed", batches) as log:
         stream = translator.with_memory(log.stream())
         feed(start_stream(stream, translator.apply, f"{output}/checkpoint"), log)
     return commands.read().select(*COMMAND_COLUMNS)
 
 
+def translate_with_state_store(
+    spark: SparkSession, tables: str, output: str | None = None, *, batches: int = DEFAULT_SLICES
+) -> DataFrame:
+    """Translate the registration stream with one state-store lookup per alarm and batch."""
+    return translate_stream(spark, tables, output, batches=batches, state_store=True)
+
+
 def resume_stream(
     spark: SparkSession, tables: str, output: str | None = None, *, runs: int = 3
 ) -> DataFrame:
     """Translate the stream in several runs that share nothing but what they saved.
 
-    ``run_no`` says which run wrote each command.
+    ``run_no`` is stored with each command. On an existing output the numbering goes on.
     """
     output = output or fresh_dir(spark, "resume_stream")
-    state, written = f"{output}/state", []
-    with sliced(_registrations(spark, tables), runs) as log:
-        for run in range(runs):
-            log.release(run)
-            commands = CommandOutput(spark, f"{output}/commands")
-            earlier = len(commands.batches())
-            step = Translator(spark, state, commands.sink(state)).apply
-            start_stream(log.stream(), step, f"{output}/checkpoint", None).awaitTermination()
-            own = commands.read(commands.batches()[earlier:])
-            written.append(own.select(*COMMAND_COLUMNS, F.lit(run + 1).alias("run_no")))
-    return reduce(DataFrame.unionByName, written)
+    commands, state = CommandOutput(spark, f"{output}/commands", "run_no int"), f"{output}/state"
+    with sliced(_registrations(spark, tables), f"{output}/replayed", runs) as log:
+        for _ in log.releases():
+            step = Translator(spark, state, commands.sink(state, run_no=log.positions.steps() + 1))
+            start_stream(log.stream(), step.apply, f"{output}/checkpoint", None).awaitTermination()
+    return commands.read().select(*COMMAND_COLUMNS, "run_no")
+
+
+def take_over_stream(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    group: str = recovery.TRANSLATOR_GROUP,
+    batches: int = DEFAULT_SLICES,
+    options: TranslatorOptions | None = None,
+) -> DataFrame:
+    """Take over from a running translator, with its backed-up state and its read positions.
+
+    Both are copied once; later runs go on from this job's own. ``learned_from`` says whether a
+    stop's channel came from the 'backup', the 'log' before the positions, or the 'stream'.
+    """
+    output = output or fresh_dir(spark, "take_over_stream")
+    commands = CommandOutput(spark, f"{output}/commands", "learned_from string")
+    translator = Translator(spark, f"{output}/state", commands.sink(f"{output}/state"), options)
+    log, positions = _registrations(spark, tables), ReadPositions(spark, f"{output}/replayed")
+    if not positions.steps():
+        commits = read_table(spark, tables, "consumer_commits")
+        positions.save(0, recovery.committed_cut(commits, group))
+    backup = read_table(spark, tables, "state_backup")
+    translator.memory.seed(recovery.inherited_state(log, backup, positions.reached(before=1)))
+    replay(log, translator.apply, output, batches)
+    return commands.read().select(*COMMAND_COLUMNS, "learned_from")
 
 
 def stream_channel_table(
@@ -108,7 +137,7 @@ def stream_channel_table(
     output = output or fresh_dir(spark, "stream_channel_table")
     log = timed_changes(_registrations(spark, tables))
     channels = MonitoredChannels(spark, output)
-    replay(log, channels.apply, f"{output}/checkpoint", batches)
+    replay(log, channels.apply, output, batches)
     return channels.table.read()
 
 
@@ -117,15 +146,13 @@ def merge_channel_table(
 ) -> DataFrame:
     """Merge newly translated commands into the deployed ``configuration``, increment by increment.
 
-    Running the job again on the same output applies only the increments that are missing.
+    Running the job again on the same output applies only the records that it has not had.
     """
     output = output or fresh_dir(spark, "merge_channel_table")
     deployed = read_table(spark, tables, "command_log").drop("log_time", "headers")
     configuration = MonitorConfiguration(spark, output)
     configuration.initialise(compact(deployed))
-    with sliced(timed_changes(_registrations(spark, tables)), batches) as increments:
-        for batch_id in range(batches):
-            configuration.apply(increments.read(batch_id), batch_id)
+    replay(timed_changes(_registrations(spark, tables)), configuration.apply, output, batches)
     return configuration.table.read()
 
 
@@ -136,7 +163,7 @@ def stream_live_counts(
     output = output or fresh_dir(spark, "stream_live_counts")
     log = located_records(_registrations(spark, tables))
     counts = LiveCounts(spark, output)
-    replay(log, counts.apply, f"{output}/checkpoint", batches)
+    replay(log, counts.apply, output, batches)
     return counts.table.read()
 
 
@@ -152,7 +179,7 @@ def stream_command_rates(
     output = output or fresh_dir(spark, "stream_command_rates")
     log = _command_log(spark, tables)
     rates = CommandRates(spark, output, span)
-    replay(log, rates.apply, f"{output}/checkpoint", batches)
+    replay(log, rates.apply, output, batches)
     return rates.table.read()
 
 
@@ -168,7 +195,7 @@ def stream_flapping_alarms(
     output = output or fresh_dir(spark, "stream_flapping_alarms")
     log = edits(_registrations(spark, tables))
     bursts = EditBursts(spark, output, gap)
-    replay(log, bursts.apply, f"{output}/checkpoint", batches)
+    replay(log, bursts.apply, output, batches)
     return bursts.flapping()
 
 
@@ -178,9 +205,10 @@ def stream_unmonitored_alarms(
     """Keep ``unmonitored_alarms`` current from the registration and command streams together."""
     output = output or fresh_dir(spark, "stream_unmonitored_alarms")
     alarms = UnmonitoredAlarms(spark, output)
+    wanted = channel_requests(_registrations(spark, tables))
     with (
-        sliced(channel_requests(_registrations(spark, tables)), batches) as requests,
-        sliced(_command_log(spark, tables), batches) as commands,
+        sliced(wanted, f"{output}/replayed/requests", batches) as requests,
+        sliced(_command_log(spark, tables), f"{output}/replayed/commands", batches) as commands,
     ):
         both = requests_and_commands(requests.stream(), commands.stream())
         feed(start_stream(both, alarms.apply, f"{output}/checkpoint"), requests, commands)

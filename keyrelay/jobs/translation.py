@@ -1,13 +1,12 @@
 """Batch translation of changelogs into monitor commands."""
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyrelay.functions.commands import CommandFormat
 from keyrelay.functions.headers import Provenance, header_text
 from keyrelay.functions.text import needs_escaping
+from keyrelay.operators.offsets import even_cuts, with_slice
 from keyrelay.operators.rejects import set_aside
 from keyrelay.plans.translation import (
     ALARM_RULE,
@@ -16,24 +15,17 @@ from keyrelay.plans.translation import (
     command_records,
     keyless_changes,
     render,
+    select_changes,
     translate,
 )
 from keyrelay.schemas import COMMAND_COLUMNS, POSITION
-from keyrelay.sources.command_output import CommandOutput
+from keyrelay.sources.command_output import OrderedCommandOutput
 from keyrelay.sources.decoded import triage
 from keyrelay.sources.json_records import decode_json
-from keyrelay.sources.storage import fresh_dir, materialize, write_table
+from keyrelay.sources.storage import fresh_dir, write_table
 from keyrelay.sources.tables import read_table
 from keyrelay.sources.wire_records import REGISTRATION_SUBJECT, decode_wire, writer_schemas
-from keyrelay.streaming.replay import DEFAULT_SLICES, with_slice
-
-# A fixed identity and clock, so that writing the same commands again gives the same records.
-SERVICE_PROVENANCE = Provenance(
-    user="svc-alarms",
-    producer="translator",
-    host=None,
-    clock=datetime(2025, 5, 1, tzinfo=timezone.utc),
-)
+from keyrelay.streaming.replay import DEFAULT_SLICES
 
 
 def translate_changelog(
@@ -121,11 +113,11 @@ def stamp_commands(
     tables: str,
     output: str | None = None,
     *,
-    provenance: Provenance | None = SERVICE_PROVENANCE,
+    provenance: Provenance | None = None,
 ) -> DataFrame:
-    """Write ``commands`` under a given clock and identity, and show the stamps as stored.
+    """Write ``commands`` with a processing time and headers, and show the stamps as stored.
 
-    With ``provenance=None`` the clock, user and host are those of the running job.
+    The clock, user and host are those of the running job unless ``provenance`` says otherwise.
     """
     output = output or fresh_dir(spark, "stamp_commands")
     commands = translate(read_table(spark, tables, "registrations"))
@@ -143,15 +135,18 @@ def command_sink(
 ) -> DataFrame:
     """Append the translated commands to the log ``commands`` in batches, each key in order.
 
-    Running the job again on the same output adds only the batches that are missing.
+    Running the job again on the same output adds only the commands of later records.
     """
     output = output or fresh_dir(spark, "command_sink")
-    log = with_slice(read_table(spark, tables, "registrations"), batches)
-    commands = materialize(translate(log, ALARM_RULE, "slice"), "slice")
-    sink = CommandOutput(spark, f"{output}/commands")
-    for batch_id in range(batches):
-        sink.append_sorted(batch_id, command_records(commands.where(F.col("slice") == batch_id)))
-    return sink.read_numbered().select(*COMMAND_COLUMNS, "key_position")
+    sink = OrderedCommandOutput(spark, f"{output}/commands")
+    log = read_table(spark, tables, "registrations")
+    cuts = even_cuts(log, batches, sink.reached())
+    if ends := cuts[1:]:
+        log = with_slice(log, cuts)
+        commands = translate(log, ALARM_RULE, "slice").where("slice >= 0")
+        starts = select_changes(log, ALARM_RULE, "slice").where("slice >= 0 AND NOT is_stop")
+        sink.append_slices(command_records(commands, keep=["slice"]), ends, like=render(starts))
+    return sink.read().select(*COMMAND_COLUMNS, "key_position")
 
 
 def _translate_decoded(

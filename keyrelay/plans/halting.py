@@ -13,9 +13,22 @@ from keyrelay.sources.decoded import is_decoded
 from keyrelay.sources.storage import materialize
 
 
-def blocking_records(decoded: DataFrame, rule: TranslationRule = ALARM_RULE) -> DataFrame:
-    """The position and ``reason`` of each record that is undecodable or a change without a key."""
-    return decoded.select(*POSITION, _blocking_reason(rule)).where("reason IS NOT NULL")
+def screened(decoded: DataFrame, rule: TranslationRule = ALARM_RULE) -> DataFrame:
+    """The little that a translator needs of each decoded record.
+
+    A *blocking* record, one that is undecodable or a change without a key, has a ``reason`` and
+    keeps its bytes.
+    """
+    reason = _blocking_reason(rule)
+    evidence = (F.when(reason.isNotNull(), F.col(name)).alias(name) for name in ("raw_key", "raw_value"))
+    is_change = rule.is_change().alias("is_change")
+    return decoded.select(*POSITION, *rule.change_columns(), is_change, reason, *evidence)
+
+
+def usable_changes(records: DataFrame) -> DataFrame:
+    """The changes among ``screened`` records."""
+    changes = records.where("is_change AND reason IS NULL")
+    return changes.select(*POSITION, "alarm", "channel", "is_stop")
 
 
 def halts(blocking: DataFrame) -> DataFrame:

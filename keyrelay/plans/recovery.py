@@ -10,6 +10,7 @@ from keyrelay.functions.registrations import (
     wanted_channel,
 )
 from keyrelay.operators.changelog import latest
+from keyrelay.operators.offsets import Offsets, offset_ranges, with_slice
 from keyrelay.operators.sequences import last_known, running_count, sequences
 from keyrelay.operators.skew import broadcast_if_small, key_hash, lookup
 from keyrelay.plans.registrations import keyed
@@ -71,6 +72,25 @@ def unread_commands(log: DataFrame, commits: DataFrame, group: str = TRANSLATOR_
     return translate_from_state(unread, state).drop("from_state")
 
 
+def committed_cut(commits: DataFrame, group: str = TRANSLATOR_GROUP) -> Offsets:
+    """The last offset that ``group`` has read of each partition for which it ever committed."""
+    own = committed_positions(commits.where(F.col("group_name") == group))
+    ranges = offset_ranges(own.withColumnRenamed("next_offset", "log_offset"))
+    return {partition: next_offset - 1 for partition, (next_offset, _) in ranges.items()}
+
+
+def inherited_state(log: DataFrame, backup: DataFrame, cut: Offsets) -> DataFrame:
+    """What a translator remembers after its backup and the log up to a cut.
+
+    ``learned_from`` is 'log' where a start before the cut names the channel, and else 'backup'.
+    """
+    starts = with_slice(select_changes(log).where("NOT is_stop"), [cut])
+    from_log = starts.select(*STATE_KEY, "log_offset", "channel", F.lit("log").alias("learned_from"))
+    from_backup = state_from_backup(backup).withColumn("learned_from", F.lit("backup"))
+    # A backup entry has no offset, and within a struct a null is least.
+    return latest(from_log.unionByName(from_backup), STATE_KEY, "log_offset", "learned_from")
+
+
 def commits_at_end(log: DataFrame, commits: DataFrame, group: str = TRANSLATOR_GROUP) -> DataFrame:
     """New commits, numbered after ``commits``, that put ``group`` past every record of the log."""
     first_free = F.coalesce(commits.agg(F.max("commit_offset") + 1).scalar(), F.lit(0))

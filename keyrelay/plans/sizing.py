@@ -1,4 +1,4 @@
-"""Figures for sizing a translator: its skew, the growth and age of its state, and its delay."""
+"""Figures for sizing a translator: its skew, and the growth and age of its state."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,9 +7,8 @@ from keyrelay.functions.registrations import is_tombstone, names_channel, wanted
 from keyrelay.functions.times import utc_date
 from keyrelay.operators.sequences import last_known, sequences
 from keyrelay.plans.registrations import keyed
-from keyrelay.plans.translation import ALARM_RULE, STATE_KEY, render, translate
+from keyrelay.plans.translation import ALARM_RULE, STATE_KEY
 from keyrelay.schemas import POSITION
-from keyrelay.sources.storage import materialize
 
 # 2^16 registers give a standard error of about 0.4%.
 _SKETCH_BITS = 16
@@ -75,47 +74,3 @@ def tombstone_age_quantiles(log: DataFrame) -> DataFrame:
             "action", "tombstones", "ages[0] AS p50_ms", "ages[1] AS p90_ms", "ages[2] AS p99_ms"
         )
     )
-
-
-def command_latency(log: DataFrame, command_log: DataFrame) -> DataFrame:
-    """For each command that the log calls for, when a translator wrote it and how long that took.
-
-    Logged commands do not name their cause. The answer to a record is therefore taken to be the
-    first command with the expected key and value at or after the record's time. If there is none,
-    ``command_offset``, ``commanded_at`` and ``latency_ms`` are null.
-    """
-
-    def on_timeline(rows: DataFrame, is_cause: bool, *keep: str) -> DataFrame:
-        return rows.select(
-            F.struct("command_key", "command_value").alias("command"),
-            F.bitwise_not(F.unix_micros("log_time")).alias("time_countdown"),
-            F.lit(is_cause).alias("is_cause"),
-            F.bitwise_not("log_offset").alias("offset_countdown"),
-            "log_offset",
-            "log_time",
-            *keep,
-        )
-
-    expected = render(translate(log, ALARM_RULE, "log_time"))
-    causes = on_timeline(expected, True, "log_partition", "alarm", "channel", "is_stop")
-    timeline = materialize(causes).unionByName(
-        on_timeline(command_log, False), allowMissingColumns=True
-    )
-    backwards = ["time_countdown", "is_cause", "offset_countdown", "log_partition"]
-    answer = F.when(~F.col("is_cause"), F.struct("log_offset", "log_time"))
-    return (
-        sequences(timeline, ["command"], backwards)
-        .scan(answer=last_known(answer))
-        .rows()
-        .where("is_cause")
-        .selectExpr(
-            *POSITION,
-            "alarm",
-            "channel",
-            "is_stop",
-            "log_time AS registered_at",
-            "answer.log_offset AS command_offset",
-            "answer.log_time AS commanded_at",
-            "(unix_micros(answer.log_time) - unix_micros(log_time)) div 1000 AS latency_ms",
-        )
-    )

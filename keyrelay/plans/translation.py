@@ -41,6 +41,15 @@ class TranslationRule:
     def is_change(self) -> Column:
         return F.isnull(self.value) | F.expr(self.matches)
 
+    def change_columns(self) -> list[Column]:
+        """A change's ``alarm``, ``channel`` and ``is_stop``."""
+        is_stop = F.isnull(self.value)
+        return [
+            F.col(self.key).cast("string").alias("alarm"),
+            F.when(~is_stop, channel_name(F.expr(self.new_key).cast("string"))).alias("channel"),
+            is_stop.alias("is_stop"),
+        ]
+
     def record_class(self) -> Column:
         """'tombstone', 'match' or 'other'; never null."""
         tombstone = F.when(F.isnull(self.value), "tombstone")
@@ -67,21 +76,18 @@ STATE_KEY = ("log_partition", "alarm")
 
 def select_changes(log: DataFrame, rule: TranslationRule = ALARM_RULE, *keep: str) -> DataFrame:
     """The starts and tombstones that have a key, with the columns in ``keep``. Repeats stay."""
-    is_stop = F.isnull(rule.value)
-    return log.where(F.isnotnull(rule.key) & rule.is_change()).select(
-        *rule.partition,
-        *rule.order,
-        F.col(rule.key).cast("string").alias("alarm"),
-        F.when(~is_stop, channel_name(F.expr(rule.new_key).cast("string"))).alias("channel"),
-        is_stop.alias("is_stop"),
-        *keep,
-    )
+    changes = log.where(F.isnotnull(rule.key) & rule.is_change())
+    return changes.select(*rule.partition, *rule.order, *rule.change_columns(), *keep)
 
 
 def keyless_changes(log: DataFrame, rule: TranslationRule = ALARM_RULE) -> DataFrame:
-    """The starts and tombstones that cannot be remembered or looked up, with a ``reason``."""
+    """The changes that cannot be remembered or looked up, with a ``reason``.
+
+    Their positions lead to the whole records, so the scan is as narrow as the translation's.
+    """
     keyless = log.where(F.isnull(rule.key) & rule.is_change())
-    return keyless.withColumn("reason", F.lit("null_key"))
+    reason = F.lit("null_key").alias("reason")
+    return keyless.select(*rule.partition, *rule.order, *rule.change_columns(), reason)
 
 
 def translate(log: DataFrame, rule: TranslationRule = ALARM_RULE, *keep: str) -> DataFrame:
@@ -93,18 +99,20 @@ def translate(log: DataFrame, rule: TranslationRule = ALARM_RULE, *keep: str) ->
 
 
 def translate_from_state(
-    changes: DataFrame, state: DataFrame, sample_from: DataFrame | None = None
+    changes: DataFrame, state: DataFrame, *carry: str, sample_from: DataFrame | None = None
 ) -> DataFrame:
     """The commands for ``changes`` that follow a part of the log which is no longer read.
 
     ``state`` holds at most one ``channel`` per ``STATE_KEY`` and the ``log_offset`` through which
     that key has been translated, or null if none of these changes has. Changes up to that offset
-    are repeats and give nothing. ``from_state`` marks the stops whose channel came from the state.
-    Hot alarms are looked for in ``sample_from`` if given, which may be cheaper to read.
+    are repeats and give nothing. ``from_state`` marks the stops whose channel came from the state,
+    and only those get the state's ``carry`` columns. Hot alarms are looked for in ``sample_from``
+    if given, which may be cheaper to read.
     """
 
     def origin(is_state: bool) -> Column:
-        return F.struct("log_offset", F.lit(is_state).alias("is_state"), "channel")
+        carried = (F.col(name) if is_state else F.lit(None).alias(name) for name in carry)
+        return F.struct("log_offset", F.lit(is_state).alias("is_state"), "channel", *carried)
 
     # State rows have no offset of their own, which puts them ahead of their key's changes.
     timeline = changes.withColumn("origin", F.when(~F.col("is_stop"), origin(False))).unionByName(
@@ -117,7 +125,8 @@ def translate_from_state(
         ordered.scan(origin=running_max("origin"))
         .rows()
         .where(F.isnotnull("log_offset") & F.isnotnull("origin") & ~is_repeat)
-        .withColumns({"channel": F.col("origin.channel"), "from_state": F.col("origin.is_state")})
+        .withColumns({name: F.col("origin")[name] for name in ("channel", *carry)})
+        .withColumn("from_state", F.col("origin.is_state"))
         .drop("origin")
     )
 
@@ -131,7 +140,7 @@ def trace_stops(log: DataFrame) -> DataFrame:
     start = F.when(~F.col("is_stop"), F.struct("log_offset", "log_time", "channel", "change_no"))
     return (
         sequences(changes, STATE_KEY, ["log_offset"], sample_from=log)
-        .scan(change_no=running_count())
+        .scan_first(change_no=running_count())
         .scan(start=last_known(start))
         .rows()
         .where("is_stop AND start IS NOT NULL")

@@ -30,16 +30,20 @@ TRANSLATED_LOG = (
     f" stamped_at timestamp, headers {HEADERS}"
 )
 
+COMMAND_LOG = (
+    "log_offset bigint, log_time timestamp, command_key string, command_value string,"
+    f" headers {HEADERS}"
+)
+
 TABLES = {
     "registrations": REGISTRATION_LOG,
     "wire_records": RAW_LOG,
     "json_records": RAW_LOG,
     "metadata_log": f"{_ENVELOPE}, entry_key string, metadata {METADATA}",
     "state_backup": f"{_ENVELOPE}, alarm string, registration {REGISTRATION}",
-    "command_log": (
-        "log_offset bigint, log_time timestamp, command_key string, command_value string,"
-        f" headers {HEADERS}"
-    ),
+    "command_log": COMMAND_LOG,
+    "translator_input": REGISTRATION_LOG,
+    "translator_output": COMMAND_LOG,
     "consumer_commits": (
         "commit_offset bigint, committed_at timestamp, group_name string, log_partition int,"
         " next_offset bigint"

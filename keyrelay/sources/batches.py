@@ -6,31 +6,36 @@ streaming checkpoint, they need one writer at a time and a file system with atom
 Nothing here deletes or overwrites files.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyrelay.operators.changelog import latest
-from keyrelay.operators.skew import as_broadcast, key_hash
+from keyrelay.operators.key_filter import SLOT, in_slots_of, slot
 from keyrelay.sources.storage import Folder
 
 BATCH = "batch"
 
-# Session setting: the size in bytes from which a keyed table is filtered before it is shuffled.
+# Session setting: the size in bytes above which a keyed table is read only where a batch needs it.
 LARGE_TABLE_SETTING = "spark.keyrelay.largeTableBytes"
-_LARGE_TABLE_BYTES = 128 << 20
+_LARGE_TABLE_BYTES = 4 << 20
 
+# A page is the least that a reader can skip.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
-class BatchLog:
-    """An append-only Parquet table with one ``batch=N`` folder per batch."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+class BatchNotes:
+    """One ``batch=N`` folder per batch, each with a small JSON note."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._schema = StructType.fromDDL(f"{schema}, {BATCH} bigint")
 
     def batches(self, before: int | None = None) -> list[int]:
         parts = (name.partition("=") for name in Folder(self._spark, self._path).names())
@@ -38,23 +43,52 @@ class BatchLog:
         return [batch_id for batch_id in written if before is None or batch_id < before]
 
     def last_batch(self, before: int | None = None) -> list[int]:
-        """The newest batch, or none, as a list for ``read``."""
-        if before is not None and Folder(self._spark, self._folder(before - 1)).exists():
+        """The newest batch, or none, as a list."""
+        if before is not None and self.has(before - 1):
             return [before - 1]
         return self.batches(before)[-1:]
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
+    def has(self, batch_id: int) -> bool:
+        return Folder(self._spark, self._folder(batch_id)).exists()
+
+    def note(self, batch_id: int):
+        """What was published with a batch; ``None`` if nothing was."""
+        text = Folder(self._spark, self._folder(batch_id)).read_text("_note.json")
+        return text and json.loads(text)
+
+    def pending(self) -> str:
+        """A new path in which to prepare a batch, which readers do not see."""
+        return f"{self._path}/_pending/{uuid.uuid4().hex}"
+
+    def publish(self, batch_id: int, note=None, pending: str | None = None) -> None:
+        """Make a batch appear in one step, with its note and any files that are ``pending``."""
+        folder = Folder(self._spark, pending or self.pending())
+        if note is not None:
+            folder.write_text("_note.json", json.dumps(note))
+        folder.publish_as(Folder(self._spark, self._folder(batch_id)))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._path}/{BATCH}={batch_id}"
+
+
+class BatchLog(BatchNotes):
+    """An append-only Parquet table with one folder per batch."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path)
+        self._schema = StructType.fromDDL(f"{schema}, {BATCH} bigint")
+
     def size(self, batches: Sequence[int]) -> int:
         return sum(Folder(self._spark, self._folder(batch_id)).size() for batch_id in batches)
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        target = Folder(self._spark, self._folder(batch_id))
-        if not target.exists():
-            pending = f"{self._path}/_pending/{uuid.uuid4().hex}"
-            rows.select(*self._schema.names[:-1]).write.parquet(pending)
-            Folder(self._spark, pending).publish_as(target)
+    def append(self, batch_id: int, rows: DataFrame, note=None, **options: str) -> None:
+        if not self.has(batch_id):
+            pending = self.pending()
+            rows.select(*self._schema.names[:-1]).write.options(**options).parquet(pending)
+            self.publish(batch_id, note, pending)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of these batches, or of all, each with its ``batch``."""
@@ -64,9 +98,6 @@ class BatchLog:
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
         return reader.parquet(*folders)
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self._path}/{BATCH}={batch_id}"
-
 
 class VersionedTable:
     """A table that is replaced as a whole. Readers see the old version until the new is done."""
@@ -82,11 +113,12 @@ class VersionedTable:
 
 
 class KeyedTable:
-    """A table with one row per key that takes upserts and deletes.
+    """A table with one row per key that takes upserts and deletes, at a cost that follows the batch.
 
-    A batch writes only the rows that it changes, and reading takes the newest row of each key.
-    After ``snapshot_every`` batches the whole table is written once, so reads stay short. Older
-    snapshots and their changes are then unused, except that the last batch may still be rerun.
+    A batch writes only the rows that it changes, sorted by a hash of the ``lookup`` columns, which
+    default to the keys. It reads only the pages that can hold its own. Every ``fan_in`` batches are
+    folded into one on a second level, every ``fan_in`` of those on a third, and so on. So a row is
+    rewritten once per level, and a read opens few folders.
     """
 
     def __init__(
@@ -95,52 +127,62 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        snapshot_every: int = 16,
+        lookup: Sequence[str] | None = None,
+        fan_in: int = 8,
     ):
         self._spark = spark
         self._path = path
-        self._schema = f"{schema}, is_deleted boolean"
+        self._schema = f"{schema}, is_deleted boolean, {SLOT} int"
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", self._schema)
+        self._slot = slot(lookup or keys)
+        self._fan_in = fan_in
 
     def read(self, before: int | None = None, covering: DataFrame | None = None) -> DataFrame:
         """The table as it stood before a batch.
 
-        ``covering`` has some or all of the key columns and names the rows that are needed; others
-        may be left out. That spares a small batch from shuffling a large table.
+        ``covering`` has the lookup columns and names the rows that are needed; others may be left
+        out.
         """
         newest = latest(self.versions(before, covering), self._keys, BATCH)
         return newest.where("NOT is_deleted").drop("is_deleted", BATCH)
 
     def versions(self, before: int | None = None, covering: DataFrame | None = None) -> DataFrame:
         """Like ``read``, but without its shuffle, so superseded and deleted rows are included."""
-        snapshot, changes = self._generation(before)
-        changed = changes.batches(before)
-        rows = self._snapshots.read(snapshot).unionByName(changes.read(changed))
+        levels = list(self._levels(before))
+        rows = reduce(DataFrame.unionByName, (log.read(batches) for log, batches in levels))
         large = int(self._spark.conf.get(LARGE_TABLE_SETTING, str(_LARGE_TABLE_BYTES)))
-        if covering is None or self._snapshots.size(snapshot) + changes.size(changed) <= large:
-            return rows
-        hashed = key_hash([key for key in self._keys if key in covering.columns])
-        needed = as_broadcast(covering.select(hashed.alias("_needed")).distinct())
-        return rows if needed is None else rows.join(needed, hashed == needed[0], "left_semi")
+        if covering is not None and sum(log.size(batches) for log, batches in levels) > large:
+            rows = in_slots_of(rows, covering.select(self._slot))
+        return rows.drop(SLOT)
 
     def merge(self, batch_id: int, rows: DataFrame, delete: Column | None = None) -> None:
         """Upsert ``rows``, at most one per key; those that satisfy ``delete`` remove their key."""
-        _, changes = self._generation(batch_id)
         is_deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
-        changes.append(batch_id, rows.withColumn("is_deleted", is_deleted))
-        if len(changes.batches(batch_id + 1)) >= self._snapshot_every:
-            whole = self.read(batch_id + 1).withColumn("is_deleted", F.lit(False))
-            self._snapshots.append(batch_id, whole)
+        rows = rows.withColumns({"is_deleted": is_deleted, SLOT: self._slot})
+        levels = list(self._levels(batch_id))
+        for height in count():
+            log, earlier = levels.pop() if levels else (self._level(height, "start"), [])
+            log.append(batch_id, rows.sortWithinPartitions(SLOT), **_SMALL_PAGES)
+            if len(earlier) + 1 < self._fan_in:
+                return
+            rows = latest(log.read([*earlier, batch_id]), self._keys, BATCH)
+            # A delete has to stay for as long as a higher level may hold the row that it removes.
+            rows = (rows if levels else rows.where("NOT is_deleted")).repartitionByRange(SLOT)
 
     def merged_in(self, batch_id: int) -> DataFrame:
         """The rows that a batch merged, with ``is_deleted``."""
-        _, changes = self._generation(batch_id)
-        return changes.read([batch_id]).drop(BATCH)
-
-    def _generation(self, before: int | None) -> tuple[list[int], BatchLog]:
-        """The last snapshot before a batch, if there is one, and the log of changes since."""
-        snapshot = self._snapshots.last_batch(before)
-        since = snapshot[0] if snapshot else "start"
-        return snapshot, BatchLog(self._spark, f"{self._path}/changes/since-{since}", self._schema)
+        *_, (log, _) = self._levels(batch_id)
+        return log.read([batch_id]).drop(BATCH, SLOT)
+
+    def _levels(self, before: int | None) -> Iterator[tuple[BatchLog, list[int]]]:
+        """From the top, each level with the batches that no higher level has taken in."""
+        names = Folder(self._spark, self._path).names()
+        since = "start"
+        for height in reversed(range(sum(name.startswith("level-") for name in names) or 1)):
+            log = self._level(height, since)
+            batches = log.batches(before)
+            yield log, batches
+            since = batches[-1] if batches else since
+
+    def _level(self, height: int, since: int | str) -> BatchLog:
+        return BatchLog(self._spark, f"{self._path}/level-{height}/since-{since}", self._schema)

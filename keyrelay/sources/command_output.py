@@ -1,13 +1,16 @@
 """The file-based output log of translated commands."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyrelay import schemas
+from keyrelay.operators.offsets import Offsets
 from keyrelay.operators.sequences import running_count, sequences
+from keyrelay.operators.skew import lookup
 from keyrelay.schemas import POSITION
-from keyrelay.sources.batches import BATCH, BatchLog
+from keyrelay.sources.batches import BatchLog
 from keyrelay.sources.storage import Folder
 
 # Takes a stream's batch id and that batch's command records.
@@ -17,14 +20,15 @@ CommandSink = Callable[[int, DataFrame], None]
 class CommandOutput(BatchLog):
     """Command records with string keys and values, where a stop's value is null.
 
-    A key's commands are ordered by batch and then by the position of their cause.
+    A key's commands are ordered by batch and then by the position of their cause. ``extra`` declares
+    further columns to store.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.TRANSLATED_LOG)
+    def __init__(self, spark: SparkSession, path: str, *extra: str):
+        super().__init__(spark, path, ", ".join([schemas.TRANSLATED_LOG, *extra]))
 
-    def sink(self, state_dir: str) -> CommandSink:
-        """A sink for the stream that keeps its state in ``state_dir``.
+    def sink(self, state_dir: str, **constants) -> CommandSink:
+        """A sink for the stream that keeps its state in ``state_dir``, adding constant columns.
 
         Every new stream counts its batches from 0, which would pass for batches already written.
         So the stream notes once where the log ended, and its batches are numbered from there.
@@ -35,17 +39,41 @@ class CommandOutput(BatchLog):
         else:
             first = self.next_batch()
             Folder(self._spark, f"{note}/{first}").create()
-        return lambda batch_id, records: self.append(first + batch_id, records)
+        columns = {name: F.lit(value) for name, value in constants.items()}
+        return lambda batch_id, records: self.append(first + batch_id, records.withColumns(columns))
+
+
+class OrderedCommandOutput(CommandOutput):
+    """An output whose ``key_position`` counts each key's commands from 1.
+
+    A consumer who reads the files in name order sees each key in that order. Every batch carries
+    the input offsets that it reaches, so a writer resumes exactly where the output ends.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "key_position bigint")
+
+    def reached(self) -> Offsets:
+        return {key: offset for last in self.last_batch() for key, offset in self.note(last)}
 
-    def append_sorted(self, batch_id: int, records: DataFrame) -> None:
-        """Append so that a consumer who reads the files in name order sees each key in order.
+    def append_slices(self, records: DataFrame, ends: Sequence[Offsets], like: DataFrame) -> None:
+        """Append one batch per ``slice``, which reaches its ``ends``, with one shuffle for all.
 
-        Files are ranges of key and position, so a hot key simply spans several.
+        Hot keys are looked for in ``like``, a cheaper table with much the same rows.
         """
-        order = ["command_key", *POSITION]
-        self.append(batch_id, records.repartitionByRange(*order).sortWithinPartitions(*order))
+        order = ["slice", *POSITION]
+        per_key = sequences(records, ["command_key"], order, repeats=False, sample_from=like)
+        numbered = per_key.scan(key_position=running_count()).rows()
+        if first := self.next_batch():
+            stored = self.read().groupBy("command_key").agg(F.max("key_position").alias("stored"))
+            numbered = lookup(numbered, stored, ["command_key"], POSITION, sample_from=like)
+            numbered = numbered.withColumn("key_position", F.expr("key_position + zeroifnull(stored)"))
+        if first or per_key.split:
+            # A hot key may now lie in many tasks. As ranges, they write its files in order.
+            numbered = numbered.repartitionByRange("command_key", "key_position")
 
-    def read_numbered(self) -> DataFrame:
-        """All commands, with ``key_position`` counting each key's from 1 in stored order."""
-        stored = sequences(self.read(), ["command_key"], [BATCH, *POSITION], repeats=False)
-        return stored.scan(key_position=running_count()).rows()
+        pending = self.pending()
+        in_order = numbered.sortWithinPartitions("slice", "command_key", "key_position")
+        in_order.write.partitionBy("slice").parquet(pending)
+        for index, reached in enumerate(ends):
+            self.publish(first + index, list(reached.items()), f"{pending}/slice={index}")

@@ -1,7 +1,7 @@
 """Decoded records: raw records with ``alarm``, ``status`` and ``registration`` added.
 
 An undecodable record has a null registration, as a tombstone has. Only ``status`` tells them
-apart, so take ``accepted`` records before translating; otherwise a bad payload stops a channel.
+apart, so ``triage`` records before translating them; otherwise a bad payload stops a channel.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +18,8 @@ def is_decoded() -> Column:
     return F.col("status").isin(OK, TOMBSTONE)
 
 
-def accepted(decoded: DataFrame) -> DataFrame:
-    """The registration changelog among the records."""
-    return decoded.where(is_decoded()).drop("status", "raw_key", "raw_value")
-
-
 def undecodable(decoded: DataFrame) -> DataFrame:
-    """The other records as they were read, with their status as the ``reason``."""
+    """The records that could not be decoded, as they were read, with their status as the ``reason``."""
     bad = decoded.where(~is_decoded())
     return bad.withColumnRenamed("status", "reason").drop("alarm", "registration")
 
@@ -32,12 +27,15 @@ def undecodable(decoded: DataFrame) -> DataFrame:
 def triage(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decode once, and part the records into a keyed changelog and a quarantine.
 
-    The quarantine has the undecodable and the keyless records as they were read, with a ``reason``.
+    The changelog has only each registration's source. The quarantine has the undecodable and the
+    keyless records as they were read, with a ``reason``.
     """
     reason = F.when(~is_decoded(), F.col("status")).when(F.isnull("alarm"), "null_key")
     is_bad = F.isnotnull("reason")
     evidence = ("log_time", "raw_key", "raw_value", "headers")
     kept_if_bad = {name: F.when(is_bad, F.col(name)) for name in evidence}
-    records = materialize(decoded.withColumn("reason", reason).withColumns(kept_if_bad))
+    source_only = F.when(F.isnotnull("registration"), F.struct("registration.source"))
+    reasoned = decoded.withColumns({"reason": reason, "registration": source_only})
+    records = materialize(reasoned.withColumns(kept_if_bad))
     log = records.where(~is_bad).select(*POSITION, "alarm", "registration")
     return log, records.where(is_bad).select(*POSITION, *evidence, "reason")

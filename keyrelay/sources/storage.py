@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +41,19 @@ class Folder:
         """The bytes of all files at or under the path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def read_text(self, name: str) -> str | None:
+        """A small file in the folder; ``None`` if it is missing."""
+        file = self._path.suffix(f"/{name}")
+        if not self._fs.exists(file):
+            return None
+        with closing(self._fs.open(file)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file into the folder. An existing file is an error."""
+        with closing(self._fs.create(self._path.suffix(f"/{name}"), False)) as stream:
+            stream.write(text.encode())
+
     def publish_as(self, target: "Folder") -> None:
         """Rename the folder, so that readers of ``target`` see all of its files or none."""
         if target.exists() or not self._fs.rename(self._path, target._path):

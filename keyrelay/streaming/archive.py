@@ -1,36 +1,64 @@
 """An archive that holds every record of the registration stream exactly once."""
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyrelay import schemas
 from keyrelay.functions.times import utc_date
 from keyrelay.operators.changelog import once_each
-from keyrelay.operators.skew import broadcast_if_small
+from keyrelay.operators.key_filter import any_of
+from keyrelay.operators.offsets import offset_ranges
 from keyrelay.schemas import POSITION
 from keyrelay.sources.batches import BatchLog
 
+Ranges = Mapping[int, tuple[int, int]]
+
 
 class RegistrationArchive:
     """Records may come in any order and any number of times.
 
     The archive is its own record of what has been seen, so no state store has to hold every
-    position a second time. A batch is compared only with archived positions in its own ranges.
+    position a second time. Each batch notes its range of offsets per partition, and that of all
+    batches so far. New records are compared only with the batches that they overlap, and a batch
+    of new offsets opens none.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.log = BatchLog(spark, path, f"{schemas.REGISTRATION_LOG}, log_day date")
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
-        new = once_each(records)
-        if earlier := self.log.batches(before=batch_id):
-            ranges = records.groupBy("log_partition").agg(
-                F.min("log_offset").alias("low"), F.max("log_offset").alias("high")
-            )
-            archived = (
-                self.log.read(earlier)
-                .join(broadcast_if_small(ranges), "log_partition")
-                .where("log_offset BETWEEN low AND high")
-            )
+        new, own = once_each(records), offset_ranges(records)
+        if overlapping := list(self._overlapping(own, batch_id)):
+            in_range = [
+                f"log_partition = {partition} AND log_offset >= {low} AND log_offset <= {high}"
+                for partition, (low, high) in own.items()
+            ]
+            archived = self.log.read(overlapping).where(any_of(in_range))
             new = new.join(archived, list(POSITION), "left_anti")
-        self.log.append(batch_id, new.withColumn("log_day", utc_date("log_time")))
+
+        so_far = own
+        for last in self.log.last_batch(batch_id):
+            so_far = _spanning(own, dict(self.log.note(last)["so_far"]))
+        note = {"own": list(own.items()), "so_far": list(so_far.items())}
+        self.log.append(batch_id, new.withColumn("log_day", utc_date("log_time")), note)
+
+    def _overlapping(self, ranges: Ranges, batch_id: int) -> Iterator[int]:
+        """Go back through the batches for as long as any earlier one can overlap."""
+        while last := self.log.last_batch(batch_id):
+            (batch_id,) = last
+            note = self.log.note(batch_id)
+            if not _overlap(ranges, dict(note["so_far"])):
+                return
+            if _overlap(ranges, dict(note["own"])):
+                yield batch_id
+
+
+def _overlap(one: Ranges, other: Ranges) -> bool:
+    shared = one.keys() & other.keys()
+    return any(one[key][0] <= other[key][1] and other[key][0] <= one[key][1] for key in shared)
+
+
+def _spanning(one: Ranges, other: Ranges) -> Ranges:
+    ends = {key: [*one.get(key, ()), *other.get(key, ())] for key in one.keys() | other.keys()}
+    return {key: (min(offsets), max(offsets)) for key, offsets in ends.items()}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keyrelay.functions.commands import CommandFormat
 from keyrelay.plans.translation import ALARM_RULE, render, select_changes
-from keyrelay.sources.batches import BatchLog, KeyedTable
+from keyrelay.sources.batches import KeyedTable
 from keyrelay.streaming.last_records import LastRecords
 from keyrelay.streaming.translator import ChannelMemory
 
@@ -53,18 +53,21 @@ class MonitorConfiguration:
     ):
         schema = "command_key string, command_value string, origin string"
         self.table = KeyedTable(spark, f"{path}/configuration", schema, ["command_key"])
-        self._initial_keys = BatchLog(spark, f"{path}/state/initial_keys", "command_key string")
+        self._initial_keys = KeyedTable(
+            spark, f"{path}/state/initial_keys", "command_key string", ["command_key"]
+        )
         self._commands = LastCommands(spark, f"{path}/state")
         self._format = command_format
 
     def initialise(self, configuration: DataFrame) -> None:
         """Store the starting rows, whose ``origin`` is 'kept' until a command replaces them."""
         self.table.merge(self._INITIAL_BATCH, configuration.withColumn("origin", F.lit("kept")))
-        self._initial_keys.append(self._INITIAL_BATCH, self.table.merged_in(self._INITIAL_BATCH))
+        self._initial_keys.merge(self._INITIAL_BATCH, self.table.merged_in(self._INITIAL_BATCH))
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Merge an increment. A key that was there at first is 'updated', any other 'inserted'."""
         commands = render(self._commands.advance(changes, batch_id), self._format)
-        initial = self._initial_keys.read().select("command_key", F.lit("updated").alias("origin"))
+        initial = self._initial_keys.versions(covering=commands)
+        initial = initial.select("command_key", F.lit("updated").alias("origin"))
         rows = commands.join(initial, "command_key", "left").fillna({"origin": "inserted"})
         self.table.merge(batch_id, rows, delete=F.col("is_stop"))

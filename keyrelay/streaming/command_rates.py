@@ -22,9 +22,12 @@ class CommandRates:
         self._span = span
         self._positions = ReadPositions(spark, f"{path}/state/positions")
         # Every pair of span and key seen so far, with what it last added to its span's counts.
+        # They are found by span: even a large batch has few of those, and never reads the others.
         pairs = "span_start timestamp, command_key string"
         added = ", ".join(f"{name} bigint" for name in counts)
-        self._pairs = KeyedTable(spark, f"{path}/state/pairs", f"{pairs}, {added}", _SPAN_AND_KEY)
+        self._pairs = KeyedTable(
+            spark, f"{path}/state/pairs", f"{pairs}, {added}", _SPAN_AND_KEY, lookup=["span_start"]
+        )
 
     def apply(self, commands: DataFrame, batch_id: int) -> None:
         commands = commands.select(

@@ -29,7 +29,7 @@ class EditBursts:
         schema = (
             "alarm string, first_at timestamp, last_at timestamp, upserts bigint, tombstones bigint"
         )
-        self.table = KeyedTable(spark, f"{path}/bursts", schema, ["alarm", "first_at"])
+        self.table = KeyedTable(spark, f"{path}/bursts", schema, ["alarm", "first_at"], ["alarm"])
         self._gap = gap
         self._positions = ReadPositions(spark, f"{path}/state/positions")
 

@@ -23,7 +23,7 @@ class LastRecords:
         head_type = head.simpleString()
         self._key = key
         self._fields = head.names
-        schema = f"{key} string, heads array<{head_type}>, old {head_type}, updated_in bigint"
+        schema = f"{key} string, heads array<{head_type}>, old {head_type}"
         self._table = KeyedTable(spark, path, schema, [key])
 
     def advance(self, records: DataFrame, batch_id: int) -> DataFrame:
@@ -51,19 +51,11 @@ class LastRecords:
                 F.bool_or("is_touched").alias("is_touched"),
             )
             .where("is_touched")
-            .withColumn("updated_in", F.lit(batch_id).cast("bigint"))
         )
         self._table.merge(batch_id, touched)
         return self._table.merged_in(batch_id).select(key, "old", F.array_max("heads").alias("new"))
 
     def read(self, before: int | None = None, covering: DataFrame | None = None) -> DataFrame:
-        """Keys with the fields of their last records, and the batch they were ``updated_in``."""
-        return self._last_of(self._table.read(before, covering))
-
-    def versions(self, before: int | None = None) -> DataFrame:
-        """Like ``read``, but cheaper and with some earlier last records as well."""
-        return self._last_of(self._table.versions(before))
-
-    def _last_of(self, rows: DataFrame) -> DataFrame:
-        with_last = rows.withColumn("last", F.array_max("heads"))
-        return with_last.select(self._key, "last.*", "updated_in")
+        """Keys with the fields of their last records."""
+        rows = self._table.read(before, covering)
+        return rows.withColumn("last", F.array_max("heads")).select(self._key, "last.*")

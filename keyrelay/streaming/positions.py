@@ -1,34 +1,41 @@
-"""Dropping repeats from a stream that arrives in offset order."""
+"""How far a log has been read."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from keyrelay.operators.skew import broadcast_if_small
-from keyrelay.sources.batches import BATCH, BatchLog
+from keyrelay.operators.offsets import Offsets, offset_ranges, past
+from keyrelay.sources.batches import BatchNotes
 
 
 class ReadPositions:
-    """The highest offset read in each partition. A log without ``log_partition`` has just one.
+    """The highest offset read in each partition, saved step by step.
 
     One number per partition recognises a repeat however late it comes, where remembering records
     would need either a watermark or state as large as the log.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._log = BatchLog(spark, path, "log_partition int, read_offset bigint")
+        self._notes = BatchNotes(spark, path)
+
+    def steps(self) -> int:
+        """The number of the next step, counting from 0."""
+        return self._notes.next_batch()
+
+    def reached(self, before: int | None = None) -> Offsets:
+        last = self._notes.last_batch(before)
+        return dict(self._notes.note(*last)) if last else {}
+
+    def save(self, step: int, reached: Offsets) -> None:
+        """Saving a step again changes nothing."""
+        if not self._notes.has(step):
+            self._notes.publish(step, list(reached.items()))
+
+    def advance(self, step: int, unread: DataFrame) -> None:
+        """Save the positions past some records that were unread before this step."""
+        ends = {partition: high for partition, (_, high) in offset_ranges(unread).items()}
+        self.save(step, {**self.reached(step), **ends})
 
     def take_unread(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Save the positions after a batch, and return its new records, once each."""
-        positions = self._log.read(self._log.last_batch(before=batch_id)).drop(BATCH)
-        if "log_partition" in records.columns:
-            partition = F.col("log_partition")
-            marked = records.join(broadcast_if_small(positions), "log_partition", "left")
-        else:
-            partition = F.lit(0)
-            marked = records.withColumn("read_offset", positions.select("read_offset").scalar())
-
-        offsets = positions.union(records.select(partition, "log_offset"))
-        highest = F.max("read_offset").alias("read_offset")
-        self._log.append(batch_id, offsets.groupBy("log_partition").agg(highest))
-        unread = marked.where("read_offset IS NULL OR log_offset > read_offset")
-        return unread.select(*records.columns).distinct()
+        unread = past(records, self.reached(batch_id))
+        self.advance(batch_id, unread)
+        return unread.distinct()

@@ -2,78 +2,69 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyrelay.operators.skew import broadcast_if_small
+from keyrelay.operators.offsets import even_cuts, with_slice
 from keyrelay.sources.storage import SCRATCH_OPTIONS, Folder, scratch_dir
+from keyrelay.streaming.positions import ReadPositions
 from keyrelay.streaming.runner import BatchStep, start_stream, stream_files
 
 DEFAULT_SLICES = 3
 
 
-def with_slice(log: DataFrame, slices: int) -> DataFrame:
-    """Add ``slice``, which divides each partition's range of offsets evenly, counting from 0."""
-    low, high = (edge("log_offset").cast("decimal(20, 0)") for edge in (F.min, F.max))
-    last_offsets = (low + F.ceil((high - low + 1) * k / slices) - 1 for k in range(1, slices))
-    ends = F.array(*last_offsets).cast("array<bigint>").alias("ends")
-    if "log_partition" in log.columns:
-        per_partition = broadcast_if_small(log.groupBy("log_partition").agg(ends))
-        bounded = log.join(per_partition, "log_partition")
-    else:
-        bounded = log.withColumn("ends", log.agg(ends).scalar())
-    passed = ((F.col("log_offset") > F.col("ends")[k]).cast("int") for k in range(slices - 1))
-    return bounded.select(*log.columns, sum(passed, F.lit(0)).alias("slice"))
-
-
 class SlicedLog:
-    """A log cut once into consecutive slices, which can be released into an ``inbox`` folder."""
+    """The records past some ``positions``, cut into slices that are released into an ``inbox``."""
 
-    def __init__(self, log: DataFrame, slices: int, folder: str):
+    def __init__(self, log: DataFrame, slices: int, folder: str, positions: ReadPositions):
         self._spark = log.sparkSession
         self._schema = log.schema.toDDL()
         self._staged = f"{folder}/staged"
+        self._cuts = even_cuts(log, slices, positions.reached())
+        self.positions = positions
         self.inbox = f"{folder}/inbox"
-        self.slices = slices
-        writer = with_slice(log, slices).write.options(**SCRATCH_OPTIONS)
-        writer.partitionBy("slice").parquet(self._staged)
         Folder(self._spark, self.inbox).create()
-
-    def read(self, index: int) -> DataFrame:
-        """An unreleased slice, for steps that take increments without a stream."""
-        staged = self._spark.read.schema(f"{self._schema}, slice int").parquet(self._staged)
-        return staged.where(F.col("slice") == index).drop("slice")
+        if len(self._cuts) > 1:
+            unread = with_slice(log, self._cuts).where("slice >= 0")
+            unread.write.options(**SCRATCH_OPTIONS).partitionBy("slice").parquet(self._staged)
 
     def stream(self) -> DataFrame:
         return stream_files(self._spark, self.inbox, self._schema)
 
-    def release(self, index: int) -> None:
-        folder = Folder(self._spark, f"{self._staged}/slice={index}")
-        if folder.exists():
-            folder.publish_as(Folder(self._spark, f"{self.inbox}/slice-{index}"))
+    def releases(self, save: bool = True) -> Iterator[None]:
+        """Release one slice per turn of a loop, and after that turn ``save`` it as read."""
+        for index, end in enumerate(self._cuts[1:]):
+            folder = Folder(self._spark, f"{self._staged}/slice={index}")
+            if folder.exists():
+                folder.publish_as(Folder(self._spark, f"{self.inbox}/slice-{index}"))
+            yield
+            if save:
+                self.positions.save(self.positions.steps(), end)
 
 
 @contextmanager
-def sliced(log: DataFrame, slices: int = DEFAULT_SLICES) -> Iterator[SlicedLog]:
-    """Cut a log into scratch files. They outlast a failure, as a restart may have to reread one."""
+def sliced(log: DataFrame, positions: str, slices: int = DEFAULT_SLICES) -> Iterator[SlicedLog]:
+    """Cut what is unread, by the ``positions`` in that folder, into scratch files.
+
+    The files outlast a failure, as a restart may have to reread one. A slice that was interrupted
+    comes again, so steps have to recognise repeats.
+    """
     with scratch_dir(log.sparkSession) as folder:
-        yield SlicedLog(log, slices, folder)
+        yield SlicedLog(log, slices, folder, ReadPositions(log.sparkSession, positions))
 
 
-def feed(query: StreamingQuery, *logs: SlicedLog) -> None:
+def feed(query: StreamingQuery, *logs: SlicedLog, save: bool = True) -> None:
     """Feed a running query slice by slice, waiting for each, and then stop it."""
     try:
-        for index in range(max(log.slices for log in logs)):
-            for log in logs:
-                log.release(index)
+        for _ in zip_longest(*(log.releases(save) for log in logs), [None]):
             query.processAllAvailable()
     finally:
         query.stop()
 
 
-def replay(log: DataFrame, step: BatchStep, checkpoint: str, slices: int = DEFAULT_SLICES) -> None:
-    """Stream the whole log through ``step``, resuming from ``checkpoint`` if it exists."""
-    with sliced(log, slices) as source:
-        feed(start_stream(source.stream(), step, checkpoint), source)
+def replay(log: DataFrame, step: BatchStep, folder: str, slices: int = DEFAULT_SLICES) -> None:
+    """Stream a log through ``step``, resuming from what an earlier replay saved in ``folder``."""
+    with sliced(log, f"{folder}/replayed", slices) as source:
+        feed(start_stream(source.stream(), step, f"{folder}/checkpoint"), source)

@@ -1,6 +1,5 @@
 """The whole service: framed Avro registrations in, monitor commands out, across restarts."""
 
-import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -8,12 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from keyrelay import schemas
-from keyrelay.operators.rejects import fail_on_rejects
-from keyrelay.plans.halting import before_halts, blocking_records, halts
+from keyrelay.plans.halting import before_halts, screened, usable_changes
 from keyrelay.schemas import POSITION
-from keyrelay.sources.batches import BATCH, BatchLog
 from keyrelay.sources.command_output import CommandOutput, CommandSink
-from keyrelay.sources.decoded import accepted
 from keyrelay.sources.kafka import KafkaLogs
 from keyrelay.sources.registry import RegistrySubject
 from keyrelay.sources.storage import Folder
@@ -23,11 +19,10 @@ from keyrelay.sources.wire_records import (
     decode_wire,
     writer_schemas,
 )
+from keyrelay.streaming.halts import Halts
 from keyrelay.streaming.runner import cached, start_stream, stream_files
 from keyrelay.streaming.translator import Translator, TranslatorOptions
 
-_LOG = logging.getLogger(__name__)
-
 SchemaLoader = Callable[[], list[WriterSchema]]
 
 
@@ -42,7 +37,8 @@ class ServiceSettings:
     ``input`` and ``output`` are folders, or topics if ``servers`` names a Kafka cluster.
     ``schemas`` is the path of a registry table or the URL of a registry. ``state`` is a shared
     folder for the read position, the remembered channels and the halts. With ``interval=None`` the
-    service stops at the current end of its input.
+    service stops at the current end of its input. ``max_files`` bounds a batch from a folder; use
+    it only if single files, oldest first, keep each partition in offset order.
     """
 
     input: str
@@ -55,14 +51,16 @@ class ServiceSettings:
     servers: str | None = None
     client_settings: Mapping[str, str] = field(default_factory=dict)
     output_partitions: int = 1
+    max_files: int | None = None
 
 
 class FolderLogs:
     """Logs as folders of Parquet files. Unlike a topic, a folder gets each command exactly once."""
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, max_files: int | None = None):
         self._spark = spark
         self._state_dir = state_dir
+        self._max_files = max_files
 
     def exists(self, path: str) -> bool:
         return Folder(self._spark, path).exists()
@@ -71,7 +69,7 @@ class FolderLogs:
         Folder(self._spark, path).create()
 
     def stream(self, path: str) -> DataFrame:
-        return stream_files(self._spark, path, schemas.RAW_LOG)
+        return stream_files(self._spark, path, schemas.RAW_LOG, self._max_files)
 
     def sink(self, path: str) -> CommandSink:
         return CommandOutput(self._spark, path).sink(self._state_dir)
@@ -85,7 +83,7 @@ def start_service(
     if "channels" in saved and "checkpoint" not in saved:
         raise ValueError(f"{settings.state} has lost its checkpoint; start over in a new folder")
 
-    logs = FolderLogs(spark, settings.state)
+    logs = FolderLogs(spark, settings.state, settings.max_files)
     if settings.servers:
         logs = KafkaLogs(
             spark, settings.servers, settings.client_settings, settings.output_partitions
@@ -104,7 +102,7 @@ def start_service(
 
 def halted_partitions(spark: SparkSession, state_dir: str) -> DataFrame:
     """Each partition that the service has halted, with the offending offset and the reason."""
-    return _halt_log(spark, state_dir).read().drop(BATCH)
+    return Halts(spark, f"{state_dir}/halts").read()
 
 
 class WireTranslator:
@@ -120,27 +118,16 @@ class WireTranslator:
     ):
         self._options = options or TranslatorOptions()
         self._load_schemas = load_schemas
-        self._halts = _halt_log(spark, state_dir)
+        self._halts = Halts(spark, f"{state_dir}/halts")
         self._translator = Translator(spark, state_dir, sink, self._options)
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         # Schemas are loaded for every batch, or a newly registered one would halt its partition.
-        decoded = decode_wire(raw, self._load_schemas()).drop("raw_key", "raw_value")
-        with cached(decoded):
-            self._halt_on(blocking_records(decoded, self._options.rule), batch_id)
-            usable = before_halts(accepted(decoded), self._halts.read())
-            self._translator.send(self._translator.translate(usable, batch_id), batch_id)
-
-    def _halt_on(self, blocking: DataFrame, batch_id: int) -> None:
-        if self._options.strict:
-            fail_on_rejects(blocking)
-        new_halts = halts(blocking).join(self._halts.read(), "log_partition", "left_anti")
-        # A partition halts at most once, so there are no more rows than partitions.
-        reports = new_halts.collect()
-        for partition, offset, reason in reports:
-            _LOG.error("partition %d halted at offset %d: %s", partition, offset, reason)
-        if reports:
-            self._halts.append(batch_id, new_halts)
+        decoded = decode_wire(raw, self._load_schemas())
+        with cached(screened(decoded, self._options.rule)) as records:
+            self._halts.add(records, batch_id, self._options.strict)
+            passed = before_halts(records, self._halts.read())
+            self._translator.relay(usable_changes(passed), batch_id)
 
 
 def _schema_loader(spark: SparkSession, settings: ServiceSettings) -> SchemaLoader:
@@ -152,11 +139,6 @@ def _schema_loader(spark: SparkSession, settings: ServiceSettings) -> SchemaLoad
     return lambda: writer_schemas(reader.parquet(location), settings.subject)
 
 
-def _halt_log(spark: SparkSession, state_dir: str) -> BatchLog:
-    schema = "log_partition int, log_offset bigint, reason string"
-    return BatchLog(spark, f"{state_dir}/halts", schema)
-
-
 def _require(condition: bool, problem: str) -> None:
     if not condition:
         raise NotReadyError(problem)

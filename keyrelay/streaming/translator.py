@@ -1,7 +1,7 @@
 """The translation, one batch at a time, with state that never expires.
 
-The state is a keyed table, so a batch runs wholly inside the JVM, with the batch job's plan. For a
-trickle of records against a very large state, see ``streaming.state_store``.
+The state is a keyed table, so a batch runs wholly inside the JVM, with the batch job's plan, and
+reads only the parts of the state that can hold its alarms.
 """
 
 from dataclasses import dataclass, field
@@ -35,22 +35,38 @@ class TranslatorOptions:
     provenance: Provenance = field(default_factory=Provenance)
     strict: bool = False
 
+    def __post_init__(self):
+        # Batches follow offsets, so no other order could hold from one batch to the next.
+        if (self.rule.partition, self.rule.order) != (ALARM_RULE.partition, ALARM_RULE.order):
+            raise ValueError("a stream's rule must partition by log_partition and order by log_offset")
+
 
 class ChannelMemory:
-    """Per partition and alarm, the offset and channel of its last command."""
+    """Per partition and alarm, the offset and channel of its last command.
+
+    ``learned_from`` says where the channel came from: 'stream', or whatever a seed said.
+    """
+
+    _SEED_BATCH = -1
 
     def __init__(self, spark: SparkSession, path: str):
-        entry = "struct<log_offset: bigint, channel: string>"
+        entry = "struct<log_offset: bigint, channel: string, learned_from: string>"
         schema = f"log_partition int, alarm string, entry {entry}, entry_before {entry}"
         self._table = KeyedTable(spark, path, schema, STATE_KEY)
 
+    def seed(self, state: DataFrame) -> None:
+        """Start from a ``state`` as ``translate_from_state`` takes it. Only the first seed counts."""
+        entry = F.struct("log_offset", "channel", "learned_from")
+        self._table.merge(self._SEED_BATCH, state.withColumns({"entry": entry, "entry_before": entry}))
+
     def translate(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Save the state after a batch, and return the batch's commands.
 
         Each alarm's records must come in offset order from batch to batch. A record at or below
         the alarm's saved offset is taken for a repeat.
         """
-        start = F.when(~F.col("is_stop"), F.struct("log_offset", "channel"))
+        in_stream = F.lit("stream").alias("learned_from")
+        start = F.when(~F.col("is_stop"), F.struct("log_offset", "channel", in_stream))
         saved = self._table.versions(batch_id, covering=changes).select(*STATE_KEY, "entry")
         # An alarm's entries only ever move to higher offsets, so the greatest is the current one.
         alarms = (
@@ -62,21 +78,21 @@ class ChannelMemory:
                 F.max("log_offset").alias("last_offset"),
             )
         )
-        entry = F.struct(
-            F.greatest("entry_before.log_offset", "last_offset").alias("log_offset"),
-            F.greatest("entry_before", "last_start")["channel"].alias("channel"),
-        )
+        reached = F.greatest("entry_before.log_offset", "last_offset")
+        entry = F.greatest("entry_before", "last_start").withField("log_offset", reached)
         touched = alarms.where("last_offset IS NOT NULL").withColumn("entry", entry)
-        self._table.merge(batch_id, touched.where("entry.channel IS NOT NULL"))
+        self._table.merge(batch_id, touched.where("entry IS NOT NULL"))
 
         known = self._table.merged_in(batch_id).where("entry_before IS NOT NULL")
-        return translate_from_state(changes, known.select(*STATE_KEY, "entry_before.*"))
+        state = known.select(*STATE_KEY, "entry_before.*")
+        source = F.when(F.col("is_stop"), F.coalesce("learned_from", in_stream))
+        return translate_from_state(changes, state, "learned_from").withColumn("learned_from", source)
 
 
 class Translator:
     """A stream step that translates batches of a decoded changelog and hands them to a sink.
 
-    Under ``state_dir`` it keeps its memory, and in ``rejects`` the keyless records it set aside.
+    Under ``state_dir`` it keeps its ``memory``, and in ``rejects`` the keyless changes.
     """
 
     def __init__(
@@ -86,7 +102,7 @@ class Translator:
         sink: CommandSink,
         options: TranslatorOptions | None = None,
     ):
-        self._memory = ChannelMemory(spark, f"{state_dir}/channels")
+        self.memory = ChannelMemory(spark, f"{state_dir}/channels")
         self._rejects_path = f"{state_dir}/rejects"
         self._sink = sink
         self.options = options or TranslatorOptions()
@@ -97,7 +113,7 @@ class Translator:
 
     def apply(self, log: DataFrame, batch_id: int) -> None:
         self.set_aside(log, batch_id)
-        self.send(self.translate(log, batch_id), batch_id)
+        self.relay(select_changes(log, self.options.rule), batch_id)
 
     def set_aside(self, log: DataFrame, batch_id: int) -> None:
         rejects = keyless_changes(log, self.options.rule)
@@ -107,9 +123,9 @@ class Translator:
             reject_log = BatchLog(log.sparkSession, self._rejects_path, rejects.schema.toDDL())
             reject_log.append(batch_id, rejects.distinct())
 
-    def translate(self, log: DataFrame, batch_id: int) -> DataFrame:
-        return self._memory.translate(select_changes(log, self.options.rule), batch_id)
+    def relay(self, changes: DataFrame, batch_id: int) -> None:
+        self.send(self.memory.translate(changes, batch_id), batch_id, "learned_from")
 
-    def send(self, commands: DataFrame, batch_id: int) -> None:
-        records = command_records(commands, self.options.command_format, self.options.provenance)
-        self._sink(batch_id, records)
+    def send(self, commands: DataFrame, batch_id: int, *keep: str) -> None:
+        options = self.options
+        self._sink(batch_id, command_records(commands, options.command_format, options.provenance, keep))

@@ -19,7 +19,7 @@ def requests_and_commands(requests: DataFrame, command_log: DataFrame) -> DataFr
 class UnmonitoredAlarms:
     """A join of two changing tables: what each alarm wants, and what each key is set to.
 
-    A batch rewrites only the alarms that changed themselves or whose key received a command.
+    A batch reads and rewrites only the alarms that changed or whose key received a command.
     """
 
     def __init__(
@@ -30,32 +30,41 @@ class UnmonitoredAlarms:
         self._format = command_format
         self._alarms = LastRecords(spark, f"{path}/state/alarms", "alarm", "channel string")
         self._keys = LastRecords(spark, f"{path}/state/keys", "command_key", "command_value string")
+        # The alarms again, found by the key that they want.
+        self._wanted = KeyedTable(
+            spark,
+            f"{path}/state/wanted",
+            "command_key string, alarm string, channel string",
+            keys=["command_key", "alarm"],
+            lookup=["command_key"],
+        )
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        changed_alarms = self._alarms.advance(rows.where("alarm IS NOT NULL"), batch_id)
-        changed_keys = self._keys.advance(rows.where("command_key IS NOT NULL"), batch_id)
+        alarms = self._alarms.advance(rows.where("alarm IS NOT NULL"), batch_id)
+        keys = self._keys.advance(rows.where("command_key IS NOT NULL"), batch_id)
 
-        now = batch_id + 1
-        ever_wanted = self._with_key(self._alarms.versions(now))
-        on_changed_keys = ever_wanted.join(changed_keys, "command_key", "left_semi")
-        candidates = on_changed_keys.select("alarm").union(changed_alarms.select("alarm"))
-        alarms = self._with_key(self._alarms.read(now, covering=candidates))
-        deployed = self._keys.read(now, covering=alarms).selectExpr(
-            "command_key", "command_value AS deployed_value", "updated_in AS deployed_in"
+        moves = alarms.where("NOT old.channel <=> new.channel").selectExpr(
+            "alarm", "stack(2, old.channel, true, new.channel, false) AS (channel, has_left)"
         )
+        holds = self._with_key(moves.where("channel IS NOT NULL"))
+        self._wanted.merge(batch_id, holds, delete=F.col("has_left"))
 
-        reason = (
-            F.when(F.isnull("deployed_in"), "never_started")
-            .when(F.isnull("deployed_value"), "stopped")
-            .otherwise("other_value")
-        )
-        affected = (
-            lookup(alarms, deployed, ["command_key"], ["alarm"], sample_from=ever_wanted)
-            .where(F.greatest("updated_in", "deployed_in") == batch_id)
-            .withColumn("reason", reason)
-        )
-        is_served = F.col("deployed_value") == self._format.value(F.col("alarm"))
-        self.table.merge(batch_id, affected, delete=F.isnull("channel") | is_served)
+        now = batch_id + 1
+        on_keys = self._wanted.read(now, covering=keys).join(keys, "command_key", "left_semi")
+        affected = self._with_key(alarms.select("alarm", "new.channel")).unionByName(on_keys)
+        with cached(affected.distinct()) as candidates:
+            deployed = self._keys.read(now, covering=candidates).selectExpr(
+                "command_key", "command_value AS deployed_value", "true AS is_known"
+            )
+            reason = (
+                F.when(F.isnull("is_known"), "never_started")
+                .when(F.isnull("deployed_value"), "stopped")
+                .otherwise("other_value")
+            )
+            judged = lookup(candidates, deployed, ["command_key"], ["alarm"])
+            is_served = F.col("deployed_value") == self._format.value(F.col("alarm"))
+            is_fine = F.isnull("channel") | is_served
+            self.table.merge(batch_id, judged.withColumn("reason", reason), delete=is_fine)
 
     def _with_key(self, alarms: DataFrame) -> DataFrame:
         return alarms.withColumn("command_key", self._format.key(F.col("channel")))

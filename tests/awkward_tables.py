@@ -8,7 +8,7 @@ import random
 from datetime import timedelta
 from pathlib import Path
 
-from tests import avro_model
+from tests import avro_model, models
 from tests.avro_model import OPTIONAL_TEXT, record_type
 from tests.support import START, story, write_tables
 
@@ -77,6 +77,8 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         wire_records=draw.log(600, draw.wire_record),
         consumer_commits=commits + commits[::5],
         schema_versions=[foreign, *registry],
+        translator_input=(translator_input := draw.log(700, draw.keyed_registration)),
+        translator_output=draw.written_commands(translator_input),
     )
 
 
@@ -156,6 +158,17 @@ class _Draw(random.Random):
             "command_value": self.maybe(self.choice([usual_value] * 20 + other_values), 0.3),
         }
 
+    def written_commands(self, log: list[dict]) -> list[dict]:
+        """The log's commands, some lost and some sent twice, at delays around the hour's ends."""
+        records = {(row["log_partition"], row["log_offset"]): row for row in log}
+        written = []
+        for command in models.commands([records[place] for place in sorted(records)]):
+            caused_at = records[command["log_partition"], command["log_offset"]]["log_time"]
+            for delay in self.choices([-1, 0, 0, 0.0015, 300, 3600, 3601], k=self.choice([0, 1, 1, 2])):
+                sent = {"log_offset": len(written), "log_time": caused_at + timedelta(seconds=delay)}
+                written += [{**command, **sent}] * self.choice([1, 1, 2])
+        return written
+
     def raw_key(self, null_share: float):
         return self.maybe(self.choice([self.alarm().encode()] * 9 + [b"\xff", b"\xfe"]), null_share)
 

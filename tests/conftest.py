@@ -24,6 +24,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample() -> Dataset:
     """The sample plant's tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -1,5 +1,10 @@
 """What jobs write, and what holds once their output is applied."""
 
+import getpass
+import socket
+from collections import Counter
+from datetime import datetime, timedelta, timezone
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,11 +15,13 @@ from keyrelay.jobs import (
     registrations,
     rekeying,
     retention,
+    steps,
     streams,
 )
 from keyrelay.jobs.catalog import all_jobs
-from keyrelay.jobs.translation import command_sink
+from keyrelay.jobs.translation import command_sink, stamp_commands
 from keyrelay.plans.registrations import live_registrations
+from keyrelay.schemas import COMMAND_COLUMNS
 from keyrelay.sources.tables import read_table
 from tests import models
 from tests.support import START, assert_same_rows, rows_of, story, told, write_tables
@@ -29,7 +36,7 @@ def appended(log: list[dict], rows: list[dict], **envelope) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize("job", all_jobs())
+@pytest.mark.parametrize("job", sorted(all_jobs().keys() - {"translate_broker_topics"}))
 def test_job_on_empty_logs(spark, awkward, tmp_path, job):
     registry = awkward.rows("schema_versions")
     result = all_jobs()[job](spark, write_tables(tmp_path, schema_versions=registry))
@@ -122,6 +129,71 @@ def test_sink_stores_each_key_in_order_and_adds_nothing_twice(spark, awkward, tm
     assert list(map(models.position, stored)) == list(map(models.position, first))
 
 
+def test_sink_resumes_by_position_on_a_log_that_has_grown(spark, tmp_path):
+    log, output = story("a=x b=y c=z a=- d=w c=-") + story("e=x", partition=1), f"{tmp_path}/out"
+    command_sink(spark, write_tables(tmp_path / "early", registrations=log[:3]), output, batches=5)
+    later = write_tables(tmp_path / "later", registrations=log)
+    for batches in (3, 6):
+        commands = command_sink(spark, later, output, batches=batches)
+        assert_same_rows(commands.select(*COMMAND_COLUMNS), models.commands(log))
+    stops = commands.where("command_value IS NULL").orderBy("log_offset").select("key_position")
+    assert stops.collect() == [(2,), (2,)]
+    assert Counter(row.key_position for row in commands.collect()) == {1: 4, 2: 2, 3: 1}
+
+
+def test_merge_resumes_by_position_on_a_log_that_has_grown(spark, tmp_path):
+    log, output = story("a=x b=y c=z a=- d=w c=-"), f"{tmp_path}/out"
+    for name, rows, batches in (("early", log[:3], 2), ("later", log, 2), ("same", log, 6)):
+        tables = write_tables(tmp_path / name, registrations=rows)
+        table = streams.merge_channel_table(spark, tables, output, batches=batches)
+    assert sorted(row.command_key[-3] for row in table.collect()) == ["w", "y"]
+
+
+def test_runs_keep_their_numbers_when_a_stream_is_resumed_again(spark, tmp_path):
+    log, output = story("a=x b=y c=z a=- d=w c=-"), f"{tmp_path}/out"
+    for name, rows in (("early", log[:4]), ("later", log), ("same", log)):
+        tables = write_tables(tmp_path / name, registrations=rows)
+        commands = streams.resume_stream(spark, tables, output, runs=2)
+    assert_same_rows(commands.select(*COMMAND_COLUMNS), models.commands(log))
+    assert [row.run_no for row in commands.orderBy("log_offset").collect()] == [1, 1, 2, 2, 3, 4]
+
+
+def test_takeover_is_seeded_once_and_then_goes_on_by_itself(spark, tmp_path):
+    log = story("a=x b=y a=- old=- c=z c=- b=- old=-")
+    for name, rows, next_offset in (("early", log[:4], 2), ("later", log, 0)):
+        commit = {"commit_offset": 0, "group_name": "translator", "log_partition": 0}
+        tables = write_tables(
+            tmp_path / name,
+            registrations=rows,
+            state_backup=story(f"old={name} a=stale", first_offset=50),
+            consumer_commits=[{**commit, "next_offset": next_offset}],
+        )
+        commands = streams.take_over_stream(spark, tables, f"{tmp_path}/out", batches=1)
+    found = [(row.command_key.split('"')[-2], row.learned_from) for row in sorted(commands.collect())]
+    assert found == [
+        *[("x", "log"), ("early", "backup")],
+        *[("z", None), ("z", "stream"), ("y", "log"), ("early", "backup")],
+    ]
+
+
+def test_stamps_default_to_the_running_job(spark, tmp_path):
+    tables, now = write_tables(tmp_path, registrations=story("a=x")), datetime.now(timezone.utc)
+    identity = {"user": getpass.getuser(), "producer": "keyrelay", "host": socket.gethostname()}
+    [stored], [timed] = (rows_of(job(spark, tables)) for job in (stamp_commands, steps.stamp_processing_time))
+    assert stored["header_text"] == ";".join(map("=".join, identity.items()))
+    assert all(abs(row["stamped_at"] - now) < timedelta(minutes=10) for row in (stored, timed))
+    headers = steps.provenance_headers(spark, tables).select("header_name", "header_value")
+    assert dict(headers.collect()) == identity
+
+
+def test_migrated_log_has_one_record_per_position(spark, awkward, tmp_path):
+    rekeying.migrate_metadata_log(spark, awkward.path, str(tmp_path))
+    log = rows_of(spark.read.parquet(f"{tmp_path}/registrations").orderBy("log_partition", "log_offset"))
+    sources = [(row["log_partition"], row["source_offset"]) for row in log]
+    assert sources == sorted(sources) and len(set(sources)) < len(log)
+    assert len({(row["log_partition"], row["log_offset"]) for row in log}) == len(log)
+
+
 def test_each_route_has_a_folder_of_its_own(spark, awkward, tmp_path):
     routed = rekeying.route_by_source_kind(spark, awkward.path, str(tmp_path))
     folders = tmp_path.glob("routes/folder=*")

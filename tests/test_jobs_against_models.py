@@ -3,12 +3,13 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 
-from keyrelay.jobs import broker, capacity, channels, command_log, records, rekeying, retention
+from keyrelay.jobs import audits, broker, channels, command_log, records, rekeying, retention
 from keyrelay.jobs.translation import translate_json_records, translate_wire_records
+from keyrelay.streaming.catch_up import CatchUpService
 from keyrelay.streaming.service import halted_partitions
 from tests import avro_model, models
 from tests.models import channel, fields, keyed, position
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, write_tables
 
 
 def flattened(decoded: dict) -> dict:
@@ -83,18 +84,52 @@ def test_batch_translation_of_avro_goes_on_past_bad_records(spark, dataset):
     assert_same_rows(translate_wire_records(spark, dataset.path), models.commands(good))
 
 
-def test_preview_of_the_output_topic(spark, dataset):
-    usable, _ = models.until_halted(decoded_wire(dataset))
-    expected, next_offset = [], Counter()
-    for command in models.commands(usable):
-        partition = models.partition_of(command["command_key"], 5)
-        place = {"topic": "t", "topic_partition": partition, "topic_offset": next_offset[partition]}
-        expected.append({**place, **{n: command[n] for n in ("command_key", "command_value")}})
-        next_offset[partition] += 1
-    topic = broker.translate_broker_topics(
-        spark, dataset.path, output_topic="t", output_partitions=5
-    )
-    assert_same_rows(topic, expected)
+def test_halted_partitions_catch_up_run_by_run(spark, dataset, tmp_path):
+    raws, decoded = dataset.records("wire_records"), decoded_wire(dataset)
+    older = avro_model.registration_schemas(dataset.rows("schema_versions"))
+    older.popitem()
+    first, first_halts = models.until_halted([models.decode_wire(raw, older) for raw in raws])
+    second, second_halts = models.until_halted(decoded)
+    third = [record for record in decoded if models.until_halted([record])[0]]
+    expected = {}
+    for run_no, usable in enumerate((first, second, third), 1):
+        for command in models.commands(usable):
+            expected.setdefault(tuple(position(command).values()), {**command, "run_no": run_no})
+    for _ in range(2):
+        result = broker.catch_up_halted_partitions(spark, dataset.path, str(tmp_path), batches=2)
+        assert_same_rows(result, list(expected.values()))
+
+    service = CatchUpService(spark, str(tmp_path))
+    for run_no, halts in enumerate((first_halts, second_halts, []), 1):
+        assert_same_rows(service.halts(run_no).read(), halts)
+    set_aside = [
+        {**halt, "raw_key": raw["raw_key"], "raw_value": raw["raw_value"]}
+        for raw, record in zip(raws, decoded)
+        for halt in models.until_halted([record])[1]
+    ]
+    assert_same_rows(service.quarantine.read().drop("batch"), set_aside)
+
+
+def test_upgraded_log_has_the_exact_bytes_and_stays_as_it_is(spark, dataset, tmp_path):
+    registry = dataset.rows("schema_versions")
+    schemas = avro_model.registration_schemas(registry)
+    target, expected = list(schemas)[-1], []
+    for raw in dataset.records("wire_records"):
+        status, value = models.decode_wire(raw, schemas)["status"], raw["raw_value"]
+        if status == "ok" and (written_with := int.from_bytes(value[1:5])) == target:
+            status = "current"
+        elif status == "ok":
+            try:
+                datum = avro_model.resolve(value[5:], schemas[written_with], schemas[target])
+                status, value = "upgraded", avro_model.framed(target, datum)
+            except ValueError:
+                status = "unfit"
+        expected.append({**raw, "status": status, "raw_value": value})
+    first = broker.upgrade_wire_log(spark, dataset.path, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "wire_records")), expected)
+
+    upgraded = write_tables(tmp_path / "again", wire_records=expected, schema_versions=registry)
+    assert_same_rows(broker.upgrade_wire_log(spark, upgraded).drop("status"), first.drop("status"))
 
 
 def test_published_json_decodes_to_the_definitions(spark, dataset, tmp_path):
@@ -255,18 +290,30 @@ def test_channel_successors(spark, dataset):
     assert_same_rows(channels.channel_successors(spark, dataset.path), expected)
 
 
-def test_command_latency(spark, dataset):
-    log = dataset.records("registrations")
-    times = {tuple(position(record).values()): record["log_time"] for record in log}
-    logged = defaultdict(list)
-    for command in dataset.records("command_log"):
+def test_each_command_answers_at_most_one_cause(spark, dataset):
+    log = dataset.records("translator_input")
+    causes = {tuple(position(record).values()): record for record in log}
+    free = defaultdict(list)
+    for command in dataset.records("translator_output"):
         text = command["command_key"], command["command_value"]
-        logged[text].append((command["log_time"], command["log_offset"]))
+        free[text].append((command["log_time"], command["log_offset"]))
+    commands = [{**causes[tuple(position(c).values())], **c} for c in models.commands(log, False)]
     expected = []
-    for command in models.commands(log):
-        asked_at = times[tuple(position(command).values())]
-        answers = logged[command["command_key"], command["command_value"]]
-        at, offset = min((a for a in answers if a[0] >= asked_at), default=(None, None))
-        latency = at and (at - asked_at) // timedelta(milliseconds=1)
-        expected.append({**position(command), "command_offset": offset, "latency_ms": latency})
-    assert_same_rows(capacity.command_latency(spark, dataset.path).select(*expected[0]), expected)
+    for command in sorted(commands, key=lambda command: command["log_time"]):
+        asked_at, answers = command["log_time"], free[command["command_key"], command["command_value"]]
+        fitting = (a for a in answers if asked_at <= a[0] <= asked_at + timedelta(hours=1))
+        at, offset = min(fitting, default=(None, None))
+        if at:
+            answers.remove((at, offset))
+        expected.append(
+            {
+                **position(command),
+                "alarm": command["alarm"],
+                "is_stop": command["command_value"] is None,
+                "status": "answered" if at else "unanswered",
+                "command_offset": offset,
+                "latency_ms": at and (at - asked_at) // timedelta(milliseconds=1),
+            }
+        )
+    assert {row["status"] for row in expected} == {"answered", "unanswered"}
+    assert_same_rows(audits.command_latency(spark, dataset.path), expected)

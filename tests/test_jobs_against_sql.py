@@ -4,6 +4,7 @@ from importlib import resources
 
 import pytest
 
+from keyrelay.jobs import fixed_stamps
 from keyrelay.jobs.catalog import all_jobs, result_sql
 from tests.support import assert_same_rows
 
@@ -11,6 +12,7 @@ _FILES = (resources.files("keyrelay.jobs") / "sql").iterdir()
 SQL_OF_JOB = {
     **{file.stem: file.stem for file in _FILES if not file.name.startswith("_")},
     "translate_stream": "translate_changelog",
+    "translate_with_state_store": "translate_changelog",
     "stream_channel_table": "monitored_channels",
 }
 
@@ -19,4 +21,5 @@ SQL_OF_JOB = {
 def test_job_returns_what_its_sql_states(spark, dataset, job):
     expected = dataset.sql(result_sql(SQL_OF_JOB[job]))
     assert expected
-    assert_same_rows(all_jobs()[job](spark, dataset.path), expected)
+    run = getattr(fixed_stamps, job, all_jobs()[job])
+    assert_same_rows(run(spark, dataset.path), expected)

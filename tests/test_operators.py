@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from keyrelay.operators import sequences as S
 from keyrelay.operators.changelog import last_records
 from keyrelay.operators.graph import connected_components, follow_to_end
+from keyrelay.operators.matching import match_in_order
 from keyrelay.operators.sessions import join_spans, to_spans
 from keyrelay.operators.skew import as_broadcast, broadcast_if_small, find_split, lookup
 from tests.support import START, assert_same_rows, frame, log_frame, record, rows_of, settings
@@ -114,14 +115,13 @@ def test_last_record_goes_by_offset_then_time_then_partition(spark):
     assert_same_rows(last_records(log_frame(spark, log), "alarm"), [log[2], log[4]])
 
 
-@pytest.mark.parametrize("max_task_edges", [0, 20, 10_000])
-def test_components_of_a_chain_a_star_and_a_ring(spark, max_task_edges):
+def test_components_of_a_chain_a_star_and_a_ring(spark):
     chain = random.Random(0).sample(range(120), 120)
     pairs = [(f"c{a}", f"c{b}") for a, b in zip(chain, chain[1:])]
     pairs += [("s", f"s{n}") for n in range(40)] + [(f"r{n}", f"r{(n + 1) % 5}") for n in range(5)]
     pairs += [("loop", "loop"), ("r1", "r0")]
     edges = frame(spark, [{"left": a, "right": b} for a, b in pairs], "left string, right string")
-    labels = connected_components(edges, max_task_edges).collect()
+    labels = connected_components(edges).collect()
     assert all(node[0] == component[0] for node, component in labels)
     assert sorted(Counter(component for _, component in labels).values()) == [1, 5, 41, 120]
 
@@ -146,3 +146,18 @@ def test_a_pause_of_exactly_the_gap_does_not_end_a_session(spark):
     )
     sessions = rows_of(join_spans(spans, ["key"], gap, F.sum("n").alias("n")).orderBy("first_at"))
     assert [(s["first_at"], s["n"]) for s in sessions] == [(e["at"], 2) for e in events[::2]]
+
+
+def test_matching_a_hot_key_in_blocks_is_first_come_first_served(spark, split_keys):
+    draw, within = random.Random(0), timedelta(seconds=4)
+    requests, answers = (
+        [{"key": 1, "time": START + timedelta(seconds=draw.randrange(150)), "record": n} for n in range(200)]
+        for _ in range(2)
+    )
+    free, expected = sorted((answer["time"], answer["record"]) for answer in answers), []
+    for at, request in sorted((request["time"], request["record"]) for request in requests):
+        taken = next((answer for answer in free if at <= answer[0] <= at + within), (None, None))
+        free = [answer for answer in free if answer != taken]
+        expected.append({"time": at, "record": request, "answer_time": taken[0], "answer": taken[1]})
+    tables = (frame(spark, rows * 2, "key int, time timestamp, record int") for rows in (requests, answers))
+    assert_same_rows(match_in_order(*tables, within, block=6), expected)

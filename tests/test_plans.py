@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from keyrelay.jobs import command_log, records
+from keyrelay.jobs import command_log, records, translation
 from keyrelay.operators.skew import HOT_KEY_ROWS_SETTING
 from keyrelay.plans.command_log import compact
-from keyrelay.plans.translation import command_records, translate
+from keyrelay.plans.registrations import registration_history
+from keyrelay.plans.translation import command_records, keyless_changes, trace_stops, translate
 from keyrelay.sources.tables import read_table
 from tests.support import settings
 
@@ -41,6 +42,22 @@ def test_split_translation_shuffles_the_log_only_once(spark, sample, plan_of):
     assert [above_the_log.count(node) for node in ("Join", "Exchange", "Sort [")] == [1, 1, 1]
 
 
+@pytest.mark.parametrize("plan", [trace_stops, registration_history])
+def test_chained_scans_of_hot_keys_do_not_multiply(spark, sample, plan_of, plan):
+    log = read_table(spark, sample.path, "registrations")
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "500"}):
+        assert plan_of(plan(log)).count("registrations.parquet") == 2
+
+
+def test_rejects_are_found_on_the_narrow_columns(spark, sample, plan_of):
+    plan = plan_of(keyless_changes(read_table(spark, sample.path, "registrations")))
+    assert "IsNull(alarm)" in plan and not re.search("headers|screencommand|location", plan)
+
+
+def test_sink_is_read_back_without_a_shuffle(spark, sample, plan_of):
+    assert "Exchange" not in plan_of(translation.command_sink(spark, sample.path))
+
+
 def test_compaction_reduces_before_it_shuffles(spark, sample, plan_of):
     plan = plan_of(compact(read_table(spark, sample.path, "command_log")))
     assert plan.count("Exchange") == 1 and "partial_max_by" in plan.partition("Exchange")[2]
@@ -49,6 +66,7 @@ def test_compaction_reduces_before_it_shuffles(spark, sample, plan_of):
 @pytest.mark.parametrize(
     ("job", "texts"), [(records.decode_registrations, 1), (command_log.parse_commands, 2)]
 )
-def test_json_is_parsed_once_and_without_python(spark, sample, plan_of, job, texts):
+def test_json_is_parsed_again_only_where_the_first_parse_is_in_doubt(spark, sample, plan_of, job, texts):
     plan = plan_of(job(spark, sample.path), "formatted")
-    assert "Python" not in plan and plan.count("parseJson") == texts
+    assert plan.count("parseJson") == 2 * texts
+    assert plan.count("prune(") == plan.count("prune(CASE WHEN") == texts

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyrelay.sources.batches import LARGE_TABLE_SETTING, BatchLog, KeyedTable
 from keyrelay.sources.storage import materialize, shared_dir, write_table
-from tests.support import frame, settings
+from tests.support import frame, rows_scanned, settings
 
 
 def test_a_batch_appears_whole_and_only_once(spark, tmp_path):
@@ -26,11 +26,11 @@ def test_a_batch_appears_whole_and_only_once(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 2
 
 
-def test_keyed_table_behaves_as_a_dictionary_through_snapshots(spark, tmp_path):
+def test_keyed_table_behaves_as_a_dictionary_through_its_levels(spark, tmp_path):
     schema = "key int, value int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], fan_in=2)
     draw, expected = random.Random(0), {}
-    for batch_id in range(8):
+    for batch_id in range(11):
         changes = {key: draw.choice([None, batch_id]) for key in draw.sample(range(12), 6)}
         rows = frame(spark, [{"key": key, "value": changes[key]} for key in changes], schema)
         for _ in range(2):
@@ -39,7 +39,7 @@ def test_keyed_table_behaves_as_a_dictionary_through_snapshots(spark, tmp_path):
         assert table.merged_in(batch_id).count() == len(changes)
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert {row.batch for row in table.versions().collect()} == {5, 6, 7}
+    assert {row.batch for row in table.versions().collect()} == {7, 9, 10}
 
 
 def test_a_large_table_is_cut_down_to_the_keys_needed(spark, tmp_path):
@@ -49,6 +49,16 @@ def test_a_large_table_is_cut_down_to_the_keys_needed(spark, tmp_path):
         assert sorted(table.read(covering=spark.range(98, 105)).collect()) == [(98,), (99,)]
 
 
+def test_a_batch_reads_and_passes_on_only_a_small_part_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.merge(0, spark.range(0, 2_000_000, 1, 4))
+    one = table.versions(covering=spark.range(77, 78))
+    assert 77 in {row.id for row in one.collect()} and rows_scanned(one) <= 20_000
+
+    many = table.versions(covering=spark.range(150_000))
+    assert many.where("id < 150000").count() == 150_000 and many.count() < 160_000
+
+
 def test_an_existing_table_is_never_overwritten(spark, tmp_path):
     first = write_table(spark.range(3), f"{tmp_path}/table")
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):

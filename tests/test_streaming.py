@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -11,8 +12,10 @@ from pyspark.errors import StreamingQueryException
 from keyrelay import schemas
 from keyrelay.jobs import streams
 from keyrelay.jobs.catalog import result_sql
+from keyrelay.operators.offsets import even_cuts, with_slice
 from keyrelay.plans.channels import channel_requests
 from keyrelay.plans.command_log import compact
+from keyrelay.plans.translation import ALARM_RULE
 from keyrelay.schemas import COMMAND_COLUMNS
 from keyrelay.sources.batches import LARGE_TABLE_SETTING
 from keyrelay.sources.command_output import CommandOutput
@@ -23,7 +26,8 @@ from keyrelay.streaming.channel_tables import MonitorConfiguration, MonitoredCha
 from keyrelay.streaming.command_rates import CommandRates
 from keyrelay.streaming.flapping import EditBursts, edits
 from keyrelay.streaming.live_counts import LiveCounts, located_records
-from keyrelay.streaming.replay import SlicedLog, with_slice
+from keyrelay.streaming.positions import ReadPositions
+from keyrelay.streaming.replay import SlicedLog
 from keyrelay.streaming.runner import start_stream, stream_files
 from keyrelay.streaming.state_store import StateStoreTranslator
 from keyrelay.streaming.translator import Translator, TranslatorOptions
@@ -121,6 +125,21 @@ def test_archive_in_any_order(spark, awkward, logs, tmp_path, monkeypatch):
     assert_same_rows(archive.log.read().drop("log_day", "batch"), awkward.records("registrations"))
 
 
+def test_archive_opens_only_the_batches_that_overlap(spark, tmp_path, monkeypatch):
+    archive, log, opened = RegistrationArchive(spark, str(tmp_path)), story("a=x " * 9), []
+    read = archive.log.read
+    monkeypatch.setattr(archive.log, "read", lambda batches: opened.append(batches) or read(batches))
+    for batch_id, rows in enumerate((log[:3], log[3:6], log[6:], log[4:5])):
+        archive.apply(log_frame(spark, rows), batch_id)
+    assert opened == [[1]] and read().count() == 9
+
+
+def test_a_stream_refuses_a_rule_with_another_order():
+    for changed in ({"order": ("log_time", "log_offset")}, {"partition": ()}):
+        with pytest.raises(ValueError, match="log_offset"):
+            TranslatorOptions(rule=replace(ALARM_RULE, **changed))
+
+
 def test_monitored_channels(spark, awkward, logs, tmp_path, monkeypatch):
     channels = MonitoredChannels(spark, str(tmp_path))
     run_through_crashes(monkeypatch, channels, map(timed_changes, logs))
@@ -173,7 +192,8 @@ def test_a_late_record_joins_two_bursts(spark, tmp_path):
 
 def test_query_that_fails_after_writing_resumes_without_repeating(spark, tmp_path):
     log = story("a=x b=y a=z b=- c=- a=-")
-    source = SlicedLog(log_frame(spark, log), 2, str(tmp_path))
+    source = SlicedLog(log_frame(spark, log), 2, str(tmp_path), ReadPositions(spark, f"{tmp_path}/read"))
+    releases = source.releases()
     output = CommandOutput(spark, f"{tmp_path}/commands")
 
     def run(sink):
@@ -184,10 +204,10 @@ def test_query_that_fails_after_writing_resumes_without_repeating(spark, tmp_pat
         output.append(batch_id, records)
         raise Crash
 
-    source.release(0)
+    next(releases)
     with pytest.raises(StreamingQueryException):
         run(append_and_crash)
-    source.release(1)
+    next(releases)
     run(output.append)
     run(output.append)
     assert output.batches() == [0, 1]
@@ -225,5 +245,5 @@ def test_keyless_changes_are_set_aside_or_fail_a_strict_stream(spark, tmp_path,
 def test_slices_are_exact_at_the_ends_of_the_offset_range(spark):
     offsets = [0, 1, 2**63 // 3, 2**63 // 3 + 1, 2**64 // 3, 2**64 // 3 + 1, 2**63 - 1]
     log = log_frame(spark, [record(offset, "a", None, second=0) for offset in offsets])
-    slices = dict(with_slice(log, 3).select("log_offset", "slice").collect())
+    slices = dict(with_slice(log, even_cuts(log, 3, {})).select("log_offset", "slice").collect())
     assert slices == {offset: 3 * offset // 2**63 for offset in offsets}
