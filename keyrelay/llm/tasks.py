@@ -7,14 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 import keyrelay
 
 Batches = Iterator[pa.RecordBatch]
 
 # Tasks work on this much text at once, or on one document if that is longer.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -32,8 +31,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 
 def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Give ``work`` each partition in slices of bounded ``text``, invalid UTF-8 as U+FFFD."""
-    valid = rows.withColumn("text", F.make_valid_utf8("text"))
-    return map_batches(valid, lambda batches: work(slices(batches, _text_bytes)), schema)
+    return map_batches(rows, lambda batches: work(map(_valid, slices(batches, _text_bytes))), schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], measure: Callable[[pa.RecordBatch], pa.Array]) -> Batches:
@@ -65,3 +63,12 @@ def record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 def _text_bytes(batch: pa.RecordBatch) -> pa.Array:
     return pc.binary_length(batch["text"])
+
+
+def _valid(batch: pa.RecordBatch) -> pa.RecordBatch:
+    try:
+        batch["text"].validate(full=True)
+    except pa.ArrowInvalid:
+        texts = [text.decode(errors="replace") for text in batch["text"].cast(pa.binary()).to_pylist()]
+        return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts))
+    return batch

@@ -7,6 +7,9 @@ have been seen before. A tokenizer that does not work like this is given whole t
 
 import os
 import re
+import string
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -19,21 +22,26 @@ from keyrelay.llm.tasks import binary_array, bytes_and_offsets
 # How ids are held in arrays and in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 1_000_000
+_LONGEST_CACHED_WORD = 64
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 _PROBE = "It's  a Test,\n\n isn't\tit?\nYes: 1234 naïve ΟΔΟΣ e\u0301.\r\n'll end.\nNow \u00a0 日本!! "
 
-
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_IS_SPACE = _byte_set(b" \t\n\x0b\x0c\r")
-_IS_STOP = _byte_set(b".,!?;:")
-_IS_LETTER = _byte_set(_LATIN_LETTERS.encode("ascii", "ignore"))
-# The last byte but one of every white space character beyond ASCII, in UTF-8.
-_MAY_BE_WIDE_SPACE = _byte_set(b"\x80\x81\x9a\xc2")
+_SPACE, _STOP, _LETTER, _LATIN_TAIL, _WIDE_SPACE_LEAD = 1, 2, 4, 8, 16
+_BYTES_BY_CLASS = {
+    _SPACE: string.whitespace.encode(),
+    # Punctuation, less what special tokens are spelled with.
+    _STOP: string.punctuation.encode().translate(None, b"<>|[]_/"),
+    _LETTER: string.ascii_letters.encode(),
+    # In UTF-8, an accented Latin letter is the byte C3 and one of these.
+    _LATIN_TAIL: bytes(letter.encode()[1] for letter in _LATIN_LETTERS if letter >= "À"),
+    # The last byte but one of every white space character beyond ASCII.
+    _WIDE_SPACE_LEAD: b"\x80\x81\x9a\xc2",
+}
+_CLASSES = bytes(
+    sum(flag for flag, members in _BYTES_BY_CLASS.items() if byte in members) for byte in range(256)
+)
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -58,8 +66,8 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._model = self.tokenizer.model
-        self._known: dict[bytes, bytes] = {}
-        self._spelling = {ord(sign): self._pre_token(sign) for sign in " " + _LATIN_LETTERS}
+        self._known = _WordCache(self._encode_word)
+        self._spelling = [self._pre_token(chr(code)) for code in range(0x100)]
 
         added = self.tokenizer.get_added_tokens_decoder().values()
         probe = " ".join([_PROBE, _LATIN_LETTERS, *(f"a {token.content} b" for token in added)])
@@ -92,22 +100,16 @@ class Encoder:
 
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
-        known, learn = self._known.get, self._learn
-        encoded = [known(word) or learn(word) for word in words.dictionary.to_numpy(False)]
+        encoded = list(map(self._known.__getitem__, words.dictionary.to_numpy(False)))
         ids, word_offsets = ids_and_offsets(pa.array(encoded, pa.large_binary()).take(words.indices))
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _learn(self, word: bytes) -> bytes:
-        text = word.decode()
-        if _PLAIN_WORD.fullmatch(text):
-            # A run of Latin letters is one pre-token, so it can go straight to the BPE model.
-            tokens = self._model.tokenize(text.translate(self._spelling))
-            ids = b"".join([token.id.to_bytes(ID_TYPE.itemsize, "little") for token in tokens])
-        else:
-            ids = self.encode_one(text)
-        if len(word) <= 64:
-            self._known[word] = ids
-        return ids
+    def _encode_word(self, word: str) -> bytes:
+        if not _PLAIN_WORD.fullmatch(word):
+            return self.encode_one(word)
+        # A run of Latin letters is one pre-token, so it can go straight to the BPE model.
+        tokens = self._model.tokenize(word.translate(self._spelling))
+        return array("I", [token.id for token in tokens]).tobytes()
 
     def _pre_token(self, text: str) -> str:
         if self.tokenizer.normalizer is not None:
@@ -123,15 +125,30 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     These are white space after anything else, a stop after a letter, and a letter after a lone
     line end.
     """
-    is_space, is_letter = _IS_SPACE[data], _IS_LETTER[data]
-    ends_space = is_space.copy()
-    ends_space[1:] |= (data[1:] >= 0x80) & _MAY_BE_WIDE_SPACE[data[:-1]]
+    classes = np.frombuffer(data.tobytes().translate(_CLASSES), np.uint8)
+    is_space, is_stop, is_letter, is_tail, is_lead = (classes & flag != 0 for flag in _BYTES_BY_CLASS)
+    ends_space, ends_letter = is_space.copy(), is_letter.copy()
+    ends_space[1:] |= is_lead[:-1] & (data[1:] >= 0x80)
+    ends_letter[1:] |= (data[:-1] == 0xC3) & is_tail[1:]
     starts = np.zeros(len(data), bool)
-    starts[1:] = (is_space[1:] & ~ends_space[:-1]) | (_IS_STOP[data[1:]] & is_letter[:-1])
-    starts[1:] |= starts[:-1] & (data[:-1] == ord("\n")) & is_letter[1:]
+    starts[1:] = (is_space[1:] & ~ends_space[:-1]) | (is_stop[1:] & ends_letter[:-1])
+    starts[1:] |= starts[:-1] & (data[:-1] == ord("\n")) & (is_letter[1:] | (data[1:] == 0xC3))
     return starts
 
 
+class _WordCache(dict):
+    """The ids of words, as bytes. ``encode`` is asked for those that are missing."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._encode(word.decode())
+        if len(word) <= _LONGEST_CACHED_WORD:
+            self[word] = ids
+        return ids
+
+
 def ids_and_offsets(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids in a binary array end to end, and the offsets that divide them."""
     data, offsets = bytes_and_offsets(packed)
