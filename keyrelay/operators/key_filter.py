@@ -24,17 +24,19 @@ def slot(keys: Sequence[str]) -> Column:
     return F.shiftrightunsigned(key_hash(keys), 64 - _SLOT_BITS).cast("int").alias(SLOT)
 
 
-def in_slots_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def in_slots_of(rows: DataFrame, wanted: DataFrame, sorted_by_slot: bool = True) -> DataFrame:
     """The ``rows`` whose ``SLOT`` is that of some ``wanted`` row."""
     word, bit = F.shiftright(SLOT, 6), F.expr(f"shiftleft(1L, {SLOT} & 63)")
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")).toArrow()
     if not words.num_rows:
         return rows.limit(0)
-    ranges = _covering_ranges(np.sort(words["_word"].to_numpy()))
-    in_ranges = any_of([f"{SLOT} >= {64 * low} AND {SLOT} < {64 * high + 64}" for low, high in ranges])
+    if sorted_by_slot:
+        ranges = _covering_ranges(np.sort(words["_word"].to_numpy()))
+        bounds = [f"{SLOT} >= {64 * low} AND {SLOT} < {64 * high + 64}" for low, high in ranges]
+        rows = rows.where(any_of(bounds))
     bitmap = F.broadcast(rows.sparkSession.createDataFrame(words))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.where(in_ranges).join(bitmap, is_set, "left_semi")
+    return rows.join(bitmap, is_set, "left_semi")
 
 
 def any_of(conditions: Sequence[str]) -> str:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keyrelay.operators.skew import PIECE, Split, find_split, key_hash
@@ -114,6 +114,11 @@ class Sequences:
     def rows(self) -> DataFrame:
         return self.frame.drop(_GROUP_HASH, PIECE)
 
+    def grouped(self, *within_key: Column | str) -> GroupedData:
+        """Group by the keys and more. Unless a key was split, that needs no further shuffle."""
+        hashed = [] if self.split else [_GROUP_HASH]
+        return self.frame.groupBy(*hashed, *self.keys, *within_key)
+
     def _scan(self, steps: dict[str, Step], store_summaries: bool) -> "Sequences":
         if self.has_repeats and not all(step.ignores_repeats for step in steps.values()):
             return self.scan()._scan(steps, store_summaries)
