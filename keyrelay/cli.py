@@ -137,6 +137,7 @@ def _serve(arguments: argparse.Namespace) -> None:
         client_settings=dict(arguments.client),
         output_partitions=arguments.output_partitions,
         max_files=arguments.max_files,
+        state_store=arguments.state_store,
     )
     options = TranslatorOptions(**keyword_arguments(TranslatorOptions, arguments.set))
     spark = build_session("keyrelay")
@@ -178,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     service.add_argument("--wait", action="store_true", help="wait for the input and the schemas")
     service.add_argument("--interval", default=ServiceSettings.interval, help="between batches")
     service.add_argument("--once", action="store_true", help="stop at the end of the input")
-    service.add_argument("--max-files", type=int, help="per batch, if a folder's files are in order")
+    service.add_argument("--max-files", type=int, help="per batch, if the files are in order")
+    service.add_argument("--state-store", action="store_true", help="use Spark's state store")
     service.add_argument("--servers", help="Kafka bootstrap servers; input and output are topics")
     service.add_argument("--client", **pairs, help="a Kafka client setting")
     service.add_argument("--output-partitions", type=int, default=1, help="of a created topic")

@@ -58,6 +58,7 @@ def sliced(log: DataFrame, positions: str, slices: int = DEFAULT_SLICES) -> Iter
 def feed(query: StreamingQuery, *logs: SlicedLog, save: bool = True) -> None:
     """Feed a running query slice by slice, waiting for each, and then stop it."""
     try:
+        # There is one turn even without slices, in which an interrupted batch can finish.
         for _ in zip_longest(*(log.releases(save) for log in logs), [None]):
             query.processAllAvailable()
     finally:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyrelay import schemas
 from keyrelay.plans.halting import before_halts, screened, usable_changes
+from keyrelay.plans.translation import translate_from_state
 from keyrelay.schemas import POSITION
 from keyrelay.sources.command_output import CommandOutput, CommandSink
 from keyrelay.sources.kafka import KafkaLogs
@@ -21,6 +22,7 @@ from keyrelay.sources.wire_records import (
 )
 from keyrelay.streaming.halts import Halts
 from keyrelay.streaming.runner import cached, start_stream, stream_files
+from keyrelay.streaming.state_store import records_and_state, with_remembered
 from keyrelay.streaming.translator import Translator, TranslatorOptions
 
 SchemaLoader = Callable[[], list[WriterSchema]]
@@ -38,7 +40,8 @@ class ServiceSettings:
     ``schemas`` is the path of a registry table or the URL of a registry. ``state`` is a shared
     folder for the read position, the remembered channels and the halts. With ``interval=None`` the
     service stops at the current end of its input. ``max_files`` bounds a batch from a folder; use
-    it only if single files, oldest first, keep each partition in offset order.
+    it only if single files, oldest first, keep each partition in offset order. With ``state_store``
+    the channels are remembered in Spark's state store; a state folder has to stay with its choice.
     """
 
     input: str
@@ -52,6 +55,7 @@ class ServiceSettings:
     client_settings: Mapping[str, str] = field(default_factory=dict)
     output_partitions: int = 1
     max_files: int | None = None
+    state_store: bool = False
 
 
 class FolderLogs:
@@ -80,7 +84,7 @@ def start_service(
 ) -> StreamingQuery:
     """Start the service, or resume it from its saved state. End it with ``stop_after_batch``."""
     saved = Folder(spark, settings.state).names()
-    if "channels" in saved and "checkpoint" not in saved:
+    if {"channels", "halts"} & set(saved) and "checkpoint" not in saved:
         raise ValueError(f"{settings.state} has lost its checkpoint; start over in a new folder")
 
     logs = FolderLogs(spark, settings.state, settings.max_files)
@@ -95,9 +99,11 @@ def start_service(
         logs.create(settings.output)
     _require(logs.exists(settings.output), f"the output {settings.output} does not exist")
 
-    step = WireTranslator(spark, settings.state, load_schemas, logs.sink(settings.output), options)
+    kind = StateStoreWireTranslator if settings.state_store else WireTranslator
+    step = kind(spark, settings.state, load_schemas, logs.sink(settings.output), options)
     raw = logs.stream(settings.input).select(*POSITION, "raw_key", "raw_value")
-    return start_stream(raw, step.apply, f"{settings.state}/checkpoint", settings.interval)
+    checkpoint = f"{settings.state}/checkpoint"
+    return start_stream(step.with_memory(raw), step.apply, checkpoint, settings.interval)
 
 
 def halted_partitions(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -121,13 +127,38 @@ class WireTranslator:
         self._halts = Halts(spark, f"{state_dir}/halts")
         self._translator = Translator(spark, state_dir, sink, self._options)
 
+    def with_memory(self, raw: DataFrame) -> DataFrame:
+        """The stream to run ``apply`` on."""
+        return raw
+
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         # Schemas are loaded for every batch, or a newly registered one would halt its partition.
         decoded = decode_wire(raw, self._load_schemas())
         with cached(screened(decoded, self._options.rule)) as records:
-            self._halts.add(records, batch_id, self._options.strict)
-            passed = before_halts(records, self._halts.read())
-            self._translator.relay(usable_changes(passed), batch_id)
+            self._translator.relay(self._changes_before_halts(records, batch_id), batch_id)
+
+    def _changes_before_halts(self, records: DataFrame, batch_id: int) -> DataFrame:
+        self._halts.add(records, batch_id, self._options.strict)
+        return usable_changes(before_halts(records, self._halts.read()))
+
+
+class StateStoreWireTranslator(WireTranslator):
+    """The same with one state-store lookup per alarm, for small and frequent batches.
+
+    Decoding comes before the store, in the stream's own plan, which is fixed once it has started. So
+    a new schema fails the query before anything halts, and a restart goes on with that batch.
+    """
+
+    def with_memory(self, raw: DataFrame) -> DataFrame:
+        self._versions = self._load_schemas()
+        records = screened(decode_wire(raw, self._versions), self._options.rule)
+        return with_remembered(records, usable_changes(records))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        _require(self._load_schemas() == self._versions, "the schemas have changed; start again")
+        with records_and_state(batch) as (records, state):
+            changes = self._changes_before_halts(records, batch_id)
+            self._translator.send(translate_from_state(changes, state), batch_id)
 
 
 def _schema_loader(spark: SparkSession, settings: ServiceSettings) -> SchemaLoader:

@@ -6,6 +6,7 @@ Large state needs the RocksDB store (``spark.sql.streaming.stateStore.providerCl
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 import pyarrow as pa
@@ -29,21 +30,30 @@ class StateStoreTranslator(Translator):
     """
 
     def with_memory(self, log: DataFrame) -> DataFrame:
-        """The stream, with one extra row per batch and known alarm: what it had ``remembered``."""
-        entries = _entries_before(_last_changes(select_changes(log, self.options.rule)))
-        memory = entries.select(F.struct("*").alias("remembered"))
-        return log.unionByName(memory, allowMissingColumns=True)
+        return with_remembered(log, select_changes(log, self.options.rule))
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            # The store commits a partition only once that has been computed to its end.
-            rows.count()
-            log = rows.where("remembered IS NULL").drop("remembered")
-            state = rows.where("remembered IS NOT NULL").select("remembered.*")
+        with records_and_state(rows) as (log, state):
             self.set_aside(log, batch_id)
             self.send(translate_from_state(select_changes(log, self.options.rule), state), batch_id)
 
 
+def with_remembered(records: DataFrame, changes: DataFrame) -> DataFrame:
+    """A stream, with one extra row per batch and known alarm of its ``changes``: its old entry."""
+    memory = _entries_before(_last_changes(changes)).select(F.struct("*").alias("remembered"))
+    return records.unionByName(memory, allowMissingColumns=True)
+
+
+@contextmanager
+def records_and_state(batch: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Part a batch of ``with_remembered`` again."""
+    with cached(batch):
+        # The store commits a partition only once that has been computed to its end.
+        batch.count()
+        state = batch.where("remembered IS NOT NULL").select("remembered.*")
+        yield batch.where("remembered IS NULL").drop("remembered"), state
+
+
 def _last_changes(changes: DataFrame) -> DataFrame:
     """Ahead of the shuffle, thin each Arrow batch to its alarms' last starts and tombstones."""
     keys = list(STATE_KEY)

@@ -130,6 +130,23 @@ def test_a_halt_lasts_across_restarts_and_spares_other_partitions(spark, plant,
     assert caplog.text.count("partition 0 halted at offset 1: unknown_schema") == 1
 
 
+def test_service_on_the_state_store_halts_and_restarts_for_a_new_schema(spark, plant):
+    sound, spoilt = story("a=x b=y a=-"), story("c=z d=w c=-", partition=1)
+    plant.register(1)
+    plant.produce(sound[:1] + spoilt[:1])
+    plant.produce(spoilt[1:2], schema_id=99)
+    query = plant.start(state_store=True, interval="0 seconds")
+    query.processAllAvailable()
+    plant.register(2)
+    plant.produce(sound[1:] + spoilt[2:], schema_id=2)
+    with pytest.raises(StreamingQueryException, match="schemas have changed"):
+        query.awaitTermination()
+
+    plant.start(state_store=True).awaitTermination()
+    assert_same_rows(plant.commands(), models.commands(sound + spoilt[:1]))
+    assert halted_partitions(spark, plant.settings.state).collect() == [(1, 1, "unknown_schema")]
+
+
 def test_strict_service_fails_and_continues_once_the_schema_is_there(plant):
     log, strict = story("a=x"), TranslatorOptions(strict=True)
     plant.register(1)
