@@ -7,6 +7,7 @@ first, so other columns never matter, whatever their names. Ids may be null or r
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyrelay.operators.key_filter import SLOT, in_slots_of, slot
 from keyrelay.sources.storage import materialize
 
 # Session setting: the size up to which a table of decisions is broadcast instead of shuffled.
@@ -33,9 +34,19 @@ def identity() -> Column:
 
 def sized_for_join(stored: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
     """Mark a stored table for broadcast if it is measured to be small; else it is shuffled."""
-    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-    size = stored.agg(F.sum(F.lit(_ROW_OVERHEAD_BYTES) + payload_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    return F.broadcast(stored) if _is_small(stored, payload_bytes) else stored.hint("merge")
+
+
+def with_key_in(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+    """The wide ``rows`` whose ``key`` is in a stored table.
+
+    If that is too large to broadcast, a bitmap of fixed size still keeps most other rows out of the
+    shuffle, up to some hundred million keys.
+    """
+    if _is_small(stored):
+        return rows.join(F.broadcast(stored), key, "left_semi")
+    likely = in_slots_of(rows.select("*", slot([key])), stored.select(slot([key])), sorted_by_slot=False)
+    return likely.drop(SLOT).join(stored.hint("merge"), key, "left_semi")
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -60,6 +71,11 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return single.union(copies.dropDuplicates(["id"]).select("row.*"))
 
 
+def _is_small(stored: DataFrame, payload_bytes: Column | int = 0) -> bool:
+    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    return (stored.agg(F.sum(F.lit(_ROW_OVERHEAD_BYTES) + payload_bytes)).first()[0] or 0) <= limit
+
+
 def _doc_id() -> Column:
     return F.col("doc_id").cast("bigint")
 

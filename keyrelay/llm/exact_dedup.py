@@ -11,6 +11,7 @@ A partition sends a fingerprint once however often it holds it, so no owner is h
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrelay.llm import bits, golomb
-from keyrelay.llm.documents import identity, keep_rows, row_key, sized_for_join, texts
+from keyrelay.llm.documents import identity, keep_rows, row_key, sized_for_join, texts, with_key_in
 from keyrelay.llm.tasks import Batches, map_batches, record_batch
 from keyrelay.operators.skew import lookup
 from keyrelay.sources.storage import materialize
@@ -53,9 +54,10 @@ def find_exact_duplicates(
     """
     corpus = texts(docs)
     digests = materialize(corpus.select(identity().alias("identity"), _sha256(_normalised())))
-    suspect_keys = sized_for_join(suspect_row_keys(digests, false_suspect_rate, rows_per_task))
+    suspect_keys = suspect_row_keys(digests, false_suspect_rate, rows_per_task)
 
-    cleared = digests.join(suspect_keys, F.col("identity.row_key") == F.col("suspect"), "left_anti")
+    is_suspect = F.col("identity.row_key") == F.col("suspect")
+    cleared = digests.join(sized_for_join(suspect_keys), is_suspect, "left_anti")
     alone = cleared.select(
         "identity.doc_id",
         F.col("identity.doc_id").alias("keep_id"),
@@ -64,7 +66,7 @@ def find_exact_duplicates(
         "text_sha256",
         "identity",
     )
-    suspects = corpus.join(suspect_keys, row_key() == F.col("suspect"), "left_semi")
+    suspects = with_key_in(corpus.withColumn("suspect", row_key()), "suspect", suspect_keys)
     return alone.unionByName(_compare_bytes(suspects))
 
 
@@ -117,7 +119,7 @@ def _send(batches: Batches, owner_range: int, max_rows: int) -> Batches:
         yield record_batch(messages, _MESSAGE)
 
 
-def _blocks(batches: Batches, max_rows: int):
+def _blocks(batches: Batches, max_rows: int) -> Iterator[pa.Table]:
     held, held_rows = [], 0
     for batch in batches:
         held.append(batch)
