@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyrelay.llm.documents import identity, sized_for_join
+from keyrelay.llm.documents import identity, sized_for_join, with_key_in
 from keyrelay.llm.expressions import elements, let
 from keyrelay.operators.skew import lookup
 from keyrelay.sources.storage import materialize
@@ -21,13 +21,14 @@ from keyrelay.sources.storage import materialize
 class Chunking:
     """How lines are grouped.
 
-    A chunk ends after about one line in ``mean_lines``, chosen by the last ``window`` lines. A
-    stretch without such an end is cut every ``max_lines``. A chunk can be removed only if at least
-    ``min_lines`` of its lines are not blank.
+    The hash of the last ``window`` lines marks one line in ``one_in``. A chunk ends at a mark unless
+    the mark before it, or either end of the text, is fewer than ``min_lines`` away, so a removed passage
+    leaves no single lines behind. A stretch without an end is cut every ``max_lines``. A chunk can
+    be removed only if at least ``min_lines`` of its lines are not blank.
     """
 
     window: int = 2
-    mean_lines: int = 3
+    one_in: int = 2
     min_lines: int = 2
     max_lines: int = 32
 
@@ -62,7 +63,7 @@ def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
     chunks = line_chunks(docs, chunking).withColumn("chunk_hash", _chunk_hash())
     counts = chunks.groupBy("chunk_hash").count()
     repeated_hashes = materialize(counts.where(F.col("count") > 1).select("chunk_hash"))
-    candidates = materialize(chunks.join(sized_for_join(repeated_hashes), "chunk_hash", "left_semi"))
+    candidates = materialize(with_key_in(chunks, "chunk_hash", repeated_hashes))
 
     place = F.struct(F.isnull("identity.doc_id").alias("has_no_id"), "identity", "first_line")
     content = ["chunk_hash", "chunk"]
@@ -92,8 +93,14 @@ def _spans(lines: Column, chunking: Chunking) -> Column:
     """The (``first_line``, ``n_lines``) of all chunks, which together cover the lines."""
 
     def ends(hashes: Column) -> Column:
+        def is_marked(end: Column) -> Column:
+            return F.pmod(_rolling_hash(hashes, end, chunking.window), chunking.one_in) == 0
+
         def is_end(end: Column) -> Column:
-            is_chosen = F.pmod(_rolling_hash(hashes, end, chunking.window), chunking.mean_lines) == 0
+            least = chunking.min_lines
+            is_chosen = end.between(least, F.size(hashes) - least) & is_marked(end)
+            for back in range(1, least):
+                is_chosen &= ~is_marked(end - back)
             return is_chosen | (end == F.size(hashes))
 
         return F.filter(F.sequence(F.lit(1), F.size(hashes)), is_end)

@@ -12,15 +12,18 @@ from tests.support import assert_same_rows, rows_of
 
 
 def plain_spans(lines: list[str], chunking: Chunking):
-    hashes, first = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines], 0
-    for at in range(len(lines)):
+    hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
+    first, last_mark = 0, 0
+    for end in range(1, len(lines) + 1):
         rolling = 0
-        for age in range(min(chunking.window, at + 1)):
-            rolling ^= (hashes[at - age] << age | hashes[at - age] >> (64 - age)) % 2**64
-        is_chosen = (rolling - (rolling >> 63 << 64)) % chunking.mean_lines == 0
-        if is_chosen or at + 1 in (len(lines), first + chunking.max_lines):
-            yield first, at + 1
-            first = at + 1
+        for age, value in enumerate(reversed(hashes[max(0, end - chunking.window) : end])):
+            rolling ^= (value << age | value >> (64 - age)) % 2**64
+        is_marked = (rolling - (rolling >> 63 << 64)) % chunking.one_in == 0
+        has_room = min(end - last_mark, len(lines) - end) >= chunking.min_lines
+        if (is_marked and has_room) or end in (len(lines), first + chunking.max_lines):
+            yield first, end
+            first = end
+        last_mark = end if is_marked else last_mark
 
 
 def brute_force(corpus: Corpus, chunking: Chunking = Chunking()) -> list[dict]:
@@ -69,7 +72,8 @@ def test_a_passage_is_found_at_any_line_and_other_lines_stay(spark):
     first, *later = rows_of(remove_repeated_chunks(documents(spark, corpus)).orderBy("doc_id"))
     assert first["text"] == corpus[0][1]
     for row in later:
-        assert row["removed_lines"] >= 45
+        left = [line in row["text"] for line in passage]
+        assert row["removed_lines"] >= 45 and not any(left[10:-10])
         assert set(row["text"].split("\n")) >= {*own[row["doc_id"]], f"end {row['doc_id']}"}
 
 
