@@ -19,8 +19,9 @@ def label_components(links: DataFrame, nodes_per_task: int = 1_000_000) -> DataF
     """
     passes = []
     while True:
+        # Sorted, so that a task that has to run again makes the same stars.
         stars = map_batches(
-            links.select("left", "right"),
+            links.select("left", "right").sortWithinPartitions("left", "right"),
             lambda batches: _contract(batches, nodes_per_task),
             "node long, centre long",
         )
