@@ -22,6 +22,7 @@ TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_
 RESULT_ROLE = "tool"
 
 _MESSAGE_ORDER = ["turn", "message_key"]
+_PLACE = [*_MESSAGE_ORDER, "step", "is_note"]
 _LINK = ["link_key", "occurrence"]
 
 
@@ -43,13 +44,14 @@ def format_conversations(
     A null role reads 'unknown' and a null text is empty. Null ``conv_id``s are one conversation.
     Other columns are ignored, and no rows give no rows.
     """
-    entries = materialize(link_messages(messages, tools))
-    ordered = sequences(entries, ["conversation"], [*_MESSAGE_ORDER, "step"], repeats=False)
-    numbered = ordered.scan(position=running_count(F.isnotnull("json"))).rows()
+    rows = _normalised(messages)
+    places = rows.withColumns({"step": F.lit(0), "is_note": F.lit(False)})
+    ordered = sequences(_entries(rows, tools), ["conversation"], _PLACE, sample_from=places)
+    numbered = ordered.scan(position=running_count(F.isnotnull("json")))
     part = F.floor((F.col("position") - 1) / max_messages).alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
     return (
-        numbered.groupBy("conversation", part)
+        numbered.grouped(part)
         .agg(
             F.count("json").alias("n_messages"),
             F.sum("n_calls").alias("n_calls"),
@@ -60,44 +62,56 @@ def format_conversations(
     )
 
 
-def link_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+def _entries(rows: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """Each message's ``json``, ``n_calls`` and ``problems``, and its place in its ``conversation``.
 
-    The place is ``turn``, ``message_key`` and ``step``. A result takes the first two from its
-    call's message, and that call's rank as its step. Rows without JSON only report problems.
+    A result takes the place of its call's message, with that call's rank as its ``step``. Rows
+    without JSON only report problems.
     """
-    rows = materialize(_with_checked_calls(_normalised(messages), tools))
-    calls = rows.select("conversation", *_MESSAGE_ORDER, F.posexplode("calls").alias("rank", "call"))
-    calls = calls.withColumns({"step": F.col("rank") + 1, "link_key": _link_key("call.id")})
-
-    is_result = F.col("role") == RESULT_ROLE
-    result = F.struct(*_MESSAGE_ORDER, _message_json().alias("json")).alias("result")
-    results = rows.where(is_result).select(_link_key("tool_call_id"), *_MESSAGE_ORDER, result)
-    asked = _numbered(calls.select("link_key", *_MESSAGE_ORDER, "step"), [*_MESSAGE_ORDER, "step"])
-    answers = _numbered(results, _MESSAGE_ORDER).select(*_LINK, "result")
-    # The narrow side is hashed. Each link has at most one row a side, so no key can be hot.
-    linked = asked.hint("shuffle_hash").join(answers, _LINK, "full")
-    placed_results = linked.select(
-        "link_key.conversation",
-        *(
-            F.when(F.isnull("step"), F.col("result")[name]).otherwise(F.col(name)).alias(name)
-            for name in _MESSAGE_ORDER
-        ),
-        F.coalesce("step", F.lit(0)).alias("step"),
-        "result.json",
-        _flags(missing_result=F.isnull("result"), orphan_result=F.isnull("step")).alias("problems"),
+    checked, is_result = _with_checked_calls(rows, tools), F.col("role") == RESULT_ROLE
+    links = F.transform("calls", lambda call: call.dropFields("arguments", "name", "problems"))
+    tool_use = materialize(
+        checked.where(is_result | F.col("has_calls")).select(
+            "conversation",
+            *_MESSAGE_ORDER,
+            "tool_call_id",
+            F.when(is_result, _message_json()).alias("json"),
+            links.alias("calls"),
+        )
     )
+    calls = tool_use.select("*", F.posexplode("calls").alias("rank", "call"))
+    calls = calls.withColumns({"step": F.col("rank") + 1, "link_key": _link_key("call.id")})
 
-    own = rows.select(
+    spoken = checked.where(~is_result).select(
         "conversation",
         *_MESSAGE_ORDER,
-        F.lit(0).alias("step"),
         _message_json().alias("json"),
         F.flatten("calls.problems").alias("problems"),
         F.size("calls").alias("n_calls"),
-    ).where(~is_result)
-    others = placed_results.unionByName(_unknown_dependencies(calls), allowMissingColumns=True)
-    return own.unionByName(others.withColumn("n_calls", F.lit(0)))
+    )
+    return (
+        spoken.unionByName(_linked_results(calls, tool_use), allowMissingColumns=True)
+        .unionByName(_unknown_dependencies(calls), allowMissingColumns=True)
+        .fillna({"step": 0, "is_note": False, "n_calls": 0})
+    )
+
+
+def _linked_results(calls: DataFrame, tool_use: DataFrame) -> DataFrame:
+    result = F.struct(*_MESSAGE_ORDER, "json").alias("result")
+    results = tool_use.where("json IS NOT NULL").withColumn("link_key", _link_key("tool_call_id"))
+    asked = _numbered(calls, [*_MESSAGE_ORDER, "step"]).select(*_LINK, *_MESSAGE_ORDER, "step")
+    answers = _numbered(results, _MESSAGE_ORDER).select(*_LINK, result)
+    # The narrow side is hashed. Each link has at most one row a side, so no key can be hot.
+    linked = asked.hint("shuffle_hash").join(answers, _LINK, "full")
+    is_orphan = F.isnull("step")
+    place = F.when(is_orphan, F.col("result").dropFields("json")).otherwise(F.struct(*_MESSAGE_ORDER))
+    return linked.select(
+        "link_key.conversation",
+        *(place[name].alias(name) for name in _MESSAGE_ORDER),
+        "step",
+        "result.json",
+        _flags(missing_result=F.isnull("result"), orphan_result=is_orphan).alias("problems"),
+    )
 
 
 def _normalised(messages: DataFrame) -> DataFrame:
@@ -105,8 +119,8 @@ def _normalised(messages: DataFrame) -> DataFrame:
         return F.col(name) if name in messages.columns else F.lit(None)
 
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
-    has_calls = dict(messages.dtypes).get("tool_calls", "").startswith("array<struct")
-    listed = F.col("tool_calls") if has_calls else F.lit(None).cast(TOOL_CALLS)
+    is_declared = dict(messages.dtypes).get("tool_calls", "").startswith("array<struct")
+    listed = F.col("tool_calls") if is_declared else F.lit(None).cast(TOOL_CALLS)
     calls = F.when(role != RESULT_ROLE, F.array_compact(listed))
     rows = messages.select(
         # Inside a struct, a null id is a key like any other.
@@ -116,9 +130,10 @@ def _normalised(messages: DataFrame) -> DataFrame:
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
         optional("tool_call_id").cast("string").alias("tool_call_id"),
         F.coalesce(calls, F.array()).alias("calls"),
+        listed.isNotNull().alias("has_calls"),
     )
     content = F.to_json(F.struct("role", "tool_call_id", "calls"))
-    return rows.distinct().withColumn("message_key", F.xxhash64("text", content))
+    return rows.withColumn("message_key", F.xxhash64("text", content))
 
 
 def _with_checked_calls(rows: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -175,7 +190,7 @@ def _topological_sort(calls: Column) -> Column:
 
 
 def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
-    return sequences(rows, ["link_key"], order, repeats=False).scan(occurrence=running_count()).rows()
+    return sequences(rows, ["link_key"], order).scan(occurrence=running_count()).rows()
 
 
 def _unknown_dependencies(calls: DataFrame) -> DataFrame:
@@ -184,7 +199,7 @@ def _unknown_dependencies(calls: DataFrame) -> DataFrame:
     needs = calls.select(*place, F.explode("call.depends_on").alias("needed"))
     found = lookup(needs.withColumn("link_key", _link_key("needed")), first_turns, ["link_key"], place)
     unknown = found.where(F.isnull("first") | (F.col("first") > F.struct("turn")))
-    return unknown.select(*place, F.lit(["unknown_dependency"]).alias("problems"))
+    return unknown.selectExpr(*place, "true AS is_note", "array('unknown_dependency') AS problems")
 
 
 def _message_json() -> Column:
