@@ -100,7 +100,7 @@ def stored_tokens(
 
 def packed_pieces(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    return packing_plan(read_documents(spark, tables), tokenizer_dir)
+    return training_pieces(read_documents(spark, tables), tokenizer_dir).drop("ids")
 
 
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,11 +113,13 @@ def corpus_language_model(docs: DataFrame) -> language_id.LanguageModel:
     return language_id.train_language_model(docs.where(~_is_held_out()))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of ``pack_documents``, with a checksum in place of their ids."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``pack_documents``, with a checksum beside their ids."""
     pieces = packing.pack_documents(docs, read_tokenizer(BYTE_TOKENIZER, tokenizer_dir), end_id=1)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def result_sql(name: str) -> str:
