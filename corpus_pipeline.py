@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, in four stages.
 
 Each stage takes (spark, docs, sf_dir). The first three return the rows that they keep, with all
-columns unchanged, and the last returns one row per packed piece. No rows give no rows.
+columns unchanged, and the last returns one row per packed piece with its token ids.
+
+Null and empty texts go in the first stage, and a later stage takes them for equal empty texts. Long
+texts are read whole. Null ids rank last, repeated rows are left once by either dedup stage, other
+columns never matter, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay every document's tokens into sequences of 2048."""
-    return queries.packing_plan(docs)
+    return queries.training_pieces(docs)
 
 
 STAGES = [
