@@ -18,7 +18,6 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from keyrelay.llm.characters import scramble
 from keyrelay.llm.documents import row_key, texts
@@ -92,9 +91,15 @@ def encode_documents(
     # Both joins below take all columns of this table, so that Spark shuffles it only once.
     packed = _compressed(corpus)
 
-    shared = uses.groupBy("digest").agg(F.min("row_key").alias("row_key"), F.count("*").alias("uses"))
-    owned = shared.where("uses > 1").groupBy("row_key").agg(F.collect_list("digest").alias("owned"))
-    encoded = _encode_owned(packed.join(owned.hint("merge"), "row_key"), tokenizer, chunker).distinct()
+    owned = (
+        uses.groupBy("digest")
+        .agg(F.min("row_key").alias("row_key"), F.count("*").alias("uses"))
+        .where("uses > 1")
+        .groupBy("row_key")
+        .agg(F.collect_list("digest").alias("owned"))
+    )
+    owners = packed.join(owned.hint("merge"), "row_key")
+    encoded = _encode_owned(owners, tokenizer, chunker).distinct()
 
     reusable = (
         lookup(uses, encoded.hint("merge"), ["digest"], ["row_key"], "inner")
@@ -102,7 +107,9 @@ def encode_documents(
         .agg(F.collect_set(F.struct("digest", "ids")).alias("reusable"))
     )
     rows = packed.join(reusable.hint("merge"), "row_key", "left")
-    return map_batches(rows, lambda batches: map(then, _assemble(batches, tokenizer, chunker)), schema)
+    return map_batches(
+        rows, lambda batches: map(then, _assemble(batches, tokenizer, chunker)), schema
+    )
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -114,7 +121,9 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"ids": ids})], lambda batch: pc.list_value_length(batch[0]))
+        parts = slices(
+            [pa.record_batch({"ids": ids})], lambda batch: pc.list_value_length(batch[0])
+        )
         decoded = [load_decoder(tokenizer)(part["ids"]) for part in parts]
         return pa.chunked_array(decoded, pa.string()).combine_chunks()
 
@@ -126,12 +135,15 @@ def load_decoder(definition: str) -> Callable[[pa.ListArray], pa.Array]:
     """The worker's function from lists of ids to texts, as ``decode_documents`` describes it."""
     tokenizer = load_encoder(definition).tokenizer
     if tokenizer.decoder is None:
-        return space_joiner(map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1)))
+        greatest_id = max(tokenizer.get_vocab().values())
+        return space_joiner(map(tokenizer.id_to_token, range(greatest_id + 1)))
 
     def decode(ids: list[int | None] | None) -> str | None:
         if ids is None:
             return None
-        return tokenizer.decode([n for n in ids if n is not None and n >= 0], skip_special_tokens=False)
+        return tokenizer.decode(
+            [n for n in ids if n is not None and n >= 0], skip_special_tokens=False
+        )
 
     return lambda lists: pa.array([decode(ids.as_py()) for ids in lists], pa.string())
 
@@ -184,7 +196,8 @@ def join_encodings(parts: list[tuple[bytes, bytes]], encoder: Encoder) -> bytes:
 
     if not encoder.splits_at_words:
         return encode(0, len(text))
-    edges = np.concatenate([[0], np.flatnonzero(word_starts(np.frombuffer(text, np.uint8))), [len(text)]])
+    starts = np.flatnonzero(word_starts(np.frombuffer(text, np.uint8)))
+    edges = np.concatenate([[0], starts, [len(text)]])
     ids, join = bytearray(parts[0][1]), len(parts[0][0])
     for part, part_ids in parts[1:]:
         end, reach = join + len(part), _FIRST_REACH
@@ -204,12 +217,14 @@ def join_encodings(parts: list[tuple[bytes, bytes]], encoder: Encoder) -> bytes:
 
 
 def _compressed(corpus: DataFrame) -> DataFrame:
-    """Texts as Zstandard frames, which are far smaller than a shuffle's own compression makes them."""
+    """Texts as Zstandard frames, which are a third smaller than a shuffle's own compression."""
 
     def work(batches: Batches) -> Batches:
         compressor = zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            frames = pa.array([compressor.compress(text) for text in _utf8(batch["text"])], pa.binary())
+            frames = pa.array(
+                [compressor.compress(text) for text in _utf8(batch["text"])], pa.binary()
+            )
             sized = batch.append_column("size", pc.binary_length(batch["text"]).cast(pa.int32()))
             yield sized.select(["row_key", "doc_id", "size"]).append_column("frame", frames)
 
@@ -235,7 +250,9 @@ def _encode_owned(owners: DataFrame, tokenizer: str, chunker: Chunker) -> DataFr
             digests = [digest for digest in chunks if digest in wanted]
             ids = _encode_each([chunks[digest] for digest in digests], load_encoder(tokenizer))
             columns = digests, [compressor.compress(_byte_planes(own)) for own in ids]
-            yield pa.record_batch([pa.array(own, pa.binary()) for own in columns], ["digest", "ids"])
+            yield pa.record_batch(
+                [pa.array(own, pa.binary()) for own in columns], ["digest", "ids"]
+            )
 
     return map_batches(owners, work, "digest binary, ids binary")
 

@@ -6,8 +6,8 @@ the next level (Brisaboa, Ladra and Navarro, "DACs: Bringing direct access to va
 codes", 2013).
 
 Layout, little-endian: the number of levels (u32); each level's width and count (u32 each); then for
-each level its packed chunks and, except on the last, its bitmap in blocks of 256 bits and the number
-of marks before each block (u32).
+each level its packed chunks and, except on the last, its bitmap in blocks of 256 bits and the
+number of marks before each block (u32).
 """
 
 import struct

@@ -45,7 +45,9 @@ def with_key_in(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
     """
     if _is_small(stored):
         return rows.join(F.broadcast(stored), key, "left_semi")
-    likely = in_slots_of(rows.select("*", slot([key])), stored.select(slot([key])), sorted_by_slot=False)
+    likely = in_slots_of(
+        rows.select("*", slot([key])), stored.select(slot([key])), sorted_by_slot=False
+    )
     return likely.drop(SLOT).join(stored.hint("merge"), key, "left_semi")
 
 
@@ -67,7 +69,8 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     repeated = exceptions.where("kept")
     if repeated.isEmpty():
         return single
-    copies = matching(repeated, "left_semi").select(identity().alias("id"), F.struct("*").alias("row"))
+    whole_row = F.struct("*").alias("row")
+    copies = matching(repeated, "left_semi").select(identity().alias("id"), whole_row)
     return single.union(copies.dropDuplicates(["id"]).select("row.*"))
 
 

@@ -75,7 +75,9 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return keep_rows(docs, find_exact_duplicates(docs))
 
 
-def suspect_row_keys(digests: DataFrame, false_suspect_rate: float, rows_per_task: int) -> DataFrame:
+def suspect_row_keys(
+    digests: DataFrame, false_suspect_rate: float, rows_per_task: int
+) -> DataFrame:
     """Run the exchange. Gives the row key, as ``suspect``, of each row that may have a copy."""
     row_count = max(1, digests.count())
     width = min(60, max(1, math.ceil(math.log2(row_count / false_suspect_rate))))
@@ -88,11 +90,7 @@ def suspect_row_keys(digests: DataFrame, false_suspect_rate: float, rows_per_tas
     )
     send = partial(_send, owner_range=owner_range, max_rows=rows_per_task)
     # Stored, so that a reply meets the very message it answers even if a task has to run again.
-    outbox = materialize(
-        map_batches(
-            fingerprints, send, "sender long, owner long, code binary, row_keys binary, slots binary"
-        )
-    )
+    outbox = materialize(map_batches(fingerprints, send, _MESSAGE))
     replies = materialize(
         outbox.select("sender", "owner", "code")
         .groupBy("owner")

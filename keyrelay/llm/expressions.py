@@ -12,5 +12,5 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def elements(array: Column, start: Column, count: Column) -> Column:
-    """``count`` elements from index ``start``. In a lambda, ``slice`` would copy the whole array."""
+    """``count`` elements from index ``start``, where ``slice`` would copy the whole array."""
     return F.transform(F.array_repeat(start, count), lambda first, step: array[first + step])

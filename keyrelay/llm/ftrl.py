@@ -18,7 +18,7 @@ _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
 @dataclass(frozen=True)
 class Ftrl:
-    """A weight's step is ``alpha / (beta + its gradients' norm)``; ``l1`` and ``l2`` penalise it."""
+    """Steps of ``alpha / (beta + norm of past gradients)``, with ``l1`` and ``l2`` penalties."""
 
     alpha: float = 1.0
     beta: float = 0.05

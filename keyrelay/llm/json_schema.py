@@ -11,7 +11,16 @@ from keyrelay.llm.expressions import let
 Schema = Mapping | bool
 
 # Keywords that describe a value without constraining it.
-_ANNOTATIONS = {"$comment", "$id", "$schema", "default", "description", "examples", "format", "title"}
+_ANNOTATIONS = {
+    "$comment",
+    "$id",
+    "$schema",
+    "default",
+    "description",
+    "examples",
+    "format",
+    "title",
+}
 
 # How JSON text of each type begins.
 _OPENINGS = {
@@ -53,7 +62,9 @@ def _checks(value: Column, schema: Schema, path: str) -> Iterator[Column]:
             for name in rule:
                 yield _broken_unless(F.map_contains_key(members, name), f"{path}.{name}: required")
         elif keyword == "additionalProperties":
-            others = F.map_filter(members, lambda name, _: ~name.isin(*schema.get("properties", ())))
+            others = F.map_filter(
+                members, lambda name, _: ~name.isin(*schema.get("properties", ()))
+            )
             yield _each(F.map_values(others), rule, f"{path}.*")
         elif keyword == "items":
             yield _each(items, rule, f"{path}[]")

@@ -133,12 +133,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, that have a language with a probability of ``min_score`` or more.
 
-    A model without languages has no grounds to doubt a text, and rejects only those without letters.
+    A model without languages has no grounds to doubt a text, and rejects only those without
+    letters.
     """
     if not model.languages:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     prediction = _prediction(docs, model)
-    return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+    return docs.where(
+        (prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score)
+    )
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
@@ -181,7 +184,9 @@ def _inverse_document_frequencies(rows: DataFrame, ngrams: NGrams) -> np.ndarray
 def _vectors(sample: DataFrame, ngrams: NGrams, idf: np.ndarray) -> DataFrame:
     def vectorise(batches: Batches) -> Batches:
         for batch in batches:
-            features, values = zip(*(ngrams.tf_idf(text, idf) for text in batch["text"].to_pylist()))
+            features, values = zip(
+                *(ngrams.tf_idf(text, idf) for text in batch["text"].to_pylist())
+            )
             yield (
                 batch.select(["label", "draw"])
                 .append_column("features", pa.array([own.astype(np.int32) for own in features]))

@@ -1,9 +1,9 @@
 """Find license notices anywhere in long texts.
 
-A notice is a tiny share of its document, so whole-document similarity cannot find it. Instead a text
-is covered with half-overlapping windows of word shingles, and each window's MinHash bands are looked
-up among those of the templates' passages. A retrieved template is then verified by counting, word
-for word, how many of its shingles the document contains.
+A notice is a tiny share of its document, so whole-document similarity cannot find it. Instead a
+text is covered with half-overlapping windows of word shingles, and each window's MinHash bands are
+looked up among those of the templates' passages. A retrieved template is then verified by counting,
+word for word, how many of its shingles the document contains.
 """
 
 import math
@@ -76,7 +76,7 @@ def scan_licenses(
 
 
 def bands_needed(similarity: float, rows: int, miss_probability: float) -> int:
-    """The fewest bands of ``rows`` for which ``(1 - similarity ** rows) ** bands`` is that small."""
+    """The fewest bands for which ``(1 - similarity ** rows) ** bands`` is that small."""
     return math.ceil(math.log(miss_probability) / math.log1p(-(similarity**rows)))
 
 
@@ -86,11 +86,15 @@ class BandIndex:
     Windows start every ``size`` shingles, so any passage lies wholly in one of them.
     """
 
-    def __init__(self, passages: np.ndarray, owners: list[int], intact: int, miss_probability: float):
+    def __init__(
+        self, passages: np.ndarray, owners: list[int], intact: int, miss_probability: float
+    ):
         self.size = size = passages.shape[1]
         rows = _ROWS_BY_PASSAGE_SIZE[size]
         bands = bands_needed(intact / (3 * size - intact), rows, miss_probability)
-        self._multipliers = np.random.default_rng(0).integers(1 << 32, size=(bands, rows), dtype=np.uint32) | 1
+        # Each odd multiplier permutes the 32-bit shingle hashes.
+        draw = np.random.default_rng(0)
+        self._multipliers = draw.integers(1 << 32, size=(bands, rows), dtype=np.uint32) | 1
         self._owners: dict[int, set[int]] = defaultdict(set)
         for multipliers in self._multipliers:
             keys = _band_keys([(passages * multiplier).min(axis=1) for multiplier in multipliers])
@@ -164,7 +168,8 @@ class Scanner:
         return [_without_rivals(found) for found in matches]
 
     def _verify(self, document: Words, pattern: _Pattern) -> Match | None:
-        places = np.flatnonzero(np.isin(shingle_hashes(document.hashes, pattern.width), pattern.hashes))
+        hashes = shingle_hashes(document.hashes, pattern.width)
+        places = np.flatnonzero(np.isin(hashes, pattern.hashes))
         spelled = {document.spell(place, pattern.width): place for place in reversed(places)}
         firsts = [place for shingle, place in spelled.items() if shingle in pattern.shingles]
         containment = len(firsts) / len(pattern.shingles)

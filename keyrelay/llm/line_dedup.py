@@ -1,9 +1,9 @@
 """Remove passages that repeat across a corpus, found as content-defined chunks of lines.
 
 A rolling hash over the last few line hashes decides whether a chunk ends after a line. The decision
-does not depend on the line's number, so a passage is cut alike wherever it is pasted. Only hashes of
-chunks are counted over the corpus; the chunks whose hash repeats are then compared byte for byte.
-Everything here is built-in Spark SQL.
+does not depend on the line's number, so a passage is cut alike wherever it is pasted. Only hashes
+of chunks are counted over the corpus; the chunks whose hash repeats are then compared byte for
+byte. Everything here is built-in Spark SQL.
 """
 
 from dataclasses import dataclass
@@ -21,10 +21,10 @@ from keyrelay.sources.storage import materialize
 class Chunking:
     """How lines are grouped.
 
-    The hash of the last ``window`` lines marks one line in ``one_in``. A chunk ends at a mark unless
-    the mark before it, or either end of the text, is fewer than ``min_lines`` away, so a removed passage
-    leaves no single lines behind. A stretch without an end is cut every ``max_lines``. A chunk can
-    be removed only if at least ``min_lines`` of its lines are not blank.
+    The hash of the last ``window`` lines marks one line in ``one_in``. A chunk ends at a mark
+    unless the mark before it, or either end of the text, is fewer than ``min_lines`` away, so a
+    removed passage leaves no single lines behind. A stretch without an end is cut every
+    ``max_lines``. A chunk can be removed only if at least ``min_lines`` of its lines are not blank.
     """
 
     window: int = 2
@@ -73,7 +73,7 @@ def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The multi-line chunks: their row's ``identity``, ``first_line``, ``n_lines`` and ``chunk``."""
+    """Multi-line chunks: their row's ``identity``, ``first_line``, ``n_lines`` and ``chunk``."""
     lines = F.col("lines")
 
     def chunk(span: Column) -> Column:
@@ -115,9 +115,8 @@ def _spans(lines: Column, chunking: Chunking) -> Column:
         )
 
     def between(cuts: Column) -> Column:
-        return F.flatten(
-            F.transform(cuts, lambda end, at: bounded(F.coalesce(F.get(cuts, at - 1), F.lit(0)), end))
-        )
+        starts = F.array_prepend(F.slice(cuts, 1, F.size(cuts) - 1), 0)
+        return F.flatten(F.zip_with(starts, cuts, bounded))
 
     return let(let(F.transform(lines, lambda line: F.xxhash64(line)), ends), between)
 

@@ -76,7 +76,7 @@ def pack_documents(
 
     # Sorted, so that a task that has to run again makes the same sequences.
     ordered = texts(docs).sortWithinPartitions("doc_id", "text")
-    return map_texts(ordered, work, ", ".join([*(f"{name} long" for name in _PLACES), "ids binary"]))
+    return map_texts(ordered, work, _PLACED_PIECE)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:

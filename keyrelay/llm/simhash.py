@@ -69,7 +69,9 @@ def find_near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Exactly one row of each group of ``find_near_duplicates``, with all its columns unchanged."""
     return keep_rows(docs, find_near_duplicates(docs, shingle_words, max_distance))
 

@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 import keyrelay
 
 Batches = Iterator[pa.RecordBatch]
+Work = Callable[[Batches], Batches]
 
 # Tasks work on this much text at once, or on one document if that is longer.
 SLICE_BYTES = 4 << 20
@@ -24,17 +26,21 @@ def ship_library(spark: SparkSession) -> None:
         context.addFile(str(package), recursive=True)
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, work: Work, schema: str | pa.Schema) -> DataFrame:
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work, schema if isinstance(schema, str) else from_arrow_schema(schema))
 
 
-def map_texts(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_texts(rows: DataFrame, work: Work, schema: str | pa.Schema) -> DataFrame:
     """Give ``work`` each partition in slices of bounded ``text``, invalid UTF-8 as U+FFFD."""
-    return map_batches(rows, lambda batches: work(map(_valid, slices(batches, _text_bytes))), schema)
+    return map_batches(
+        rows, lambda batches: work(map(_valid, slices(batches, _text_bytes))), schema
+    )
 
 
-def slices(batches: Iterable[pa.RecordBatch], measure: Callable[[pa.RecordBatch], pa.Array]) -> Batches:
+def slices(
+    batches: Iterable[pa.RecordBatch], measure: Callable[[pa.RecordBatch], pa.Array]
+) -> Batches:
     """Cut batches whenever the sizes that ``measure`` gives their rows add up to SLICE_BYTES."""
     for batch in batches:
         sizes = measure(batch).fill_null(0).to_numpy().astype(np.int64)
@@ -69,6 +75,8 @@ def _valid(batch: pa.RecordBatch) -> pa.RecordBatch:
     try:
         batch["text"].validate(full=True)
     except pa.ArrowInvalid:
-        texts = [text.decode(errors="replace") for text in batch["text"].cast(pa.binary()).to_pylist()]
+        texts = [
+            text.decode(errors="replace") for text in batch["text"].cast(pa.binary()).to_pylist()
+        ]
         return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts))
     return batch

@@ -43,9 +43,9 @@ class Segment(NamedTuple):
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode every text, append ``end_id`` and write the ids in ascending ``doc_id`` order.
 
-    ``path`` must be new, on a shared file system that pyarrow can open. A null or empty text is just
-    the end id. Every row is written: null ids come last, and rows that share an id are ordered by a
-    hash of their text. No rows give an empty corpus.
+    ``path`` must be new, on a shared file system that pyarrow can open. A null or empty text is
+    just the end id. Every row is written: null ids come last, and rows that share an id are ordered
+    by a hash of their text. No rows give an empty corpus.
     """
     spark = docs.sparkSession
     if Folder(spark, path).names():

@@ -26,7 +26,8 @@ _CACHED_WORDS = 1_000_000
 _LONGEST_CACHED_WORD = 64
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
-_PROBE = "It's  a Test,\n\n isn't\tit?\nYes: 1234 naïve ΟΔΟΣ e\u0301.\r\n'll end.\nNow \u00a0 日本!! "
+# A text on which word-wise encoding goes wrong if a tokenizer is not suited to it.
+_PROBE = "It's  a Test,\n\n isn't\tit?\nYes: 12 naïve ΟΔΟΣ e\u0301.\r\n'll end.\nNow \u00a0 日本!! "
 
 _SPACE, _STOP, _LETTER, _LATIN_TAIL, _WIDE_SPACE_LEAD = 1, 2, 4, 8, 16
 _BYTES_BY_CLASS = {
@@ -81,7 +82,7 @@ class Encoder:
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` end to end, each followed by any ``end_id``, and their offsets."""
+        """The ids of ``texts`` end to end, each followed by any ``end_id``, and their offsets."""
         if self.splits_at_words:
             ids, offsets = self._encode_by_word(texts)
         else:
@@ -101,7 +102,9 @@ class Encoder:
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
         encoded = list(map(self._known.__getitem__, words.dictionary.to_numpy(False)))
-        ids, word_offsets = ids_and_offsets(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, word_offsets = ids_and_offsets(
+            pa.array(encoded, pa.large_binary()).take(words.indices)
+        )
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
 
     def _encode_word(self, word: str) -> bytes:
@@ -126,7 +129,9 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     line end.
     """
     classes = np.frombuffer(data.tobytes().translate(_CLASSES), np.uint8)
-    is_space, is_stop, is_letter, is_tail, is_lead = (classes & flag != 0 for flag in _BYTES_BY_CLASS)
+    is_space, is_stop, is_letter, is_tail, is_lead = (
+        classes & flag != 0 for flag in _BYTES_BY_CLASS
+    )
     ends_space, ends_letter = is_space.copy(), is_letter.copy()
     ends_space[1:] |= is_lead[:-1] & (data[1:] >= 0x80)
     ends_letter[1:] |= (data[:-1] == 0xC3) & is_tail[1:]

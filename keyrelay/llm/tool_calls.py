@@ -50,13 +50,14 @@ def format_conversations(
     numbered = ordered.scan(position=running_count(F.isnotnull("json")))
     part = F.floor((F.col("position") - 1) / max_messages).alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
+    transcript = F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}"))
     return (
         numbered.grouped(part)
         .agg(
             F.count("json").alias("n_messages"),
             F.sum("n_calls").alias("n_calls"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
-            F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
+            transcript.alias("json"),
         )
         .select("conversation.conv_id", "part", "n_messages", "n_calls", "problems", "json")
     )
@@ -104,7 +105,8 @@ def _linked_results(calls: DataFrame, tool_use: DataFrame) -> DataFrame:
     # The narrow side is hashed. Each link has at most one row a side, so no key can be hot.
     linked = asked.hint("shuffle_hash").join(answers, _LINK, "full")
     is_orphan = F.isnull("step")
-    place = F.when(is_orphan, F.col("result").dropFields("json")).otherwise(F.struct(*_MESSAGE_ORDER))
+    own_place = F.col("result").dropFields("json")
+    place = F.when(is_orphan, own_place).otherwise(F.struct(*_MESSAGE_ORDER))
     return linked.select(
         "link_key.conversation",
         *(place[name].alias(name) for name in _MESSAGE_ORDER),
@@ -184,7 +186,8 @@ def _topological_sort(calls: Column) -> Column:
             ready = F.filter(sort["waiting"], lambda call: ~is_blocked(call))
             return state(F.concat(sort["placed"], ready), F.filter(sort["waiting"], is_blocked))
 
-        return F.when(F.size(sort["waiting"]) == 0, sort).otherwise(let(sort["waiting"]["id"], split))
+        is_done = F.size(sort["waiting"]) == 0
+        return F.when(is_done, sort).otherwise(let(sort["waiting"]["id"], split))
 
     return F.aggregate(calls, state(F.slice(calls, 1, 0), calls), place_ready)
 
@@ -197,7 +200,9 @@ def _unknown_dependencies(calls: DataFrame) -> DataFrame:
     first_turns = calls.groupBy("link_key").agg(F.min(F.struct("turn")).alias("first"))
     place = ["conversation", *_MESSAGE_ORDER, "step"]
     needs = calls.select(*place, F.explode("call.depends_on").alias("needed"))
-    found = lookup(needs.withColumn("link_key", _link_key("needed")), first_turns, ["link_key"], place)
+    found = lookup(
+        needs.withColumn("link_key", _link_key("needed")), first_turns, ["link_key"], place
+    )
     unknown = found.where(F.isnull("first") | (F.col("first") > F.struct("turn")))
     return unknown.selectExpr(*place, "true AS is_note", "array('unknown_dependency') AS problems")
 

@@ -28,7 +28,9 @@ class Words:
 
     def spell(self, first: int, count: int) -> bytes:
         """A key that is equal for two runs of words exactly if their folded words are."""
-        codes = fold(self._text[self.starts[first] : self.ends[first + count - 1]], _WORD_CATEGORIES)
+        codes = fold(
+            self._text[self.starts[first] : self.ends[first + count - 1]], _WORD_CATEGORIES
+        )
         in_word = codes != SPACE
         return codes[in_word | np.append(False, in_word[:-1])].tobytes()
 

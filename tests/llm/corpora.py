@@ -12,9 +12,9 @@ Corpus = list[tuple[int | None, str | None]]
 
 # Names that the operators use inside or return, given to the input as columns of another type.
 CLASHING = (
-    *("identity", "row_key", "kept", "keep_id", "fingerprint", "ids", "id", "row", "first", "count"),
-    *("score", "lang_pred", "label", "lines", "removed", "matches", "start", "tie", "a.b"),
-)
+    "identity row_key kept keep_id fingerprint ids id row first count"
+    " score lang_pred label lines removed matches start tie suspect a.b"
+).split()
 
 
 def prose(seed: int, words: int) -> str:
@@ -28,7 +28,8 @@ def odd_corpus() -> Corpus:
     return [
         *[(1, None), (2, ""), (3, " \t\n"), (4, "one"), (5, "one"), (6, "o ne"), (7, "on\ne")],
         *[(8, prose(1, 300))] * 3,
-        *[(9, prose(2, 40)), (9, prose(3, 40)), (None, prose(2, 40)), (None, None), (-5, "Two WORDS")],
+        *[(9, prose(2, 40)), (9, prose(3, 40)), (None, prose(2, 40)), (None, None)],
+        (-5, "Two WORDS"),
         (10, "ÉCOLE école İstanbul ΟΔΟΣ é 😀 日本語  x\x00y\x1cz\r\n\r\n  end "),
         (11, "It's 12345 <|endoftext|> a<|startoftext|>b !!! 'll .'s"),
         (2**62, long_text),
@@ -36,7 +37,9 @@ def odd_corpus() -> Corpus:
 
 
 def documents(spark: SparkSession, corpus: Corpus, partitions: int = 3) -> DataFrame:
-    rows = frame(spark, [{"doc_id": i, "text": text} for i, text in corpus], "doc_id long, text string")
+    rows = frame(
+        spark, [{"doc_id": i, "text": text} for i, text in corpus], "doc_id long, text string"
+    )
     return with_clashing_columns(rows.repartition(partitions))
 
 

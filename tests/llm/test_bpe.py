@@ -56,7 +56,9 @@ def test_joins_are_repaired_wherever_they_fall(tokenizer):
     for text in [*tricky_texts(1500), "ab" * 200, " " * 100 + "x"]:
         cuts = sorted({0, len(text), *draw.choices(range(len(text) + 1), k=6)})
         pieces = [text[start:end] for start, end in zip(cuts, cuts[1:])]
-        joined = join_encodings([(part.encode(), encoder.encode_one(part)) for part in pieces], encoder)
+        joined = join_encodings(
+            [(part.encode(), encoder.encode_one(part)) for part in pieces], encoder
+        )
         assert np.frombuffer(joined, ID_TYPE).tolist() == plain_ids(encoder.tokenizer, text), pieces
 
 
@@ -73,7 +75,9 @@ def test_sample_corpus_with_one_shuffle_of_its_texts(spark, sample, corpus, caps
     for doc_id, text in corpus:
         ids = plain_ids(library, text)
         texts = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
-        expected.append((doc_id, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts)))
+        expected.append(
+            (doc_id, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts))
+        )
     result = queries.encoded_texts(spark, sample.path)
     assert sorted(result.collect()) == sorted(expected)
     result.explain()
@@ -93,9 +97,12 @@ def test_odd_rows_and_a_hot_passage(spark, odd, tokenizer, as_if_large):
 
 
 def test_decoding_skips_unknown_ids_and_keeps_nulls(spark, tokenizer):
-    rows = frame(spark, [{"ids": None}, {"ids": []}, {"ids": [-1, 0, None, 10**6]}], "ids array<int>")
+    rows = frame(
+        spark, [{"ids": None}, {"ids": []}, {"ids": [-1, 0, None, 10**6]}], "ids array<int>"
+    )
     assert [row.decoded for row in decode_documents(rows, tokenizer).collect()] == [None, "", "!"]
 
 
 def test_empty_corpus(spark, tokenizer):
-    assert decode_documents(encode_documents(documents(spark, []), tokenizer), tokenizer).collect() == []
+    encoded = encode_documents(documents(spark, []), tokenizer)
+    assert decode_documents(encoded, tokenizer).collect() == []

@@ -35,7 +35,8 @@ def brute_force(corpus: Corpus) -> list[dict]:
 
 @given(st.lists(st.integers(0, 2**60) | st.integers(0, 20)))
 def test_golomb_codes_round_trip(values):
-    assert golomb.decode(golomb.encode(np.array(sorted(values), np.int64))).tolist() == sorted(values)
+    code = golomb.encode(np.array(sorted(values), np.int64))
+    assert golomb.decode(code).tolist() == sorted(values)
 
 
 def test_golomb_codes_are_close_to_the_entropy():
@@ -46,7 +47,8 @@ def test_golomb_codes_are_close_to_the_entropy():
 def test_exchange_suspects_every_copy_and_little_else(spark):
     text = F.least("id", F.lit(20_000)).cast("string")
     digests = spark.range(0, 30_000, 1, 5).select(
-        F.struct(F.col("id").alias("row_key")).alias("identity"), F.sha2(text, 256).alias("text_sha256")
+        F.struct(F.col("id").alias("row_key")).alias("identity"),
+        F.sha2(text, 256).alias("text_sha256"),
     )
     suspects = {row.suspect for row in suspect_row_keys(digests, 0.001, 1000).collect()}
     assert suspects >= set(range(20_000, 30_000)) and len(suspects) < 10_060
@@ -71,7 +73,16 @@ def test_colliding_fingerprints_are_told_apart_by_their_bytes(spark):
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark, as_if_large):
-    corpus = [(1, "a"), (2, "a "), (2, "a "), (2, "b"), (None, "c"), (None, "c"), (3, None), (4, "")]
+    corpus = [
+        (1, "a"),
+        (2, "a "),
+        (2, "a "),
+        (2, "b"),
+        (None, "c"),
+        (None, "c"),
+        (3, None),
+        (4, ""),
+    ]
     kept = [(2, "a "), (2, "b"), (None, "c"), (3, None)]
     assert_same_rows(drop_exact_duplicates(documents(spark, corpus)), documents(spark, kept))
 

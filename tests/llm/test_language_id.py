@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from keyrelay.llm import language_id, queries
 from keyrelay.llm.ftrl import Ftrl, fit_temperature, log_softmax
-from keyrelay.llm.language_id import NGrams, identify_languages, keep_identified, train_language_model
+from keyrelay.llm.language_id import (
+    NGrams,
+    identify_languages,
+    keep_identified,
+    train_language_model,
+)
 from tests.llm.corpora import documents
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -27,18 +32,24 @@ def model(docs):
 
 
 def labelled(spark, pairs):
-    return frame(spark, [{"text": text, "lang": lang} for text, lang in pairs], "text string, lang string")
+    return frame(
+        spark, [{"text": text, "lang": lang} for text, lang in pairs], "text string, lang string"
+    )
 
 
 def test_held_out_accuracy_and_calibration(spark, sample, docs):
-    rows = rows_of(queries.predicted_languages(spark, sample.path).join(docs, "doc_id").where("held_out"))
+    rows = rows_of(
+        queries.predicted_languages(spark, sample.path).join(docs, "doc_id").where("held_out")
+    )
     accuracy = fmean(row["lang_pred"] == row["lang"] for row in rows)
     assert len(rows) == docs.where(HELD_OUT).count()
     assert accuracy >= 0.99 and abs(fmean(row["score"] for row in rows) - accuracy) < 0.04
 
 
 def test_held_out_rows_teach_nothing(docs, model):
-    spoilt = docs.withColumns({name: F.expr(f"if({HELD_OUT}, 'xx', {name})") for name in ("lang", "text")})
+    spoilt = docs.withColumns(
+        {name: F.expr(f"if({HELD_OUT}, 'xx', {name})") for name in ("lang", "text")}
+    )
     other = queries.corpus_language_model(spoilt)
     assert other.languages == model.languages
     assert np.array_equal(other.weights, model.weights) and np.array_equal(other.idf, model.idf)
@@ -68,7 +79,9 @@ def test_long_texts_are_counted_whole(monkeypatch, corpus):
 
 
 def test_the_end_of_a_text_counts_as_much_as_its_start(sample, model):
-    by_language = {row["lang"]: row["text"] for row in sample.rows("documents") if row["n_chars"] > 8000}
+    by_language = {
+        row["lang"]: row["text"] for row in sample.rows("documents") if row["n_chars"] > 8000
+    }
     assert model.predict(by_language["de"][:600] + by_language["es"])[0] == "es"
 
 
@@ -86,7 +99,14 @@ def test_odd_rows(spark, odd, model):
 
 
 def test_a_few_odd_examples_are_enough_and_ties_go_to_the_first_language(spark):
-    examples = [("aaa ab", "a"), ("aaa ab", "a"), ("zzz yz", "z"), (None, "n"), ("x", None), ("", "z")]
+    examples = [
+        ("aaa ab", "a"),
+        ("aaa ab", "a"),
+        ("zzz yz", "z"),
+        (None, "n"),
+        ("x", None),
+        ("", "z"),
+    ]
     small = train_language_model(labelled(spark, examples))
     assert small.languages == ("a", "z")
     assert [small.predict(text)[0] for text in ("aa", "zz")] == ["a", "z"]
@@ -96,7 +116,8 @@ def test_a_few_odd_examples_are_enough_and_ties_go_to_the_first_language(spark):
 
 
 def test_nothing_to_learn_from(spark):
-    empty, docs = train_language_model(labelled(spark, [])), documents(spark, [(1, "word"), (2, "42")])
+    empty = train_language_model(labelled(spark, []))
+    docs = documents(spark, [(1, "word"), (2, "42")])
     assert {row.lang_pred for row in identify_languages(docs, empty).collect()} == {"und"}
     assert [row.doc_id for row in keep_identified(docs, empty).collect()] == [1]
     assert identify_languages(documents(spark, []), empty).collect() == []

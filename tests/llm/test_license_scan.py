@@ -46,7 +46,9 @@ def test_retrieval_misses_nothing_that_exact_containment_accepts():
         planted = draw.choice(templates).text.split()
         for _ in range(draw.randrange(2 + len(planted) // 15)):
             planted[draw.randrange(len(planted))] = draw.choice(["changed", "", "two words"])
-        texts.append(" ".join([prose(10_000 + number, number % 50), *planted, prose(9999, number % 3)]))
+        texts.append(
+            " ".join([prose(10_000 + number, number % 50), *planted, prose(9999, number % 3)])
+        )
     hits = 0
     for text, matches in zip(texts, Scanner(templates, 5, 0.8, 1e-6).scan(texts), strict=True):
         shares = {template.license_id: containment(template.text, text) for template in templates}

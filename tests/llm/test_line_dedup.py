@@ -58,9 +58,17 @@ def test_sample_corpus_without_python(spark, sample, corpus, capsys):
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(3, 5, min_lines=3, max_lines=4)])
 def test_odd_rows_and_a_hot_passage(spark, odd, as_if_large, chunking):
     draw, footer = random.Random(0), "\n".join(prose(n, 3) for n in range(20))
-    corpus = odd + [(20, "same\n" * 200), (21, "\n" * 50), (22, footer), (22, footer), (None, footer)]
+    corpus = odd + [
+        (20, "same\n" * 200),
+        (21, "\n" * 50),
+        (22, footer),
+        (22, footer),
+        (None, footer),
+    ]
     for doc_id in range(30, 70):
-        corpus.append((doc_id, "\n".join([*draw.choices(["a", "b", "a\r", " ", ""], k=12), footer])))
+        corpus.append(
+            (doc_id, "\n".join([*draw.choices(["a", "b", "a\r", " ", ""], k=12), footer]))
+        )
     result = remove_repeated_chunks(documents(spark, corpus), chunking)
     assert_same_rows(result, brute_force(corpus, chunking))
 

@@ -63,7 +63,8 @@ def test_pieces_are_cut_only_where_no_fill_is_close(lengths, max_slack, expected
 
 
 def test_sample_corpus(spark, sample, corpus, definition):
-    ids, pieces = dict(encoded(corpus, definition)), rows_of(queries.packed_pieces(spark, sample.path))
+    ids = dict(encoded(corpus, definition))
+    pieces = rows_of(queries.packed_pieces(spark, sample.path))
     covered = defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
         own, start = ids[piece["doc_id"]], covered[piece["doc_id"]]
@@ -85,7 +86,11 @@ def test_odd_rows_keep_every_token_and_pad_only_where_needed(spark, odd, definit
         for piece in pieces
         for place in enumerate(np.frombuffer(piece["ids"], ID_TYPE).tolist(), piece["start"])
     )
-    wanted = ((doc_id, *place) for doc_id, ids in encoded(odd, definition) for place in enumerate(ids.tolist()))
+    wanted = (
+        (doc_id, *place)
+        for doc_id, ids in encoded(odd, definition)
+        for place in enumerate(ids.tolist())
+    )
     assert found == Counter(wanted) and max(sequence_lengths(pieces)) == 512
 
     joined = defaultdict(bytes)

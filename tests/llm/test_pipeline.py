@@ -25,7 +25,11 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample, tmp_path):
         "exact_dedup": {10**6: longest["text"].replace("\n", "")},
         "simhash_near_dedup": {10**6 + 1: longest["text"] + " more"},
     }
-    rows += [{**longest, "doc_id": i, "text": text} for own in planted.values() for i, text in own.items()]
+    rows += [
+        {**longest, "doc_id": i, "text": text}
+        for own in planted.values()
+        for i, text in own.items()
+    ]
     tables = write_documents(tmp_path, [*rows, rows[0]])
 
     docs = with_clashing_columns(read_documents(spark, tables))

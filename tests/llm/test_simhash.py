@@ -62,19 +62,26 @@ def test_odd_rows_and_a_drifting_text(spark, odd, as_if_large):
     assert_same_rows(found, brute_force(corpus))
 
 
-@pytest.mark.parametrize(("distance", "segments", "max_bucket"), [(3, 2, 2048), (3, 2, 60), (6, 3, 2048)])
+@pytest.mark.parametrize(
+    ("distance", "segments", "max_bucket"), [(3, 2, 2048), (3, 2, 60), (6, 3, 2048)]
+)
 def test_search_finds_exactly_the_near_pairs(spark, distance, segments, max_bucket):
     draw, values = random.Random(distance), set()
     for centre, bits in ((0, 64), (2**64 - 1, 64), (draw.getrandbits(64), 32)):
         for _ in range(150):
-            values.add(centre ^ sum(1 << bit for bit in draw.sample(range(bits), draw.randrange(5))))
+            values.add(
+                centre ^ sum(1 << bit for bit in draw.sample(range(bits), draw.randrange(5)))
+            )
     expected = {
         frozenset(map(signed, pair))
         for pair in combinations(values, 2)
         if (pair[0] ^ pair[1]).bit_count() <= distance
     }
-    distinct = frame(spark, [{"fingerprint": signed(value)} for value in values], "fingerprint long")
-    assert set(map(frozenset, near_pairs(distinct, distance, segments, max_bucket).collect())) == expected
+    distinct = frame(
+        spark, [{"fingerprint": signed(value)} for value in values], "fingerprint long"
+    )
+    pairs = near_pairs(distinct, distance, segments, max_bucket)
+    assert set(map(frozenset, pairs.collect())) == expected
 
 
 def test_components_of_links_scattered_over_tasks(spark, as_if_large):
@@ -89,7 +96,14 @@ def test_components_of_links_scattered_over_tasks(spark, as_if_large):
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     text, other = prose(1, 3000), prose(2, 50)
-    corpus = [(7, text), (3, text + " more"), (None, text.upper()), (5, other), (5, other), (6, None)]
+    corpus = [
+        (7, text),
+        (3, text + " more"),
+        (None, text.upper()),
+        (5, other),
+        (5, other),
+        (6, None),
+    ]
     kept = [(3, text + " more"), (5, other), (6, None)]
     assert_same_rows(drop_near_duplicates(documents(spark, corpus)), documents(spark, kept))
 

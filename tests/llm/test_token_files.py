@@ -20,7 +20,9 @@ def definition() -> str:
 
 
 def stored_ids(library: Tokenizer, text: str | None) -> bytes:
-    return np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], ID_TYPE).tobytes()
+    return np.array(
+        [*library.encode(text or "", add_special_tokens=False).ids, 2], ID_TYPE
+    ).tobytes()
 
 
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300) | st.just(0)))
@@ -56,15 +58,21 @@ def test_odd_rows_and_random_access(spark, odd, definition, tmp_path):
     (tmp_path / "a corpus/tokens/0000000000-lost.dac").write_bytes(b"DAC1 cut short")
 
     stored = rows_of(token_files.read_token_files(spark, path).orderBy("start"))
-    assert [row["doc_id"] for row in stored] == sorted((doc_id for doc_id, _ in odd), key=nulls_last)
+    assert [row["doc_id"] for row in stored] == sorted(
+        (doc_id for doc_id, _ in odd), key=nulls_last
+    )
     assert_same_rows(
         [{"doc_id": row["doc_id"], "ids": row["ids"]} for row in stored],
         [{"doc_id": doc_id, "ids": stored_ids(library, text)} for doc_id, text in odd],
     )
     tokens = np.frombuffer(b"".join(row["ids"] for row in stored), ID_TYPE)
     inside = [*range(0, len(tokens), 997), 0, len(tokens) - 1]
-    asked = frame(spark, [{"position": at} for at in [*inside, -1, len(tokens), None]], "position long")
-    assert sorted(token_files.tokens_at(asked, path).collect()) == sorted((at, tokens[at]) for at in inside)
+    asked = frame(
+        spark, [{"position": at} for at in [*inside, -1, len(tokens), None]], "position long"
+    )
+    assert sorted(token_files.tokens_at(asked, path).collect()) == sorted(
+        (at, tokens[at]) for at in inside
+    )
 
 
 def test_empty_corpus_is_written_and_never_overwritten(spark, definition, tmp_path):

@@ -12,7 +12,10 @@ from keyrelay.sources.tables import table_path
 from tests.llm.corpora import with_clashing_columns
 from tests.support import frame, rows_of
 
-MESSAGES = f"conv_id long, turn long, role string, text string, tool_calls {TOOL_CALLS}, tool_call_id string"
+MESSAGES = (
+    "conv_id long, turn long, role string, text string,"
+    f" tool_calls {TOOL_CALLS}, tool_call_id string"
+)
 TOOLS = {"add": {"type": "object", "properties": {"a": {"type": "integer"}}, "required": ["a"]}}
 
 
@@ -64,12 +67,20 @@ def test_each_problem_is_named_and_nothing_is_dropped(spark):
         ([asks(0, call("a", arguments='{"a":1} and more')), answers(1, "a")], ["invalid_json"]),
         ([asks(0, call("a", arguments=None)), answers(1, "a")], ["invalid_json"]),
         ([asks(0, call("a", arguments='{"a":"1"}')), answers(1, "a")], ["add.a: type"]),
-        ([asks(0, call("a", "b"), call("b", "a")), answers(1, "a"), answers(2, "b")], ["dependency_cycle"]),
-        ([asks(0, call("a", "b")), asks(2, call("b")), answers(1, "a"), answers(3, "b")], ["unknown_dependency"]),
+        (
+            [asks(0, call("a", "b"), call("b", "a")), answers(1, "a"), answers(2, "b")],
+            ["dependency_cycle"],
+        ),
+        (
+            [asks(0, call("a", "b")), asks(2, call("b")), answers(1, "a"), answers(3, "b")],
+            ["unknown_dependency"],
+        ),
         ([asks(0, call("a")), asks(2, call("b", "a")), answers(1, "a"), answers(3, "b")], []),
         ([asks(None, call(None), None), answers(None, None, None), {}], []),
     ]
-    log = [{**message, "conv_id": n or None} for n, (case, _) in enumerate(cases) for message in case]
+    log = [
+        {**message, "conv_id": n or None} for n, (case, _) in enumerate(cases) for message in case
+    ]
     found = [(row["n_messages"], row["problems"]) for row in formatted(spark, log)]
     assert found == [(len(case), problems) for case, problems in cases]
 
@@ -79,7 +90,10 @@ def test_a_hot_conversation_that_reuses_ids_is_linked_and_split(spark, as_if_lar
     for turn in range(0, 60, 2):
         ids = draw.sample("abcdef", 6)
         calls = [call(own, *draw.sample(ids[:at], min(at, 2))) for at, own in enumerate(ids)]
-        log += [asks(turn, *draw.sample(calls, 6)), *(answers(turn + 1, own, f"{turn}") for own in ids)]
+        log += [
+            asks(turn, *draw.sample(calls, 6)),
+            *(answers(turn + 1, own, f"{turn}") for own in ids),
+        ]
     parts = formatted(spark, draw.sample(log, len(log)), max_messages=50)
     assert [(part["n_messages"], part["problems"]) for part in parts] == [(50, [])] * 4 + [(10, [])]
 
@@ -89,13 +103,17 @@ def test_a_hot_conversation_that_reuses_ids_is_linked_and_split(spark, as_if_lar
         order = [made["id"] for made in request["tool_calls"]]
         for rank, made in enumerate(request["tool_calls"]):
             assert set(made.get("depends_on", [])) <= set(order[:rank])
-        assert [(r["tool_call_id"], r["content"]) for r in results] == [(i, f"{2 * number}") for i in order]
+        assert [(r["tool_call_id"], r["content"]) for r in results] == [
+            (i, f"{2 * number}") for i in order
+        ]
 
 
 def test_conversations_without_tool_columns(spark, sample):
     turns = spark.read.parquet(table_path(sample.path, "conversations"))
     parts = rows_of(format_conversations(turns, {}).orderBy("conv_id", "part"))
-    in_order = sample.sql("SELECT DISTINCT conv_id, turn, role, text FROM conversations ORDER BY ALL")
+    in_order = sample.sql(
+        "SELECT DISTINCT conv_id, turn, role, text FROM conversations ORDER BY ALL"
+    )
     assert transcript(parts) == [{"content": row["text"], "role": row["role"]} for row in in_order]
 
 
@@ -114,7 +132,10 @@ def test_schema_keywords(spark):
             "n": {"type": ["integer", "null"], "minimum": 1, "exclusiveMaximum": 5},
             "s": {"minLength": 2, "maxLength": 3, "pattern": "^a"},
             "e": {"anyOf": [{"enum": [1, "x"]}, {"const": {"k": True}}]},
-            "l": {"maxItems": 2, "items": {"required": ["k"], "additionalProperties": {"type": "boolean"}}},
+            "l": {
+                "maxItems": 2,
+                "items": {"required": ["k"], "additionalProperties": {"type": "boolean"}},
+            },
         },
     }
     expected = {

@@ -15,15 +15,21 @@ from tests.support import assert_same_rows, frame
 
 def vector_table(spark, rows):
     records = [{"vec_id": vec_id, "vector": vector, "shard": "x"} for vec_id, vector in rows]
-    return with_clashing_columns(frame(spark, records, "vec_id long, vector array<long>, shard string"))
+    return with_clashing_columns(
+        frame(spark, records, "vec_id long, vector array<long>, shard string")
+    )
 
 
 def brute_force(vectors: dict[int, list[int]], k: int) -> list[dict]:
     rows = []
     for query_id, query in vectors.items():
-        scores = {i: sum(a * b for a, b in zip(query, v)) for i, v in vectors.items() if i != query_id}
+        scores = {
+            i: sum(a * b for a, b in zip(query, v)) for i, v in vectors.items() if i != query_id
+        }
         for rank, vec_id in enumerate(sorted(scores, key=lambda i: (-scores[i], i))[:k], 1):
-            rows.append({"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": scores[vec_id]})
+            rows.append(
+                {"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": scores[vec_id]}
+            )
     return rows
 
 
@@ -31,7 +37,9 @@ def brute_force(vectors: dict[int, list[int]], k: int) -> list[dict]:
 def test_lists_give_the_best_with_ties_to_the_first(spread):
     draw = np.random.default_rng(spread)
     for size in (1, 2, 5, 6, 200):
-        vectors, weights = (draw.integers(-spread, spread + 1, (n, 5)).astype(float) for n in (size, 30))
+        vectors, weights = (
+            draw.integers(-spread, spread + 1, (n, 5)).astype(float) for n in (size, 30)
+        )
         for query, winners, scores in zip(weights, *SortedLists(vectors).top_k(weights, 5)):
             assert sorted(winners) == sorted(np.argsort(-(vectors @ query), kind="stable")[:5])
             assert (scores == vectors[winners] @ query).all()
@@ -54,7 +62,9 @@ def test_sample_embeddings_match_their_sql(spark, sample):
 @pytest.mark.parametrize(("spread", "k"), [(2, 4), (10**4, 100), (10**9, 4)])
 def test_odd_rows_over_many_blocks(spark, spread, k):
     draw = random.Random(spread)
-    vectors = {i: [draw.randint(-spread, spread) for _ in range(draw.randrange(5))] for i in range(-5, 40)}
+    vectors = {
+        i: [draw.randint(-spread, spread) for _ in range(draw.randrange(5))] for i in range(-5, 40)
+    }
     vectors |= dict.fromkeys(range(40, 60), [1, 1, 1])
     unusable = [(None, [1]), (70, None), (71, [1, None]), (40, [1, 1, 1]), (41, [0, 9])]
     table = vector_table(spark, [*vectors.items(), *unusable])
