@@ -1,7 +1,7 @@
 """Rewrite standard JSON that is beyond Spark's parser as JSON that is not.
 
-The parser refuses repeated names, very long names and numbers, and deep nesting, even in fields that
-nobody reads, and it turns an unpaired surrogate into a question mark.
+The parser refuses repeated names, very long names and numbers, and deep nesting, even in fields
+that nobody reads, and it turns an unpaired surrogate into a question mark.
 """
 
 import json
@@ -16,7 +16,7 @@ _SURROGATE = re.compile("[\ud800-\udfff]")
 
 
 def pruned(text: str, names: Collection[str]) -> str | None:
-    """The text with only the last member of each of ``names``; ``None`` if it is not standard JSON."""
+    """The text with only the last member of each of ``names``; ``None`` if it is not JSON."""
 
     def refuse(constant: str):
         raise ValueError(constant)

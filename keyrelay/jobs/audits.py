@@ -44,7 +44,7 @@ def schema_usage(spark: SparkSession, tables: str) -> DataFrame:
 def reconcile_translator_output(
     spark: SparkSession, tables: str, *, command_format: CommandFormat = CommandFormat(escape=False)
 ) -> DataFrame:
-    """Find a running translator's lost and surplus commands, and the keys it left in another state."""
+    """Find a translator's lost and surplus commands, and the keys it left in another state."""
     return reconciliation.reconcile(*_translator_logs(spark, tables), command_format)
 
 

@@ -84,7 +84,8 @@ def upgrade_wire_log(
 ) -> DataFrame:
     """Write ``wire_records`` under the newest schema, so that the older ones can be retired.
 
-    Every record keeps its position, time, key and headers, and its value if that cannot be upgraded.
+    Every record keeps its position, time, key and headers, and its value if that cannot be
+    upgraded.
     """
     output = output or fresh_dir(spark, "upgrade_wire_log")
     versions = writer_schemas(read_table(spark, tables, "schema_versions"), subject)

@@ -1,4 +1,4 @@
-"""The stamping jobs under one fixed clock and identity, so that two runs can be compared exactly."""
+"""The stamping jobs under one fixed clock and identity, so that runs can be compared exactly."""
 
 from datetime import datetime, timezone
 

@@ -31,7 +31,9 @@ def match_in_order(
     """
 
     def events(rows: DataFrame, event: int, at: Column, name: str) -> DataFrame:
-        return rows.select("key", at.alias("at"), F.lit(event).alias("event"), F.col("record").alias(name))
+        return rows.select(
+            "key", at.alias("at"), F.lit(event).alias("event"), F.col("record").alias(name)
+        )
 
     timeline = (
         events(requests, _OPENS, F.col("time"), "record")
@@ -85,7 +87,9 @@ def _with_value_before(steps: DataFrame, longest: int, block: int) -> DataFrame:
     else:
         blocks = materialize(blocks)
         low, high = (F.aggregate("steps", F.lit(end), clamp) for end in (-_UNBOUNDED, _UNBOUNDED))
-        whole = blocks.select("key", F.col("block").alias("n"), low.alias("low"), high.alias("high"))
+        whole = blocks.select(
+            "key", F.col("block").alias("n"), low.alias("low"), high.alias("high")
+        )
         entering = _with_value_before(whole, math.ceil(longest / block), block)
         blocks = blocks.join(entering.selectExpr("key", "n AS block", "before"), ["key", "block"])
 

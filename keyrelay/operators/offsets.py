@@ -40,7 +40,10 @@ def even_cuts(log: DataFrame, slices: int, start: Offsets) -> list[Offsets]:
     ranges = offset_ranges(past(log, start))
 
     def cut(share: int) -> Offsets:
-        ends = {key: low + ((high - low + 1) * share - 1) // slices for key, (low, high) in ranges.items()}
+        ends = {
+            partition: low + ((high - low + 1) * share - 1) // slices
+            for partition, (low, high) in ranges.items()
+        }
         return {**start, **ends}
 
     return [start, *(cut(share) for share in range(1, slices + 1) if ranges)]

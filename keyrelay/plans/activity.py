@@ -127,7 +127,8 @@ def unusual_bursts(log: DataFrame, span: timedelta, min_edits: int, max_chance:
     variance = (F.sum(edits**2).over(habit) - edits**2) / other_spans - usual**2
     # One imagined edit keeps the rate of an editor with a short or empty history above zero.
     rate = usual + 1 / other_spans
-    surprise = (edits * F.log(edits / rate) - (edits - rate)) / F.greatest(variance / rate, F.lit(1))
+    dispersion = F.greatest(variance / rate, F.lit(1))
+    surprise = (edits * F.log(edits / rate) - (edits - rate)) / dispersion
     chance = F.when(edits > rate, spans * F.exp(-surprise))
     judged = counts.withColumns({"usual": usual, "chance": chance})
     return judged.where((edits >= min_edits) & (F.col("chance") <= max_chance))

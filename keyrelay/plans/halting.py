@@ -20,7 +20,9 @@ def screened(decoded: DataFrame, rule: TranslationRule = ALARM_RULE) -> DataFram
     keeps its bytes.
     """
     reason = _blocking_reason(rule)
-    evidence = (F.when(reason.isNotNull(), F.col(name)).alias(name) for name in ("raw_key", "raw_value"))
+    evidence = (
+        F.when(reason.isNotNull(), F.col(name)).alias(name) for name in ("raw_key", "raw_value")
+    )
     is_change = rule.is_change().alias("is_change")
     return decoded.select(*POSITION, *rule.change_columns(), is_change, reason, *evidence)
 

@@ -85,7 +85,9 @@ def inherited_state(log: DataFrame, backup: DataFrame, cut: Offsets) -> DataFram
     ``learned_from`` is 'log' where a start before the cut names the channel, and else 'backup'.
     """
     starts = with_slice(select_changes(log).where("NOT is_stop"), [cut])
-    from_log = starts.select(*STATE_KEY, "log_offset", "channel", F.lit("log").alias("learned_from"))
+    from_log = starts.select(
+        *STATE_KEY, "log_offset", "channel", F.lit("log").alias("learned_from")
+    )
     from_backup = state_from_backup(backup).withColumn("learned_from", F.lit("backup"))
     # A backup entry has no offset, and within a struct a null is least.
     return latest(from_log.unionByName(from_backup), STATE_KEY, "log_offset", "learned_from")

@@ -39,7 +39,8 @@ def read_datums(
     """
     reader = Reader.of(values, start)
     rows, ids = np.arange(len(values)), schema_ids.fill_null(-1).to_numpy()
-    datums = reader.by_choice(ids, schemas.items(), rows, partial(reader.read, target=target), target)
+    read = partial(reader.read, target=target)
+    datums = reader.by_choice(ids, schemas.items(), rows, read, target)
     return datums.take(pa.array(rows, mask=reader.invalid))
 
 
@@ -61,7 +62,8 @@ class Reader:
     def read(self, schema: AvroType, rows: np.ndarray, target: pa.DataType) -> pa.Array:
         match schema.kind if len(rows) else "null":
             case "union":
-                branches, read = self.indexes(rows, len(schema.members)), partial(self.read, target=target)
+                branches = self.indexes(rows, len(schema.members))
+                read = partial(self.read, target=target)
                 return self.by_choice(branches, enumerate(schema.members), rows, read, target)
             case "record":
                 return self._records(schema, rows, target)
@@ -185,7 +187,7 @@ class Reader:
         return np.concatenate(starts)
 
     def _leap(self, schema: AvroType, row: int, count: int) -> np.ndarray:
-        """Pass many items of one row: try an item at every byte at once, then follow the true ones."""
+        """Pass many items of a row: try one at every byte at once, then follow the true ones."""
         first, end = self.cursors[row], self._ends[row]
         tried = np.arange(min(end - first, _LEAP_BYTES))
         trial = Reader(self._data, first + tried, np.full(len(tried), end))

@@ -12,6 +12,8 @@ from keyrelay.sources.avro_schema import AvroType, default_datum
 
 _BYTES = pa.large_binary()
 _NOTHING = pa.scalar(b"", _BYTES)
+# An empty union holds nothing, so a field that is rewritten as one is only passed over.
+_DROPPED = AvroType("union")
 _FLOATS = {"float": "<f4", "double": "<f8"}
 # The other types as which a written type may be read.
 _PROMOTIONS = {
@@ -24,23 +26,29 @@ _PROMOTIONS = {
 
 
 def rewrite_datums(
-    values: pa.Array, start: int, schema_ids: pa.Array, schemas: Mapping[int, AvroType], target: AvroType
+    values: pa.Array,
+    start: int,
+    schema_ids: pa.Array,
+    schemas: Mapping[int, AvroType],
+    target: AvroType,
 ) -> pa.StructArray:
     """For each value as ``read_datums`` takes it, whether it ``is_readable`` and its new ``datum``.
 
-    The datum is null if ``target`` cannot hold the value. A list that is not empty becomes one block.
+    The datum is null if ``target`` cannot hold the value. A list becomes at most one block.
     """
     reader = _Rewriter.of(values, start)
     rows, ids = np.arange(len(values)), schema_ids.fill_null(-1).to_numpy()
-    datums = reader.by_choice(ids, schemas.items(), rows, partial(reader.rewrite, target=target), _BYTES)
+    rewrite = partial(reader.rewrite, target=target)
+    datums = reader.by_choice(ids, schemas.items(), rows, rewrite, _BYTES).cast(pa.binary())
     is_readable = pa.array(np.isin(ids, list(schemas)) & ~reader.invalid)
-    return pa.StructArray.from_arrays([is_readable, datums.cast(pa.binary())], ["is_readable", "datum"])
+    return pa.StructArray.from_arrays([is_readable, datums], ["is_readable", "datum"])
 
 
 class _Rewriter(Reader):
     def rewrite(self, schema: AvroType, rows: np.ndarray, target: AvroType) -> pa.Array:
         if schema.kind == "union":
-            branches, rewrite = self.indexes(rows, len(schema.members)), partial(self.rewrite, target=target)
+            branches = self.indexes(rows, len(schema.members))
+            rewrite = partial(self.rewrite, target=target)
             return self.by_choice(branches, enumerate(schema.members), rows, rewrite, _BYTES)
         choices = target.members if target.kind == "union" else [target]
         fitting = [choice for choice in choices if _matches(schema, choice)]
@@ -55,11 +63,11 @@ class _Rewriter(Reader):
         match schema.kind:
             case "record":
                 written = {
-                    name: self.rewrite(member, rows, target.fields.get(name, AvroType("union")))
+                    name: self.rewrite(member, rows, target.fields.get(name, _DROPPED))
                     for name, member in schema.fields.items()
                 }
                 fields = (
-                    written[name] if name in written else pa.scalar(default_datum(target, name), _BYTES)
+                    written.get(name, pa.scalar(default_datum(target, name), _BYTES))
                     for name in target.fields
                 )
                 return _joined(pa.repeat(_NOTHING, len(rows)), *fields)
@@ -77,18 +85,21 @@ class _Rewriter(Reader):
                 data = (self.texts(*data) if is_text else self.stretches(*data)).cast(_BYTES)
                 return _joined(_varints(pc.binary_length(data)), data)
             case "enum":
-                fallback = target.defaults.get("symbol")
-                symbols = pa.array([s if s in target.symbols else fallback for s in schema.symbols], pa.string())
-                codes = _varints(range(len(target.symbols))).take(pc.index_in(symbols, pa.array(target.symbols)))
-                return codes.take(self.indexes(rows, len(schema.symbols)))
+                codes = dict(zip(target.symbols, _varints(range(len(target.symbols))).to_pylist()))
+                fallback = codes.get(target.defaults.get("symbol"))
+                recoded = pa.array([codes.get(name, fallback) for name in schema.symbols], _BYTES)
+                return recoded.take(self.indexes(rows, len(schema.symbols)))
             case "int" | "long":
                 numbers = self.varints(rows, schema.kind)
-                return _floats(numbers, target.kind) if target.kind in _FLOATS else _varints(numbers)
+                if target.kind in _FLOATS:
+                    return _floats(numbers, target.kind)
+                return _varints(numbers)
         starts = self.cursors[rows]
         self.read(schema, rows, SKIP)
         data = self.stretches(starts, self.cursors[rows])
         if schema.kind == target.kind:
             return data
+        # Only a float that becomes a double is left. Invalid rows have no bytes.
         singles = b"".join(single.ljust(4) for single in data.to_pylist())
         return _floats(np.frombuffer(singles, "<f4"), target.kind)
 

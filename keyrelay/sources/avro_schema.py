@@ -67,7 +67,9 @@ def is_flat(schema: AvroType, outer: tuple[AvroType, ...] = ()) -> bool:
     """True if a value is read in a bounded number of steps: no array, map or recursion is in it."""
     if schema.item is not None or schema in outer:
         return False
-    return all(is_flat(part, (*outer, schema)) for part in (*schema.members, *schema.fields.values()))
+    return all(
+        is_flat(part, (*outer, schema)) for part in (*schema.members, *schema.fields.values())
+    )
 
 
 def default_datum(record: AvroType, name: str) -> bytes | None:

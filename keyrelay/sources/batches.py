@@ -113,7 +113,7 @@ class VersionedTable:
 
 
 class KeyedTable:
-    """A table with one row per key that takes upserts and deletes, at a cost that follows the batch.
+    """One row per key, with upserts and deletes at a cost that follows the batch.
 
     A batch writes only the rows that it changes, sorted by a hash of the ``lookup`` columns, which
     default to the keys. It reads only the pages that can hold its own. Every ``fan_in`` batches are

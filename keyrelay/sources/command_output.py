@@ -20,8 +20,8 @@ CommandSink = Callable[[int, DataFrame], None]
 class CommandOutput(BatchLog):
     """Command records with string keys and values, where a stop's value is null.
 
-    A key's commands are ordered by batch and then by the position of their cause. ``extra`` declares
-    further columns to store.
+    A key's commands are ordered by batch and then by the position of their cause. ``extra``
+    declares further columns to store.
     """
 
     def __init__(self, spark: SparkSession, path: str, *extra: str):
@@ -67,7 +67,9 @@ class OrderedCommandOutput(CommandOutput):
         if first := self.next_batch():
             stored = self.read().groupBy("command_key").agg(F.max("key_position").alias("stored"))
             numbered = lookup(numbered, stored, ["command_key"], POSITION, sample_from=like)
-            numbered = numbered.withColumn("key_position", F.expr("key_position + zeroifnull(stored)"))
+            numbered = numbered.withColumn(
+                "key_position", F.expr("key_position + zeroifnull(stored)")
+            )
         if first or per_key.split:
             # A hot key may now lie in many tasks. As ranges, they write its files in order.
             numbered = numbered.repartitionByRange("command_key", "key_position")

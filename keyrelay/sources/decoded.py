@@ -19,7 +19,7 @@ def is_decoded() -> Column:
 
 
 def undecodable(decoded: DataFrame) -> DataFrame:
-    """The records that could not be decoded, as they were read, with their status as the ``reason``."""
+    """The undecodable records as they were read, with their status as the ``reason``."""
     bad = decoded.where(~is_decoded())
     return bad.withColumnRenamed("status", "reason").drop("alarm", "registration")
 

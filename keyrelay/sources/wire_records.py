@@ -82,7 +82,9 @@ def upgrade_wire(raw: DataFrame, versions: list[WriterSchema]) -> DataFrame:
     upgraded = F.when(F.col("status") == "upgraded", avro.frame(target_id, F.col("_new.datum")))
     return (
         raw.withColumn("_new", rewrite(schema_id, "raw_value"))
-        .withColumn("status", _status(F.col("_new.is_readable"), outcome.otherwise("upgraded"), versions))
+        .withColumn(
+            "status", _status(F.col("_new.is_readable"), outcome.otherwise("upgraded"), versions)
+        )
         .withColumn("raw_value", F.coalesce(upgraded, "raw_value"))
         .drop("_new")
     )

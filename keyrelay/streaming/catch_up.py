@@ -13,7 +13,9 @@ from keyrelay.streaming.replay import DEFAULT_SLICES, feed, sliced
 from keyrelay.streaming.runner import cached, start_stream
 from keyrelay.streaming.translator import Translator, TranslatorOptions
 
-_QUARANTINE = "log_partition int, log_offset bigint, raw_key binary, raw_value binary, reason string"
+_QUARANTINE = (
+    "log_partition int, log_offset bigint, raw_key binary, raw_value binary, reason string"
+)
 
 
 class CatchUpService:
@@ -66,5 +68,8 @@ class CatchUpService:
         raw = raw.select(*POSITION, "raw_key", "raw_value")
         with sliced(raw, f"{self._state}/positions", batches) as log:
             feed(start_stream(log.stream(), step, f"{self._state}/checkpoint"), log, save=False)
-        settings = {"schema_ids": [version.schema_id for version in versions], "quarantine": quarantine}
+        settings = {
+            "schema_ids": [version.schema_id for version in versions],
+            "quarantine": quarantine,
+        }
         self._finished_runs.publish(run_no, settings)

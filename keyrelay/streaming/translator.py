@@ -38,7 +38,9 @@ class TranslatorOptions:
     def __post_init__(self):
         # Batches follow offsets, so no other order could hold from one batch to the next.
         if (self.rule.partition, self.rule.order) != (ALARM_RULE.partition, ALARM_RULE.order):
-            raise ValueError("a stream's rule must partition by log_partition and order by log_offset")
+            raise ValueError(
+                "a stream's rule must partition by log_partition and order by log_offset"
+            )
 
 
 class ChannelMemory:
@@ -55,9 +57,11 @@ class ChannelMemory:
         self._table = KeyedTable(spark, path, schema, STATE_KEY)
 
     def seed(self, state: DataFrame) -> None:
-        """Start from a ``state`` as ``translate_from_state`` takes it. Only the first seed counts."""
+        """Start from a ``state`` as ``translate_from_state`` takes it. Only the first counts."""
         entry = F.struct("log_offset", "channel", "learned_from")
-        self._table.merge(self._SEED_BATCH, state.withColumns({"entry": entry, "entry_before": entry}))
+        self._table.merge(
+            self._SEED_BATCH, state.withColumns({"entry": entry, "entry_before": entry})
+        )
 
     def translate(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Save the state after a batch, and return the batch's commands.
@@ -86,7 +90,8 @@ class ChannelMemory:
         known = self._table.merged_in(batch_id).where("entry_before IS NOT NULL")
         state = known.select(*STATE_KEY, "entry_before.*")
         source = F.when(F.col("is_stop"), F.coalesce("learned_from", in_stream))
-        return translate_from_state(changes, state, "learned_from").withColumn("learned_from", source)
+        commands = translate_from_state(changes, state, "learned_from")
+        return commands.withColumn("learned_from", source)
 
 
 class Translator:
@@ -128,4 +133,6 @@ class Translator:
 
     def send(self, commands: DataFrame, batch_id: int, *keep: str) -> None:
         options = self.options
-        self._sink(batch_id, command_records(commands, options.command_format, options.provenance, keep))
+        self._sink(
+            batch_id, command_records(commands, options.command_format, options.provenance, keep)
+        )

@@ -164,8 +164,13 @@ class _Draw(random.Random):
         written = []
         for command in models.commands([records[place] for place in sorted(records)]):
             caused_at = records[command["log_partition"], command["log_offset"]]["log_time"]
-            for delay in self.choices([-1, 0, 0, 0.0015, 300, 3600, 3601], k=self.choice([0, 1, 1, 2])):
-                sent = {"log_offset": len(written), "log_time": caused_at + timedelta(seconds=delay)}
+            for delay in self.choices(
+                [-1, 0, 0, 0.0015, 300, 3600, 3601], k=self.choice([0, 1, 1, 2])
+            ):
+                sent = {
+                    "log_offset": len(written),
+                    "log_time": caused_at + timedelta(seconds=delay),
+                }
                 written += [{**command, **sent}] * self.choice([1, 1, 2])
         return written
 

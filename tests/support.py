@@ -58,7 +58,9 @@ def rows_scanned(collected: DataFrame) -> int:
     """How many rows the file scans of a result that has just been collected had to decode."""
     leaves = collected._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
     scans = (leaves.apply(index) for index in range(leaves.size()))
-    return sum(s.longMetric("numOutputRows").value() for s in scans if "Scan parquet" in s.nodeName())
+    return sum(
+        s.longMetric("numOutputRows").value() for s in scans if "Scan parquet" in s.nodeName()
+    )
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:

@@ -154,7 +154,9 @@ def test_each_kind_of_spoilt_avro_has_its_status(spark):
 )
 def test_avro_values_are_checked_even_where_they_are_skipped(spark, field, valid, invalid):
     versions = [WriterSchema(1, 1, json.dumps(record_type("Alarm", unread=field)))]
-    rows = decoded(spark, decode_wire, [framed(1, bytes.fromhex(d)) for d in valid + invalid], versions)
+    rows = decoded(
+        spark, decode_wire, [framed(1, bytes.fromhex(d)) for d in valid + invalid], versions
+    )
     assert [row["status"] for row in rows] == ["ok"] * len(valid) + ["bad_body"] * len(invalid)
 
 
@@ -163,9 +165,19 @@ def test_very_long_avro_lists(spark):
     datum = avro_model.write(SCHEMA, {"location": places})
     of_nulls = record_type("Alarm", location={"type": "array", "items": "null"})
     versions = [WriterSchema(n, n, json.dumps(spec)) for n, spec in ((1, SCHEMA), (2, of_nulls))]
-    values = [framed(1, datum), framed(1, datum[:-9]), framed(2, b"\x90\x4e\x00"), framed(2, b"\x00")]
+    values = [
+        framed(1, datum),
+        framed(1, datum[:-9]),
+        framed(2, b"\x90\x4e\x00"),
+        framed(2, b"\x00"),
+    ]
     rows = decoded(spark, decode_wire, values, versions)
-    assert [models.fields(row["registration"])["location"] for row in rows] == [places, None, [None] * 5000, []]
+    assert [models.fields(row["registration"])["location"] for row in rows] == [
+        places,
+        None,
+        [None] * 5000,
+        [],
+    ]
 
 
 def test_upgrading_promotes_reorders_and_fills_in(spark):
@@ -173,13 +185,25 @@ def test_upgrading_promotes_reorders_and_fills_in(spark):
         return {"type": "enum", "name": "Level", "symbols": symbols}
 
     tags = {"type": "map", "values": "int"}
-    old = record_type("A", n="int", gain="float", gone="string", level=level("x", "y"), tags=tags, raw="bytes")
+    old = record_type(
+        "A", n="int", gain="float", gone="string", level=level("x", "y"), tags=tags, raw="bytes"
+    )
     new = record_type(
-        "A", raw="string", tags={**tags, "values": "long"}, level=level("z", "x"), gain="double", n=["null", "float"], added=OPTIONAL_TEXT
+        "A",
+        raw="string",
+        tags={**tags, "values": "long"},
+        level=level("z", "x"),
+        gain="double",
+        n=["null", "float"],
+        added=OPTIONAL_TEXT,
     )
     versions = [WriterSchema(n, n, json.dumps(spec)) for n, spec in ((1, old), (2, new))]
-    datums = [f"04 0000803f 0267 {symbol} 0106026102 02026204 00 02ff 99" for symbol in ("00", "02")]
-    rows = decoded(spark, upgrade_wire, [framed(1, bytes.fromhex(datum)) for datum in datums], versions)
+    datums = [
+        f"04 0000803f 0267 {symbol} 0106026102 02026204 00 02ff 99" for symbol in ("00", "02")
+    ]
+    rows = decoded(
+        spark, upgrade_wire, [framed(1, bytes.fromhex(datum)) for datum in datums], versions
+    )
     assert [row["status"] for row in rows] == ["upgraded", "unfit"]
     expected = "06efbfbd 04026102026204 00 02 000000000000f03f 0200000040 00"
     assert rows[0]["raw_value"] == framed(2, bytes.fromhex(expected))

@@ -169,7 +169,9 @@ def test_takeover_is_seeded_once_and_then_goes_on_by_itself(spark, tmp_path):
             consumer_commits=[{**commit, "next_offset": next_offset}],
         )
         commands = streams.take_over_stream(spark, tables, f"{tmp_path}/out", batches=1)
-    found = [(row.command_key.split('"')[-2], row.learned_from) for row in sorted(commands.collect())]
+    found = [
+        (row.command_key.split('"')[-2], row.learned_from) for row in sorted(commands.collect())
+    ]
     assert found == [
         *[("x", "log"), ("early", "backup")],
         *[("z", None), ("z", "stream"), ("y", "log"), ("early", "backup")],
@@ -179,7 +181,9 @@ def test_takeover_is_seeded_once_and_then_goes_on_by_itself(spark, tmp_path):
 def test_stamps_default_to_the_running_job(spark, tmp_path):
     tables, now = write_tables(tmp_path, registrations=story("a=x")), datetime.now(timezone.utc)
     identity = {"user": getpass.getuser(), "producer": "keyrelay", "host": socket.gethostname()}
-    [stored], [timed] = (rows_of(job(spark, tables)) for job in (stamp_commands, steps.stamp_processing_time))
+    [stored], [timed] = (
+        rows_of(job(spark, tables)) for job in (stamp_commands, steps.stamp_processing_time)
+    )
     assert stored["header_text"] == ";".join(map("=".join, identity.items()))
     assert all(abs(row["stamped_at"] - now) < timedelta(minutes=10) for row in (stored, timed))
     headers = steps.provenance_headers(spark, tables).select("header_name", "header_value")
@@ -188,7 +192,9 @@ def test_stamps_default_to_the_running_job(spark, tmp_path):
 
 def test_migrated_log_has_one_record_per_position(spark, awkward, tmp_path):
     rekeying.migrate_metadata_log(spark, awkward.path, str(tmp_path))
-    log = rows_of(spark.read.parquet(f"{tmp_path}/registrations").orderBy("log_partition", "log_offset"))
+    log = rows_of(
+        spark.read.parquet(f"{tmp_path}/registrations").orderBy("log_partition", "log_offset")
+    )
     sources = [(row["log_partition"], row["source_offset"]) for row in log]
     assert sources == sorted(sources) and len(set(sources)) < len(log)
     assert len({(row["log_partition"], row["log_offset"]) for row in log}) == len(log)

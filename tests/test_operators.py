@@ -151,13 +151,21 @@ def test_a_pause_of_exactly_the_gap_does_not_end_a_session(spark):
 def test_matching_a_hot_key_in_blocks_is_first_come_first_served(spark, split_keys):
     draw, within = random.Random(0), timedelta(seconds=4)
     requests, answers = (
-        [{"key": 1, "time": START + timedelta(seconds=draw.randrange(150)), "record": n} for n in range(200)]
+        [
+            {"key": 1, "time": START + timedelta(seconds=draw.randrange(150)), "record": n}
+            for n in range(200)
+        ]
         for _ in range(2)
     )
     free, expected = sorted((answer["time"], answer["record"]) for answer in answers), []
     for at, request in sorted((request["time"], request["record"]) for request in requests):
         taken = next((answer for answer in free if at <= answer[0] <= at + within), (None, None))
         free = [answer for answer in free if answer != taken]
-        expected.append({"time": at, "record": request, "answer_time": taken[0], "answer": taken[1]})
-    tables = (frame(spark, rows * 2, "key int, time timestamp, record int") for rows in (requests, answers))
+        expected.append(
+            {"time": at, "record": request, "answer_time": taken[0], "answer": taken[1]}
+        )
+    tables = (
+        frame(spark, rows * 2, "key int, time timestamp, record int")
+        for rows in (requests, answers)
+    )
     assert_same_rows(match_in_order(*tables, within, block=6), expected)

@@ -66,7 +66,9 @@ def test_compaction_reduces_before_it_shuffles(spark, sample, plan_of):
 @pytest.mark.parametrize(
     ("job", "texts"), [(records.decode_registrations, 1), (command_log.parse_commands, 2)]
 )
-def test_json_is_parsed_again_only_where_the_first_parse_is_in_doubt(spark, sample, plan_of, job, texts):
+def test_json_is_parsed_again_only_where_the_first_parse_is_in_doubt(
+    spark, sample, plan_of, job, texts
+):
     plan = plan_of(job(spark, sample.path), "formatted")
     assert plan.count("parseJson") == 2 * texts
     assert plan.count("prune(") == plan.count("prune(CASE WHEN") == texts

@@ -128,7 +128,9 @@ def test_archive_in_any_order(spark, awkward, logs, tmp_path, monkeypatch):
 def test_archive_opens_only_the_batches_that_overlap(spark, tmp_path, monkeypatch):
     archive, log, opened = RegistrationArchive(spark, str(tmp_path)), story("a=x " * 9), []
     read = archive.log.read
-    monkeypatch.setattr(archive.log, "read", lambda batches: opened.append(batches) or read(batches))
+    monkeypatch.setattr(
+        archive.log, "read", lambda batches: opened.append(batches) or read(batches)
+    )
     for batch_id, rows in enumerate((log[:3], log[3:6], log[6:], log[4:5])):
         archive.apply(log_frame(spark, rows), batch_id)
     assert opened == [[1]] and read().count() == 9
@@ -192,7 +194,9 @@ def test_a_late_record_joins_two_bursts(spark, tmp_path):
 
 def test_query_that_fails_after_writing_resumes_without_repeating(spark, tmp_path):
     log = story("a=x b=y a=z b=- c=- a=-")
-    source = SlicedLog(log_frame(spark, log), 2, str(tmp_path), ReadPositions(spark, f"{tmp_path}/read"))
+    source = SlicedLog(
+        log_frame(spark, log), 2, str(tmp_path), ReadPositions(spark, f"{tmp_path}/read")
+    )
     releases = source.releases()
     output = CommandOutput(spark, f"{tmp_path}/commands")
 
