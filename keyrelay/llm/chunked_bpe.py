@@ -10,7 +10,7 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -198,21 +198,24 @@ def join_encodings(parts: list[tuple[bytes, bytes]], encoder: Encoder) -> bytes:
         return encode(0, len(text))
     starts = np.flatnonzero(word_starts(np.frombuffer(text, np.uint8)))
     edges = np.concatenate([[0], starts, [len(text)]])
-    ids, join = bytearray(parts[0][1]), len(parts[0][0])
-    for part, part_ids in parts[1:]:
-        end, reach = join + len(part), _FIRST_REACH
-        while True:
-            low = edges[max(0, edges.searchsorted(join - reach, "right") - 1)]
-            high = min(end, edges[edges.searchsorted(min(end, join + reach))])
-            before, after = encode(low, join), encode(join, high)
+    # The ids are those of the text up to `done`.
+    ids, done = bytearray(parts[0][1]), len(parts[0][0])
+    bounds = pairwise(accumulate(len(part) for part, _ in parts))
+    for (join, end), (_, part_ids) in zip(bounds, parts[1:]):
+        reach = _FIRST_REACH
+        while done < end:
+            low = edges[max(0, edges.searchsorted(done - reach, "right") - 1)]
+            high = edges[edges.searchsorted(min(end, join + reach))]
+            if high > end:
+                # No word starts in the rest of this part, so the next join's window takes it in.
+                break
+            before, after = encode(low, done), encode(join, high)
             if ids.endswith(before) and part_ids.startswith(after):
                 ids[len(ids) - len(before) :] = encode(low, high) + part_ids[len(after) :]
-                break
-            if (low, high) == (0, end):
-                ids[:] = encode(0, end)
-                break
+                done = end
+            elif (low, high) == (0, end):
+                ids, done = bytearray(encode(0, end)), end
             reach *= 2
-        join = end
     return bytes(ids)
 
 

@@ -62,6 +62,27 @@ def test_joins_are_repaired_wherever_they_fall(tokenizer):
         assert np.frombuffer(joined, ID_TYPE).tolist() == plain_ids(encoder.tokenizer, text), pieces
 
 
+def test_repair_widens_past_wrong_ids_and_encodes_a_long_word_once(tokenizer, monkeypatch):
+    encoder, lengths = Encoder(tokenizer), []
+    encode_one = encoder.encode_one
+    monkeypatch.setattr(encoder, "encode_one", lambda t: lengths.append(len(t)) or encode_one(t))
+    word = "日本語" * 50
+    assert join_encodings(
+        [(word.encode(), encode_one(word))] * 200, encoder
+    ) == encode_one(word * 200)
+    assert sum(lengths) < 210 * len(word)
+
+    left, right = prose(1, 40), prose(2, 40)
+    spoilt = [(left.encode(), encode_one(left)), (right.encode(), encode_one("something else"))]
+    assert join_encodings(spoilt, encoder) == encode_one(left + right)
+
+
+def test_bytes_that_are_not_utf8_read_as_replacement_characters(spark, tokenizer):
+    docs = spark.range(1).selectExpr("id AS doc_id", "string(X'61FF62') AS text")
+    expected = plain_ids(Tokenizer.from_str(tokenizer), "a\ufffdb")
+    assert encode_documents(docs, tokenizer).collect() == [(0, expected)]
+
+
 def test_chunks_survive_a_shift_and_end_between_characters():
     chunker, text = Chunker(), (prose(0, 20_000) + "é日😀" * 5000).encode()
     chunks, shifted = chunker.chunks(text), chunker.chunks(b"a new beginning " + text)
