@@ -1,7 +1,9 @@
 """Run Python on Arrow batches of bounded size."""
 
+import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,12 @@ def ship_library(spark: SparkSession) -> None:
     """Let a local session's workers import this package. A cluster gets it by ``--py-files``."""
     context, package = spark.sparkContext, Path(keyrelay.__file__).resolve().parent
     is_local = context.master.partition("[")[0] == "local"
-    if is_local and not any(Path(added).name == package.name for added in context.listFiles):
-        context.addFile(str(package), recursive=True)
+    if is_local and not any(Path(added).stem == package.name for added in context.listFiles):
+        archive = f"{tempfile.mkdtemp(prefix='keyrelay-')}/{package.name}.zip"
+        with ZipFile(archive, "w", strict_timestamps=False) as files:
+            for source in package.rglob("*.py"):
+                files.write(source, source.relative_to(package.parent))
+        context.addPyFile(archive)
 
 
 def map_batches(rows: DataFrame, work: Work, schema: str | pa.Schema) -> DataFrame:

@@ -175,8 +175,8 @@ def _topological_sort(calls: Column) -> Column:
     Calls of earlier messages come first anyway. Calls that are ready together keep their order.
     """
 
-    def state(placed: Column, waiting: Column) -> Column:
-        return F.struct(placed.alias("placed"), waiting.alias("waiting"))
+    def state(placed: Column, waiting: Column, is_done: Column) -> Column:
+        return F.struct(placed.alias("placed"), waiting.alias("waiting"), is_done.alias("is_done"))
 
     def place_ready(sort: Column, _: Column) -> Column:
         def split(waiting_ids: Column) -> Column:
@@ -184,12 +184,12 @@ def _topological_sort(calls: Column) -> Column:
                 return F.arrays_overlap(call["depends_on"], waiting_ids).eqNullSafe(True)
 
             ready = F.filter(sort["waiting"], lambda call: ~is_blocked(call))
-            return state(F.concat(sort["placed"], ready), F.filter(sort["waiting"], is_blocked))
+            blocked = F.filter(sort["waiting"], is_blocked)
+            return state(F.concat(sort["placed"], ready), blocked, F.size(ready) == 0)
 
-        is_done = F.size(sort["waiting"]) == 0
-        return F.when(is_done, sort).otherwise(let(sort["waiting"]["id"], split))
+        return F.when(sort["is_done"], sort).otherwise(let(sort["waiting"]["id"], split))
 
-    return F.aggregate(calls, state(F.slice(calls, 1, 0), calls), place_ready)
+    return F.aggregate(calls, state(F.slice(calls, 1, 0), calls, F.lit(False)), place_ready)
 
 
 def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:

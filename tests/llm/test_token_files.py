@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from keyrelay.llm import dac, queries, token_files
+from keyrelay.llm.__main__ import main
 from keyrelay.llm.tokenizer import ID_TYPE, read_tokenizer
 from tests.llm.corpora import documents, nulls_last
 from tests.support import assert_same_rows, frame, rows_of
@@ -86,3 +87,11 @@ def test_a_file_that_is_cut_short_is_an_error(tmp_path):
     (tmp_path / "short.dac").write_bytes(b"DAC1")
     with pytest.raises(OSError, match="no whole segment"):
         token_files.open_segment((tmp_path / "short.dac").as_uri(), 0, 100)
+
+
+def test_writing_from_the_command_line(spark, tmp_path):
+    documents(spark, [(1, "a")]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["stored_tokens", f"--tables={tmp_path}", f"--output={tmp_path}/out"])
+    stored = token_files.read_token_files(spark, f"{tmp_path}/out/token_files")
+    report = spark.read.parquet(f"{tmp_path}/out/stored_tokens")
+    assert stored.drop("ids").collect() == report.drop("ids_crc32").collect() == [(1, 0, 2)]
