@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrelay.operators.skew import lookup
-from keyrelay.sources.storage import materialize
+from keyrelay.sources.storage import materialize, temporary_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,24 +16,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the lowest hash, which on average removes a fixed share of the nodes of any graph (Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020).
     """
-    merges = []
-    edges = materialize(edges)
-    while edge_count := edges.count():
-        leaders = materialize(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(leaders)
-        half_moved = materialize(_move_to_leader(edges, leaders, "left", "right", edge_count))
-        moved = _move_to_leader(half_moved, leaders, "right", "left", edge_count)
-        between = moved.where(F.col("left") != F.col("right"))
-        ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-        edges = materialize(between.select(*ends).distinct())
+    with temporary_tables(edges.sparkSession) as store:
+        merges, edges = [], store(edges)
+        while edge_count := edges.count():
+            leaders = store(_lowest_neighbours(edges, seed=len(merges)))
+            merges.append(leaders)
+            half_moved = store(_move_to_leader(edges, leaders, "left", "right", edge_count))
+            moved = _move_to_leader(half_moved, leaders, "right", "left", edge_count)
+            between = moved.where(F.col("left") != F.col("right"))
+            ends = F.least("left", "right"), F.greatest("left", "right")
+            edges = store(between.select(*ends).toDF("left", "right").distinct())
 
-    labels = (merges.pop() if merges else edges).toDF("node", "component")
-    for leaders in reversed(merges):
-        of_leader = materialize(labels).withColumnRenamed("node", "leader")
-        labels = lookup(leaders, of_leader, ["leader"], ["node"]).select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return labels
+        labels = (merges.pop() if merges else edges).toDF("node", "component")
+        for leaders in reversed(merges):
+            of_leader = store(labels).withColumnRenamed("node", "leader")
+            labels = lookup(leaders, of_leader, ["leader"], ["node"]).select(
+                "node", F.coalesce("component", "leader").alias("component")
+            )
+        return materialize(labels)
 
 
 def follow_to_end(links: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,3 +96,12 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that survives the loss of executors."""
     with scratch_dir(rows.sparkSession) as folder:
         return write_table(rows, f"{folder}/rows", *partition_by, **SCRATCH_OPTIONS)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for the passes of a loop, whose tables are removed when the block ends."""
+    with scratch_dir(spark) as folder:
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}", **SCRATCH_OPTIONS)
+        made = Folder(spark, folder)
+        made._fs.delete(made._path, True)
