@@ -300,10 +300,8 @@ def test_each_command_answers_at_most_one_cause(spark, dataset):
     commands = [{**causes[tuple(position(c).values())], **c} for c in models.commands(log, False)]
     expected = []
     for command in sorted(commands, key=lambda command: command["log_time"]):
-        asked_at, answers = command["log_time"], free[
-            command["command_key"],
-            command["command_value"],
-        ]
+        asked_at = command["log_time"]
+        answers = free[command["command_key"], command["command_value"]]
         fitting = (a for a in answers if asked_at <= a[0] <= asked_at + timedelta(hours=1))
         at, offset = min(fitting, default=(None, None))
         if at:
