@@ -5,4 +5,4 @@ combines them into the alarm logic, ``sources`` reads and writes, ``streaming``
 current, and ``jobs`` ties all of it to tables and output folders.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
