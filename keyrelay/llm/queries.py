@@ -23,6 +23,7 @@ from keyrelay.llm import (
     token_files,
     top_k,
 )
+from keyrelay.llm.tasks import limit_arrow_batches
 from keyrelay.llm.tokenizer import load_encoder, read_tokenizer
 from keyrelay.sources.storage import scratch_dir
 from keyrelay.sources.tables import table_path
@@ -32,6 +33,8 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The start of a job on the stored corpus: its rows, and a session that is set up for text."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(table_path(tables, "documents"))
 
 

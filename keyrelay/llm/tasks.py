@@ -19,6 +19,8 @@ Work = Callable[[Batches], Batches]
 # Tasks work on this much text at once, or on one document if that is longer.
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def ship_library(spark: SparkSession) -> None:
     """Let a local session's workers import this package. A cluster gets it by ``--py-files``."""
@@ -32,6 +34,16 @@ def ship_library(spark: SparkSession) -> None:
         context.addPyFile(archive)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send slice-sized batches to Python, unless the session has a limit of its own.
+
+    The JVM holds several copies of a batch outside its heap. Jobs call this; operators leave a
+    session's settings alone.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
+
+
 def map_batches(rows: DataFrame, work: Work, schema: str | pa.Schema) -> DataFrame:
     ship_library(rows.sparkSession)
     return rows.mapInArrow(work, schema if isinstance(schema, str) else from_arrow_schema(schema))

@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from keyrelay.llm.tasks import binary_array, bytes_and_offsets
@@ -22,8 +23,7 @@ from keyrelay.llm.tasks import binary_array, bytes_and_offsets
 # How ids are held in arrays and in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 64
+_CACHE_BYTES = 24 << 20
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 # A text on which word-wise encoding goes wrong if a tokenizer is not suited to it.
@@ -98,13 +98,8 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        encoded = list(map(self._known.__getitem__, words.dictionary.to_numpy(False)))
-        ids, word_offsets = ids_and_offsets(
-            pa.array(encoded, pa.large_binary()).take(words.indices)
-        )
+        encoded = self._known.ids_of(words.dictionary).cast(pa.large_binary())
+        ids, word_offsets = ids_and_offsets(encoded.take(words.indices))
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
 
     def _encode_word(self, word: str) -> bytes:
@@ -141,16 +136,25 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
-class _WordCache(dict):
-    """The ids of words, as bytes. ``encode`` is asked for those that are missing."""
+class _WordCache:
+    """The ids of the words used last, newest first, in a quarter of the room of a dict."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         self._encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word.decode())
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def ids_of(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._words, distinct)
+        known_at = places.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(distinct)), known_at)
+        new_ids = map(self._encode, distinct.take(new_at).cast(pa.string()).to_numpy(False))
+        found = self._ids.filter(places.is_valid()), pa.array(new_ids, pa.binary())
+        ids = pa.concat_arrays(found).take(np.concatenate([known_at, new_at]).argsort())
+
+        self._words = pa.concat_arrays([distinct, self._words.filter(places.is_null())])
+        self._ids = pa.concat_arrays([ids, self._ids.filter(places.is_null())])
+        fitting = len(self._words) * _CACHE_BYTES // (1 + self._words.nbytes + self._ids.nbytes)
+        self._words, self._ids = self._words[:fitting], self._ids[:fitting]
         return ids
 
 
