@@ -17,7 +17,7 @@ Batches = Iterator[pa.RecordBatch]
 Work = Callable[[Batches], Batches]
 
 # Tasks work on this much text at once, or on one document if that is longer.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -65,6 +65,8 @@ def slices(
         starts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // SLICE_BYTES, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+            # Arrow's allocator would otherwise hold on to what the work on the slice has freed.
+            pa.default_memory_pool().release_unused()
 
 
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,7 @@ from keyrelay.llm.tasks import binary_array, bytes_and_offsets
 # How ids are held in arrays and in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 24 << 20
+_CACHE_BYTES = 12 << 20
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 # A text on which word-wise encoding goes wrong if a tokenizer is not suited to it.
