@@ -142,9 +142,8 @@ def command_sink(
     log = read_table(spark, tables, "registrations")
     cuts = even_cuts(log, batches, sink.reached())
     if ends := cuts[1:]:
-        log = with_slice(log, cuts)
-        commands = translate(log, ALARM_RULE, "slice").where("slice >= 0")
-        starts = select_changes(log, ALARM_RULE, "slice").where("slice >= 0 AND NOT is_stop")
+        commands = with_slice(translate(log), cuts).where("slice >= 0")
+        starts = with_slice(select_changes(log), cuts).where("slice >= 0 AND NOT is_stop")
         sink.append_slices(command_records(commands, keep=["slice"]), ends, like=render(starts))
     return sink.read().select(*COMMAND_COLUMNS, "key_position")
 
