@@ -37,18 +37,22 @@ def sized_for_join(stored: DataFrame, payload_bytes: Column | int = 0) -> DataFr
     return F.broadcast(stored) if _is_small(stored, payload_bytes) else stored.hint("merge")
 
 
-def with_key_in(rows: DataFrame, key: str, stored: DataFrame) -> DataFrame:
-    """The wide ``rows`` whose ``key`` is in a stored table.
-
-    If that is too large to broadcast, a bitmap of fixed size still keeps most other rows out of the
-    shuffle, up to some hundred million keys.
+def with_key_in(
+    rows: DataFrame, key: str, stored: DataFrame, payload_bytes: Column | int = 0
+) -> DataFrame:
+    """The wide ``rows`` whose ``key`` is in a stored table, with that table's other columns.
+
+    A table that has other columns must list each key once. If it is too large to broadcast, a
+    bitmap of fixed size still keeps most other rows out of the shuffle, up to some hundred million
+    keys.
     """
-    if _is_small(stored):
-        return rows.join(F.broadcast(stored), key, "left_semi")
+    how = "left_semi" if stored.columns == [key] else "inner"
+    if _is_small(stored, payload_bytes):
+        return rows.join(F.broadcast(stored), key, how)
     likely = in_slots_of(
         rows.select("*", slot([key])), stored.select(slot([key])), sorted_by_slot=False
     )
-    return likely.drop(SLOT).join(stored.hint("merge"), key, "left_semi")
+    return likely.drop(SLOT).join(stored.hint("merge"), key, how)
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -1,9 +1,16 @@
 """Remove passages that repeat across a corpus, found as content-defined chunks of lines.
 
 A rolling hash over the last few line hashes decides whether a chunk ends after a line. The decision
-does not depend on the line's number, so a passage is cut alike wherever it is pasted. Only hashes
-of chunks are counted over the corpus; the chunks whose hash repeats are then compared byte for
-byte. Everything here is built-in Spark SQL.
+does not depend on the line's number, so a passage is cut alike wherever it is pasted. A chunk ends:
+
+- at a *mark*, where the hash is a multiple of a fixed number. Marks divide long passages.
+- at an *edge*, where the hash and the next one are not found in the same documents. Edges part a
+  passage from the text around it, even if it is too short to hold two marks (after Lu, Jin and Du,
+  "Frequency based chunking for data de-duplication", 2010). The line on an edge belongs to the
+  chunks on both sides.
+
+Only hashes are shuffled to find the edges, and text whose hashes occur once goes no further. The
+other chunks are compared byte for byte. Everything here is built-in Spark SQL.
 """
 
 from dataclasses import dataclass
@@ -16,14 +23,16 @@ from keyrelay.llm.expressions import elements, let
 from keyrelay.operators.skew import lookup
 from keyrelay.sources.storage import materialize
 
+_SPAN_BYTES = 32
+
 
 @dataclass(frozen=True)
 class Chunking:
     """How lines are grouped.
 
     The hash of the last ``window`` lines marks one line in ``one_in``. A chunk ends at a mark
-    unless the mark before it, or either end of the text, is fewer than ``min_lines`` away, so a
-    removed passage leaves no single lines behind. A stretch without an end is cut every
+    unless the mark before it, an edge or either end of the text is fewer than ``min_lines`` away,
+    so a removed passage leaves no single lines behind. A stretch without an end is cut every
     ``max_lines``. A chunk can be removed only if at least ``min_lines`` of its lines are not blank.
     """
 
@@ -45,8 +54,9 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     spans = F.array_sort(F.collect_set(F.struct("first_line", "n_lines")))
-    repeats = repeated_chunks(rows, chunking).groupBy("identity").agg(spans.alias("removed"))
-    removals = sized_for_join(materialize(repeats), F.size("removed") * 32)
+    per_row = repeated_chunks(rows, chunking).groupBy("identity").agg(spans.alias("spans"))
+    repeats = per_row.select("identity", _without_overlap(F.col("spans")).alias("removed"))
+    removals = sized_for_join(materialize(repeats), F.size("removed") * _SPAN_BYTES)
 
     removed = F.coalesce("removed", F.array())
     lines_removed = F.aggregate(removed, F.lit(0), lambda total, span: total + span["n_lines"])
@@ -60,37 +70,86 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
 def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The rows of ``line_chunks`` whose ``chunk`` has an earlier occurrence."""
-    chunks = line_chunks(docs, chunking).withColumn("chunk_hash", _chunk_hash())
-    counts = chunks.groupBy("chunk_hash").count()
-    repeated_hashes = materialize(counts.where(F.col("count") > 1).select("chunk_hash"))
-    candidates = materialize(with_key_in(chunks, "chunk_hash", repeated_hashes))
-
+    chunks = materialize(line_chunks(docs, chunking).withColumn("chunk_hash", _chunk_hash()))
     place = F.struct(F.isnull("identity.doc_id").alias("has_no_id"), "identity", "first_line")
     content = ["chunk_hash", "chunk"]
-    firsts = materialize(candidates.groupBy(content).agg(F.min(place).alias("first")))
-    compared = lookup(candidates, firsts.hint("merge"), content, ["identity", "first_line"])
+    firsts = materialize(chunks.groupBy(content).agg(F.min(place).alias("first")))
+    compared = lookup(chunks, firsts.hint("merge"), content, ["identity", "first_line"])
     return compared.where(place != F.col("first")).drop("chunk_hash", "first")
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Multi-line chunks: their row's ``identity``, ``first_line``, ``n_lines`` and ``chunk``."""
-    lines = F.col("lines")
-
-    def chunk(span: Column) -> Column:
-        own = elements(lines, span["first_line"], span["n_lines"])
-        return span.withField("own_lines", own)
-
-    written_lines = F.size(F.filter("own_lines", lambda line: line.rlike(r"\S")))
-    return (
-        docs.select(identity().alias("identity"), F.split("text", "\n").alias("lines"))
-        .select("identity", F.inline(F.transform(_spans(lines, chunking), chunk)))
-        .where(written_lines >= chunking.min_lines)
-        .select("identity", "first_line", "n_lines", F.array_join("own_lines", "\n").alias("chunk"))
+    rows = docs.select(identity().alias("identity"), "text")
+    listed = materialize(_passages(rows))
+    whole = with_key_in(rows, "identity", listed, F.size("passages") * _SPAN_BYTES).select(
+        "identity", "passages", F.lit(0).alias("first_line"), F.split("text", "\n").alias("lines")
+    )
+    chunks = _cut(_cut(whole, F.col("passages")), _spans(F.col("lines"), chunking))
+    written_lines = F.size(F.filter("lines", lambda line: line.rlike(r"\S")))
+    return chunks.where(written_lines >= chunking.min_lines).select(
+        "identity",
+        "first_line",
+        F.size("lines").alias("n_lines"),
+        F.array_join("lines", "\n").alias("chunk"),
+    )
+
+
+def _passages(rows: DataFrame) -> DataFrame:
+    """For each ``identity`` that has any, the ``passages`` between edges whose hashes recur."""
+    breaks = materialize(_line_breaks(rows))
+    # Places are compared rather than counted, since a repeated row is no second occurrence.
+    place = F.xxhash64("identity", "line")
+    # The sum stands for the documents that hold a hash. Short terms keep it within a long.
+    holders = F.sum(F.shiftright("identity.row_key", 40)).alias("holders")
+    recurring = materialize(
+        breaks.groupBy("break_hash")
+        .agg((F.min(place) < F.max(place)).alias("recurs"), holders)
+        .where("recurs")
+        .drop("recurs")
     )
+    shared = lookup(breaks, recurring, ["break_hash"], ["identity", "line"], "inner")
+    in_order = F.sort_array(F.collect_set(F.struct("line", "holders")))
+    per_row = shared.groupBy("identity").agg(in_order.alias("breaks"))
+    return per_row.select("identity", _between_edges(F.col("breaks")).alias("passages"))
+
+
+def _between_edges(breaks: Column) -> Column:
+    """The spans of lines covered by runs of consecutive breaks that have the same holders."""
+
+    def at_edge(step: int) -> Column:
+        def is_outermost(own: Column, at: Column) -> Column:
+            return ~F.get(breaks, at + step).eqNullSafe(own.withField("line", own["line"] + step))
+
+        return F.filter(breaks, is_outermost)["line"]
+
+    return F.zip_with(at_edge(-1), at_edge(1), lambda first, last: _span(first, last + 2))
+
+
+def _line_breaks(rows: DataFrame) -> DataFrame:
+    """Each ``line`` but the last, with the rolling hash of it and the next as ``break_hash``."""
+
+    def across_breaks(hashes: Column) -> Column:
+        all_but_last = F.slice(hashes, 1, F.array_size(hashes) - 1)
+        return F.transform(all_but_last, lambda _, line: _rolling_hash(hashes, line + 2, window=2))
+
+    hashes = let(_line_hashes(F.split("text", "\n")), across_breaks)
+    return rows.select("identity", F.posexplode(hashes).alias("line", "break_hash"))
+
+
+def _cut(parts: DataFrame, spans: Column) -> DataFrame:
+    """From rows of ``identity``, ``first_line`` and ``lines`` to one such row for each span."""
+
+    def part(span: Column) -> Column:
+        own = elements(F.col("lines"), span["first_line"], span["n_lines"])
+        first_line = F.col("first_line") + span["first_line"]
+        return F.struct(first_line.alias("first_line"), own.alias("lines"))
+
+    return parts.select("identity", F.inline(F.transform(spans, part)))
 
 
 def _spans(lines: Column, chunking: Chunking) -> Column:
-    """The (``first_line``, ``n_lines``) of all chunks, which together cover the lines."""
+    """The (``first_line``, ``n_lines``) of a passage's chunks, which together cover its lines."""
 
     def ends(hashes: Column) -> Column:
         def is_marked(end: Column) -> Column:
@@ -108,17 +167,18 @@ def _spans(lines: Column, chunking: Chunking) -> Column:
     def bounded(start: Column, end: Column) -> Column:
         return F.transform(
             F.sequence(start, end - 1, F.lit(chunking.max_lines)),
-            lambda first: F.struct(
-                first.alias("first_line"),
-                F.least(end - first, F.lit(chunking.max_lines)).alias("n_lines"),
-            ),
+            lambda first: _span(first, F.least(end, first + chunking.max_lines)),
         )
 
     def between(cuts: Column) -> Column:
         starts = F.array_prepend(F.slice(cuts, 1, F.size(cuts) - 1), 0)
         return F.flatten(F.zip_with(starts, cuts, bounded))
 
-    return let(let(F.transform(lines, lambda line: F.xxhash64(line)), ends), between)
+    return let(let(_line_hashes(lines), ends), between)
+
+
+def _line_hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.xxhash64(line))
 
 
 def _rolling_hash(hashes: Column, end: Column, window: int) -> Column:
@@ -131,13 +191,30 @@ def _rolling_hash(hashes: Column, end: Column, window: int) -> Column:
     return total
 
 
+def _span(first_line: Column, end: Column) -> Column:
+    return F.struct(first_line.alias("first_line"), (end - first_line).alias("n_lines"))
+
+
+def _end(span: Column) -> Column:
+    return span["first_line"] + span["n_lines"]
+
+
+def _without_overlap(spans: Column) -> Column:
+    """Give a line that two sorted spans share to the first of them."""
+
+    def trimmed(span: Column, at: Column) -> Column:
+        return _span(F.greatest(span["first_line"], _end(F.get(spans, at - 1))), _end(span))
+
+    return F.transform(spans, trimmed)
+
+
 def _text_without(spans: Column) -> Column:
     """The lines of ``text`` before, between and after sorted spans."""
 
     def remaining(lines: Column) -> Column:
         def gap(at: Column) -> Column:
             before, after = F.get(spans, at - 1), F.get(spans, at)
-            start = F.coalesce(before["first_line"] + before["n_lines"], F.lit(0))
+            start = F.coalesce(_end(before), F.lit(0))
             return elements(lines, start, F.coalesce(after["first_line"], F.size(lines)) - start)
 
         return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(spans)), gap)), "\n")

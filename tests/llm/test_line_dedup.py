@@ -1,6 +1,8 @@
 """Chunk removal against a line-by-line model."""
 
 import random
+from collections import defaultdict
+from itertools import groupby, pairwise
 
 import pytest
 import xxhash
@@ -26,22 +28,35 @@ def plain_spans(lines: list[str], chunking: Chunking):
         last_mark = end if is_marked else last_mark
 
 
+def spans_between_edges(lines: list[str], holders: dict[tuple, list], chunking: Chunking):
+    start = 0
+    for _, run in groupby(pairwise(lines), holders.get):
+        last = start + len(list(run))
+        for first, end in plain_spans(lines[start : last + 1], chunking):
+            yield start + first, start + end
+        start = last
+
+
 def brute_force(corpus: Corpus, chunking: Chunking = Chunking()) -> list[dict]:
-    seen, results = set(), {}
-    for doc_id, text in sorted(set(corpus), key=lambda row: nulls_last(row[0])):
-        lines, kept, removed = (text or "").split("\n"), [], []
-        for first, end in plain_spans(lines, chunking):
+    distinct = sorted(set(corpus), key=lambda row: nulls_last(row[0]))
+    seen, results, holders = set(), {}, defaultdict(list)
+    for number, (_, text) in enumerate(distinct):
+        for pair in pairwise((text or "").split("\n")):
+            holders[pair].append(number)
+    for doc_id, text in distinct:
+        lines, gone, removed = (text or "").split("\n"), set(), []
+        for first, end in spans_between_edges(lines, holders, chunking):
             chunk = tuple(lines[first:end])
             if chunk in seen:
-                removed.append({"first_line": first, "n_lines": end - first})
-            else:
-                kept += chunk
+                newly_gone = set(range(first, end)) - gone
+                removed.append({"first_line": min(newly_gone), "n_lines": len(newly_gone)})
+                gone |= newly_gone
             if sum(bool(line.encode().strip()) for line in chunk) >= chunking.min_lines:
                 seen.add(chunk)
         results[doc_id, text] = {
             "doc_id": doc_id,
-            "text": text and "\n".join(kept),
-            "removed_lines": len(lines) - len(kept),
+            "text": text and "\n".join(line for n, line in enumerate(lines) if n not in gone),
+            "removed_lines": len(gone),
             "removed": removed,
         }
     return [results[row] for row in corpus]
@@ -80,9 +95,34 @@ def test_a_passage_is_found_at_any_line_and_other_lines_stay(spark):
     first, *later = rows_of(remove_repeated_chunks(documents(spark, corpus)).orderBy("doc_id"))
     assert first["text"] == corpus[0][1]
     for row in later:
-        left = [line in row["text"] for line in passage]
-        assert row["removed_lines"] >= 45 and not any(left[10:-10])
-        assert set(row["text"].split("\n")) >= {*own[row["doc_id"]], f"end {row['doc_id']}"}
+        assert row["text"].split("\n") == [*own[row["doc_id"]], f"end {row['doc_id']}"]
+        lengths = [span["n_lines"] for span in row["removed"]]
+        assert lengths == [end - first for first, end in plain_spans(passage, Chunking())]
+        assert len(lengths) > 10
+
+
+def test_short_passages_go_whole_and_single_lines_stay(spark):
+    corpus, expected = [], {}
+    for length in range(1, 9):
+        passage = [prose(100 * length + n, 30) for n in range(length)]
+        for at in range(4):
+            doc_id = 10 * length + at
+            own = [f"own {doc_id} {n}" for n in range(3)]
+            corpus.append((doc_id, "\n".join([*own[:at], *passage, *own[at:]])))
+            expected[doc_id] = "\n".join(own) if at and length > 1 else corpus[-1][1]
+    # A copy of the longest passage's source, and quotations of parts of it.
+    corpus.append((100, expected[80]))
+    expected[100] = ""
+    for doc_id, quoted in enumerate([passage[:3], passage[1:5], passage[2:4]], 101):
+        corpus.append((doc_id, "\n".join([f"own {doc_id}", *quoted])))
+        expected[doc_id] = f"own {doc_id}"
+    result = remove_repeated_chunks(documents(spark, corpus + corpus[::3]))
+    assert dict(result.select("doc_id", "text").collect()) == expected
+
+
+def test_text_that_occurs_once_gives_no_chunks_to_shuffle(spark):
+    corpus = [(doc, "\n".join(prose(50 * doc + n, 5) for n in range(50))) for doc in range(5)]
+    assert line_dedup.line_chunks(documents(spark, corpus * 2)).isEmpty()
 
 
 def test_colliding_hashes_are_told_apart_by_their_bytes(spark, corpus, monkeypatch):
