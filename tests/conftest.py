@@ -11,7 +11,8 @@ from tests.support import Dataset, settings
 @pytest.fixture(scope="session")
 def spark():
     local = {
-        "spark.master": "local[*]",
+        # A task that fails is run again, as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         # The tests run many small, similar queries, which then need not be compiled again.
         "spark.sql.codegen.cache.maxEntries": "2000",
