@@ -6,12 +6,14 @@ The input has one row per message: ``conv_id``, ``turn``, ``role`` and ``text``,
 to arrive; a transcript has every call after those it depends on, and every result after its call.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrelay.functions.strict_json import ends_with_mark, parse_marked
+from keyrelay.llm.documents import sized_for_join
 from keyrelay.llm.expressions import let
 from keyrelay.llm.json_schema import Schema, violations
 from keyrelay.operators.sequences import running_count, sequences
@@ -22,7 +24,7 @@ TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_
 RESULT_ROLE = "tool"
 
 _MESSAGE_ORDER = ["turn", "message_key"]
-_PLACE = [*_MESSAGE_ORDER, "step", "is_note"]
+_PLACE = ["turn", "layer", "message_key", "step", "is_note"]
 _LINK = ["link_key", "occurrence"]
 
 
@@ -40,12 +42,13 @@ def format_conversations(
     'missing_result' and 'orphan_result'. Where an id is used again, or is null, its n-th call takes
     its n-th result.
 
-    Repeated rows count once. Null turns come first, and messages of one turn are ordered by a hash.
-    A null role reads 'unknown' and a null text is empty. Null ``conv_id``s are one conversation.
-    Other columns are ignored, and no rows give no rows.
+    Repeated rows count once. Null turns come first. Messages of one turn follow those whose calls
+    they depend on, and are otherwise ordered by a hash. A null role reads 'unknown' and a null text
+    is empty. Null ``conv_id``s are one conversation. Other columns are ignored, and no rows give no
+    rows.
     """
     rows = _normalised(messages)
-    places = rows.withColumns({"step": F.lit(0), "is_note": F.lit(False)})
+    places = rows.withColumns({"layer": F.lit(0), "step": F.lit(0), "is_note": F.lit(False)})
     ordered = sequences(_entries(rows, tools), ["conversation"], _PLACE, sample_from=places)
     numbered = ordered.scan(position=running_count(F.isnotnull("json")))
     part = F.floor((F.col("position") - 1) / max_messages).alias("part")
@@ -90,11 +93,59 @@ def _entries(rows: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         F.flatten("calls.problems").alias("problems"),
         F.size("calls").alias("n_calls"),
     )
-    return (
+    entries = (
         spoken.unionByName(_linked_results(calls, tool_use), allowMissingColumns=True)
         .unionByName(_unknown_dependencies(calls), allowMissingColumns=True)
         .fillna({"step": 0, "is_note": False, "n_calls": 0})
     )
+    return _with_layers(entries, _dependencies_within_turns(tool_use))
+
+
+def _dependencies_within_turns(tool_use: DataFrame) -> DataFrame:
+    """Each ``message`` with every other of its turn that is ``needed`` by one of its calls."""
+
+    def each_of(ids: Column) -> DataFrame:
+        named = tool_use.select(_message(), F.explode(ids).alias("id"))
+        call = F.struct("message.conversation", "message.turn", "id").alias("call")
+        return named.select("message", call)
+
+    own = F.col("calls.id")
+    wanted = F.array_compact(F.flatten(F.array_compact("calls.depends_on")))
+    makers = each_of(own).groupBy("call").agg(F.min("message").alias("needed"))
+    found = lookup(each_of(F.array_except(wanted, own)), makers, ["call"], ["message"], "inner")
+    return materialize(found.select("message", "needed").distinct())
+
+
+def _with_layers(entries: DataFrame, dependencies: DataFrame) -> DataFrame:
+    """Add the ``layer`` that puts each message after those it needs, and report cycles."""
+    layers = list(_waiting_messages(dependencies))
+    if not layers:
+        return entries.withColumn("layer", F.lit(0))
+    last = F.max("layer").alias("layer"), F.bool_or("is_stuck").alias("is_stuck")
+    placed = materialize(reduce(DataFrame.union, layers).groupBy("message").agg(*last))
+    own_problems = F.coalesce("problems", F.array())
+    return (
+        entries.select("*", _message())
+        .join(sized_for_join(placed, F.octet_length(F.to_json("message"))), "message", "left")
+        .withColumn("problems", F.concat(own_problems, _flags(dependency_cycle=F.col("is_stuck"))))
+        .fillna({"layer": 0})
+        .drop("message", "is_stuck")
+    )
+
+
+def _waiting_messages(dependencies: DataFrame) -> Iterator[DataFrame]:
+    """Kahn's algorithm as one join per ``layer``. Yields the messages that wait for each.
+
+    Once a pass frees none, those left are in or behind a cycle, and have ``is_stuck``.
+    """
+    layer, count = 0, dependencies.count()
+    while count:
+        layer, waiting = layer + 1, dependencies.select("message").distinct()
+        unmet = lookup(dependencies, waiting.toDF("needed"), ["needed"], ["message"], "left_semi")
+        dependencies = materialize(unmet)
+        left = dependencies.count()
+        yield waiting.withColumns({"layer": F.lit(layer), "is_stuck": F.lit(left == count)})
+        count = 0 if left == count else left
 
 
 def _linked_results(calls: DataFrame, tool_use: DataFrame) -> DataFrame:
@@ -219,6 +270,10 @@ def _message_json() -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
 
 
+def _message() -> Column:
+    return F.struct("conversation", *_MESSAGE_ORDER).alias("message")
+
+
 def _link_key(call_id: str) -> Column:
     return F.struct("conversation", F.col(call_id).alias("call_id")).alias("link_key")
 

@@ -85,6 +85,23 @@ def test_each_problem_is_named_and_nothing_is_dropped(spark):
     assert found == [(len(case), problems) for case, problems in cases]
 
 
+def test_calls_in_separate_messages_of_one_turn_follow_their_dependencies(spark):
+    log = []
+    for conv_id in range(12):
+        ids = [f"{conv_id}-{n}" for n in range(4)]
+        for at, own in enumerate(ids):
+            request = asks(conv_id or None, call(own, *ids[max(0, at - 2) : at]), conv_id=conv_id)
+            log += [request, request, answers(99, own, conv_id=conv_id)]
+    for own, needed in ("ab", "ba", "cb"):
+        log += [asks(0, call(own, needed), conv_id=12), answers(1, own, conv_id=12)]
+    *chains, ring = formatted(spark, log)
+    for row in chains:
+        answered = [message.get("tool_call_id") for message in transcript([row])]
+        assert answered == [own for n in range(4) for own in (None, f"{row['conv_id']}-{n}")]
+        assert row["problems"] == []
+    assert (ring["n_messages"], ring["problems"]) == (6, ["dependency_cycle"])
+
+
 def test_a_hot_conversation_that_reuses_ids_is_linked_and_split(spark, as_if_large):
     draw, log = random.Random(0), []
     for turn in range(0, 60, 2):
