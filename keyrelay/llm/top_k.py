@@ -6,13 +6,17 @@ entries could add, bounds its score; a query stops once no outsider's upper boun
 lower bound (Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware", 2001).
 
 Sorting by magnitude makes the reading order the same for weights of either sign, so a batch of
-queries shares one scan. Spark pairs blocks of queries with shards of candidates and merges the
-winners.
+queries shares one scan. Vectors travel in packed blocks. A task holds some blocks of queries while
+shards of candidates stream past, and what a query has found in earlier shards lets it stop sooner
+in later ones. Spark then merges the tasks' winners.
 """
 
+import io
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyrelay.llm.tasks import ship_library
-from keyrelay.sources.storage import materialize
+from keyrelay.llm.tasks import Batches, map_batches, ship_library
 
 _QUERIES_PER_SCAN = 128
 _HIT = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
@@ -41,6 +44,8 @@ def top_k_inner_products(
     k: int,
     exclude_own_id: bool = True,
     block_size: int = 4096,
+    blocks_held: int = 16,
+    shards_streamed: int = 256,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -48,19 +53,28 @@ def top_k_inner_products(
     id. Rows with a null id, vector or component take no part. An id that is repeated counts once,
     with its greatest vector. Shorter vectors end in zeros. Scores are exact, but one beyond the
     range of a long is reported as that range's end. Without queries or candidates there are no
-    rows. A task holds about ``block_size`` of each.
+    rows.
+
+    Blocks and shards have about ``block_size`` vectors. A cell of the work has up to
+    ``blocks_held`` blocks of queries, and up to ``shards_streamed`` shards, of which one is in
+    memory at a time. None of the three changes the result.
     """
-    queries, query_blocks = _in_blocks(queries, "query_block", block_size)
-    candidates, shards = _in_blocks(candidates, "shard", block_size)
-    cell = "query_block", "shard"
-    asked = queries.withColumn("shard", _each_of(shards)).groupBy(*cell)
-    offered = candidates.withColumn("query_block", _each_of(query_blocks)).groupBy(*cell)
-
-    ship_library(queries.sparkSession)
-    search = partial(_search_cell, k=k, exclude_own_id=exclude_own_id)
-    hits = asked.cogroup(offered).applyInArrow(
-        lambda left, right: search(left, right), "query_id long, vec_id long, score long"
+    asked, query_blocks = _in_blocks(queries, block_size)
+    offered, shards = _in_blocks(candidates, block_size)
+    bands = math.ceil(query_blocks / blocks_held)
+    to_fill_cluster = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / bands)
+    stripes = max(math.ceil(shards / shards_streamed), min(shards, to_fill_cluster))
+
+    block = F.col("block")
+    asked = asked.withColumns({"band": block % bands, "stripe": _each_of(stripes)})
+    offered = offered.withColumns({"band": _each_of(bands), "stripe": block % stripes})
+    cells = (
+        asked.withColumn("is_shard", F.lit(False))
+        .unionByName(offered.withColumn("is_shard", F.lit(True)))
+        .repartition(bands * stripes, "band", "stripe")
+        .sortWithinPartitions("band", "stripe", "is_shard", "block")
     )
+    hits = map_batches(cells, partial(_search_cells, k=k, exclude_own_id=exclude_own_id), _HIT)
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = hits.select("query_id", F.row_number().over(ranking).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
@@ -75,8 +89,13 @@ class SortedLists:
         self._components = np.take_along_axis(vectors, self._candidates, axis=0)
         self.deepest_stop = 0
 
-    def top_k(self, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` candidates for each row of weights, in no order, and their scores."""
+    def top_k(
+        self, weights: np.ndarray, k: int, floors: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best ``k`` candidates for each row of weights, in no order, and their scores.
+
+        Candidates that score below a row's floor are not told apart: any of them may fill it up.
+        """
         k = min(k, self.size)
         winners = np.zeros((len(weights), k), np.int64)
         open_queries, contenders = np.arange(len(weights)), np.arange(self.size)
@@ -87,10 +106,13 @@ class SortedLists:
             depth, frontier = next(scan)
             known = weights[open_queries] @ seen[contenders].T
             doubt = (np.abs(weights[open_queries]) * frontier) @ unseen[contenders].T
-            may_qualify = _may_qualify(known - doubt, known + doubt, k)
-            is_settled = may_qualify.sum(axis=1) == k
-            columns = np.nonzero(may_qualify[is_settled])[1]
-            winners[open_queries[is_settled]] = contenders[columns].reshape(-1, k)
+            upper = known + doubt
+            may_qualify = _may_qualify(known - doubt, upper, k)
+            if floors is not None:
+                may_qualify &= upper >= floors[open_queries, None]
+            is_settled = np.count_nonzero(may_qualify, axis=1) <= k
+            columns = np.argsort(~may_qualify[is_settled], axis=1, kind="stable")[:, :k]
+            winners[open_queries[is_settled]] = contenders[columns]
             open_queries = open_queries[~is_settled]
             contenders = contenders[may_qualify[~is_settled].any(axis=0)]
             self.deepest_stop = max(self.deepest_stop, depth)
@@ -114,50 +136,93 @@ def _may_qualify(lower: np.ndarray, upper: np.ndarray, k: int) -> np.ndarray:
     """The k best by lower bound, and all that could still beat one. Ties go to earlier columns."""
     bar = np.partition(lower, -k, axis=1)[:, -k, None]
     places_at_bar = k - (lower > bar).sum(axis=1)
-    rows, columns = np.nonzero(lower == bar)
+    rows, columns = np.divmod(np.flatnonzero(lower == bar), lower.shape[1])
     last_insider = columns[np.searchsorted(rows, np.arange(len(bar))) + places_at_bar - 1]
     wins_tie = np.arange(lower.shape[1]) <= last_insider[:, None]
     return (upper > bar) | ((upper == bar) & wins_tie)
 
 
-def _search_cell(queries: pa.Table, candidates: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
-    if not (len(queries) and len(candidates)):
-        return _HIT.empty_table()
-    candidates = candidates.sort_by("vec_id")
-    weights, vectors = _exact_matrices(queries["vector"], candidates["vector"])
-    lists = SortedLists(vectors)
-    found = [
-        lists.top_k(weights[start : start + _QUERIES_PER_SCAN], k + exclude_own_id)
-        for start in range(0, len(weights), _QUERIES_PER_SCAN)
-    ]
-    winners, scores = (np.vstack(parts) for parts in zip(*found))
-    query_ids = queries["vec_id"].to_numpy().repeat(winners.shape[1])
-    vec_ids = candidates["vec_id"].to_numpy()[winners.ravel()]
-    scores = scores.ravel().clip(_LONG.min, _LONG.max).astype(np.int64)
-    hits = pa.table([query_ids, vec_ids, scores], schema=_HIT)
-    return hits.filter(query_ids != vec_ids) if exclude_own_id else hits
-
-
-def _exact_matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Matrices of one width, in the fastest number type that holds their products exactly."""
-    lengths = [pc.list_value_length(column).to_numpy() for column in columns]
-    width = max(1, *(int(own.max()) for own in lengths))
-    matrices, reach = [], width
-    for column, own in zip(columns, lengths):
-        matrix = np.zeros((len(own), width), np.int64)
-        matrix[np.arange(width) < own[:, None]] = pc.list_flatten(column).to_numpy()
-        reach *= max(1, int(matrix.max()), -int(matrix.min()))
-        matrices.append(matrix)
+class Leaders:
+    """The best ``k`` candidates that each of some queries has met so far, best first."""
+
+    def __init__(self, query_ids: np.ndarray, weights: np.ndarray, k: int):
+        self._query_ids, self._weights, self._k = query_ids, weights, k
+        self._ids = self._scores = np.zeros((len(weights), 0), np.int64)
+
+    def meet(self, ascending_ids: np.ndarray, vectors: np.ndarray) -> None:
+        weights, vectors = _exact_matrices(self._weights, vectors)
+        lists, is_full, found = SortedLists(vectors), self._scores.shape[1] == self._k, []
+        for start in range(0, len(weights), _QUERIES_PER_SCAN):
+            scan = slice(start, start + _QUERIES_PER_SCAN)
+            floors = self._scores[scan, -1] if is_full else None
+            found.append(lists.top_k(weights[scan], self._k, floors))
+        winners, scores = (np.vstack(parts) for parts in zip(*found))
+        ids = np.hstack([self._ids, ascending_ids[winners]])
+        scores = np.hstack([self._scores, scores.clip(_LONG.min, _LONG.max).astype(np.int64)])
+        # Unlike negation, the complement reverses the order of all longs.
+        best = np.lexsort((ids, ~scores))[:, : self._k]
+        self._ids, self._scores = (np.take_along_axis(own, best, 1) for own in (ids, scores))
+
+    def hits(self, exclude_own_id: bool) -> pa.RecordBatch:
+        query_ids, ids = self._query_ids.repeat(self._ids.shape[1]), self._ids.ravel()
+        hits = pa.record_batch([query_ids, ids, self._scores.ravel()], schema=_HIT)
+        return hits.filter(query_ids != ids) if exclude_own_id else hits
+
+
+def _search_cells(batches: Batches, k: int, exclude_own_id: bool) -> Batches:
+    """Each cell's blocks of queries arrive before its shards."""
+    blocks = (block.as_py() for batch in batches for block in batch.to_struct_array())
+    for _, cell in groupby(blocks, itemgetter("band", "stripe")):
+        held = []
+        for block in cell:
+            ids, vectors = (np.load(io.BytesIO(block[name])) for name in ("ids", "vectors"))
+            if block["is_shard"]:
+                for leaders in held:
+                    leaders.meet(ids, vectors)
+            else:
+                held.append(Leaders(ids, vectors, k + exclude_own_id))
+        yield from (leaders.hits(exclude_own_id) for leaders in held)
+
+
+def _exact_matrices(*matrices: np.ndarray) -> list[np.ndarray]:
+    """The dimensions that all have, in the fastest number type that holds products exactly."""
+    width = min(matrix.shape[1] for matrix in matrices)
+    reach = width * math.prod(max(1, int(own.max()), -int(own.min())) for own in matrices)
     exact = np.float32 if reach < 2**24 else np.float64 if reach < 2**53 else object
-    return [matrix.astype(exact) for matrix in matrices]
+    return [matrix[:, :width].astype(exact) for matrix in matrices]
+
+
+def _in_blocks(vectors: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """One row per ``block`` with its packed ``ids`` and ``vectors``, and the number of blocks."""
+    ship_library(vectors.sparkSession)
+    blocks = max(1, math.ceil(vectors.count() / size))
+    packed = (
+        vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
+        .where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
+        .groupBy("vec_id")
+        .agg(F.max("vector").alias("vector"))
+        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+        .groupBy("block")
+        .applyInArrow(_pack, "block long, ids binary, vectors binary")
+    )
+    return packed, blocks
+
+
+def _pack(block: pa.Table) -> pa.Table:
+    """Vectors by ascending id, as a matrix of the narrowest integer type that holds them."""
+    block = block.sort_by("vec_id")
+    lengths = pc.list_value_length(block["vector"]).to_numpy()
+    matrix = np.zeros((len(block), max(1, lengths.max())), np.int64)
+    is_given = np.arange(matrix.shape[1]) < lengths[:, None]
+    matrix[is_given] = pc.list_flatten(block["vector"]).to_numpy()
+    narrow = matrix.astype(np.min_scalar_type(min(-1, int(matrix.min()), ~int(matrix.max()))))
+    ids, vectors = _npy(block["vec_id"].to_numpy()), _npy(narrow)
+    return pa.table({"block": block["block"][:1], "ids": [ids], "vectors": [vectors]})
 
 
-def _in_blocks(vectors: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    usable = rows.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: x.isNotNull()))
-    unique = materialize(usable.groupBy("vec_id").agg(F.max("vector").alias("vector")))
-    blocks = max(1, math.ceil(unique.count() / size))
-    return unique.withColumn(name, F.pmod(F.hash("vec_id"), F.lit(blocks))), blocks
+def _npy(values: np.ndarray) -> bytes:
+    np.save(buffer := io.BytesIO(), values)
+    return buffer.getvalue()
 
 
 def _each_of(count: int) -> Column:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyrelay.llm import queries
-from keyrelay.llm.top_k import SortedLists, quantise, top_k_inner_products
+from keyrelay.llm.top_k import Leaders, SortedLists, quantise, top_k_inner_products
 from tests.llm.corpora import with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -54,6 +54,35 @@ def test_reading_stops_once_outsiders_cannot_qualify():
     assert lists.deepest_stop <= 500
 
 
+def test_a_floor_from_earlier_shards_stops_the_reading_sooner():
+    draw = np.random.default_rng(0)
+    vectors, weights = (draw.normal(0, 8, (n, 16)).round() for n in (1000, 5))
+    alone, later = SortedLists(vectors), SortedLists(vectors)
+    _, scores = alone.top_k(weights, 10)
+    later.top_k(weights, 10, floors=2 * scores.max(axis=1))
+    assert later.deepest_stop < alone.deepest_stop
+
+
+@pytest.mark.parametrize("spread", [0, 1, 100])
+def test_leaders_over_shards_of_any_size_equal_scoring_every_pair(spread):
+    draw = np.random.default_rng(spread)
+    vectors = draw.integers(-spread, spread + 1, (150, 4))
+    leaders = Leaders(np.arange(150), vectors, k=6)
+    for shard in map(np.sort, np.split(draw.permutation(150), [1, 4, 50, 52, 100])):
+        leaders.meet(shard, vectors[shard])
+    best = np.argsort(-(vectors @ vectors.T), axis=1, kind="stable")[:, :6]
+    assert leaders.hits(exclude_own_id=False)["vec_id"].to_pylist() == best.ravel().tolist()
+
+
+def test_cells_and_narrow_types_do_not_change_the_result(spark):
+    draw = random.Random(0)
+    edges = [0, 1, 127, 128, -128, -129, 32767, 32768]
+    vectors = {i: [draw.choice(edges[: 1 + i % 8]) for _ in range(3)] for i in range(60)}
+    table = vector_table(spark, vectors.items())
+    found = top_k_inner_products(table, table, 5, block_size=3, blocks_held=7, shards_streamed=4)
+    assert_same_rows(found, brute_force(vectors, 5))
+
+
 def test_sample_embeddings_match_their_sql(spark, sample):
     expected = sample.sql(queries.result_sql("nearest_vectors"))
     assert_same_rows(queries.nearest_vectors(spark, sample.path), expected)
