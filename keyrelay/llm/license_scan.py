@@ -3,13 +3,14 @@
 A notice is a tiny share of its document, so whole-document similarity cannot find it. Instead a
 text is covered with half-overlapping windows of word shingles, and each window's MinHash bands are
 looked up among those of the templates' passages. A retrieved template is then verified by counting,
-word for word, how many of its shingles the document contains.
+word for word, how many of its shingles the document contains. Each notice gets its own span.
 """
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -51,14 +52,17 @@ def scan_licenses(
     """For every row its ``doc_id``, sorted ``licenses``, and ``matches`` in text order.
 
     A template matches if the text holds at least ``min_containment`` of its distinct shingles,
-    ignoring case and punctuation. A template shorter than a shingle must be there whole. A match
-    spans the characters ``start`` to ``end``. Of matches that mostly overlap, the one with the
-    greatest containment stays, then the longest, then the first by license id.
+    ignoring case and punctuation. A template shorter than a shingle must be there whole. Every
+    stretch of up to twice its length that holds enough is a match, from character ``start`` to
+    ``end``; if there is none, its scattered parts are. Of matches that mostly overlap, the one with
+    the greatest containment stays, then the longest, then the first by license id.
 
     Bands are sized so that a passage with no more than the allowed share of shingles changed is
     missed with at most ``miss_probability``. Null and empty texts have no matches. Rows are scanned
     separately, whether their ids are null or repeated, and no rows give no rows.
     """
+    if not 0 < min_containment <= 1:
+        raise ValueError("min_containment must be above 0 and at most 1")
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"templates exceed {MAX_TEMPLATE_CHARACTERS} characters; scan in parts")
     settings = tuple(templates), shingle_words, min_containment, miss_probability
@@ -121,11 +125,11 @@ class BandIndex:
 
 
 class _Pattern(NamedTuple):
-    """A template's distinct shingles of ``width`` words, as words and as hashes."""
+    """A template's distinct shingles of ``width`` words, numbered by spelling, and as hashes."""
 
     license_id: str
     width: int
-    shingles: frozenset[bytes]
+    shingles: dict[bytes, int]
     hashes: np.ndarray
 
 
@@ -163,20 +167,50 @@ class Scanner:
 
         matches = [[] for _ in batch]
         for row, owner in candidates:
-            if match := self._verify(documents[row], self._patterns[owner]):
-                matches[row].append(match)
+            matches[row] += self._verify(documents[row], self._patterns[owner])
         return [_without_rivals(found) for found in matches]
 
-    def _verify(self, document: Words, pattern: _Pattern) -> Match | None:
-        hashes = shingle_hashes(document.hashes, pattern.width)
-        places = np.flatnonzero(np.isin(hashes, pattern.hashes))
-        spelled = {document.spell(place, pattern.width): place for place in reversed(places)}
-        firsts = [place for shingle, place in spelled.items() if shingle in pattern.shingles]
-        containment = len(firsts) / len(pattern.shingles)
-        if not firsts or containment < self._min_containment:
-            return None
-        start, end = document.starts[min(firsts)], document.ends[max(firsts) + pattern.width - 1]
-        return Match(pattern.license_id, containment, int(start), int(end))
+    def _verify(self, document: Words, pattern: _Pattern) -> Iterator[Match]:
+        hashes, size = shingle_hashes(document.hashes, pattern.width), len(pattern.shingles)
+        likely = np.flatnonzero(np.isin(hashes, pattern.hashes))
+        needed = _shingles_needed(size, self._min_containment)
+        if len(likely) < needed:
+            return
+        spelled = (document.spell(place, pattern.width) for place in likely)
+        numbers = np.array([pattern.shingles.get(shingle, -1) for shingle in spelled])
+        within = partial(_fullest_stretches, likely[numbers >= 0], numbers[numbers >= 0], needed)
+        for first, last, held in within(2 * (size + pattern.width)) or within(len(hashes)):
+            start, end = document.starts[first], document.ends[last + pattern.width - 1]
+            yield Match(pattern.license_id, held / size, int(start), int(end))
+
+
+def _fullest_stretches(
+    places: np.ndarray, shingles: np.ndarray, needed: int, reach: int
+) -> list[tuple[int, int, int]]:
+    """(first place, last place, distinct shingles) of disjoint stretches that hold ``needed``.
+
+    None is longer than ``reach``. The fullest are taken first, then those that begin earliest in
+    the template, then the shortest.
+    """
+    at, by_shingle = np.arange(len(places)), np.argsort(shingles, kind="stable")
+    is_repeat = np.diff(shingles[by_shingle]) == 0
+    previous = np.full(len(places), -1)
+    previous[by_shingle[1:][is_repeat]] = by_shingle[:-1][is_repeat]
+    # An occurrence counts for the stretches that begin from here up to itself.
+    counts_from = np.maximum(previous + 1, places.searchsorted(places - reach, "right"))
+    held = np.bincount(counts_from, minlength=len(places)).cumsum() - at
+    last = at.copy()
+    np.maximum.at(last, counts_from, at)
+    last = np.maximum.accumulate(last)
+
+    stretches, is_taken = [], np.zeros(len(places), bool)
+    best_first = np.lexsort((places[last] - places, shingles, -held))
+    for first in best_first[held[best_first] >= needed]:
+        own = is_taken[first : last[first] + 1]
+        if not own.any():
+            own[:] = True
+            stretches.append((places[first], places[last[first]], int(held[first])))
+    return stretches
 
 
 @lru_cache(maxsize=1)
@@ -190,12 +224,17 @@ def _pattern(template: Template, shingle_words: int) -> _Pattern | None:
         return None
     hashes = shingle_hashes(words.hashes, width)
     distinct = {words.spell(place, width): value for place, value in enumerate(hashes)}
-    return _Pattern(template.license_id, width, frozenset(distinct), np.array([*distinct.values()]))
+    numbered = {shingle: number for number, shingle in enumerate(distinct)}
+    return _Pattern(template.license_id, width, numbered, np.array([*distinct.values()]))
+
+
+def _shingles_needed(shingles: int, min_containment: float) -> int:
+    return 1 + bisect_left(range(1, shingles + 1), min_containment, key=lambda n: n / shingles)
 
 
 def _passage_size(shingles: int, min_containment: float) -> tuple[int, int]:
     """The largest size at which a match keeps most of some passage, and how much it must keep."""
-    needed = next(n for n in range(1, shingles + 1) if n / shingles >= min_containment)
+    needed = _shingles_needed(shingles, min_containment)
     for size in sorted(_ROWS_BY_PASSAGE_SIZE, reverse=True):
         if size <= shingles:
             intact = size - (shingles - needed) // (shingles // size)
@@ -214,12 +253,25 @@ def _band_keys(minima: list[np.ndarray]) -> np.ndarray:
 def _without_rivals(matches: list[Match]) -> list[Match]:
     """Related licenses share most of their wording, so one notice can match several."""
     kept = []
-    for match in sorted(matches, key=lambda m: (-m.containment, m.start - m.end, m)):
-        if not any(_mostly_overlap(match, other) for other in kept):
-            kept.append(match)
+    for group in _overlapping_groups(matches):
+        winners = []
+        for match in sorted(group, key=lambda m: (-m.containment, m.start - m.end, m)):
+            if not any(_mostly_overlap(match, other) for other in winners):
+                winners.append(match)
+        kept += winners
     return sorted(kept, key=lambda match: (match.start, match))
 
 
+def _overlapping_groups(matches: list[Match]) -> list[list[Match]]:
+    groups, end = [], 0
+    for match in sorted(matches, key=lambda match: match.start):
+        if match.start >= end:
+            groups.append([])
+        groups[-1].append(match)
+        end = max(end, match.end)
+    return groups
+
+
 def _mostly_overlap(one: Match, other: Match) -> bool:
     shared = min(one.end, other.end) - max(one.start, other.start)
     lengths = one.end - one.start, other.end - other.start

@@ -71,6 +71,33 @@ def test_spans_are_in_characters_and_several_licenses_are_all_listed(scanner):
     assert spans == ["All rights\n# reserved", "released under the MIT license"]
 
 
+def passage(license_id: str) -> str:
+    return next(t.text for t in TEMPLATES if t.license_id == license_id).rstrip(".")
+
+
+@pytest.mark.parametrize("words_between", [0, 3, 500])
+@pytest.mark.parametrize(
+    "declared",
+    [("GPL-2.0", "GPL-3.0"), ("BSD-2-Clause", "BSD-3-Clause"), ("MIT", "MIT", "ISC", "MIT")],
+)
+def test_each_notice_has_its_own_span(scanner, declared, words_between):
+    text = f". {prose(0, words_between)}\n".join(map(passage, declared))
+    (matches,) = scanner.scan([text])
+    found = [(match.license_id, text[match.start : match.end]) for match in matches]
+    assert found == [(license_id, passage(license_id)) for license_id in declared]
+
+
+def test_a_distant_mention_of_a_related_license_does_not_declare_it(scanner):
+    text = f"See the GNU Affero General Public License. {prose(0, 500)} {passage('GPL-3.0')}"
+    assert [match.license_id for match in scanner.scan([text])[0]] == ["GPL-3.0"]
+
+
+def test_a_notice_that_other_text_interrupts_is_one_match(scanner):
+    text = passage("MIT").replace(" to deal ", f" {prose(0, 500)} to deal ")
+    [[match]] = scanner.scan([text])
+    assert match == ("MIT", containment(passage("MIT"), text), 0, len(text))
+
+
 def test_words_are_the_same_across_blocks(monkeypatch):
     text = prose(0, 100)
     whole = words.Words(text)
