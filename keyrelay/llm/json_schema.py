@@ -2,6 +2,8 @@
 
 import json
 from collections.abc import Iterator, Mapping
+from decimal import Decimal
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,18 +12,31 @@ from keyrelay.llm.expressions import let
 
 Schema = Mapping | bool
 
+# The widest exact type: 21 digits before the point and 17 after it.
+PLAIN_NUMBER = "decimal(38, 17)"
+
 # Keywords that describe a value without constraining it.
 _ANNOTATIONS = {
     "$comment",
+    "$defs",
     "$id",
     "$schema",
     "default",
+    "definitions",
+    "deprecated",
     "description",
+    "discriminator",
     "examples",
     "format",
+    "readOnly",
     "title",
+    "writeOnly",
 }
 
+# Keywords whose rule is a schema, and those whose rule is a list of schemas.
+_TAKE_A_SCHEMA = {"additionalProperties", "else", "if", "items", "not", "then"}
+_TAKE_SCHEMAS = {"allOf", "anyOf", "oneOf", "prefixItems"}
+
 # How JSON text of each type begins.
 _OPENINGS = {
     "object": "{",
@@ -36,11 +51,45 @@ _OPENINGS = {
 def violations(value: Column, schema: Schema, path: str = "$") -> Column:
     """The rules that a variant ``value`` breaks, as 'path: keyword'. An absent value breaks none.
 
-    The keywords are type, enum, const, anyOf, required, properties, additionalProperties, items,
-    minItems, maxItems, minLength, maxLength, pattern, minimum, maximum and their exclusive forms.
-    Any other constraint is a ValueError, rather than a rule that is silently not checked.
+    The keywords are type, enum, const, allOf, anyOf, oneOf, not, if, then, else, required,
+    properties, additionalProperties, items, prefixItems, uniqueItems, pattern, multipleOf, the
+    bounds on numbers, lengths, items and properties, and $ref within the schema. Any other
+    constraint, or a schema that contains itself, is a ValueError rather than silently not checked.
     """
+    return _violations(value, _resolved(schema, schema), path)
+
 
+def _resolved(schema: Schema, root: Schema, entered: tuple[str, ...] = ()) -> Schema:
+    """The schema with the target of each $ref in place of its address."""
+    if isinstance(schema, bool):
+        return schema
+    resolved = dict(schema)
+    for keyword, rule in schema.items():
+        if keyword == "$ref":
+            if rule in entered:
+                raise ValueError(f"the recursive $ref {rule!r} is not supported")
+            resolved[keyword] = _resolved(_target(rule, root), root, (*entered, rule))
+        elif keyword == "properties":
+            resolved[keyword] = {name: _resolved(own, root, entered) for name, own in rule.items()}
+        elif keyword in _TAKE_SCHEMAS:
+            resolved[keyword] = [_resolved(own, root, entered) for own in rule]
+        elif keyword in _TAKE_A_SCHEMA:
+            resolved[keyword] = _resolved(rule, root, entered)
+    return resolved
+
+
+def _target(address: str, root: Schema) -> Schema:
+    place = {"#": root}
+    try:
+        for step in unquote(address).split("/"):
+            name = step.replace("~1", "/").replace("~0", "~")
+            place = place[int(name) if isinstance(place, list) else name]
+    except (LookupError, TypeError, ValueError):
+        raise ValueError(f"the $ref {address!r} names nothing within the schema") from None
+    return place
+
+
+def _violations(value: Column, schema: Schema, path: str) -> Column:
     def check(bound: Column) -> Column:
         found = F.concat(_none(), *_checks(bound, schema, path))
         return F.when(bound.isNull(), _none()).otherwise(F.array_distinct(found))
@@ -57,7 +106,7 @@ def _checks(value: Column, schema: Schema, path: str) -> Iterator[Column]:
     for keyword, rule in schema.items():
         if keyword == "properties":
             for name, inner in rule.items():
-                yield violations(members[name], inner, f"{path}.{name}")
+                yield _violations(members[name], inner, f"{path}.{name}")
         elif keyword == "required":
             for name in rule:
                 yield _broken_unless(F.map_contains_key(members, name), f"{path}.{name}: required")
@@ -66,9 +115,21 @@ def _checks(value: Column, schema: Schema, path: str) -> Iterator[Column]:
                 members, lambda name, _: ~name.isin(*schema.get("properties", ()))
             )
             yield _each(F.map_values(others), rule, f"{path}.*")
+        elif keyword == "prefixItems":
+            for at, inner in enumerate(rule):
+                yield _violations(F.get(items, at), inner, f"{path}[{at}]")
         elif keyword == "items":
-            yield _each(items, rule, f"{path}[]")
-        elif keyword not in _ANNOTATIONS:
+            rest = F.filter(items, lambda _, at: at >= len(schema.get("prefixItems", ())))
+            yield _each(rest, rule, f"{path}[]")
+        elif keyword == "$ref":
+            yield from _checks(value, rule, path)
+        elif keyword == "allOf":
+            for inner in rule:
+                yield from _checks(value, inner, path)
+        elif keyword == "if":
+            met, unmet = (_violations(value, schema.get(b, True), path) for b in ("then", "else"))
+            yield F.when(_satisfies(value, rule), met).otherwise(unmet)
+        elif keyword not in {*_ANNOTATIONS, "then", "else"}:
             yield _broken_unless(_holds(keyword, rule, value, items), f"{path}: {keyword}")
 
 
@@ -85,7 +146,18 @@ def _holds(keyword: str, rule, value: Column, items: Column) -> Column:
         case "const":
             return _holds("enum", [rule], value, items)
         case "anyOf":
-            return F.array_contains(F.array(*(F.size(violations(value, one)) for one in rule)), 0)
+            return _count_satisfied(value, rule) > 0
+        case "oneOf":
+            return _count_satisfied(value, rule) == 1
+        case "not":
+            return ~_satisfies(value, rule)
+        case "minProperties":
+            return F.array_size(F.json_object_keys(F.to_json(value))) >= rule
+        case "maxProperties":
+            return F.array_size(F.json_object_keys(F.to_json(value))) <= rule
+        case "uniqueItems":
+            distinct = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+            return F.when(F.lit(rule), F.array_size(distinct) == F.array_size(items))
         case "minItems":
             return F.array_size(items) >= rule
         case "maxItems":
@@ -104,9 +176,22 @@ def _holds(keyword: str, rule, value: Column, items: Column) -> Column:
             return _number(value) > rule
         case "exclusiveMaximum":
             return _number(value) < rule
+        case "multipleOf":
+            # In decimal where the number fits, since 0.3 is no multiple of 0.1 in binary.
+            exact = F.to_json(value).try_cast(PLAIN_NUMBER)
+            in_decimal = F.when(exact == _number(value), exact % F.lit(Decimal(str(rule))) == 0)
+            return F.coalesce(in_decimal, _number(value) % rule == 0)
     raise ValueError(f"the JSON Schema keyword {keyword!r} is not supported")
 
 
+def _satisfies(value: Column, schema: Schema) -> Column:
+    return F.size(_violations(value, schema, "$")) == 0
+
+
+def _count_satisfied(value: Column, schemas: list[Schema]) -> Column:
+    return sum((_satisfies(value, schema).cast("int") for schema in schemas), F.lit(0))
+
+
 def _is_type(value: Column, name: str) -> Column:
     if name == "integer":
         return (_number(value) % 1).eqNullSafe(0)
@@ -118,7 +203,7 @@ def _number(value: Column) -> Column:
 
 
 def _each(values: Column, schema: Schema, path: str) -> Column:
-    found = F.flatten(F.transform(values, lambda one: violations(one, schema, path)))
+    found = F.flatten(F.transform(values, lambda one: _violations(one, schema, path)))
     return F.coalesce(found, _none())
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyrelay.functions.strict_json import ends_with_mark, parse_marked
 from keyrelay.llm.documents import sized_for_join
 from keyrelay.llm.expressions import let
-from keyrelay.llm.json_schema import Schema, violations
+from keyrelay.llm.json_schema import PLAIN_NUMBER, Schema, violations
 from keyrelay.operators.sequences import running_count, sequences
 from keyrelay.operators.skew import lookup
 from keyrelay.sources.storage import materialize
@@ -27,6 +27,10 @@ _MESSAGE_ORDER = ["turn", "message_key"]
 _PLACE = ["turn", "layer", "message_key", "step", "is_note"]
 _LINK = ["link_key", "occurrence"]
 
+# Any text is a sequence of these: a string, closed or not, a bare word or number, or punctuation.
+_JSON_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\s\[\]{}:,]++|[\s\[\]{}:,]++'
+_EXPONENT_FORM = r"(?<![^\s\[:,])-?(?:0|[1-9]\d*+)(?:\.\d++)?[eE][-+]?\d{1,3}"
+
 
 def format_conversations(
     messages: DataFrame, tools: Mapping[str, Schema], max_messages: int = 256
@@ -36,6 +40,7 @@ def format_conversations(
     Returns ``conv_id``, ``part``, ``n_messages``, ``n_calls``, sorted ``problems`` and ``json``. A
     conversation goes on in further parts after every ``max_messages``, so no row is unbounded. The
     JSON has sorted keys, no spare white space, no null fields, and arguments as JSON values.
+    Numbers have no trailing zeros, and no exponent within 21 digits before the point and 17 after.
 
     Nothing is dropped for a problem. The problems are 'unknown_tool', 'invalid_json', a broken
     schema rule, 'dependency_cycle', 'unknown_dependency' (on no call of this or an earlier turn),
@@ -204,7 +209,7 @@ def _with_checked_calls(rows: DataFrame, tools: Mapping[str, Schema]) -> DataFra
                 F.concat(broken.otherwise(F.lit(["unknown_tool"])), flags).alias("problems"),
             )
 
-        return let(_one_json_value(call["arguments"]), with_arguments)
+        return let(let(_without_exponents(call["arguments"]), _one_json_value), with_arguments)
 
     def in_order(sort: Column) -> Column:
         every = F.concat(sort["placed"], sort["waiting"])
@@ -213,6 +218,19 @@ def _with_checked_calls(rows: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     return rows.withColumn("calls", let(_topological_sort(F.col("calls")), in_order))
 
 
+def _without_exponents(text: Column) -> Column:
+    """Write 1e2 as a plain decimal, since Spark would keep it apart from 100. Strings are kept."""
+
+    def plain(token: Column) -> Column:
+        number = F.when(token.rlike(rf"\A{_EXPONENT_FORM}\z"), token.try_cast(PLAIN_NUMBER))
+        spelled = F.to_json(number.cast("variant"))
+        return F.when(number == token.try_cast("double"), spelled).otherwise(token)
+
+    tokens = F.regexp_extract_all(text, F.lit(_JSON_TOKEN), 0)
+    rewritten = F.array_join(F.transform(tokens, plain), "")
+    return F.when(text.rlike(_EXPONENT_FORM), rewritten).otherwise(text)
+
+
 def _one_json_value(text: Column) -> Column:
     def value(marked: Column) -> Column:
         return F.when(ends_with_mark(marked, text), F.try_variant_get(marked, "$[0]", "variant"))

@@ -57,6 +57,21 @@ def test_transcript_is_ordered_and_canonical(spark):
     )
 
 
+def test_equal_numbers_are_written_alike_and_strings_are_left_alone(spark):
+    escapes = "\\n" * 50_000
+    expected = {
+        "[1e2, 100.0,1.00E+2, 100, -25e-1, 1e-7, 0e0]": "[100,100,100,100,-2.5,0.0000001,0]",
+        '{"b":" 1e2, \\" 1e2", "a":1e20}': '{"a":100000000000000000000,"b":" 1e2, \\" 1e2"}',
+        "[1e300, 10e299, 1e-30]": "[1.0E300,1.0E300,1.0E-30]",
+        f'["{escapes}", 1e1]': f'["{escapes}",10]',
+        "[01e2, 1e2]": '"[01e2, 1e2]"',
+    }
+    calls = [call(str(n), arguments=given) for n, given in enumerate(expected)]
+    [row] = formatted(spark, [asks(0, *calls)])
+    for n, written in enumerate(expected.values()):
+        assert f'{{"arguments":{written},"id":"{n}"' in row["json"]
+
+
 def test_each_problem_is_named_and_nothing_is_dropped(spark):
     cases = [
         ([asks(0, call("a"))], ["missing_result"]),
@@ -167,5 +182,47 @@ def test_schema_keywords(spark):
     }
     rows = frame(spark, [{"text": text} for text in expected], "text string")
     assert dict(rows.select("text", violations(F.parse_json("text"), schema)).collect()) == expected
-    with pytest.raises(ValueError, match="multipleOf"):
-        violations(F.parse_json("text"), {"multipleOf": 2})
+
+
+def test_references_and_combined_schemas(spark):
+    schema = {
+        "$defs": {
+            "price": {"allOf": [{"minimum": 0}, {"multipleOf": 0.1}]},
+            "a/b": {"prefixItems": [{"type": "string"}], "items": {"$ref": "#/$defs/price"}},
+        },
+        "properties": {
+            "row": {"$ref": "#/$defs/a~1b", "uniqueItems": True},
+            "one": {"oneOf": [{"type": "integer"}, {"minimum": 5}], "not": {"const": 2}},
+            "$ref": {"minProperties": 1, "maxProperties": 1},
+        },
+        "if": {"required": ["unit"]},
+        "then": {"required": ["row"]},
+        "else": {"properties": {"scale": False}},
+    }
+    expected = {
+        '{"row":["x",0.3,2,"text"],"unit":"m","scale":2,"one":1,"$ref":{"k":{"a":1,"b":2}}}': [],
+        '{"row":[],"one":5.5,"$ref":"{}"}': [],
+        '{"row":[1,-0.25]}': ["$.row[0]: type", "$.row[]: minimum", "$.row[]: multipleOf"],
+        '{"row":["x",1,1.0]}': ["$.row: uniqueItems"],
+        '{"row":["x",1e-30]}': ["$.row[]: multipleOf"],
+        '{"one":7,"$ref":{}}': ["$.one: oneOf", "$.$ref: minProperties"],
+        '{"one":2,"$ref":{"a":1,"b":null}}': ["$.one: not", "$.$ref: maxProperties"],
+        '{"unit":"m"}': ["$.row: required"],
+        '{"scale":2}': ["$.scale: not allowed"],
+    }
+    rows = frame(spark, [{"text": text} for text in expected], "text string")
+    assert dict(rows.select("text", violations(F.parse_json("text"), schema)).collect()) == expected
+
+
+@pytest.mark.parametrize(
+    ("schema", "reason"),
+    [
+        ({"unevaluatedProperties": False}, "unevaluatedProperties"),
+        ({"items": {"$ref": "#"}}, "recursive"),
+        ({"$ref": "#/$defs/absent"}, "names nothing"),
+        ({"$ref": "other.json"}, "names nothing"),
+    ],
+)
+def test_rules_that_cannot_be_checked_are_refused(spark, schema, reason):
+    with pytest.raises(ValueError, match=reason):
+        violations(F.parse_json("text"), schema)
