@@ -4,6 +4,7 @@ A corpus is a DataFrame with an integer ``doc_id`` and a string ``text``. Operat
 first, so other columns never matter, whatever their names. Ids may be null or repeated.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +18,22 @@ _BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 48
 
 
-def texts(docs: DataFrame) -> DataFrame:
+def texts(docs: DataFrame, *more: Column) -> DataFrame:
     """Each row's ``doc_id`` and ``text``, with a null text as the empty one."""
-    return docs.select(_doc_id().alias("doc_id"), _text().alias("text"))
+    return docs.select(_doc_id().alias("doc_id"), _text().alias("text"), *more)
+
+
+def origin(docs: DataFrame) -> Column:
+    """A hash of the file that each row is read from, or 0 if Spark cannot tell.
+
+    Spark applies a filter on it to the list of files, and opens only those that pass.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")["file_path"]
+        docs.select(file)
+    except AnalysisException:
+        return F.lit(0).cast("bigint")
+    return F.xxhash64(file)
 
 
 def row_key() -> Column:

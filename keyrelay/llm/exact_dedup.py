@@ -12,7 +12,7 @@ A partition sends a fingerprint once however often it holds it, so no owner is h
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrelay.llm import bits, golomb
-from keyrelay.llm.documents import identity, keep_rows, row_key, sized_for_join, texts, with_key_in
+from keyrelay.llm.documents import (
+    identity,
+    keep_rows,
+    origin,
+    row_key,
+    sized_for_join,
+    texts,
+    with_key_in,
+)
 from keyrelay.llm.tasks import Batches, map_batches, record_batch
 from keyrelay.operators.skew import lookup
 from keyrelay.sources.storage import materialize
@@ -40,7 +48,10 @@ _MESSAGE = pa.schema(
 
 
 def find_exact_duplicates(
-    docs: DataFrame, false_suspect_rate: float = 0.001, rows_per_task: int = 1_000_000
+    docs: DataFrame,
+    false_suspect_rate: float = 0.001,
+    rows_per_task: int = 1_000_000,
+    suspects_per_pass: int = 10_000_000,
 ) -> DataFrame:
     """Group the rows whose texts are equal once ASCII white space is deleted.
 
@@ -50,10 +61,13 @@ def find_exact_duplicates(
     blank texts are all equal. Repeated rows each count. No rows give no rows.
 
     ``false_suspect_rate`` sets the fingerprint length and ``rows_per_task`` how many fingerprints a
-    sender or owner holds at once. Neither changes the result.
+    sender or owner holds at once. Suspects are fetched from groups of input files that hold about
+    ``suspects_per_pass`` of them. None of the three changes the result.
     """
-    corpus = texts(docs)
-    digests = materialize(corpus.select(identity().alias("identity"), _sha256(_normalised())))
+    corpus = texts(docs, origin(docs).alias("origin"))
+    digests = materialize(
+        corpus.select(identity().alias("identity"), _sha256(_normalised()), "origin")
+    )
     suspect_keys = suspect_row_keys(digests, false_suspect_rate, rows_per_task)
 
     is_suspect = F.col("identity.row_key") == F.col("suspect")
@@ -66,7 +80,7 @@ def find_exact_duplicates(
         "text_sha256",
         "identity",
     )
-    suspects = with_key_in(corpus.withColumn("suspect", row_key()), "suspect", suspect_keys)
+    suspects = _fetch_in_passes(docs, digests, suspect_keys, suspects_per_pass)
     return alone.unionByName(_compare_bytes(suspects))
 
 
@@ -148,16 +162,48 @@ def _mark(batches: Batches) -> Batches:
         yield pa.record_batch({"suspect": np.unique(np.concatenate(suspects))})
 
 
-def _compare_bytes(suspects: DataFrame) -> DataFrame:
-    """Group by the text itself. Large groups are summed before the shuffle and salted after it."""
-    rows = materialize(
+def _fetch_in_passes(
+    docs: DataFrame, digests: DataFrame, suspect_keys: DataFrame, suspects_per_pass: int
+) -> DataFrame:
+    """Divide ``docs`` by file, and fetch from each part with the keys of its own suspects.
+
+    A filter of bounded size keeps the other texts out of the shuffle only while it has few enough
+    keys. This way that holds for a corpus of any size, and every file is still read once.
+    """
+    passes = math.ceil(suspect_keys.count() / suspects_per_pass)
+    if passes <= 1:
+        return _fetch(docs, suspect_keys)
+    key, part = F.col("identity.row_key").alias("suspect"), F.pmod("origin", F.lit(passes))
+    keys = digests.groupBy(key, part.alias("part")).count()
+    suspected = keys.join(sized_for_join(suspect_keys), "suspect", "left_semi")
+    located = materialize(suspected.hint("rebalance", "part"), "part")
+
+    def one_pass(number: int) -> DataFrame:
+        own_files = docs.where(F.pmod(origin(docs), F.lit(passes)) == number)
+        return _fetch(own_files, located.where(F.col("part") == number).select("suspect"), number)
+
+    fetched = reduce(DataFrame.union, map(one_pass, range(passes)))
+    # A row that ``docs`` picks among copies in several files can change its origin between passes.
+    is_whole = fetched.count() == located.agg(F.sum("count")).first()[0]
+    return fetched if is_whole else _fetch(docs, suspect_keys)
+
+
+def _fetch(docs: DataFrame, suspect_keys: DataFrame, part: int = 0) -> DataFrame:
+    """Store the suspects among ``docs`` with their normalised texts."""
+    suspects = with_key_in(texts(docs).withColumn("suspect", row_key()), "suspect", suspect_keys)
+    row_no = F.struct(F.lit(part).alias("part"), F.monotonically_increasing_id().alias("row"))
+    return materialize(
         suspects.select(
             identity().alias("identity"),
             _normalised().alias("normalised"),
             F.char_length("text").alias("code_points"),
-            F.monotonically_increasing_id().alias("row_no"),
+            row_no.alias("row_no"),
         )
     )
+
+
+def _compare_bytes(rows: DataFrame) -> DataFrame:
+    """Group by the text itself. Large groups are summed before the shuffle and salted after it."""
     doc_id = F.col("identity.doc_id")
     precedence = F.struct(-F.col("code_points"), doc_id.isNull(), doc_id.alias("doc_id"), "row_no")
     groups = rows.groupBy("normalised").agg(

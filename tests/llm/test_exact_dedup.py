@@ -4,13 +4,16 @@ import hashlib
 import math
 import re
 from collections import defaultdict
+from itertools import count
+from unittest.mock import patch
 
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from keyrelay.llm import golomb, queries
+from keyrelay.llm import exact_dedup, golomb, queries
+from keyrelay.llm.documents import origin
 from keyrelay.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, suspect_row_keys
 from tests.llm.corpora import Corpus, documents, nulls_last
 from tests.support import assert_same_rows
@@ -66,6 +69,41 @@ def test_odd_rows_and_a_hot_group(spark, odd, as_if_large):
     assert_same_rows(found.drop("identity"), brute_force(corpus))
 
 
+def test_suspects_fetched_from_groups_of_files(spark, odd, as_if_large, tmp_path):
+    corpus = odd[:-1] + [(100 + n, f"text {n % 20}") for n in range(30)] + [(99, "again")] * 12
+    written = documents(spark, corpus, partitions=9)
+    written.selectExpr("*", "1 AS _metadata", "1 AS origin").write.parquet(f"{tmp_path}/docs")
+    with patch.object(exact_dedup, "with_key_in", wraps=exact_dedup.with_key_in) as passes:
+        found = find_exact_duplicates(spark.read.parquet(f"{tmp_path}/docs"), suspects_per_pass=20)
+    assert passes.call_count == 2
+    assert_same_rows(found.drop("identity"), brute_force(corpus))
+
+
+def test_no_suspect_is_lost_when_its_origin_changes(spark, monkeypatch):
+    corpus, origins = [(n, f"text {n % 3}") for n in range(6)], count()
+    monkeypatch.setattr(exact_dedup, "origin", lambda _: F.lit(next(origins)))
+    found = find_exact_duplicates(documents(spark, corpus), suspects_per_pass=3)
+    assert_same_rows(found.drop("identity"), brute_force(corpus))
+
+
+def test_a_filter_on_the_origin_reads_no_other_file(spark, tmp_path):
+    spark.range(0, 300, 1, 30).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    half = rows.where(F.pmod(origin(rows), F.lit(2)) == 0)
+    kept = len(half.collect())
+    scan = half._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.longMetric("numOutputRows").value() == kept < 300
+
+
+def test_rows_from_no_single_table_have_an_origin_too(spark, sample):
+    stored = queries.read_documents(spark, sample.path)
+    joined = stored.join(stored.select("doc_id"), "doc_id")
+    for rows in (stored.union(stored), joined, stored.distinct(), stored.dropDuplicates(["lang"])):
+        halves = (rows.where(F.pmod(origin(rows), F.lit(2)) == half) for half in range(2))
+        assert sum(half.count() for half in halves) == rows.count()
+        assert rows.select(origin(rows)).count() == rows.count()
+
+
 def test_colliding_fingerprints_are_told_apart_by_their_bytes(spark):
     corpus = [(n, f"text {n % 150}") for n in range(200)]
     found = find_exact_duplicates(documents(spark, corpus), false_suspect_rate=50)
