@@ -8,6 +8,7 @@ skips files and pages, and the bitmap then drops most other rows before they rea
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +21,13 @@ _SLOT_BITS = 27
 _MAX_RANGES = 256
 
 
-def slot(keys: Sequence[str]) -> Column:
+def slot(keys: Sequence[str | Column]) -> Column:
     return F.shiftrightunsigned(key_hash(keys), 64 - _SLOT_BITS).cast("int").alias(SLOT)
 
 
 def in_slots_of(rows: DataFrame, wanted: DataFrame, sorted_by_slot: bool = True) -> DataFrame:
     """The ``rows`` whose ``SLOT`` is that of some ``wanted`` row."""
-    word, bit = F.shiftright(SLOT, 6), F.expr(f"shiftleft(1L, {SLOT} & 63)")
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")).toArrow()
+    words = _bitmap_words(wanted)
     if not words.num_rows:
         return rows.limit(0)
     if sorted_by_slot:
@@ -35,8 +35,16 @@ def in_slots_of(rows: DataFrame, wanted: DataFrame, sorted_by_slot: bool = True)
         bounds = [f"{SLOT} >= {64 * low} AND {SLOT} < {64 * high + 64}" for low, high in ranges]
         rows = rows.where(any_of(bounds))
     bitmap = F.broadcast(rows.sparkSession.createDataFrame(words))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(bitmap, is_set, "left_semi")
+    return rows.join(bitmap, _is_set(bitmap, F.col(SLOT)), "left_semi")
+
+
+def split_by_slot(
+    rows: DataFrame, own_slot: Column, wanted: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``own_slot`` is the ``SLOT`` of some ``wanted`` row, and the others."""
+    bitmap = F.broadcast(rows.sparkSession.createDataFrame(_bitmap_words(wanted)))
+    is_set = _is_set(bitmap, own_slot)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
 def any_of(conditions: Sequence[str]) -> str:
@@ -47,6 +55,16 @@ def any_of(conditions: Sequence[str]) -> str:
     return f"({any_of(conditions[:half])} OR {any_of(conditions[half:])})"
 
 
+def _bitmap_words(wanted: DataFrame) -> pa.Table:
+    word, bit = F.shiftright(SLOT, 6), F.expr(f"shiftleft(1L, {SLOT} & 63)")
+    return wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")).toArrow()
+
+
+def _is_set(bitmap: DataFrame, own_slot: Column) -> Column:
+    in_word = F.bit_get(bitmap["_bits"], own_slot.bitwiseAND(63)) == 1
+    return (F.shiftright(own_slot, 6) == bitmap["_word"]) & in_word
+
+
 def _covering_ranges(ascending: np.ndarray) -> list[tuple[int, int]]:
     """A bounded number of ranges that hold all the values, parted at the widest gaps."""
     widest = np.argsort(-np.diff(ascending))[: _MAX_RANGES - 1]

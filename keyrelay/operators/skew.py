@@ -28,7 +28,7 @@ _SAMPLES_PER_PIECE = 16
 _MAX_BROADCAST_ROWS = 100_000
 
 
-def key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[str | Column]) -> Column:
     return F.xxhash64(*keys)
 
 
