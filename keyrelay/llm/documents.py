@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyrelay.operators.key_filter import SLOT, in_slots_of, slot
+from keyrelay.operators.key_filter import SLOT, in_slots_of, slot, split_by_slot
 from keyrelay.sources.storage import materialize
 
 # Session setting: the size up to which a table of decisions is broadcast instead of shuffled.
@@ -69,6 +69,25 @@ def with_key_in(
     return likely.drop(SLOT).join(stored.hint("merge"), key, how)
 
 
+def join_decisions(
+    docs: DataFrame, stored: DataFrame, how: str, payload_bytes: Column | int = 0
+) -> DataFrame:
+    """Join ``docs`` to a stored table by ``identity``; ``how`` is left, left_semi or left_anti.
+
+    If the table is too large to broadcast, the rows that a bitmap of fixed size shows to have no
+    decision go past the shuffle. That is most of them, up to some hundred million decisions.
+    """
+    is_decided = identity() == stored["identity"]
+    if _is_small(stored, payload_bytes):
+        return docs.join(F.broadcast(stored), is_decided, how)
+    likely, undecided = split_by_slot(docs, slot([identity()]), stored.select(slot(["identity"])))
+    joined = likely.join(stored.hint("merge"), is_decided, how)
+    if how == "left_semi":
+        return joined
+    nulls = [F.lit(None)] * (len(joined.columns) - len(docs.columns))
+    return joined.union(undecided.select("*", *nulls))
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Filter ``docs``, all columns unchanged, by a table with ``identity`` and ``kept`` per row.
 
@@ -78,17 +97,12 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.bool_or("kept").alias("kept"), F.count("*").alias("copies")
     )
     exceptions = materialize(tallies.where("NOT kept OR copies > 1"))
-
-    def matching(listed: DataFrame, how: str) -> DataFrame:
-        listed = sized_for_join(listed.select("identity"))
-        return docs.join(listed, identity() == listed["identity"], how)
-
-    single = matching(exceptions, "left_anti")
-    repeated = exceptions.where("kept")
+    single = join_decisions(docs, exceptions.select("identity"), "left_anti")
+    repeated = exceptions.where("kept").select("identity")
     if repeated.isEmpty():
         return single
     whole_row = F.struct("*").alias("row")
-    copies = matching(repeated, "left_semi").select(identity().alias("id"), whole_row)
+    copies = join_decisions(docs, repeated, "left_semi").select(identity().alias("id"), whole_row)
     return single.union(copies.dropDuplicates(["id"]).select("row.*"))
 
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyrelay.llm.documents import identity, sized_for_join, with_key_in
+from keyrelay.llm.documents import identity, join_decisions, with_key_in
 from keyrelay.llm.expressions import elements, let
 from keyrelay.operators.skew import lookup
 from keyrelay.sources.storage import materialize
@@ -56,11 +56,11 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     spans = F.array_sort(F.collect_set(F.struct("first_line", "n_lines")))
     per_row = repeated_chunks(rows, chunking).groupBy("identity").agg(spans.alias("spans"))
     repeats = per_row.select("identity", _without_overlap(F.col("spans")).alias("removed"))
-    removals = sized_for_join(materialize(repeats), F.size("removed") * _SPAN_BYTES)
+    decided = join_decisions(rows, materialize(repeats), "left", F.size("removed") * _SPAN_BYTES)
 
     removed = F.coalesce("removed", F.array())
     lines_removed = F.aggregate(removed, F.lit(0), lambda total, span: total + span["n_lines"])
-    return rows.join(removals, identity() == F.col("identity"), "left").select(
+    return decided.select(
         "doc_id",
         F.when(F.isnull("removed"), F.col("text")).otherwise(_text_without(removed)).alias("text"),
         lines_removed.alias("removed_lines"),
