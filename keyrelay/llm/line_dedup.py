@@ -9,6 +9,9 @@ does not depend on the line's number, so a passage is cut alike wherever it is p
   "Frequency based chunking for data de-duplication", 2010). The line on an edge belongs to the
   chunks on both sides.
 
+Only *written* lines, those that are not blank, are hashed, counted and compared, so a passage is
+also cut alike however its paragraphs are spaced.
+
 Only hashes are shuffled to find the edges, and text whose hashes occur once goes no further. The
 other chunks are compared byte for byte. Everything here is built-in Spark SQL.
 """
@@ -28,12 +31,12 @@ _SPAN_BYTES = 32
 
 @dataclass(frozen=True)
 class Chunking:
-    """How lines are grouped.
+    """How written lines are grouped.
 
     The hash of the last ``window`` lines marks one line in ``one_in``. A chunk ends at a mark
     unless the mark before it, an edge or either end of the text is fewer than ``min_lines`` away,
     so a removed passage leaves no single lines behind. A stretch without an end is cut every
-    ``max_lines``. A chunk can be removed only if at least ``min_lines`` of its lines are not blank.
+    ``max_lines``, and its last chunk reaches back as far as it must to have ``min_lines``.
     """
 
     window: int = 2
@@ -51,19 +54,21 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     share an id rank by a hash of their text. Rows repeated in id and text are one document and get
     the same result. A null text stays null, and a text that loses every line becomes empty. No
     rows give no rows.
+
+    Blank lines go if they lie between two removed lines, or if nothing else is left of the text.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     spans = F.array_sort(F.collect_set(F.struct("first_line", "n_lines")))
     per_row = repeated_chunks(rows, chunking).groupBy("identity").agg(spans.alias("spans"))
     repeats = per_row.select("identity", _without_overlap(F.col("spans")).alias("removed"))
     decided = join_decisions(rows, materialize(repeats), "left", F.size("removed") * _SPAN_BYTES)
+    located = F.when(F.isnotnull("removed"), _with_blank_lines(F.col("removed")))
 
     removed = F.coalesce("removed", F.array())
-    lines_removed = F.aggregate(removed, F.lit(0), lambda total, span: total + span["n_lines"])
-    return decided.select(
+    return decided.withColumn("removed", located).select(
         "doc_id",
         F.when(F.isnull("removed"), F.col("text")).otherwise(_text_without(removed)).alias("text"),
-        lines_removed.alias("removed_lines"),
+        _lines_in(removed).alias("removed_lines"),
         removed.alias("removed"),
     )
 
@@ -79,15 +84,17 @@ def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Multi-line chunks: their row's ``identity``, ``first_line``, ``n_lines`` and ``chunk``."""
+    """Chunks that may recur: their row's ``identity``, ``first_line``, ``n_lines`` and ``chunk``.
+
+    Blank lines are in neither the numbers nor the chunk.
+    """
     rows = docs.select(identity().alias("identity"), "text")
-    listed = materialize(_passages(rows))
+    listed = materialize(_passages(rows, chunking))
     whole = with_key_in(rows, "identity", listed, F.size("passages") * _SPAN_BYTES).select(
-        "identity", "passages", F.lit(0).alias("first_line"), F.split("text", "\n").alias("lines")
+        "identity", "passages", F.lit(0).alias("first_line"), _written_lines().alias("lines")
     )
     chunks = _cut(_cut(whole, F.col("passages")), _spans(F.col("lines"), chunking))
-    written_lines = F.size(F.filter("lines", lambda line: line.rlike(r"\S")))
-    return chunks.where(written_lines >= chunking.min_lines).select(
+    return chunks.select(
         "identity",
         "first_line",
         F.size("lines").alias("n_lines"),
@@ -95,9 +102,11 @@ def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     )
 
 
-def _passages(rows: DataFrame) -> DataFrame:
+def _passages(rows: DataFrame, chunking: Chunking) -> DataFrame:
     """For each ``identity`` that has any, the ``passages`` between edges whose hashes recur."""
-    breaks = materialize(_line_breaks(rows))
+    # No passage is shorter than one hash is wide, so edges leave no part too short for a chunk.
+    width = max(2, chunking.min_lines)
+    breaks = materialize(_line_breaks(rows, width))
     # Places are compared rather than counted, since a repeated row is no second occurrence.
     place = F.xxhash64("identity", "line")
     # The sum stands for the documents that hold a hash. Short terms keep it within a long.
@@ -111,10 +120,10 @@ def _passages(rows: DataFrame) -> DataFrame:
     shared = lookup(breaks, recurring, ["break_hash"], ["identity", "line"], "inner")
     in_order = F.sort_array(F.collect_set(F.struct("line", "holders")))
     per_row = shared.groupBy("identity").agg(in_order.alias("breaks"))
-    return per_row.select("identity", _between_edges(F.col("breaks")).alias("passages"))
+    return per_row.select("identity", _between_edges(F.col("breaks"), width).alias("passages"))
 
 
-def _between_edges(breaks: Column) -> Column:
+def _between_edges(breaks: Column, width: int) -> Column:
     """The spans of lines covered by runs of consecutive breaks that have the same holders."""
 
     def at_edge(step: int) -> Column:
@@ -123,17 +132,17 @@ def _between_edges(breaks: Column) -> Column:
 
         return F.filter(breaks, is_outermost)["line"]
 
-    return F.zip_with(at_edge(-1), at_edge(1), lambda first, last: _span(first, last + 2))
+    return F.zip_with(at_edge(-1), at_edge(1), lambda first, last: _span(first, last + width))
 
 
-def _line_breaks(rows: DataFrame) -> DataFrame:
-    """Each ``line`` but the last, with the rolling hash of it and the next as ``break_hash``."""
+def _line_breaks(rows: DataFrame, width: int) -> DataFrame:
+    """Each ``line`` that begins ``width`` lines, with their rolling hash as ``break_hash``."""
 
     def across_breaks(hashes: Column) -> Column:
-        all_but_last = F.slice(hashes, 1, F.array_size(hashes) - 1)
-        return F.transform(all_but_last, lambda _, line: _rolling_hash(hashes, line + 2, window=2))
+        firsts = F.slice(hashes, 1, F.greatest(F.array_size(hashes) - width + 1, F.lit(0)))
+        return F.transform(firsts, lambda _, line: _rolling_hash(hashes, line + width, width))
 
-    hashes = let(_line_hashes(F.split("text", "\n")), across_breaks)
+    hashes = let(_line_hashes(_written_lines()), across_breaks)
     return rows.select("identity", F.posexplode(hashes).alias("line", "break_hash"))
 
 
@@ -165,9 +174,10 @@ def _spans(lines: Column, chunking: Chunking) -> Column:
         return F.filter(F.sequence(F.lit(1), F.size(hashes)), is_end)
 
     def bounded(start: Column, end: Column) -> Column:
+        latest = F.greatest(start, end - chunking.min_lines)
         return F.transform(
             F.sequence(start, end - 1, F.lit(chunking.max_lines)),
-            lambda first: _span(first, F.least(end, first + chunking.max_lines)),
+            lambda first: _span(F.least(first, latest), F.least(end, first + chunking.max_lines)),
         )
 
     def between(cuts: Column) -> Column:
@@ -177,6 +187,14 @@ def _spans(lines: Column, chunking: Chunking) -> Column:
     return let(let(_line_hashes(lines), ends), between)
 
 
+def _is_written(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def _written_lines() -> Column:
+    return F.filter(F.split("text", "\n"), _is_written)
+
+
 def _line_hashes(lines: Column) -> Column:
     return F.transform(lines, lambda line: F.xxhash64(line))
 
@@ -199,6 +217,10 @@ def _end(span: Column) -> Column:
     return span["first_line"] + span["n_lines"]
 
 
+def _lines_in(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0), lambda total, span: total + span["n_lines"])
+
+
 def _without_overlap(spans: Column) -> Column:
     """Give a line that two sorted spans share to the first of them."""
 
@@ -208,6 +230,29 @@ def _without_overlap(spans: Column) -> Column:
     return F.transform(spans, trimmed)
 
 
+def _with_blank_lines(spans: Column) -> Column:
+    """From sorted spans of written lines to the spans of all lines of ``text`` that go."""
+
+    def located(lines: Column, numbers: Column) -> Column:
+        def widened(span: Column, at: Column) -> Column:
+            nothing_stays = _lines_in(spans) == F.size(numbers)
+            first = F.when((at == 0) & nothing_stays, 0).otherwise(numbers[span["first_line"]])
+            end = (
+                F.when(F.get(spans, at + 1)["first_line"] == _end(span), F.get(numbers, _end(span)))
+                .when((at == F.size(spans) - 1) & nothing_stays, F.size(lines))
+                .otherwise(numbers[_end(span) - 1] + 1)
+            )
+            return _span(first, end)
+
+        return F.transform(spans, widened)
+
+    def among(lines: Column) -> Column:
+        written = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda n: _is_written(lines[n]))
+        return let(written, lambda numbers: located(lines, numbers))
+
+    return let(F.split("text", "\n"), among)
+
+
 def _text_without(spans: Column) -> Column:
     """The lines of ``text`` before, between and after sorted spans."""
 

@@ -23,36 +23,58 @@ def plain_spans(lines: list[str], chunking: Chunking):
         is_marked = (rolling - (rolling >> 63 << 64)) % chunking.one_in == 0
         has_room = min(end - last_mark, len(lines) - end) >= chunking.min_lines
         if (is_marked and has_room) or end in (len(lines), first + chunking.max_lines):
-            yield first, end
+            yield max(0, min(first, end - chunking.min_lines)), end
             first = end
         last_mark = end if is_marked else last_mark
 
 
+def neighbours(lines: list[str], chunking: Chunking):
+    return zip(*(lines[at:] for at in range(chunking.min_lines)))
+
+
 def spans_between_edges(lines: list[str], holders: dict[tuple, list], chunking: Chunking):
     start = 0
-    for _, run in groupby(pairwise(lines), holders.get):
+    for _, run in groupby(neighbours(lines, chunking), holders.get):
         last = start + len(list(run))
-        for first, end in plain_spans(lines[start : last + 1], chunking):
+        for first, end in plain_spans(lines[start : last + chunking.min_lines - 1], chunking):
             yield start + first, start + end
         start = last
 
 
+def written_lines(text: str | None) -> dict[int, str]:
+    return {n: line for n, line in enumerate((text or "").split("\n")) if line.encode().strip()}
+
+
+def with_blank_lines(owners: dict[int, int], written: list[int], n_lines: int) -> dict[int, int]:
+    """Add the blank lines that go to a map from removed lines to the chunks that they go with."""
+    gone = dict(owners)
+    for before, after in pairwise(written):
+        if before in owners and after in owners:
+            gone |= dict.fromkeys(range(before, after), owners[before])
+    if owners and len(owners) == len(written):
+        gone |= dict.fromkeys(range(written[0]), owners[written[0]])
+        gone |= dict.fromkeys(range(written[-1], n_lines), owners[written[-1]])
+    return gone
+
+
 def brute_force(corpus: Corpus, chunking: Chunking = Chunking()) -> list[dict]:
     distinct = sorted(set(corpus), key=lambda row: nulls_last(row[0]))
     seen, results, holders = set(), {}, defaultdict(list)
     for number, (_, text) in enumerate(distinct):
-        for pair in pairwise((text or "").split("\n")):
-            holders[pair].append(number)
+        for group in neighbours([*written_lines(text).values()], chunking):
+            holders[group].append(number)
     for doc_id, text in distinct:
-        lines, gone, removed = (text or "").split("\n"), set(), []
-        for first, end in spans_between_edges(lines, holders, chunking):
-            chunk = tuple(lines[first:end])
+        lines, numbers, owners = (text or "").split("\n"), [*written_lines(text)], {}
+        written = [lines[n] for n in numbers]
+        for first, end in spans_between_edges(written, holders, chunking):
+            chunk = tuple(written[first:end])
             if chunk in seen:
-                newly_gone = set(range(first, end)) - gone
-                removed.append({"first_line": min(newly_gone), "n_lines": len(newly_gone)})
-                gone |= newly_gone
-            if sum(bool(line.encode().strip()) for line in chunk) >= chunking.min_lines:
+                owners |= {n: first for n in numbers[first:end] if n not in owners}
+            if len(chunk) >= chunking.min_lines:
                 seen.add(chunk)
+        gone = with_blank_lines(owners, numbers, len(lines))
+        spans = [list(span) for _, span in groupby(sorted(gone), gone.get)]
+        removed = [{"first_line": span[0], "n_lines": len(span)} for span in spans]
         results[doc_id, text] = {
             "doc_id": doc_id,
             "text": text and "\n".join(line for n, line in enumerate(lines) if n not in gone),
@@ -120,6 +142,30 @@ def test_short_passages_go_whole_and_single_lines_stay(spark):
     assert dict(result.select("doc_id", "text").collect()) == expected
 
 
+def test_paragraphs_go_whole_however_they_are_spaced(spark):
+    corpus, expected = [], {}
+    for length in range(2, 9):
+        passage = [prose(100 * length + n, 30) for n in range(length)]
+        for doc_id, gap in enumerate(["\n\n", "\n\n", "\n", "\n \t\n\r\n"], 10 * length):
+            corpus.append((doc_id, f"own {doc_id}\n\n{gap.join(passage)}\nend {doc_id}\n"))
+            expected[doc_id] = f"own {doc_id}\n\nend {doc_id}\n" if doc_id % 10 else corpus[-1][1]
+    corpus.append((100, "\n" + expected[80]))
+    expected[100] = ""
+    rows = rows_of(remove_repeated_chunks(documents(spark, corpus)).orderBy("doc_id"))
+    assert {row["doc_id"]: row["text"] for row in rows} == expected
+    assert rows[1]["removed"] == [{"first_line": 2, "n_lines": 3}]
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_no_cut_leaves_a_part_too_short_to_remove(spark, min_lines):
+    chunking = Chunking(one_in=2**30, min_lines=min_lines)
+    unmarked, quoted = ([prose(100 * size + n, 5) for n in range(size)] for size in (33, 4))
+    parts = [unmarked, quoted, unmarked, quoted, quoted[:3]]
+    corpus = list(enumerate(map("\n".join, parts)))
+    rows = rows_of(remove_repeated_chunks(documents(spark, corpus), chunking).orderBy("doc_id"))
+    assert [row["text"] for row in rows] == [corpus[0][1], corpus[1][1], "", "", ""]
+
+
 def test_text_that_occurs_once_gives_no_chunks_to_shuffle(spark):
     corpus = [(doc, "\n".join(prose(50 * doc + n, 5) for n in range(50))) for doc in range(5)]
     assert line_dedup.line_chunks(documents(spark, corpus * 2)).isEmpty()
