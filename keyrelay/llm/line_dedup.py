@@ -10,7 +10,8 @@ does not depend on the line's number, so a passage is cut alike wherever it is p
   chunks on both sides.
 
 Only *written* lines, those that are not blank, are hashed, counted and compared, so a passage is
-also cut alike however its paragraphs are spaced.
+also cut alike however its paragraphs are spaced. A *long* line is a passage in itself, and so is a
+chunk of its own besides being part of the chunks around it.
 
 Only hashes are shuffled to find the edges, and text whose hashes occur once goes no further. The
 other chunks are compared byte for byte. Everything here is built-in Spark SQL.
@@ -36,17 +37,19 @@ class Chunking:
     The hash of the last ``window`` lines marks one line in ``one_in``. A chunk ends at a mark
     unless the mark before it, an edge or either end of the text is fewer than ``min_lines`` away,
     so a removed passage leaves no single lines behind. A stretch without an end is cut every
-    ``max_lines``, and its last chunk reaches back as far as it must to have ``min_lines``.
+    ``max_lines``, and its last chunk reaches back as far as it must to have ``min_lines``. A line
+    is long if it has more than ``short_line_words`` words, parted by white space.
     """
 
     window: int = 2
     one_in: int = 2
     min_lines: int = 2
     max_lines: int = 32
+    short_line_words: int = 50
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Keep the first occurrence of every multi-line chunk and remove the others.
+    """Keep the first occurrence of every multi-line chunk and long line, and remove the others.
 
     Returns for every row ``doc_id``, the remaining ``text``, ``removed_lines`` and the ``removed``
     spans (``first_line`` from 0, ``n_lines``). Lines end at line feeds and compare exactly. The
@@ -58,9 +61,10 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     Blank lines go if they lie between two removed lines, or if nothing else is left of the text.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    spans = F.array_sort(F.collect_set(F.struct("first_line", "n_lines")))
+    spans = F.collect_set(F.struct("first_line", "n_lines"))
     per_row = repeated_chunks(rows, chunking).groupBy("identity").agg(spans.alias("spans"))
-    repeats = per_row.select("identity", _without_overlap(F.col("spans")).alias("removed"))
+    disjoint = let(_without_covered_lines(F.col("spans")), _without_overlap)
+    repeats = per_row.select("identity", disjoint.alias("removed"))
     decided = join_decisions(rows, materialize(repeats), "left", F.size("removed") * _SPAN_BYTES)
     located = F.when(F.isnotnull("removed"), _with_blank_lines(F.col("removed")))
 
@@ -103,10 +107,10 @@ def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
 
 
 def _passages(rows: DataFrame, chunking: Chunking) -> DataFrame:
-    """For each ``identity`` that has any, the ``passages`` between edges whose hashes recur."""
+    """For each ``identity`` that has any, the ``passages`` and long lines whose hashes recur."""
     # No passage is shorter than one hash is wide, so edges leave no part too short for a chunk.
     width = max(2, chunking.min_lines)
-    breaks = materialize(_line_breaks(rows, width))
+    breaks = materialize(_line_breaks(rows, width, chunking.short_line_words))
     # Places are compared rather than counted, since a repeated row is no second occurrence.
     place = F.xxhash64("identity", "line")
     # The sum stands for the documents that hold a hash. Short terms keep it within a long.
@@ -118,9 +122,13 @@ def _passages(rows: DataFrame, chunking: Chunking) -> DataFrame:
         .drop("recurs")
     )
     shared = lookup(breaks, recurring, ["break_hash"], ["identity", "line"], "inner")
-    in_order = F.sort_array(F.collect_set(F.struct("line", "holders")))
-    per_row = shared.groupBy("identity").agg(in_order.alias("breaks"))
-    return per_row.select("identity", _between_edges(F.col("breaks"), width).alias("passages"))
+    line, is_alone = F.col("line"), F.col("is_alone")
+    per_row = shared.groupBy("identity").agg(
+        F.sort_array(F.collect_set(F.when(~is_alone, F.struct("line", "holders")))).alias("breaks"),
+        F.collect_set(F.when(is_alone, _span(line, line + 1))).alias("long_lines"),
+    )
+    passages = F.concat(_between_edges(F.col("breaks"), width), "long_lines")
+    return per_row.select("identity", passages.alias("passages"))
 
 
 def _between_edges(breaks: Column, width: int) -> Column:
@@ -135,15 +143,29 @@ def _between_edges(breaks: Column, width: int) -> Column:
     return F.zip_with(at_edge(-1), at_edge(1), lambda first, last: _span(first, last + width))
 
 
-def _line_breaks(rows: DataFrame, width: int) -> DataFrame:
-    """Each ``line`` that begins ``width`` lines, with their rolling hash as ``break_hash``."""
+def _line_breaks(rows: DataFrame, width: int, short_line_words: int) -> DataFrame:
+    """Each ``line`` that begins ``width`` lines, with their rolling hash as ``break_hash``.
+
+    A long line also has a row that ``is_alone``, with only its own hash.
+    """
+    long_line = rf"^\s*+(?:\S++\s++){{{short_line_words}}}\S"
+
+    def entry(line: Column, value: Column, is_alone: bool) -> Column:
+        kind = F.lit(is_alone).alias("is_alone")
+        return F.struct(line.alias("line"), value.alias("break_hash"), kind)
 
-    def across_breaks(hashes: Column) -> Column:
+    def entries(lines: Column, hashes: Column) -> Column:
         firsts = F.slice(hashes, 1, F.greatest(F.array_size(hashes) - width + 1, F.lit(0)))
-        return F.transform(firsts, lambda _, line: _rolling_hash(hashes, line + width, width))
+        across = F.transform(
+            firsts, lambda _, line: entry(line, _rolling_hash(hashes, line + width, width), False)
+        )
+        alone = F.transform(hashes, lambda value, line: entry(line, value, True))
+        return F.concat(across, F.filter(alone, lambda _, line: lines[line].rlike(long_line)))
+
+    def hashed(lines: Column) -> Column:
+        return let(_line_hashes(lines), lambda hashes: entries(lines, hashes))
 
-    hashes = let(_line_hashes(_written_lines()), across_breaks)
-    return rows.select("identity", F.posexplode(hashes).alias("line", "break_hash"))
+    return rows.select("identity", F.inline(let(_written_lines(), hashed)))
 
 
 def _cut(parts: DataFrame, spans: Column) -> DataFrame:
@@ -221,6 +243,15 @@ def _lines_in(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0), lambda total, span: total + span["n_lines"])
 
 
+def _without_covered_lines(spans: Column) -> Column:
+    """Sorted spans, less those of a single line that a longer one holds."""
+    longer = F.filter(spans, lambda span: span["n_lines"] > 1)
+    single = F.filter(spans, lambda span: span["n_lines"] == 1)["first_line"]
+    covered = F.transform(longer, lambda span: F.sequence(span["first_line"], _end(span) - 1))
+    apart = F.array_except(single, F.flatten(covered))
+    return F.array_sort(F.concat(longer, F.transform(apart, lambda line: _span(line, line + 1))))
+
+
 def _without_overlap(spans: Column) -> Column:
     """Give a line that two sorted spans share to the first of them."""
 

@@ -39,7 +39,7 @@ def read_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document without the multi-line chunks that occur earlier in the corpus."""
+    """Every document without the multi-line chunks and long lines that occur earlier."""
     return line_dedup.remove_repeated_chunks(read_documents(spark, tables))
 
 

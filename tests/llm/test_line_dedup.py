@@ -72,6 +72,11 @@ def brute_force(corpus: Corpus, chunking: Chunking = Chunking()) -> list[dict]:
                 owners |= {n: first for n in numbers[first:end] if n not in owners}
             if len(chunk) >= chunking.min_lines:
                 seen.add(chunk)
+        for at, line in enumerate(written):
+            if line in seen:
+                owners.setdefault(numbers[at], at)
+            if len(line.encode().split()) > chunking.short_line_words:
+                seen.add(line)
         gone = with_blank_lines(owners, numbers, len(lines))
         spans = [list(span) for _, span in groupby(sorted(gone), gone.get)]
         removed = [{"first_line": span[0], "n_lines": len(span)} for span in spans]
@@ -166,6 +171,22 @@ def test_no_cut_leaves_a_part_too_short_to_remove(spark, min_lines):
     assert [row["text"] for row in rows] == [corpus[0][1], corpus[1][1], "", "", ""]
 
 
+def test_a_repeated_line_goes_if_it_has_over_fifty_words(spark):
+    long, short, other = prose(1, 51), f" {prose(2, 50)} ", prose(3, 3000)
+    first = f"a\n{long}\nb\n{short}"
+    remaining = {
+        first: first,
+        long: "",
+        f"{short}\n\n{long}\nc": f"{short}\n\nc",
+        f"d\na\n{long}\nb\n\n{long}": "d",
+        f"{other}\n{other}\n{long}!": f"{other}\n{long}!",
+    }
+    corpus = list(enumerate(remaining))
+    rows = rows_of(remove_repeated_chunks(documents(spark, corpus)).orderBy("doc_id"))
+    assert [row["text"] for row in rows] == list(remaining.values())
+    assert rows == brute_force(corpus)
+
+
 def test_text_that_occurs_once_gives_no_chunks_to_shuffle(spark):
     corpus = [(doc, "\n".join(prose(50 * doc + n, 5) for n in range(50))) for doc in range(5)]
     assert line_dedup.line_chunks(documents(spark, corpus * 2)).isEmpty()
