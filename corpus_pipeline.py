@@ -18,10 +18,10 @@ from keyrelay.sources.storage import materialize
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or have no language that is at least 50% likely.
 
-    The model is learned from the corpus's own ``lang`` labels. Unlabelled rows are judged too.
+    The model is learned from all the corpus's ``lang`` labels. Unlabelled rows are judged too.
     """
     limit_arrow_batches(spark)
-    return language_id.keep_identified(docs, queries.corpus_language_model(docs), min_score=0.5)
+    return language_id.keep_identified(docs, language_id.train_language_model(docs), min_score=0.5)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

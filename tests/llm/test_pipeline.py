@@ -1,12 +1,15 @@
 """The stages of the corpus pipeline, one after another."""
 
+import string
+import zlib
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from keyrelay.llm.queries import read_documents
 from keyrelay.sources.storage import materialize
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import arrow_table, rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -45,6 +48,20 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample, tmp_path):
     assert sorted(row["doc_id"] for row in rows_of(pieces.where("start = 0"))) == sorted(before)
 
 
+def test_a_rare_language_is_learned_whatever_its_ids(spark, tmp_path):
+    # Made-up languages, each in its own letters. The last has only ids that evaluation holds out.
+    rows = []
+    for doc_id in range(600):
+        is_held_out = zlib.crc32(str(doc_id).encode()) % 3 == 1
+        language = 5 if is_held_out and doc_id < 150 else doc_id % 5
+        letters = "".join(chr(0x4E00 + 26 * language + n) for n in range(26))
+        text = prose(doc_id, 100).translate(str.maketrans(string.ascii_lowercase, letters))
+        rows.append({"doc_id": doc_id, "text": text, "lang": f"l{language}"})
+    tables = write_documents(tmp_path, rows)
+    kept = corpus_pipeline.filter_by_language(spark, read_documents(spark, tables), tables)
+    assert kept.count() == len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [{}, {}], [{"text": "word"}] * 2])
 def test_run_on_tables_that_are_empty_or_all_but_null(spark, tmp_path, rows):
     pieces = corpus_pipeline.run(spark, write_documents(tmp_path, rows)).collect()
