@@ -89,8 +89,73 @@ _PASSAGES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+_CC_ACCEPTANCE = (
+    "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the "
+    "terms and conditions of this Creative Commons {} 4.0 International Public License"
+)
+
+# Where the wording above only refers to a license: a passage of its own terms that sets it apart
+# from its relatives and earlier versions. Unlike the whole text, it also finds abridged copies.
+_TERMS = {
+    "AGPL-3.0": (
+        "The GNU Affero General Public License is designed specifically to ensure that, in such "
+        "cases, the modified source code becomes available to the community."
+    ),
+    "Apache-2.0": (
+        '"License" shall mean the terms and conditions for use, reproduction, and distribution as '
+        "defined by Sections 1 through 9 of this document."
+    ),
+    "BSL-1.0": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a "
+        "copy of the software and accompanying documentation covered by this license (the "
+        '"Software") to use, reproduce, display, distribute, execute, and transmit the Software'
+    ),
+    "CC-BY-4.0": _CC_ACCEPTANCE.format("Attribution"),
+    "CC-BY-NC-4.0": _CC_ACCEPTANCE.format("Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _CC_ACCEPTANCE.format("Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _CC_ACCEPTANCE.format("Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _CC_ACCEPTANCE.format("Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": _CC_ACCEPTANCE.format("Attribution-ShareAlike"),
+    "CC0-1.0": (
+        "To the greatest extent permitted by, but not in contravention of, applicable law, "
+        "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, "
+        "abandons, and surrenders all of Affirmer's Copyright and Related Rights"
+    ),
+    "EPL-2.0": (
+        '"Modified Works" shall mean any work in Source Code or other form that results from an '
+        "addition to, deletion from, or modification of the contents of the Program, including, "
+        "for purposes of clarity any new file in Source Code form"
+    ),
+    "GPL-2.0": (
+        "The act of running the Program is not restricted, and the output from the Program is "
+        "covered only if its contents constitute a work based on the Program (independent of "
+        "having been made by running the Program)."
+    ),
+    "GPL-3.0": (
+        "For the developers' and authors' protection, the GPL clearly explains that there is no "
+        "warranty for this free software. For both users' and authors' sake, the GPL requires that "
+        "modified versions be marked as changed"
+    ),
+    "LGPL-2.1": (
+        "This license, the Lesser General Public License, applies to some specially designated "
+        "software packages--typically libraries--of the Free Software Foundation and other authors "
+        "who decide to use it."
+    ),
+    "LGPL-3.0": (
+        "This version of the GNU Lesser General Public License incorporates the terms and "
+        "conditions of version 3 of the GNU General Public License, supplemented by the additional "
+        "permissions listed below."
+    ),
+    "MPL-2.0": (
+        '"Covered Software" means Source Code Form to which the initial Contributor has attached '
+        "the notice in Exhibit A, the Executable Form of such Source Code Form, and Modifications "
+        "of such Source Code Form, in each case including portions thereof."
+    ),
+}
+
 TEMPLATES = (
     *(Template(license_id, text) for license_id, text in _PASSAGES.items()),
+    *(Template(license_id, text) for license_id, text in _TERMS.items()),
     *(
         Template(license_id, f"{verb} under {name}")
         for license_id, names in _NAMES.items()

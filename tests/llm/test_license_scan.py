@@ -64,6 +64,31 @@ def test_every_template_is_taken_for_its_own_license_only(scanner):
         assert [(m.license_id, m.containment) for m in matches] == [(template.license_id, 1)]
 
 
+def test_a_license_is_found_by_its_own_terms_without_a_notice(scanner):
+    excerpts = {
+        "BSL-1.0": """Permission is hereby granted, free of charge, to any person or organization
+            obtaining a copy of the software and accompanying documentation covered by this license
+            (the "Software") to use, reproduce, display, distribute, execute, and transmit the
+            Software, and to prepare derivative works of the Software""",
+        "CC0-1.0": """2. Waiver. To the greatest extent permitted by, but not in contravention of,
+            applicable law, Affirmer hereby overtly, fully, permanently, irrevocably and
+            unconditionally waives, abandons, and surrenders all of Affirmer's Copyright and Related
+            Rights and associated claims and causes of action""",
+        "EPL-2.0": """ "Modified Works" shall mean any work in Source Code or other form that
+            results from an addition to, deletion from, or modification of the contents of the
+            Program, including, for purposes of clarity any new file in Source Code form that
+            contains any contents of the Program.""",
+    }
+    elements = dict(BY="Attribution", NC="NonCommercial", ND="NoDerivatives", SA="ShareAlike")
+    for variant in ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA"):
+        name = "-".join(map(elements.get, variant.split("-")))
+        excerpts[f"CC-{variant}-4.0"] = f"""By exercising the Licensed Rights (defined below), You
+            accept and agree to be bound by the terms and conditions of this Creative Commons
+            {name} 4.0 International Public License ("Public License")."""
+    found = [[match.license_id for match in own] for own in scanner.scan([*excerpts.values()])]
+    assert found == [[license_id] for license_id in excerpts]
+
+
 def test_spans_are_in_characters_and_several_licenses_are_all_listed(scanner):
     text = "Ünï 😀 “All rights\n# reserved”; or released under the MIT license!"
     (matches,) = scanner.scan([text])
