@@ -83,7 +83,7 @@ def translate_stream(
 def translate_with_state_store(
     spark: SparkSession, tables: str, output: str | None = None, *, batches: int = DEFAULT_SLICES
 ) -> DataFrame:
-    """Translate the registration stream with one state-store lookup per alarm and batch."""
+    """Translate the registration stream with each alarm's channel kept in Spark's state store."""
     return translate_stream(spark, tables, output, batches=batches, state_store=True)
 
 

@@ -143,7 +143,7 @@ class WireTranslator:
 
 
 class StateStoreWireTranslator(WireTranslator):
-    """The same with one state-store lookup per alarm, for small and frequent batches.
+    """The same with its memory in Spark's state store, for small and frequent batches.
 
     Decoding comes before the store, in the stream's own plan, which is fixed once it has started.
     So a new schema fails the query before anything halts, and a restart goes on with that batch.

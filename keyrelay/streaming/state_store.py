@@ -1,7 +1,8 @@
 """The translator with its memory in Spark's state store, for small and frequent batches.
 
-A batch here touches only its own alarms' state, however much there is, at the price of one Python
-call per alarm. For large batches the table of ``streaming.translator`` is several times faster.
+Spark calls Python once per key of the store, which costs far more than an alarm's own work. So the
+store's keys are hash buckets of alarms, each with one compressed table of entries. A batch touches
+only its own alarms' buckets, and however large it is, it makes at most one call per bucket.
 Large state needs the RocksDB store (``spark.sql.streaming.stateStore.providerClass``).
 """
 
@@ -12,14 +13,23 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keyrelay.plans.translation import STATE_KEY, select_changes, translate_from_state
+from keyrelay.operators.skew import key_hash
+from keyrelay.plans.translation import (
+    STATE_KEY,
+    keyless_changes,
+    select_changes,
+    translate_from_state,
+)
 from keyrelay.streaming.runner import cached
 from keyrelay.streaming.translator import Translator
 
-_ENTRY = "log_offset bigint, channel string"
-_KEYED_ENTRY = f"log_partition int, alarm string, {_ENTRY}"
+_KEYED_ENTRY = "log_partition int, alarm string, log_offset bigint, channel string"
+
+# A bucket holds any number of alarms. Saved checkpoints depend on this number.
+_BUCKETS = 2048
 
 
 class StateStoreTranslator(Translator):
@@ -30,12 +40,16 @@ class StateStoreTranslator(Translator):
     """
 
     def with_memory(self, log: DataFrame) -> DataFrame:
-        return with_remembered(log, select_changes(log, self.options.rule))
+        # Each batch is cached, so it carries the changes rather than the whole records.
+        changes = select_changes(log, self.options.rule)
+        rejects = keyless_changes(log, self.options.rule)
+        return with_remembered(changes.unionByName(rejects, allowMissingColumns=True), changes)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        with records_and_state(rows) as (log, state):
-            self.set_aside(log, batch_id)
-            self.send(translate_from_state(select_changes(log, self.options.rule), state), batch_id)
+        with records_and_state(rows) as (records, state):
+            self.reject(records.where("reason IS NOT NULL"), batch_id)
+            changes = records.where("reason IS NULL").drop("reason")
+            self.send(translate_from_state(changes, state), batch_id)
 
 
 def with_remembered(records: DataFrame, changes: DataFrame) -> DataFrame:
@@ -72,18 +86,33 @@ def _last_changes(changes: DataFrame) -> DataFrame:
 
 def _entries_before(changes: DataFrame) -> DataFrame:
     """Update the store, giving each known alarm's entry as it was."""
-    columns = [*STATE_KEY, "log_offset", "channel"]
-
-    def swap(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        before = state.getOption
-        entries = [before] if before else []
-        for chunk in chunks:
-            entries += zip(chunk["log_offset"].tolist(), chunk["channel"])
-        if starts := [(offset, channel) for offset, channel in entries if channel is not None]:
-            state.update((max(offset for offset, _ in entries), max(starts)[1]))
-        if before:
-            yield pd.DataFrame([(*key, *before)], columns=columns)
-
-    return changes.groupBy(*STATE_KEY).applyInPandasWithState(
-        swap, _KEYED_ENTRY, _ENTRY, "append", GroupStateTimeout.NoTimeout
+    keys, schema = list(STATE_KEY), to_arrow_schema(changes.schema)
+
+    def packed(entries: pa.Table) -> bytes:
+        buffer = pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(buffer, schema, options=options) as writer:
+            writer.write_table(entries)
+        return buffer.getvalue().to_pybytes()
+
+    def swap(bucket: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        entries = pa.concat_tables(
+            pa.table({name: chunk[name] for name in schema.names}, schema=schema)
+            for chunk in chunks
+        )
+        if state.exists:
+            before = pa.ipc.open_stream(state.get[0]).read_all()
+            touched = before.join(entries, keys, join_type="left semi", use_threads=False)
+            yield touched.to_pandas(use_threads=False)
+            entries = pa.concat_tables([before, entries])
+        # "last" passes over nulls, so a tombstone moves the offset on and leaves the channel.
+        alarms = entries.sort_by("log_offset").group_by(keys, use_threads=False)
+        last = alarms.aggregate([("log_offset", "last"), ("channel", "last")])
+        after = last.select([*keys, "log_offset_last", "channel_last"]).drop_null()
+        if after.num_rows:
+            state.update((packed(after.rename_columns(schema.names)),))
+
+    buckets = changes.withColumn("bucket", F.pmod(key_hash(keys), F.lit(_BUCKETS)))
+    return buckets.groupBy("bucket").applyInPandasWithState(
+        swap, _KEYED_ENTRY, "entries binary", "append", GroupStateTimeout.NoTimeout
     )

@@ -121,11 +121,13 @@ class Translator:
         self.relay(select_changes(log, self.options.rule), batch_id)
 
     def set_aside(self, log: DataFrame, batch_id: int) -> None:
-        rejects = keyless_changes(log, self.options.rule)
+        self.reject(keyless_changes(log, self.options.rule), batch_id)
+
+    def reject(self, rejects: DataFrame, batch_id: int) -> None:
         if self.options.strict:
             fail_on_rejects(rejects)
         else:
-            reject_log = BatchLog(log.sparkSession, self._rejects_path, rejects.schema.toDDL())
+            reject_log = BatchLog(rejects.sparkSession, self._rejects_path, rejects.schema.toDDL())
             reject_log.append(batch_id, rejects.distinct())
 
     def relay(self, changes: DataFrame, batch_id: int) -> None:

@@ -119,6 +119,27 @@ def test_state_store_translator_across_restarts_and_a_crash(spark, awkward, logs
     assert_same_rows(output.read().select(*COMMAND_COLUMNS), expected)
 
 
+def test_state_store_takes_many_alarms_per_call_and_keeps_them_apart(spark, tmp_path):
+    alarms, first = range(10_000), 2**62 + 1
+    steps = [
+        [f"a{n}=x{n}" for n in alarms],
+        [f"a{n}=- a{n}=y{n} a{n}=- never{n}=-" for n in alarms[::3]],
+        [f"a{n}=-" for n in alarms],
+    ]
+    logs = [story(" ".join(step), first + 100_000 * index) for index, step in enumerate(steps)]
+    output = CommandOutput(spark, f"{tmp_path}/commands")
+    translator = StateStoreTranslator(spark, f"{tmp_path}/state", output.append)
+    for log in logs:
+        log_frame(spark, log + logs[0][::7]).write.mode("append").parquet(f"{tmp_path}/in")
+        source = stream_files(spark, f"{tmp_path}/in", schemas.REGISTRATION_LOG)
+        stream = translator.with_memory(source)
+        query = start_stream(stream, translator.apply, f"{tmp_path}/checkpoint", None)
+        query.awaitTermination()
+        assert 0 < query.lastProgress.stateOperators[0].numRowsUpdated < len(alarms) / 4
+    expected = models.commands([row for log in logs for row in log])
+    assert_same_rows(output.read().select(*COMMAND_COLUMNS), expected)
+
+
 def test_archive_in_any_order(spark, awkward, logs, tmp_path, monkeypatch):
     archive = RegistrationArchive(spark, str(tmp_path))
     run_through_crashes(monkeypatch, archive, [logs[2], logs[0], logs[3], logs[1], logs[0]])
