@@ -126,7 +126,8 @@ def test_state_store_takes_many_alarms_per_call_and_keeps_them_apart(spark, tmp_
         [f"a{n}=- a{n}=y{n} a{n}=- never{n}=-" for n in alarms[::3]],
         [f"a{n}=-" for n in alarms],
     ]
-    logs = [story(" ".join(step), first + 100_000 * index) for index, step in enumerate(steps)]
+    logs = [story(" ".join(step), 100_000 * index) for index, step in enumerate(steps)]
+    logs = [[row | {"log_offset": first + row["log_offset"]} for row in log] for log in logs]
     output = CommandOutput(spark, f"{tmp_path}/commands")
     translator = StateStoreTranslator(spark, f"{tmp_path}/state", output.append)
     for log in logs:
