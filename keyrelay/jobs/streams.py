@@ -25,7 +25,7 @@ from keyrelay.streaming.command_rates import CommandRates
 from keyrelay.streaming.flapping import EditBursts, edits
 from keyrelay.streaming.live_counts import LiveCounts, located_records
 from keyrelay.streaming.positions import ReadPositions
-from keyrelay.streaming.replay import DEFAULT_SLICES, feed, replay, sliced
+from keyrelay.streaming.replay import DEFAULT_SLICES, feed, feed_together, replay, sliced
 from keyrelay.streaming.runner import start_stream, stream_files
 from keyrelay.streaming.state_store import StateStoreTranslator
 from keyrelay.streaming.translator import Translator, TranslatorOptions
@@ -211,7 +211,8 @@ def stream_unmonitored_alarms(
         sliced(_command_log(spark, tables), f"{output}/replayed/commands", batches) as commands,
     ):
         both = requests_and_commands(requests.stream(), commands.stream())
-        feed(start_stream(both, alarms.apply, f"{output}/checkpoint"), requests, commands)
+        checkpoint = f"{output}/checkpoint"
+        feed_together(lambda: start_stream(both, alarms.apply, checkpoint), requests, commands)
     return alarms.table.read()
 
 

@@ -20,11 +20,31 @@ SLOT = "key_slot"
 _SLOT_BITS = 27
 _MAX_RANGES = 256
 
+# More keys than this leave the ranges next to nothing to skip, and their bitmap slows planning.
+_FEW_KEYS = 10_000
+# A table with no more rows than this per key of the batch is cheaper to pass on than to filter.
+_ROWS_PER_KEY = 8
+
 
 def slot(keys: Sequence[str | Column]) -> Column:
     return F.shiftrightunsigned(key_hash(keys), 64 - _SLOT_BITS).cast("int").alias(SLOT)
 
 
+def cut_down(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a stored table in the ``wanted`` slots, and at most a few others per slot.
+
+    Only a small batch's slots become part of the plan. The estimate of their number picks a way,
+    and none of the ways loses a wanted row.
+    """
+    keys = wanted.agg(F.approx_count_distinct(SLOT)).first()[0]
+    if keys <= _FEW_KEYS:
+        return in_slots_of(table, wanted)
+    if table.count() <= keys * _ROWS_PER_KEY:
+        return table
+    bitmap = F.broadcast(_bitmap(wanted))
+    return table.join(bitmap, _is_set(bitmap, F.col(SLOT)), "left_semi")
+
+
 def in_slots_of(rows: DataFrame, wanted: DataFrame, sorted_by_slot: bool = True) -> DataFrame:
     """The ``rows`` whose ``SLOT`` is that of some ``wanted`` row."""
     words = _bitmap_words(wanted)
@@ -55,9 +75,13 @@ def any_of(conditions: Sequence[str]) -> str:
     return f"({any_of(conditions[:half])} OR {any_of(conditions[half:])})"
 
 
-def _bitmap_words(wanted: DataFrame) -> pa.Table:
+def _bitmap(wanted: DataFrame) -> DataFrame:
     word, bit = F.shiftright(SLOT, 6), F.expr(f"shiftleft(1L, {SLOT} & 63)")
-    return wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")).toArrow()
+    return wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def _bitmap_words(wanted: DataFrame) -> pa.Table:
+    return _bitmap(wanted).toArrow()
 
 
 def _is_set(bitmap: DataFrame, own_slot: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyrelay.operators.changelog import latest
-from keyrelay.operators.key_filter import SLOT, in_slots_of, slot
+from keyrelay.operators.key_filter import SLOT, cut_down, slot
 from keyrelay.sources.storage import Folder
 
 BATCH = "batch"
@@ -152,7 +152,7 @@ class KeyedTable:
         rows = reduce(DataFrame.unionByName, (log.read(batches) for log, batches in levels))
         large = int(self._spark.conf.get(LARGE_TABLE_SETTING, str(_LARGE_TABLE_BYTES)))
         if covering is not None and sum(log.size(batches) for log, batches in levels) > large:
-            rows = in_slots_of(rows, covering.select(self._slot))
+            rows = cut_down(rows, covering.select(self._slot))
         return rows.drop(SLOT)
 
     def merge(self, batch_id: int, rows: DataFrame, delete: Column | None = None) -> None:

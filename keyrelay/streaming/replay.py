@@ -1,6 +1,6 @@
 """Replay a stored log, whose files are in no particular order, as a stream in offset order."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import zip_longest
 
@@ -65,6 +65,15 @@ def feed(query: StreamingQuery, *logs: SlicedLog, save: bool = True) -> None:
         query.stop()
 
 
+def feed_together(start: Callable[[], StreamingQuery], *logs: SlicedLog) -> None:
+    """Feed several logs with one batch per turn, by starting the query once all have released.
+
+    A running query would take the first slice alone, and go through its state again for the next.
+    """
+    for _ in zip_longest(*(log.releases() for log in logs), [None]):
+        feed(start())
+
+
 def replay(log: DataFrame, step: BatchStep, folder: str, slices: int = DEFAULT_SLICES) -> None:
     """Stream a log through ``step``, resuming from what an earlier replay saved in ``folder``."""
     with sliced(log, f"{folder}/replayed", slices) as source:

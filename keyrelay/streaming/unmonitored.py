@@ -20,7 +20,7 @@ def requests_and_commands(requests: DataFrame, command_log: DataFrame) -> DataFr
 class UnmonitoredAlarms:
     """A join of two changing tables: what each alarm wants, and what each key is set to.
 
-    A batch reads and rewrites only the alarms that changed or whose key received a command.
+    A batch reads and rewrites only the alarms that changed channel or whose key changed value.
     """
 
     def __init__(
@@ -43,8 +43,11 @@ class UnmonitoredAlarms:
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         alarms = self._alarms.advance(rows.where("alarm IS NOT NULL"), batch_id)
         keys = self._keys.advance(rows.where("command_key IS NOT NULL"), batch_id)
+        # A record that leaves its channel or value as it was cannot change the list.
+        alarms = alarms.where("NOT old.channel <=> new.channel")
+        keys = keys.where("old IS NULL OR NOT old.command_value <=> new.command_value")
 
-        moves = alarms.where("NOT old.channel <=> new.channel").selectExpr(
+        moves = alarms.selectExpr(
             "alarm", "stack(2, old.channel, true, new.channel, false) AS (channel, has_left)"
         )
         holds = self._with_key(moves.where("channel IS NOT NULL"))

@@ -59,6 +59,16 @@ def test_a_batch_reads_and_passes_on_only_a_small_part_of_a_large_table(spark, t
     assert many.where("id < 150000").count() == 150_000 and many.count() < 160_000
 
 
+@pytest.mark.parametrize("stored", [40_000, 400_000])
+def test_the_keys_of_a_large_batch_stay_out_of_the_plan(spark, tmp_path, stored):
+    table, keys = KeyedTable(spark, str(tmp_path), "id bigint", ["id"]), 20_000
+    table.merge(0, spark.range(stored))
+    with settings(spark, {LARGE_TABLE_SETTING: "0"}):
+        rows = table.versions(covering=spark.range(keys))
+    assert "LocalRelation" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert rows.where(F.col("id") < keys).count() == keys and rows.count() <= 2 * keys
+
+
 def test_an_existing_table_is_never_overwritten(spark, tmp_path):
     first = write_table(spark.range(3), f"{tmp_path}/table")
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):

@@ -205,6 +205,26 @@ def test_unmonitored_alarms_as_either_stream_advances(
     assert_same_rows(alarms.table.read(), awkward.sql(result_sql("stream_unmonitored_alarms")))
 
 
+def test_two_replayed_logs_share_one_batch_per_slice(spark, awkward, tmp_path, monkeypatch):
+    releases, apply, batches = SlicedLog.releases, UnmonitoredAlarms.apply, []
+
+    def slow_releases(log, save=True):
+        for _ in releases(log, save):
+            for query in spark.streams.active:
+                query.processAllAvailable()
+            yield
+
+    def note_and_apply(step, rows, batch_id):
+        batches.append(batch_id)
+        apply(step, rows, batch_id)
+
+    monkeypatch.setattr(SlicedLog, "releases", slow_releases)
+    monkeypatch.setattr(UnmonitoredAlarms, "apply", note_and_apply)
+    alarms = streams.stream_unmonitored_alarms(spark, awkward.path, str(tmp_path), batches=2)
+    assert batches == [0, 1]
+    assert_same_rows(alarms, awkward.sql(result_sql("stream_unmonitored_alarms")))
+
+
 def test_a_late_record_joins_two_bursts(spark, tmp_path):
     bursts = EditBursts(spark, str(tmp_path), timedelta(seconds=600))
     apart = [record(0, "a", None, second=0), record(1, "a", None, second=1200)]
